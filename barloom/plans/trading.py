@@ -1,0 +1,50 @@
+"""Signals on 15-minute bars, with their customary settings."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barloom.analytics import signals
+from barloom.sources.datasets import Datasets
+
+
+def sma_crossovers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the 5-bar average of close crosses the 20-bar average."""
+    return signals.sma_crossings(Datasets(spark, tables_dir).intraday)
+
+
+def macd_crossovers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the MACD line crosses its signal line."""
+    return signals.macd_crossings(Datasets(spark, tables_dir).intraday)
+
+
+def signal_forward_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How prices moved 1, 2, 4 and 8 bars after MACD crossings, within the day."""
+    return signals.returns_after_macd_crossings(Datasets(spark, tables_dir).intraday)
+
+
+def rsi_zone_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stretches during which a symbol stayed overbought or oversold."""
+    return signals.rsi_episodes(Datasets(spark, tables_dir).intraday)
+
+
+def atr_channel_breakouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars that close outside a channel of two ATR around the EMA."""
+    return signals.channel_breakouts(Datasets(spark, tables_dir).intraday)
+
+
+def atr_trailing_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A stop line three ATR from close, and the trend that it implies."""
+    return signals.trailing_stop(Datasets(spark, tables_dir).intraday)
+
+
+def prev_day_breakouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's first close beyond the last closed day's high or low."""
+    data = Datasets(spark, tables_dir)
+    return signals.day_range_breakouts(data.intraday, data.daily)
+
+
+def multi_timeframe_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intraday recoveries from oversold that agree with the daily trend."""
+    data = Datasets(spark, tables_dir)
+    return signals.recoveries_in_uptrend(data.intraday, data.daily)
