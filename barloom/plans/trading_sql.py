@@ -1,0 +1,112 @@
+"""The results of the ``trading`` plans, stated in DuckDB SQL."""
+
+from barloom.plans.sql_parts import (
+    IN_ORDER,
+    clean_daily,
+    clean_intraday,
+    clock,
+    with_atr,
+    with_closed,
+    with_ema,
+    with_macd,
+    with_rsi,
+    with_sma,
+    zone,
+)
+
+_CLOSES = clean_intraday()
+_RANGES = clean_intraday("close, high, low")
+
+
+def _crossings(rows: str, line: str, other: str) -> str:
+    return f"""
+        SELECT symbol, bob, CASE WHEN {line} > {other} THEN 'up' ELSE 'down' END AS direction,
+            close, {line}, {other}
+        FROM ({rows}) WHERE abs({line} - {other}) > 1e-7
+        QUALIFY direction <> lag(direction) OVER ({IN_ORDER})
+    """
+
+
+SMA_CROSSOVERS = _crossings(with_sma(with_sma(_CLOSES, window=5)), "close_sma_5", "close_sma_20")
+
+MACD_CROSSOVERS = _crossings(with_macd(_CLOSES), "close_macd_diff", "close_macd_dea")
+
+SIGNAL_FORWARD_RETURNS = f"""
+    WITH bars AS ({_CLOSES}),
+    outcomes AS (
+        SELECT direction, horizon, later.close / bars.close - 1 AS change
+        FROM (SELECT symbol, bob, direction, unnest([1, 2, 4, 8]) AS horizon FROM ({MACD_CROSSOVERS}))
+        JOIN bars USING (symbol, bob)
+        JOIN bars AS later
+            ON later.symbol = bars.symbol AND later.n = bars.n + horizon AND later.trade_date = bars.trade_date
+    )
+    SELECT direction, horizon, count(*) AS n_signals, avg(change) AS mean_return,
+        stddev_samp(change) AS stddev_return, count(*) FILTER (change > 0) / count(*) AS share_positive
+    FROM outcomes GROUP BY ALL
+"""
+
+RSI_ZONE_EPISODES = f"""
+    WITH runs AS (
+        SELECT *, n - row_number() OVER (PARTITION BY symbol, zone ORDER BY n) AS run,
+            n = max(n) OVER (PARTITION BY symbol) AS is_last
+        FROM (SELECT *, {zone()} AS zone FROM ({with_rsi(_CLOSES)}))
+    )
+    SELECT symbol, zone, min(bob) AS first_bob, max(bob) AS last_bob, count(*) AS n_bars,
+        CASE zone WHEN 'overbought' THEN max(close_rsi_14) ELSE min(close_rsi_14) END AS extreme_rsi,
+        bool_or(is_last) AS ongoing
+    FROM runs WHERE zone IS NOT NULL GROUP BY symbol, zone, run
+"""
+
+ATR_CHANNEL_BREAKOUTS = f"""
+    WITH bands AS (
+        SELECT *, lag(close_ema_20 + 2 * atr_14) OVER ({IN_ORDER}) AS upper_band,
+            lag(close_ema_20 - 2 * atr_14) OVER ({IN_ORDER}) AS lower_band
+        FROM ({with_atr(with_ema(_RANGES))})
+    )
+    SELECT symbol, bob,
+        CASE WHEN close > upper_band + 1e-7 THEN 'up' WHEN close < lower_band - 1e-7 THEN 'down' END
+            AS direction,
+        close, upper_band, lower_band
+    FROM bands WHERE direction IS NOT NULL
+"""
+
+ATR_TRAILING_STOP = f"""
+    WITH RECURSIVE bars AS MATERIALIZED (
+        SELECT symbol, n, bob, close, close - 3 * atr_14 AS below, close + 3 * atr_14 AS above
+        FROM ({with_atr(_RANGES)})
+    ),
+    trail AS (
+        SELECT symbol, n, bob, close, 'up' AS trend, below AS stop_price FROM bars WHERE n = 14
+        UNION ALL
+        SELECT bars.symbol, bars.n, bars.bob, bars.close,
+            CASE WHEN trend = 'up' AND bars.close < stop_price - 1e-7 THEN 'down'
+                WHEN trend = 'down' AND bars.close > stop_price + 1e-7 THEN 'up' ELSE trend END,
+            CASE WHEN trend = 'up' AND bars.close < stop_price - 1e-7 THEN above
+                WHEN trend = 'up' THEN greatest(stop_price, below)
+                WHEN bars.close > stop_price + 1e-7 THEN below ELSE least(stop_price, above) END
+        FROM trail JOIN bars ON bars.symbol = trail.symbol AND bars.n = trail.n + 1
+    )
+    SELECT * EXCLUDE (n) FROM trail
+"""
+
+PREV_DAY_BREAKOUTS = f"""
+    WITH bars AS ({with_closed(_CLOSES, clean_daily("close, high, low", time="eob"), "high, low")}),
+    breakouts AS (
+        SELECT *, 'up' AS direction, prev_1d_high AS level FROM bars WHERE close > prev_1d_high
+        UNION ALL
+        SELECT *, 'down', prev_1d_low FROM bars WHERE close < prev_1d_low
+    )
+    SELECT symbol, trade_date, direction, bob, close, level, count(*) OVER same_day AS n_bars
+    FROM breakouts WINDOW same_day AS (PARTITION BY symbol, trade_date, direction)
+    QUALIFY bob = min(bob) OVER same_day
+"""
+
+_RECOVERIES = f"""
+    SELECT symbol, bob, close, close_rsi_14 FROM ({with_rsi(_CLOSES)})
+    QUALIFY round(close_rsi_14, 6) >= 30 AND round(lag(close_rsi_14) OVER ({IN_ORDER}), 6) < 30
+"""
+
+MULTI_TIMEFRAME_SIGNALS = f"""
+    SELECT * FROM ({with_closed(_RECOVERIES, with_ema(clean_daily(time="eob")), "close, close_ema_20")})
+    WHERE {clock("bob")}::TIME < '14:45' AND prev_1d_close > prev_1d_close_ema_20 + 1e-7
+"""
