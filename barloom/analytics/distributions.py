@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +24,8 @@ RANK_ACCURACY = 10_000
 # A sketch of 2 ** 14 hashes is exact up to that many symbols and has a standard error of 0.8 % beyond.
 SKETCH_BITS = 14
 
-# Percentiles come in 2 ** 8 steps, each under 0.4 % wide.
-PERCENTILE_BITS = 8
+# Percentiles come in this many steps, each under 0.4 % wide.
+PERCENTILE_STEPS = 256
 
 RETURN_QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 VOLUME_QUANTILES = {"p15": 0.15, "p50": 0.5, "p85": 0.85}
@@ -68,7 +70,7 @@ def volatility_percentiles(intraday: DataFrame, window: int = 14) -> DataFrame:
 
     Instead of a global sort, each bar does a binary search in a fixed-size grid of market-wide quantiles.
     """
-    atr, steps = Atr(window), 2**PERCENTILE_BITS
+    atr, steps = Atr(window), PERCENTILE_STEPS
     bars = materialize(
         with_indicators(intraday_series(intraday, CLOSE_HIGH_LOW), [atr])
         .frame()
@@ -76,14 +78,11 @@ def volatility_percentiles(intraday: DataFrame, window: int = 14) -> DataFrame:
         .select(*BAR_KEY, (F.col(atr.name) / F.col("close")).alias("relative_atr"))
     )
     shares = [step / steps for step in range(1, steps)]
-    grid = bars.agg(F.percentile_approx("relative_atr", shares, RANK_ACCURACY)).scalar()
-
-    passed = F.col("passed")
-    searching = bars.withColumns({"grid": grid, "passed": F.lit(0)})
-    for stride in (steps >> bit for bit in range(1, PERCENTILE_BITS + 1)):
-        reaches = F.element_at("grid", passed + stride) <= F.col("relative_atr")
-        searching = searching.withColumn("passed", F.when(reaches, passed + stride).otherwise(passed))
-    return searching.select(*bars.columns, ((passed + 0.5) / steps).alias("market_percentile"))
+    grid = bars.approxQuantile("relative_atr", shares, 1 / RANK_ACCURACY) or [0.0]
+    share_from = {-math.inf: 0.0, **dict(zip(grid, shares))}
+    bucketizer = Bucketizer(splits=[*share_from, math.inf], inputCol="relative_atr", outputCol="bucket")
+    percentile = F.lit(list(share_from.values()))[F.col("bucket").cast("int")] + 0.5 / steps
+    return bucketizer.transform(bars).select(*bars.columns, percentile.alias("market_percentile"))
 
 
 def volume_price_levels(intraday: DataFrame, quantiles: Mapping[str, float] = VOLUME_QUANTILES) -> DataFrame:

@@ -189,6 +189,6 @@ def recoveries_in_uptrend(intraday: DataFrame, daily: DataFrame) -> DataFrame:
         .select(*BAR_KEY, "close", rsi.name)
     )
     days = with_indicators(closed_day_series(daily), [ema]).frame()
-    return attach_closed(materialize(recoveries), materialize(days), ["close", ema.name]).where(
+    return attach_closed(materialize(recoveries), days, ["close", ema.name]).where(
         F.col("prev_1d_close") - F.col(f"prev_1d_{ema.name}") > PRICE_TOLERANCE
     )

@@ -1,19 +1,24 @@
 """Evaluate recurrences over sorted Arrow batches.
 
 A *piece* is a run of consecutive rows of one series: all of a short series or one block of a long one.
-Spark marks the first row of each piece, and a batch usually holds many pieces.
+Spark numbers the rows of each piece from 1, and a batch usually holds many pieces.
+
+The states of all recurrences of a pass travel as one vector, on the first row of a piece. Spark's hand-over
+to Arrow costs time for every column of every row, and far more for nested ones, so the columns are few and flat.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-PIECE_START = "_bl_piece_start"
-OUTPUT_BATCH_ROWS = 65_536
+ROW_NUMBER = "_bl_row_number"
+STATE = "_bl_state"
+SUMMARY = "_bl_summary"
 
 Columns = Mapping[str, np.ma.MaskedArray]
 
@@ -21,8 +26,8 @@ Columns = Mapping[str, np.ma.MaskedArray]
 class Recurrence(ABC):
     """A value that depends on its own previous value, which no window frame can express.
 
-    Its state is a short vector of doubles. ``summarize`` and ``carry`` give the state after a piece without
-    knowing the state before it in advance, which lets the blocks of one series be computed side by side.
+    Its state is a few doubles. ``summarize`` and ``carry`` give the state after a piece without knowing the
+    state before it in advance, which lets the blocks of one series be computed side by side.
     """
 
     cold_state: tuple[float, ...]
@@ -37,17 +42,9 @@ class Recurrence(ABC):
     def outputs(self) -> tuple[str, ...]:
         """The double columns it appends."""
 
-    @property
-    def state_column(self) -> str:
-        return f"{self.outputs[0]}_state"
-
-    @property
-    def summary_column(self) -> str:
-        return f"{self.outputs[0]}_summary"
-
     @abstractmethod
     def run(self, columns: Columns, edges: np.ndarray, states: np.ndarray) -> tuple[Columns, np.ndarray]:
-        """Outputs for all rows, and the state after each piece; piece i is rows ``edges[i]:edges[i + 1]``."""
+        """All rows' outputs and the state after each piece; piece i is rows ``edges[i]:edges[i + 1]``."""
 
     @abstractmethod
     def summarize(self, columns: Columns) -> np.ndarray:
@@ -58,90 +55,126 @@ class Recurrence(ABC):
         """The state after the summarized piece, given the state before it."""
 
 
-def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Move the batch boundaries so that none falls inside a piece."""
-    held = []
-    for batch in batches:
-        starts = _edges(batch)[:-1]
-        if len(starts) and (held or starts[-1] > 0):
-            yield pa.concat_batches([*held, batch.slice(0, starts[-1])])
-            held, batch = [], batch.slice(starts[-1])
-        held.append(batch)
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _edges(batch: pa.RecordBatch) -> np.ndarray:
-    return np.append(np.flatnonzero(batch[PIECE_START].to_numpy(zero_copy_only=False)), batch.num_rows)
-
+@dataclass(frozen=True)
+class Pass:
+    """Recurrences that run together. Its UDFs take the row number, the state, and then ``inputs``."""
 
-def _numbers(batch: pa.RecordBatch, names: Sequence[str]) -> Columns:
-    return {
-        name: np.ma.array(
-            batch[name].cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False),
-            mask=batch[name].is_null().to_numpy(zero_copy_only=False),
-        )
-        for name in names
-    }
+    steps: tuple[Recurrence, ...]
 
+    @property
+    def outputs(self) -> list[str]:
+        return [name for step in self.steps for name in step.outputs]
 
-def _entering_states(batch: pa.RecordBatch, step: Recurrence, starts: np.ndarray) -> np.ndarray:
-    states = np.tile(step.cold_state, (len(starts), 1))
-    if step.state_column in batch.schema.names:
-        given = batch[step.state_column].take(starts)
-        is_given = given.is_valid().to_numpy(zero_copy_only=False)
-        states[is_given] = given.flatten().to_numpy().reshape(-1, states.shape[1])
-    return states
-
+    @property
+    def inputs(self) -> list[str]:
+        return sorted({name for step in self.steps for name in step.inputs} - set(self.outputs))
 
-def _on_last_rows(states: np.ndarray, edges: np.ndarray) -> pa.Array:
-    is_last = np.zeros(edges[-1], dtype=bool)
-    is_last[edges[1:] - 1] = True
-    offsets = np.append(0, np.cumsum(is_last) * states.shape[1]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, states.ravel(), mask=pa.array(~is_last))
+    @property
+    def stages(self) -> list[list[Recurrence]]:
+        """The steps in groups, each of which reads only plain columns and the outputs of earlier groups."""
+        stages: dict[int, list[Recurrence]] = {}
+        ready_after: dict[str, int] = {}
+        for step in self.steps:
+            depth = max(ready_after.get(name, 0) for name in step.inputs)
+            stages.setdefault(depth, []).append(step)
+            ready_after.update(dict.fromkeys(step.outputs, depth + 1))
+        return list(stages.values())
+
+    def runner(self, with_state: bool):
+        """A UDF that returns a struct of the outputs and, on a piece's last row, of the state after it."""
+
+        def run_recurrences(arguments: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            for columns, edges, states in self._pieces(arguments):
+                self._advance(self.steps, columns, edges, states)
+                results = {name: pa.array(columns[name]) for name in self.outputs}
+                if with_state:
+                    results[STATE] = _on_last_rows(list(states), edges)
+                yield pa.record_batch(results).to_struct_array()
+
+        return run_recurrences
+
+    def summarizer(self, stage: int):
+        """A UDF that returns, on a piece's last row, its given state and the summaries of a stage's steps.
+
+        The given states must already be right for all earlier stages.
+        """
+        earlier = [step for steps in self.stages[:stage] for step in steps]
+
+        def summarize_blocks(arguments: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            for columns, edges, states in self._pieces(arguments):
+                self._advance(earlier, columns, edges, states.copy())
+                summaries = []
+                for given, start, end in zip(states, edges, edges[1:]):
+                    piece = {name: values[start:end] for name, values in columns.items()}
+                    summaries.append([given, *(step.summarize(piece) for step in self.stages[stage])])
+                yield _on_last_rows(summaries, edges)
+
+        return summarize_blocks
+
+    def chainer(self, stage: int, order_by: str):
+        """A function that turns the summaries of one series' blocks into the state entering each block."""
+
+        def chain_states(blocks):
+            blocks = blocks.sort_by(order_by)
+            given, *summaries = zip(*blocks[SUMMARY].to_numpy())
+            states = np.array(given)
+            for step, per_block in zip(self.stages[stage], summaries):
+                own = states[:, self._state_slice(step)]
+                for block in range(1, len(states)):
+                    own[block] = step.carry(own[block - 1], per_block[block - 1])
+            return blocks.drop_columns(SUMMARY).append_column(STATE, pa.array(list(states)))
+
+        return chain_states
+
+    def _state_slice(self, step: Recurrence) -> slice:
+        start = sum(len(earlier.cold_state) for earlier in self.steps[: self.steps.index(step)])
+        return slice(start, start + len(step.cold_state))
+
+    def _advance(self, steps: Sequence[Recurrence], columns: dict, edges: np.ndarray, states: np.ndarray) -> None:
+        for step in steps:
+            own = self._state_slice(step)
+            outputs, states[:, own] = step.run(columns, edges, states[:, own])
+            columns.update(outputs)
+
+    def _pieces(self, arguments: Iterator[tuple[pa.Array, ...]]) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
+        """Runs of whole pieces: their columns, their edges, and the state that enters each."""
+        cold = [value for step in self.steps for value in step.cold_state]
+        batches = (pa.record_batch(list(arrays), [ROW_NUMBER, STATE, *self.inputs]) for arrays in arguments)
+        for batch in _whole_pieces(batches):
+            edges = _edges(batch[ROW_NUMBER].to_numpy())
+            given = batch[STATE].take(edges[:-1])
+            states = np.tile(cold, (len(given), 1))
+            states[given.value_lengths().to_numpy() > 0] = np.reshape(given.flatten(), (-1, len(cold)))
+            columns = {
+                name: np.ma.array(np.asarray(batch[name]), mask=np.asarray(batch[name].is_null()))
+                for name in self.inputs
+            }
+            yield columns, edges, states
 
 
-def run_steps(steps: Sequence[Recurrence], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Append the steps' outputs. A state column is read on a piece's first row and written on its last."""
-    for batch in _whole_pieces(batches):
-        edges = _edges(batch)
-        for step in steps:
-            states = _entering_states(batch, step, edges[:-1])
-            outputs, states = step.run(_numbers(batch, step.inputs), edges, states)
-            for name in step.outputs:
-                batch = batch.append_column(name, pa.array(outputs[name]))
-            if step.state_column in batch.schema.names:
-                index = batch.schema.get_field_index(step.state_column)
-                batch = batch.set_column(index, step.state_column, _on_last_rows(states, edges))
-        for start in range(0, batch.num_rows, OUTPUT_BATCH_ROWS):
-            yield batch.slice(start, OUTPUT_BATCH_ROWS)
-
-
-def summarize_pieces(
-    steps: Sequence[Recurrence], keys: Sequence[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One row per piece: its keys and, for each step, the state given on its first row and its summary."""
-    for batch in _whole_pieces(batches):
-        edges = _edges(batch)
-        pieces = [batch[start:end] for start, end in zip(edges, edges[1:])]
-        row = {key: batch[key].take(edges[:-1]) for key in keys}
-        for step in steps:
-            row[step.state_column] = list(_entering_states(batch, step, edges[:-1]))
-            row[step.summary_column] = [step.summarize(_numbers(piece, step.inputs)) for piece in pieces]
-        yield pa.record_batch(row)
+def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move the batch boundaries so that none falls inside a piece."""
+    held = []
+    for batch in filter(len, batches):
+        last_start = batch.num_rows - batch[ROW_NUMBER][-1].as_py()
+        if last_start > 0 or (last_start == 0 and held):
+            yield pa.concat_batches([*held, batch[:last_start]])
+            held, batch = [], batch[last_start:]
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
 
 
-def state_chainer(steps: Sequence[Recurrence], keys: Sequence[str]):
-    """A function that turns the summaries of one series' blocks into the state entering each block."""
+def _edges(row_numbers: np.ndarray) -> np.ndarray:
+    """Where the pieces begin, and where the last one ends."""
+    is_first = row_numbers == 1
+    if not (is_first | (np.diff(row_numbers, prepend=0) == 1)).all():
+        raise ValueError("the rows of a series did not arrive whole and in order")
+    return np.append(np.flatnonzero(is_first), len(row_numbers))
 
-    def chain(summaries):
-        summaries = summaries.sort_by([(key, "ascending") for key in keys])
-        entering = summaries.select(keys)
-        for step in steps:
-            states = [summaries[step.state_column][0].as_py()]
-            for summary in summaries[step.summary_column][:-1]:
-                states.append(list(step.carry(states[-1], summary.as_py())))
-            entering = entering.append_column(step.state_column, pa.array(states, pa.list_(pa.float64())))
-        return entering
 
-    return chain
+def _on_last_rows(per_piece: list, edges: np.ndarray) -> pa.Array:
+    """A column that is null but for one value on the last row of each piece."""
+    ending = np.ma.array(np.zeros(edges[-1], dtype=int), mask=True)
+    ending[edges[1:] - 1] = np.arange(len(per_piece))
+    return pa.array(per_piece).take(pa.array(ending))

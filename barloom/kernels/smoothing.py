@@ -32,7 +32,7 @@ class Ewm(Recurrence):
     into ``(d * y + alpha * x) / (d + alpha)`` with ``d = (1 - alpha) ** k``, so null rows age the mean
     without entering it. The output is null on null rows and before the ``min_samples``-th sample.
 
-    The state is (mean, samples so far, null rows since the last sample).
+    Its state is the mean, the number of samples so far, and the null rows since the last sample.
     """
 
     source: str

@@ -21,7 +21,7 @@ FIRST_LOOK_ROWS = 64
 class TrailingStop(Recurrence):
     """Appends the trend (1 or -1) and a stop ``multiple`` times ``unit`` from close. The first trend is up.
 
-    Rows with a null input are passed over. The state is (trend, signed stop).
+    Rows with a null input are passed over. The state is the trend and the signed stop.
     """
 
     close: str

@@ -25,7 +25,6 @@ from barloom.operators.indicators import (
 from barloom.operators.resample import resample_hourly, resample_weekly
 from barloom.operators.versions import CLOSE_HIGH_LOW, closed_day_series, keep_greatest
 from barloom.schema import ARRIVAL_ORDER, BAR_VALUES, BENCHMARK_SYMBOL, DAILY, INTRADAY
-from barloom.session import materialize
 
 PREVIOUS_DAY = "prev_1d_"
 
@@ -122,7 +121,7 @@ def align_daily_moves(intraday: DataFrame, daily: DataFrame) -> DataFrame:
 def align_indicators(intraday: DataFrame, daily: DataFrame, indicators: Sequence[Indicator]) -> DataFrame:
     """Compute indicators on daily bars and append those of the last closed day to every intraday bar."""
     days = with_indicators(closed_day_series(daily, CLOSE_HIGH_LOW), indicators).frame()
-    return attach_closed(intraday, materialize(days), output_names(indicators))
+    return attach_closed(intraday, days, output_names(indicators))
 
 
 def align_as_known(updates: DataFrame, daily: DataFrame) -> DataFrame:

@@ -7,18 +7,28 @@ so the cost follows the sum of their sizes and not the product.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
+from barloom.functions.market_time import DAY
 from barloom.functions.prices import all_present
 from barloom.operators.series import HIDDEN, Series, last_known, running_max, running_sum
+from barloom.operators.skew import MAX_BROADCAST_ROWS
 from barloom.session import materialize
 
+# In a broadcast lookup, a left row is compared with all right rows of its key and day.
+MAX_OFFERS_PER_DAY = 64
+
 _IS_LEFT = f"{HIDDEN}is_left"
 _OFFER = f"{HIDDEN}offer"
 _MATCH = f"{HIDDEN}match"
 _EVERYTHING = f"{HIDDEN}everything"
+_SINCE = f"{HIDDEN}since"
+_UNTIL = f"{HIDDEN}until"
+_DAY = f"{HIDDEN}day"
 
 
 def asof_series(
@@ -42,13 +52,56 @@ def asof_series(
         *by, F.col(right_on).alias(left_on), F.lit(False).alias(_IS_LEFT), F.struct(*values).alias(_OFFER)
     )
     both = left.withColumn(_IS_LEFT, F.lit(True)).unionByName(offers, allowMissingColumns=True)
-    return (
-        Series.of(both, by, [left_on, _IS_LEFT, _OFFER, *then_by])
-        .running({_MATCH: last_known(F.col(_OFFER))})
-        .where(F.col(_IS_LEFT))
-        .with_columns({f"{prefix}{name}": F.col(_MATCH)[name] for name in values})
-        .drop(_MATCH)
+    series = Series.of(both, by, [left_on, _IS_LEFT, _OFFER, *then_by])
+    looked_up = None if series.long is None else _look_up_if_few_offers(series.long, by, left_on)
+    if looked_up is None:
+        matched = _carry_offers(series)
+    else:
+        matched = replace(_carry_offers(replace(series, long=None)), long=looked_up)
+    return matched.with_columns({f"{prefix}{name}": F.col(_MATCH)[name] for name in values}).drop(_MATCH)
+
+
+def _carry_offers(both: Series) -> Series:
+    return both.running({_MATCH: last_known(F.col(_OFFER))}).where(F.col(_IS_LEFT))
+
+
+def _look_up_if_few_offers(both: DataFrame, by: Sequence[str], time: str) -> DataFrame | None:
+    """Match the left rows of hot keys by a broadcast join, if their right rows are few enough for that.
+
+    They usually are, as even the busiest symbol has one daily bar a day. Each right row is then listed under
+    every day on which it is the latest, and the left rows need neither a shuffle nor a sort.
+    """
+    if both.schema[time].dataType != TimestampType():
+        return None
+
+    def day(instant: str) -> Column:
+        return F.floor(F.unix_micros(instant) / DAY)
+
+    offers = both.where(~F.col(_IS_LEFT)).groupBy(*by, F.col(time).alias(_SINCE))
+    offers = offers.agg(F.max(_OFFER).alias(_MATCH))
+    per_day = offers.groupBy(*by, day(_SINCE).alias(_DAY)).count()
+    n_offers, busiest_day, first_day, last_day, n_keys = per_day.agg(
+        F.sum("count"), F.max("count"), F.min(_DAY), F.max(_DAY), F.count_distinct(*by)
+    ).first()
+    if n_offers and (
+        busiest_day > MAX_OFFERS_PER_DAY or n_offers + n_keys * (last_day + 1 - first_day) > MAX_BROADCAST_ROWS
+    ):
+        return None
+
+    ever_after = F.lit((last_day or 0) + 1)
+    periods = (
+        offers.withColumn(_UNTIL, F.lead(_SINCE).over(Window.partitionBy(*by).orderBy(_SINCE)))
+        .withColumn(_DAY, F.explode(F.sequence(day(_SINCE), F.coalesce(day(_UNTIL), ever_after))))
+        .withColumnsRenamed({name: f"{HIDDEN}of_{name}" for name in by})
     )
+    is_match = [
+        *(F.col(name) == F.col(f"{HIDDEN}of_{name}") for name in by),
+        F.least(day(time), ever_after) == F.col(_DAY),
+        F.col(time) >= F.col(_SINCE),
+        F.isnull(_UNTIL) | (F.col(time) < F.col(_UNTIL)),
+    ]
+    left = both.where(F.col(_IS_LEFT))
+    return left.join(F.broadcast(periods), is_match, "left").drop(*(set(periods.columns) - {_MATCH}))
 
 
 def asof_join(

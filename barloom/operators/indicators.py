@@ -244,11 +244,11 @@ def with_window_inputs(series: Series, indicators: Sequence[Indicator]) -> Serie
     return series.windowed(columns, behind=max((item.lookback for item in indicators), default=0))
 
 
-def with_results(series: Series, indicators: Sequence[Indicator]) -> Series:
-    """The second half of ``with_indicators``: the averages and the output formulas."""
+def with_results(series: Series, indicators: Sequence[Indicator], state: str | None = None) -> Series:
+    """The second half: the averages and the output formulas. ``state`` is as in ``Series.scan``."""
     averages = list(dict.fromkeys(average for item in indicators for average in item.averages()))
     results = {name: value for item in indicators for name, value in item.results().items()}
-    return series.scan(averages).with_columns(results)
+    return series.scan(averages, state).with_columns(results)
 
 
 def with_indicators(series: Series, indicators: Sequence[Indicator] = STANDARD_INDICATORS) -> Series:

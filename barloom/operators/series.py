@@ -12,34 +12,30 @@ Both give the same values; no history is cut off.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
-from barloom.kernels.recurrence import PIECE_START, Recurrence, run_steps, state_chainer, summarize_pieces
+from barloom.kernels.recurrence import ROW_NUMBER, STATE, SUMMARY, Pass, Recurrence
+from barloom.operators.skew import HotGroups, broadcast_if_small, find_hot_groups
 from barloom.session import materialize
 
-MAX_ROWS_SETTING = "spark.barloom.series.maxRowsPerTask"
-
-# Unless the setting says otherwise, a series is long once it exceeds a core's share of the input. Below the
-# first bound cutting costs more than it saves; above the second a series no longer fits a task's memory.
-NEVER_CUT_ROWS = 50_000
-ALWAYS_CUT_ROWS = 2_000_000
-BLOCKS_PER_TASK = 4
-MAX_RANGE_PARTITIONS = 50_000
-MAX_BROADCAST_ROWS = 200_000
+# Several blocks per task even out the hash partitioning; very small blocks would be mostly borrowed rows.
+BLOCKS_PER_TASK = 8
+MIN_BLOCK_ROWS = 4_096
 
 # Columns with this prefix are working columns, which ``Series.frame`` leaves out.
 HIDDEN = "_bl_"
 _SERIES = f"{HIDDEN}series"
 _POSITION = f"{HIDDEN}position"
 _BLOCK = f"{HIDDEN}block"
-_BLOCK_KEY = [_SERIES, _BLOCK]
+_BLOCK_KEY = [_BLOCK, _SERIES]
+
+STATE_TYPE = ArrayType(DoubleType())
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -82,8 +78,7 @@ class Series:
     order_by: tuple[str, ...]
     short: DataFrame
     long: DataFrame | None = None
-    block_rows: int = 0
-    max_blocks: int = 0
+    hot: HotGroups | None = None
 
     @classmethod
     def of(
@@ -94,33 +89,10 @@ class Series:
         ``reduce`` is an aggregation within series, such as dropping repeats, to apply first. Short series
         share its shuffle with everything that follows; long ones aggregate before they are shuffled.
         """
-        by, order_by = tuple(by), tuple(order_by)
-        sizes = rows.groupBy(F.struct(*by).alias("key")).count()
-        total, longest = sizes.agg(F.sum("count"), F.max("count")).first()
-        limit = _max_rows_per_task(rows.sparkSession, total or 0)
-
-        def prepared(short: DataFrame) -> DataFrame:
-            return reduce(short.repartition(*by)) if reduce else short
-
-        if (longest or 0) <= limit:
-            return cls(by, order_by, prepared(rows))
-
-        sizes = sizes.where(F.col("count") > limit)
-        sizes = materialize(sizes.withColumn(_SERIES, F.monotonically_increasing_id()))
-        n_long, long_rows = sizes.agg(F.count("*"), F.sum("count")).first()
-        key = f"{HIDDEN}key"
-        long_keys = _broadcast_if_small(sizes.select(F.col("key").alias(key), _SERIES), n_long)
-        is_long = F.struct(*by) == F.col(key)
-        long = rows.join(long_keys, is_long, "semi").transform(reduce) if reduce else rows
-        block_rows = math.ceil(limit / BLOCKS_PER_TASK)
-        return cls(
-            by,
-            order_by,
-            short=prepared(rows.join(long_keys, is_long, "anti")),
-            long=long.join(long_keys, is_long).drop(key),
-            block_rows=block_rows,
-            max_blocks=long_rows // block_rows + n_long,
-        )
+        hot = find_hot_groups(rows, by)
+        short, long = (rows.where(~hot.condition), rows.where(hot.condition)) if hot else (rows, None)
+        series = cls(tuple(by), tuple(order_by), short, long, hot)
+        return replace(series, short=short.repartition(*by))._each(reduce) if reduce else series
 
     @classmethod
     def bounded(cls, rows: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> Series:
@@ -163,6 +135,7 @@ class Series:
         long = (
             self._blocks()
             .withColumn(_BLOCK, F.explode(blocks_that_see_row))
+            .transform(self._spread)
             .withColumns(dict(columns(_block_window())))
             .where(F.col(_BLOCK) == self._block_at(position))
         )
@@ -188,8 +161,8 @@ class Series:
             carried[old] = item.over_rows(F.col(old)).over(earlier_blocks)
             combined[name] = item.combine(so_far(item, _block_window()), F.col(old))
         per_block = blocks.groupBy(*_BLOCK_KEY).agg(*totals).withColumns(carried)
-        long = self._join_per_block(blocks, per_block).withColumns(combined).drop(*carried)
-        return replace(self, short=short, long=long)
+        long = self._spread(blocks).join(broadcast_if_small(per_block), _BLOCK_KEY)
+        return replace(self, short=short, long=long.withColumns(combined).drop(*carried))
 
     def with_mean_rank(self, name: str) -> Series:
         """Add each row's rank in its series, from 1; rows that tie share the mean of their ranks."""
@@ -207,28 +180,26 @@ class Series:
         ranks = spans.select(*_BLOCK_KEY, tie, mean_rank.alias(name))
         return replace(self, short=short, long=blocks.join(ranks, [*_BLOCK_KEY, tie]).drop(tie))
 
-    def scan(self, steps: Sequence[Recurrence]) -> Series:
+    def scan(self, steps: Sequence[Recurrence], state: str | None = None) -> Series:
         """Add the outputs of recurrences, in one Arrow pass. A step may read the outputs of earlier steps.
 
-        If the rows have a step's state column, a series starts from the state on its first row instead of
-        cold, and its last row comes back with the state to continue from.
+        With ``state``, the name of an array column, a series starts from the state on its first row instead
+        of cold (unless that is null), and its last row comes back with the state to continue from.
         """
         if not steps:
             return self
-        short = _run_steps(_in_pieces(self.short, self.by, self.order_by), steps)
+        kernel = Pass(tuple(steps))
+        given = self.with_columns({STATE: F.col(state) if state else F.lit(None).cast(STATE_TYPE)})
+        short = _run(kernel, given.short, self._series_window(), state)
         if self.long is None:
             return replace(self, short=short)
-        blocks, settled = self._blocks(), []
-        for stage in _stages(steps):
-            states = _entering_states(blocks, settled, stage)
-            names = [step.state_column for step in stage]
-            is_first_row = F.col(_POSITION) % self.block_rows == 0
-            blocks = self._join_per_block(blocks.drop(*names), states)
-            blocks = blocks.withColumns({name: F.when(is_first_row, F.col(name)) for name in names})
-            settled += stage
-        long = _run_steps(_in_pieces(blocks, _BLOCK_KEY, [_POSITION]), steps)
-        unasked = [step.state_column for step in steps if step.state_column not in short.columns]
-        return replace(self, short=short, long=long.drop(*unasked))
+        seeded = blocks = self._spread(given._blocks())
+        is_first_row = F.col(_POSITION) % self._block_rows() == 0
+        for stage in range(len(kernel.stages)):
+            states = broadcast_if_small(_entering_states(kernel, stage, seeded))
+            seeded = blocks.drop(STATE).join(states, _BLOCK_KEY)
+            seeded = seeded.withColumn(STATE, F.when(is_first_row, F.col(STATE)))
+        return replace(self, short=short, long=_run(kernel, seeded, _block_window(), state))
 
     def _each(self, change: Transform) -> Series:
         return replace(self, short=change(self.short), long=None if self.long is None else change(self.long))
@@ -236,11 +207,16 @@ class Series:
     def _series_window(self) -> WindowSpec:
         return Window.partitionBy(*self.by).orderBy(*self.order_by)
 
+    def _block_rows(self) -> int:
+        even_share = self.hot.n_rows // (BLOCKS_PER_TASK * self.hot.n_tasks)
+        return min(max(even_share, MIN_BLOCK_ROWS), self.hot.max_rows)
+
     def _block_at(self, position: Column) -> Column:
-        return F.floor(position / self.block_rows)
+        return F.floor(position / self._block_rows())
 
-    def _join_per_block(self, blocks: DataFrame, per_block: DataFrame) -> DataFrame:
-        return blocks.join(_broadcast_if_small(materialize(per_block), self.max_blocks), _BLOCK_KEY)
+    def _spread(self, blocks: DataFrame) -> DataFrame:
+        """Partition by block into as many tasks as the rows call for. Spark skips it if already so."""
+        return blocks.repartition(self.hot.n_tasks, *_BLOCK_KEY)
 
     def _blocks(self) -> DataFrame:
         """The rows of the long series with their position, from 0, and their block.
@@ -251,35 +227,24 @@ class Series:
         if _POSITION in self.long.columns:
             return self.long
         part, index, shift = (f"{HIDDEN}{name}" for name in ("part", "index", "shift"))
-        n_parts = min(self.max_blocks, MAX_RANGE_PARTITIONS)
         ranged = materialize(
-            self.long.withColumn(part, F.spark_partition_id())
-            .repartitionByRange(n_parts, _SERIES, *self.order_by, part)
-            .sortWithinPartitions(_SERIES, *self.order_by)
+            self.long.drop(_SERIES)
+            .withColumn(part, F.spark_partition_id())
+            .repartitionByRange(self.hot.n_tasks, *self.by, *self.order_by, part)
+            .sortWithinPartitions(*self.by, *self.order_by)
             .withColumns({part: F.spark_partition_id(), index: F.monotonically_increasing_id()})
-        )
+        ).withColumn(_SERIES, F.struct(*self.by))
         parts = ranged.groupBy(_SERIES, part).agg(F.count("*").alias("rows"), F.min(index).alias("first"))
         rows_before = F.sum("rows").over(_history(Window.partitionBy(_SERIES).orderBy(part))) - F.col("rows")
-        shifts = materialize(parts.select(_SERIES, part, (rows_before - F.col("first")).alias(shift)))
+        shifts = parts.select(_SERIES, part, (rows_before - F.col("first")).alias(shift))
         position = F.col(index) + F.col(shift)
         return (
-            ranged.join(_broadcast_if_small(shifts, n_parts + self.max_blocks), [_SERIES, part])
+            ranged.join(broadcast_if_small(shifts), [_SERIES, part])
             .withColumns({_POSITION: position, _BLOCK: self._block_at(position)})
             .drop(part, index, shift)
         )
 
 
-def _max_rows_per_task(spark: SparkSession, total_rows: int) -> int:
-    configured = spark.conf.get(MAX_ROWS_SETTING, None)
-    if configured:
-        return int(configured)
-    return min(max(total_rows // spark.sparkContext.defaultParallelism, NEVER_CUT_ROWS), ALWAYS_CUT_ROWS)
-
-
-def _broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(rows) if max_rows <= MAX_BROADCAST_ROWS else rows
-
-
 def _without_hidden(rows: DataFrame) -> DataFrame:
     return rows.drop(*(name for name in rows.columns if name.startswith(HIDDEN)))
 
@@ -292,51 +257,39 @@ def _history(window: WindowSpec, inclusive: bool = True) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
 
 
-def _in_pieces(rows: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Sort each group into one run of rows and mark its first row.
+def _call(
+    kernel: Pass, function: Callable, returns: DataType, rows: DataFrame, piece: WindowSpec, name: str
+) -> DataFrame:
+    """Add the result of one of the kernel's UDFs. Only its arguments leave the JVM.
 
-    The window is also what holds a group together: adaptive execution honours a window's partitioning,
-    but may undo a bare ``repartition`` that it finds redundant.
+    The row number does three things: its window brings each piece together in order, it shows the kernel
+    where pieces begin, and it lets the kernel verify that no row was dropped or moved on the way. The UDF is
+    declared nondeterministic because a result depends on earlier rows, so no filter may slip below it. Rows
+    without a state get an empty one, as Spark takes quadratic time to hand a run of null arrays to Arrow.
     """
-    is_first = F.row_number().over(Window.partitionBy(*by).orderBy(*order_by)) == 1
-    return rows.withColumn(PIECE_START, is_first).sortWithinPartitions(*by, *order_by)
-
-
-def _run_steps(pieces: DataFrame, steps: Sequence[Recurrence]) -> DataFrame:
-    outputs = [StructField(name, DoubleType()) for step in steps for name in step.outputs]
-    schema = StructType([*pieces.schema, *outputs])
-    return pieces.mapInArrow(partial(run_steps, tuple(steps)), schema)
-
-
-def _stages(steps: Sequence[Recurrence]) -> list[list[Recurrence]]:
-    """Group steps so that each reads only plain columns and the outputs of earlier groups."""
-    stages: dict[int, list[Recurrence]] = {}
-    ready_after: dict[str, int] = {}
-    for step in steps:
-        depth = max(ready_after.get(name, 0) for name in step.inputs)
-        stages.setdefault(depth, []).append(step)
-        ready_after.update(dict.fromkeys(step.outputs, depth + 1))
-    return list(stages.values())
-
-
-def _entering_states(
-    blocks: DataFrame, settled: Sequence[Recurrence], stage: Sequence[Recurrence]
-) -> DataFrame:
-    """The state in which each step of ``stage`` enters each block. Only summaries are chained in order."""
-
-    def schema(vectors: Sequence[str]) -> StructType:
-        keys = [StructField(name, LongType()) for name in _BLOCK_KEY]
-        return StructType([*keys, *(StructField(name, ArrayType(DoubleType())) for name in vectors)])
-
-    used = {name for step in (*settled, *stage) for name in (*step.inputs, step.state_column)}
-    narrow = blocks.drop(*(set(blocks.columns) - used - {_POSITION, *_BLOCK_KEY}))
-    pieces = _in_pieces(narrow, _BLOCK_KEY, [_POSITION])
-    if settled:
-        pieces = _run_steps(pieces, settled)
-    summaries = pieces.mapInArrow(
-        partial(summarize_pieces, stage, _BLOCK_KEY),
-        schema([name for step in stage for name in (step.state_column, step.summary_column)]),
-    )
-    return summaries.groupBy(_SERIES).applyInArrow(
-        state_chainer(stage, _BLOCK_KEY), schema([step.state_column for step in stage])
+    udf = F.arrow_udf(function, returns).asNondeterministic()
+    arguments = [F.coalesce(STATE, F.array().cast(STATE_TYPE)), *(F.col(c).cast("double") for c in kernel.inputs)]
+    numbered = rows.withColumn(ROW_NUMBER, F.row_number().over(piece))
+    return numbered.withColumn(name, udf(ROW_NUMBER, *arguments)).drop(ROW_NUMBER, STATE)
+
+
+def _run(kernel: Pass, rows: DataFrame, piece: WindowSpec, state: str | None) -> DataFrame:
+    packed = f"{HIDDEN}packed"
+    returns = StructType([StructField(name, DoubleType()) for name in kernel.outputs])
+    unpacked = {name: F.col(packed)[name] for name in kernel.outputs}
+    if state:
+        returns.add(STATE, STATE_TYPE)
+        unpacked[state] = F.col(packed)[STATE]
+    return _call(kernel, kernel.runner(bool(state)), returns, rows, piece, packed).withColumns(unpacked).drop(packed)
+
+
+def _entering_states(kernel: Pass, stage: int, blocks: DataFrame) -> DataFrame:
+    """The state entering each block, right up to ``stage``. Only one summary per block is chained in order."""
+    summaries = _call(kernel, kernel.summarizer(stage), ArrayType(STATE_TYPE), blocks, _block_window(), SUMMARY)
+    schema = StructType([*(blocks.schema[name] for name in _BLOCK_KEY), StructField(STATE, STATE_TYPE)])
+    return (
+        summaries.where(F.col(SUMMARY).isNotNull())
+        .select(*_BLOCK_KEY, SUMMARY)
+        .groupBy(_SERIES)
+        .applyInArrow(kernel.chainer(stage, _BLOCK), schema)
     )

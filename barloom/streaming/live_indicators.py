@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from barloom.functions.prices import all_positive, all_present, rsi_zone
 from barloom.operators.indicators import (
@@ -28,14 +28,14 @@ from barloom.operators.indicators import (
     with_results,
     with_window_inputs,
 )
-from barloom.operators.series import Series, running_max
+from barloom.operators.series import STATE_TYPE, Series, running_max
 from barloom.operators.versions import CLOSE, CLOSE_HIGH_LOW, intraday_series
 from barloom.schema import ARRIVAL_ORDER, BAR_KEY, INTRADAY
 from barloom.session import materialize, run_all
 from barloom.sources.table import Table
 from barloom.streaming.job import StreamJob
 
-_STATE_TYPE = ArrayType(DoubleType())
+_STATE = "averages"
 
 
 class LiveIndicators(StreamJob):
@@ -55,7 +55,6 @@ class LiveIndicators(StreamJob):
         self.indicators = indicators
         self.prices = prices
         self.values = output_names(indicators)
-        self.states = [average.state_column for item in indicators for average in item.averages()]
         self.output = Table(spark, f"{folder}/output")
         self.set_aside = Table(spark, f"{folder}/set_aside")
         self.tails = Table(spark, f"{folder}/tails")
@@ -67,9 +66,9 @@ class LiveIndicators(StreamJob):
         """Start the series from stored bars instead of cold. A job that already has tails keeps them."""
         self.tails.recover()
         if not self.tails.files():
-            cold = {name: F.lit(None).cast(_STATE_TYPE) for name in self.states}
+            cold = {_STATE: F.lit(None).cast(STATE_TYPE)}
             series = with_window_inputs(intraday_series(history, self.prices), self.indicators)
-            computed = with_results(series.with_columns(cold), self.indicators).frame()
+            computed = with_results(series.with_columns(cold), self.indicators, _STATE).frame()
             self.tails.replace(self._tails_of(computed))
 
     def process(self, batch: DataFrame, label: str) -> None:
@@ -104,7 +103,7 @@ class LiveIndicators(StreamJob):
             [
                 *(INTRADAY.schema[name] for name in (*BAR_KEY, *self.prices)),
                 *(StructField(name, DoubleType()) for name in self.values),
-                *(StructField(name, _STATE_TYPE) for name in self.states),
+                StructField(_STATE, STATE_TYPE),
             ]
         )
 
@@ -127,10 +126,10 @@ class LiveIndicators(StreamJob):
     def _continued(self, series: Series) -> DataFrame:
         """The new bars with their indicators. The tail's last bar hands its states to the first of them."""
         handed_over = with_window_inputs(series, self.indicators).windowed(
-            lambda window: {name: F.lag(name).over(window) for name in self.states}, behind=1
+            lambda window: {_STATE: F.lag(_STATE).over(window)}, behind=1
         )
-        new_bars = handed_over.where(all_present("update_id"))
-        return with_results(new_bars, self.indicators).frame().select("update_id", *self._tail_schema().names)
+        new_bars = with_results(handed_over.where(all_present("update_id")), self.indicators, _STATE)
+        return new_bars.frame().select("update_id", *self._tail_schema().names)
 
 
 class RsiAlerts(LiveIndicators):
