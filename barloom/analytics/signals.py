@@ -57,20 +57,20 @@ def macd_crossings(intraday: DataFrame) -> DataFrame:
 def returns_after_macd_crossings(intraday: DataFrame, horizons: Sequence[int] = (1, 2, 4, 8)) -> DataFrame:
     """Per direction and horizon, how the close moved that many bars after a crossing, within the same day."""
 
-    def outcomes(window: WindowSpec) -> dict[str, Column]:
-        def outcome(horizon: int) -> Column:
-            is_same_day = local_date(F.lead("bob", horizon).over(window)) == local_date("bob")
-            change = F.lead("close", horizon).over(window) / F.col("close") - 1
-            return F.struct(F.lit(horizon).alias("horizon"), F.when(is_same_day, change).alias("change"))
+    def later_bars(window: WindowSpec) -> dict[str, Column]:
+        def later(horizon: int) -> Column:
+            ahead = (F.lead(name, horizon).over(window).alias(f"later_{name}") for name in ("bob", "close"))
+            return F.struct(F.lit(horizon).alias("horizon"), *ahead)
 
-        return {"outcomes": F.when(all_present("direction"), F.array(*map(outcome, horizons)))}
+        return {"later": F.when(all_present("direction"), F.array(*map(later, horizons)))}
 
     return (
         _macd_series(intraday)
-        .windowed(outcomes, ahead=max(horizons))
+        .windowed(later_bars, ahead=max(horizons))
         .frame()
-        .select("direction", F.inline("outcomes"))
-        .where(all_present("change"))
+        .select("direction", "bob", "close", F.inline("later"))
+        .where(local_date("later_bob") == local_date("bob"))
+        .withColumn("change", F.col("later_close") / F.col("close") - 1)
         .groupBy("direction", "horizon")
         .agg(
             F.count("*").alias("n_signals"),
@@ -142,7 +142,6 @@ def trailing_stop(intraday: DataFrame, width: float = 3.0, atr_window: int = 14)
     trend = F.when(F.col("sign") == UP, "up").otherwise("down")
     return (
         with_window_inputs(intraday_series(intraday, CLOSE_HIGH_LOW), [atr])
-        .drop("high", "low")
         .scan([average, stop])
         .frame()
         .where(all_present("stop_price"))

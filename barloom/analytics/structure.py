@@ -63,7 +63,7 @@ def factor_loadings(daily: DataFrame, min_returns: int = 120) -> DataFrame:
     """Each symbol's loading on the first principal component of standardized daily returns.
 
     Loadings have length 1 and a positive sum. ``explained_share`` is the factor's share of all variance.
-    The factor is found in the space of days, so all that is collected or broadcast is bounded by the calendar.
+    The factor is found in the space of days, so the calendar bounds all that is collected or broadcast.
     """
     own, change = Window.partitionBy("symbol"), F.col("daily_return")
     standardized = F.try_divide(change - F.avg(change).over(own), F.stddev_pop(change).over(own))

@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, TimestampType
 
 from barloom.functions.market_time import DATE_PATTERN
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # How values must be written. A cast alone would also accept padding, "NaN", "1d" or a time without offset.
 VALUE_PATTERNS = {
@@ -36,21 +36,20 @@ def first_line(content: Column) -> Column:
     return F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", "")
 
 
-def split_fields(line: Column) -> Column:
-    """A line's fields, still quoted. Only lines that hold a quote pay for the regular expression."""
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
-
-
-def field_text(field: Column) -> Column:
-    """A field's text without its quoting; null if that is empty."""
+def _unquoted(field: Column) -> Column:
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+    return F.when(is_quoted, inner).otherwise(field)
+
+
+def split_fields(line: Column) -> Column:
+    """The texts of a line's fields. Only lines that hold a quote pay for the regular expression."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(line.contains('"'), F.transform(quoted_fields, _unquoted)).otherwise(F.split(line, ","))
 
 
 def typed_value(text: Column, data_type: DataType) -> Column:
-    """The text as a value of the type; null if it is not written as one."""
+    """The text as a value of the type; null if it is empty or not written as one."""
     if data_type not in VALUE_PATTERNS:
-        return text
+        return F.nullif(text, F.lit(""))
     return F.when(text.rlike(rf"\A{VALUE_PATTERNS[data_type]}\z"), text.try_cast(data_type))

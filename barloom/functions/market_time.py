@@ -25,6 +25,9 @@ SLOT_STARTS = [
 
 DATE_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
+# Integer division truncates towards zero, so days are counted from a point before any valid date.
+_DAYS_BEFORE_EPOCH = 1_000_000
+
 
 def _wall_clock(instant: Column | str) -> Column:
     return F.unix_micros(F.from_utc_timestamp(instant, MARKET_ZONE))
@@ -37,7 +40,8 @@ def time_of_day(instant: Column | str) -> Column:
 
 def local_date(instant: Column | str) -> Column:
     """The market's calendar date at an instant."""
-    return F.date_from_unix_date(((_wall_clock(instant) - time_of_day(instant)) / DAY).cast("int"))
+    days = F.call_function("div", _wall_clock(instant) + _DAYS_BEFORE_EPOCH * DAY, F.lit(DAY))
+    return F.date_from_unix_date((days - _DAYS_BEFORE_EPOCH).cast("int"))
 
 
 def start_of_day(date: Column | str) -> Column:

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from barloom.functions.csv_text import first_line
 from barloom.functions.market_time import day_label, local_date
 from barloom.schema import FREQUENCIES
-from barloom.sources.deliveries import DAY_FOLDER, accepted, declared_names, delivered_only, lines_of, parse_lines
+from barloom.sources.deliveries import (
+    DAY_FOLDER,
+    accepted,
+    declared_names,
+    delivered_only,
+    folder_month,
+    lines_of,
+    parse_lines,
+)
 
 
 def folder_inventory(files: DataFrame) -> DataFrame:
@@ -40,7 +48,7 @@ def header_drift(files: DataFrame) -> DataFrame:
     return (
         delivered_only(files)
         .where(F.col("content") != "")
-        .groupBy("freq", F.left("folder_day", F.lit(6)).alias("month"), first_line(F.col("content")).alias("header"))
+        .groupBy("freq", folder_month(), first_line(F.col("content")).alias("header"))
         .agg(F.count("*").alias("n_files"))
         .withColumns(
             {

@@ -18,9 +18,19 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.functions.market_time import local_date, month_label
 from barloom.schema import ARRIVAL_ORDER, FREQUENCIES, frequency
 from barloom.session import run_all
-from barloom.sources.deliveries import accepted, find_day_folders, parse_lines, read_lines, rejected
+from barloom.sources.deliveries import (
+    FOLDER_YEAR,
+    accepted,
+    find_day_folders,
+    folder_month,
+    folder_year,
+    parse_lines,
+    read_lines,
+    rejected,
+)
 from barloom.sources.filesystem import FileSystem
 from barloom.sources.store import STORE_FOLDER, BarStore, partition_columns
 from barloom.sources.table import Table, label_of
@@ -36,7 +46,6 @@ MAX_UNDECLARED_COLUMNS = 256
 YEARS_PER_PASS = 4
 
 _LABEL_PREFIX = "ingest-"
-_FOLDER_YEAR = "folder_year"
 
 
 class RejectedLinesError(ValueError):
@@ -70,10 +79,10 @@ class Delivery:
     @classmethod
     def inspect(cls, freq: str, records: DataFrame) -> Delivery:
         is_bar = F.col("reason").isNull()
-        folder_month, own_month = F.left("folder_day", F.lit(6)), partition_columns("15m")["month"]
-        stray = F.when(is_bar & (folder_month != own_month), F.struct(folder_month, own_month))
+        own_month = month_label(local_date("bob"))
+        stray = F.when(is_bar & (folder_month() != own_month), F.struct(folder_month(), own_month))
         years, n_stored, n_rejected, strays = records.agg(
-            F.collect_set(_folder_year()), F.count_if(is_bar), F.count("reason"), F.collect_set(stray)
+            F.collect_set(folder_year()), F.count_if(is_bar), F.count("reason"), F.collect_set(stray)
         ).first()
         names = accepted(records).select(F.explode(F.map_keys("undeclared"))).distinct()
         undeclared = sorted(row[0] for row in names.take(MAX_UNDECLARED_COLUMNS + 1))
@@ -84,8 +93,9 @@ class Delivery:
     def bars(self, also: Sequence[Column] = ()) -> DataFrame:
         """The rows to store: under the year of their own time and the month of their folder."""
         declared = frequency(self.freq)
-        partitions = {**partition_columns(self.freq), "month": F.left("folder_day", F.lit(6))}
-        taken = {*declared.columns, *declared.partition_by, *ARRIVAL_ORDER, _FOLDER_YEAR}
+        labels = {**partition_columns(self.freq), "month": folder_month()}
+        partitions = [labels[name].alias(name) for name in declared.partition_by]
+        taken = {*declared.columns, *declared.partition_by, *ARRIVAL_ORDER, FOLDER_YEAR}
         texts = []
         for name in self.undeclared:
             stored_name = name
@@ -93,9 +103,7 @@ class Delivery:
                 stored_name += "_csv"
             taken.add(stored_name.lower())
             texts.append(F.col("undeclared")[name].alias(stored_name))
-        return accepted(self.records).select(
-            *declared.columns, *texts, *(partitions[name].alias(name) for name in declared.partition_by), *also
-        )
+        return accepted(self.records).select(*declared.columns, *texts, *partitions, *also)
 
     def announce(self, store: BarStore) -> None:
         """Tell the store about bars that will lie under another month than their own."""
@@ -113,8 +121,8 @@ def ingest_label(year: str) -> str:
     return _LABEL_PREFIX + year
 
 
-def _folder_year() -> Column:
-    return F.left("folder_day", F.lit(4)).alias(_FOLDER_YEAR)
+def _ingested_year(label: str) -> str | None:
+    return label.removeprefix(_LABEL_PREFIX) if label.startswith(_LABEL_PREFIX) else None
 
 
 @contextmanager
@@ -133,18 +141,15 @@ def _stored_year(file: str) -> str:
 
 def _finished_years(table: Table, delivered: Sequence[str]) -> set[str]:
     """Years that an ingest finished or another writer filled. A few misfiled bars do not make a year."""
-    finished = {year for year in delivered if table.has_published(ingest_label(year))}
-    for file in table.files():
-        label = label_of(file)
-        finished.add(label.removeprefix(_LABEL_PREFIX) if label.startswith(_LABEL_PREFIX) else _stored_year(file))
-    return finished
+    published = {year for year in delivered if table.has_published(ingest_label(year))}
+    return published | {_ingested_year(label_of(file)) or _stored_year(file) for file in table.files()}
 
 
 def _publish_year(table: Table, staged: str, year: str, old_files: set[str]) -> None:
     """Publish a year in place of the old files that lie under it or came from its earlier ingest."""
     label = ingest_label(year)
     replaced = {file for file in old_files if _stored_year(file) == year or label_of(file) == label}
-    table.publish(f"{staged}/{_FOLDER_YEAR}={year}", label, sorted(replaced))
+    table.publish(f"{staged}/{FOLDER_YEAR}={year}", label, sorted(replaced))
     old_files -= replaced
 
 
@@ -159,14 +164,15 @@ def ingest_bars(
     """
     bars, rejects = store.table(freq), rejects_table(store, freq)
     rejects.recover()
-    resumed = [label.removeprefix(_LABEL_PREFIX) for label in bars.recover() if label.startswith(_LABEL_PREFIX)]
+    resumed = [year for year in map(_ingested_year, bars.recover()) if year]
 
     folders: dict[str, list[str]] = {}
     for folder in find_day_folders(FileSystem(store.spark, str(data_dir)), f"{data_dir}/{freq}"):
         folders.setdefault(posixpath.basename(folder)[:4], []).append(folder)
     finished = set() if overwrite else _finished_years(bars, list(folders))
     due = sorted(folders.keys() - finished)
-    report = IngestReport(freq, resumed_years=resumed, skipped_years=sorted(folders.keys() - {*due, *resumed}))
+    skipped = sorted(folders.keys() - {*due, *resumed})
+    report = IngestReport(freq, resumed_years=resumed, skipped_years=skipped)
 
     old_bars, old_rejects = set(bars.files() if overwrite else ()), set(rejects.files())
     for start in range(0, len(due), YEARS_PER_PASS):
@@ -180,8 +186,8 @@ def ingest_bars(
             delivery.announce(store)
             staged_rejects, staged_bars = run_all(
                 store.spark,
-                partial(rejects.stage, rejected(records, [_folder_year()]), split_by=[_FOLDER_YEAR]),
-                partial(bars.stage, delivery.bars([_folder_year()]), split_by=[_FOLDER_YEAR]),
+                partial(rejects.stage, rejected(records, [folder_year()]), split_by=[FOLDER_YEAR]),
+                partial(bars.stage, delivery.bars([folder_year()]), split_by=[FOLDER_YEAR]),
             )
         for year in sorted({*years, *delivery.years}):
             _publish_year(rejects, staged_rejects, year, old_rejects)
@@ -210,5 +216,5 @@ def ingest_all(
         raise ValueError(f"freq must be one of {[*FREQUENCIES, ALL_FREQUENCIES]}, not {freq!r}")
     store = open_store(spark, data_dir)
     chosen = list(FREQUENCIES) if freq == ALL_FREQUENCIES else [freq]
-    reports = run_all(spark, *(partial(ingest_bars, store, data_dir, name, overwrite, strict) for name in chosen))
-    return dict(zip(chosen, reports))
+    jobs = [partial(ingest_bars, store, data_dir, name, overwrite, strict) for name in chosen]
+    return dict(zip(chosen, run_all(spark, *jobs)))

@@ -28,9 +28,10 @@ def apply_updates(store: BarStore, updates: DataFrame) -> None:
     """
     is_usable = all_present("freq", *BAR_KEY) & F.col("freq").isin(*FREQUENCIES)
     usable, unusable = updates.where(is_usable), updates.where(~is_usable)
+    quarantine = store.quarantine(UNUSABLE_UPDATES)
     run_all(
         store.spark,
-        partial(store.quarantine(UNUSABLE_UPDATES).merge, unusable, ["update_id"], lambda rows: rows.distinct()),
+        partial(quarantine.merge, unusable, ["update_id"], lambda rows: rows.distinct()),
         *(partial(store.merge, freq, usable.where(F.col("freq") == freq)) for freq in FREQUENCIES),
     )
 
@@ -55,7 +56,9 @@ def compacted(bars: DataFrame) -> DataFrame:
     )
 
 
-def _write_apart(target: BarStore, freqs: list[str], kept: DataFrame, aside: DataFrame, quarantine: str) -> None:
+def _write_apart(
+    target: BarStore, freqs: list[str], kept: DataFrame, aside: DataFrame, quarantine: str
+) -> None:
     run_all(
         target.spark,
         partial(target.quarantine(quarantine).replace, aside),

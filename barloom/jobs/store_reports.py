@@ -27,9 +27,8 @@ def stack_frequencies(bars: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _stored_bars(store: BarStore) -> DataFrame:
-    return stack_frequencies(
-        {name: store.read(name).select(*freq.columns, *freq.partition_by) for name, freq in FREQUENCIES.items()}
-    )
+    known = {name: [*freq.columns, *freq.partition_by] for name, freq in FREQUENCIES.items()}
+    return stack_frequencies({freq: store.read(freq).select(*columns) for freq, columns in known.items()})
 
 
 def _counts() -> list[Column]:
@@ -87,7 +86,7 @@ def reconcile(intraday: DataFrame, daily: DataFrame) -> DataFrame:
     is_complete = all_present(*BAR_KEY, *compared)
     key = ["symbol", "trade_date"]
     dated = daily.where(is_complete).select("symbol", local_date("bob").alias("trade_date"), *compared)
-    days = keep_greatest(dated, key, compared).withColumnsRenamed({name: f"daily_{name}" for name in compared})
+    days = keep_greatest(dated, key).withColumnsRenamed({name: f"daily_{name}" for name in compared})
 
     volume_gap = F.col("daily_volume") - F.col("volume")
     price_gap = F.greatest(*(F.abs(F.col(f"daily_{name}") - F.col(name)) for name in PRICES))

@@ -4,7 +4,7 @@ A *piece* is a run of consecutive rows of one series: all of a short series or o
 Spark numbers the rows of each piece from 1, and a batch usually holds many pieces.
 
 The states of all recurrences of a pass travel as one vector, on the first row of a piece. Spark's hand-over
-to Arrow costs time for every column of every row, and far more for nested ones, so the columns are few and flat.
+to Arrow costs time for every column of every row, and far more for nested ones, so they are few and flat.
 """
 
 from __future__ import annotations
@@ -130,13 +130,17 @@ class Pass:
         start = sum(len(earlier.cold_state) for earlier in self.steps[: self.steps.index(step)])
         return slice(start, start + len(step.cold_state))
 
-    def _advance(self, steps: Sequence[Recurrence], columns: dict, edges: np.ndarray, states: np.ndarray) -> None:
+    def _advance(
+        self, steps: Sequence[Recurrence], columns: dict, edges: np.ndarray, states: np.ndarray
+    ) -> None:
         for step in steps:
             own = self._state_slice(step)
             outputs, states[:, own] = step.run(columns, edges, states[:, own])
             columns.update(outputs)
 
-    def _pieces(self, arguments: Iterator[tuple[pa.Array, ...]]) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
+    def _pieces(
+        self, arguments: Iterator[tuple[pa.Array, ...]]
+    ) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
         """Runs of whole pieces: their columns, their edges, and the state that enters each."""
         cold = [value for step in self.steps for value in step.cold_state]
         batches = (pa.record_batch(list(arrays), [ROW_NUMBER, STATE, *self.inputs]) for arrays in arguments)

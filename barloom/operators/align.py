@@ -30,10 +30,15 @@ PREVIOUS_DAY = "prev_1d_"
 
 
 class AlignmentReport:
-    """Row counts of one ``align_daily`` call, gathered as Spark metrics while its result is computed."""
+    """Row counts of one ``align_daily`` call, gathered as Spark metrics while its result is computed.
 
-    def __init__(self) -> None:
-        self._input, self._output = Observation(), Observation()
+    Read them with ``counts``. If the report is given a ``name``, they instead go to the session's query
+    listeners, as the observed metrics ``<name>_input`` and ``<name>_output``.
+    """
+
+    def __init__(self, name: str | None = None) -> None:
+        self._input = f"{name}_input" if name else Observation()
+        self._output = f"{name}_output" if name else Observation()
 
     def watch_input(self, intraday: DataFrame) -> DataFrame:
         return intraday.observe(self._input, F.count("*").alias("rows_in"))
@@ -44,6 +49,8 @@ class AlignmentReport:
 
     def counts(self) -> dict[str, int]:
         """rows_in, rows_out and rows_no_close (null prev_1d_close). Waits for an action on the result."""
+        if not isinstance(self._input, Observation):
+            raise ValueError("a named report goes to the query listeners only")
         return {**self._input.get, **self._output.get}
 
 
@@ -150,11 +157,11 @@ def align_as_known(updates: DataFrame, daily: DataFrame) -> DataFrame:
         by=BY_SYMBOL,
     ).withColumnRenamed("question_id", "update_id")
 
-    winner = F.greatest("stored", "fact")
+    winner = [F.greatest("stored", "fact")[name].alias(PREVIOUS_DAY + name) for name in ("eob", *BAR_VALUES)]
     return (
         attach_closed(messages, stored, ["stored"], prefix="")
         .join(delivered, "update_id", "left")
-        .select(*messages.columns, *(winner[name].alias(PREVIOUS_DAY + name) for name in ("eob", *BAR_VALUES)))
+        .select(*messages.columns, *winner)
     )
 
 
@@ -166,7 +173,7 @@ def align_to_benchmark(intraday: DataFrame, benchmark: str = BENCHMARK_SYMBOL) -
     """
     others = intraday.where(F.col("symbol") != benchmark).select("symbol", "eob", "close")
     versions = intraday.where((F.col("symbol") == benchmark) & all_positive("close"))
-    quotes = keep_greatest(versions.select("symbol", "eob", "sequence", "close"), ["symbol", "eob"], ["sequence"])
+    quotes = keep_greatest(versions.select("symbol", "eob", "sequence", "close"), ["symbol", "eob"])
     ends = others.select("eob").distinct().withColumn("symbol", F.lit(benchmark))
     matches = asof_join(ends, quotes, "eob", "eob", BY_SYMBOL, ["eob", "close"], "benchmark_").drop("symbol")
     return others.join(matches, "eob", "left").select(

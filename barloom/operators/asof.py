@@ -83,9 +83,8 @@ def _look_up_if_few_offers(both: DataFrame, by: Sequence[str], time: str) -> Dat
     n_offers, busiest_day, first_day, last_day, n_keys = per_day.agg(
         F.sum("count"), F.max("count"), F.min(_DAY), F.max(_DAY), F.count_distinct(*by)
     ).first()
-    if n_offers and (
-        busiest_day > MAX_OFFERS_PER_DAY or n_offers + n_keys * (last_day + 1 - first_day) > MAX_BROADCAST_ROWS
-    ):
+    n_listed = n_offers + n_keys * (last_day + 1 - first_day) if n_offers else 0
+    if n_listed > MAX_BROADCAST_ROWS or (busiest_day or 0) > MAX_OFFERS_PER_DAY:
         return None
 
     ever_after = F.lit((last_day or 0) + 1)

@@ -19,7 +19,7 @@ from barloom.operators.align import PREVIOUS_DAY
 from barloom.operators.indicators import Indicator, output_names, with_indicators
 from barloom.operators.series import Series
 from barloom.operators.versions import daily_series, keep_greatest
-from barloom.schema import BAR_VALUES, DAILY, FREQUENCIES, INTRADAY
+from barloom.schema import BAR_KEY, BAR_VALUES, DAILY, FREQUENCIES, INTRADAY
 
 # Days per bucket for tables with many rows per symbol and day, and for tables with about one.
 DENSE_BUCKET_DAYS = 1
@@ -30,7 +30,8 @@ def check_requests(requests: DataFrame) -> DataFrame:
     """Parse the dates and add a ``status``: 'bad_freq', 'bad_date' or 'ok'. Nothing is trimmed or folded."""
     dated = requests.withColumns({name: parse_date(F.col(name)) for name in ("start_date", "end_date")})
     date_status = F.when(all_present("start_date", "end_date"), "ok").otherwise("bad_date")
-    return dated.withColumn("status", F.when(F.col("freq").isin(*FREQUENCIES), date_status).otherwise("bad_freq"))
+    status = F.when(F.col("freq").isin(*FREQUENCIES), date_status).otherwise("bad_freq")
+    return dated.withColumn("status", status)
 
 
 def _dated(bars: DataFrame) -> DataFrame:
@@ -87,10 +88,9 @@ def request_report(requests: DataFrame, bars: Mapping[str, DataFrame]) -> DataFr
     """Every request's status and how many bars it would get, from daily counts and not from the bars."""
 
     def days_found(freq: str) -> DataFrame:
-        days = (
-            _dated(bars[freq])
-            .groupBy("symbol", "trade_date")
-            .agg(F.count("*").alias("n_rows"), F.min("bob").alias("first_bob"), F.max("bob").alias("last_bob"))
+        by_day = _dated(bars[freq]).groupBy("symbol", "trade_date")
+        days = by_day.agg(
+            F.count("*").alias("n_rows"), F.min("bob").alias("first_bob"), F.max("bob").alias("last_bob")
         )
         return join_date_ranges(_servable(requests, freq, bars[freq]), days, SPARSE_BUCKET_DAYS)
 
@@ -117,9 +117,10 @@ def serve_aligned(requests: DataFrame, intraday: DataFrame, daily: DataFrame) ->
     The result can be far larger than the inputs, so it is never sorted. Instead each request's range is cut,
     at the ends of its daily bars, into periods with one match each, and bars are joined to their period.
     """
-    ranges = _servable(requests, INTRADAY.name, intraday.select("symbol", "bob").union(daily.select("symbol", "bob")))
+    ranges = _servable(requests, INTRADAY.name, intraday.select(*BAR_KEY).union(daily.select(*BAR_KEY)))
     request = ["request_id", "symbol", "end_date"]
-    closed_days = join_date_ranges(ranges, _dated(daily.where(all_present("eob"))), SPARSE_BUCKET_DAYS).select(
+    loaded_days = join_date_ranges(ranges, _dated(daily.where(all_present("eob"))), SPARSE_BUCKET_DAYS)
+    closed_days = loaded_days.select(
         *request,
         F.greatest("eob", start_of_day("start_date")).alias("since"),
         F.struct("eob", *BAR_VALUES).alias("match"),

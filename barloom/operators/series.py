@@ -268,9 +268,10 @@ def _call(
     without a state get an empty one, as Spark takes quadratic time to hand a run of null arrays to Arrow.
     """
     udf = F.arrow_udf(function, returns).asNondeterministic()
-    arguments = [F.coalesce(STATE, F.array().cast(STATE_TYPE)), *(F.col(c).cast("double") for c in kernel.inputs)]
+    state = F.coalesce(STATE, F.array().cast(STATE_TYPE))
+    result = udf(ROW_NUMBER, state, *(F.col(column).cast("double") for column in kernel.inputs))
     numbered = rows.withColumn(ROW_NUMBER, F.row_number().over(piece))
-    return numbered.withColumn(name, udf(ROW_NUMBER, *arguments)).drop(ROW_NUMBER, STATE)
+    return numbered.withColumn(name, result).drop(ROW_NUMBER, STATE)
 
 
 def _run(kernel: Pass, rows: DataFrame, piece: WindowSpec, state: str | None) -> DataFrame:
@@ -280,12 +281,14 @@ def _run(kernel: Pass, rows: DataFrame, piece: WindowSpec, state: str | None) ->
     if state:
         returns.add(STATE, STATE_TYPE)
         unpacked[state] = F.col(packed)[STATE]
-    return _call(kernel, kernel.runner(bool(state)), returns, rows, piece, packed).withColumns(unpacked).drop(packed)
+    computed = _call(kernel, kernel.runner(with_state=bool(state)), returns, rows, piece, packed)
+    return computed.withColumns(unpacked).drop(packed)
 
 
 def _entering_states(kernel: Pass, stage: int, blocks: DataFrame) -> DataFrame:
-    """The state entering each block, right up to ``stage``. Only one summary per block is chained in order."""
-    summaries = _call(kernel, kernel.summarizer(stage), ArrayType(STATE_TYPE), blocks, _block_window(), SUMMARY)
+    """The state entering each block, right up to ``stage``. Only the blocks' summaries are chained."""
+    summarize = kernel.summarizer(stage)
+    summaries = _call(kernel, summarize, ArrayType(STATE_TYPE), blocks, _block_window(), SUMMARY)
     schema = StructType([*(blocks.schema[name] for name in _BLOCK_KEY), StructField(STATE, STATE_TYPE)])
     return (
         summaries.where(F.col(SUMMARY).isNotNull())

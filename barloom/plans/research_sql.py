@@ -33,7 +33,8 @@ MARKET_BREADTH = f"""
 
 RSI_RANK_CORRELATION = f"""
     WITH scored AS (
-        SELECT trade_date, round(close_rsi_14, 6) AS x, round(lead(close) OVER ({IN_ORDER}) / close - 1, 9) AS y
+        SELECT trade_date, round(close_rsi_14, 6) AS x,
+            round(lead(close) OVER ({IN_ORDER}) / close - 1, 9) AS y
         FROM ({with_rsi(_CLOSES)}) QUALIFY x IS NOT NULL AND y IS NOT NULL
     ),
     placed AS (

@@ -210,7 +210,7 @@ DELIVERED_LINES = rf"""
     ),
     texts AS (
         SELECT *, names[place] AS name,
-            nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END, '') AS text
+            nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '') AS text
         FROM fields
     ),
     judged AS (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import align, resample
@@ -23,7 +25,8 @@ def align_daily_to_15m(
     ``report`` to read them in Python.
     """
     data = Datasets(spark, tables_dir)
-    return align.align_daily(data.intraday, data.daily, sort, report or align.AlignmentReport())
+    report = report or align.AlignmentReport(f"align_daily_{uuid.uuid4().hex}")
+    return align.align_daily(data.intraday, data.daily, sort, report)
 
 
 def alignment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,7 +67,9 @@ ALIGN_DAILY_INDICATORS = with_closed(
 )
 
 ALIGN_AS_RECEIVED = f"""
-    WITH messages AS (SELECT DISTINCT update_id, symbol, bob, received_at FROM bar_updates WHERE freq = '15m'),
+    WITH messages AS (
+        SELECT DISTINCT update_id, symbol, bob, received_at FROM bar_updates WHERE freq = '15m'
+    ),
     days AS (SELECT * FROM bars_1d UNION ALL BY NAME SELECT * FROM bar_updates WHERE freq = '1d')
     SELECT messages.*, {each("days.{0} AS prev_1d_{0}", f"eob, {VALUES}")}
     FROM messages LEFT JOIN days ON days.symbol = messages.symbol AND days.eob <= messages.bob

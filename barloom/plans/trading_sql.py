@@ -37,8 +37,8 @@ SIGNAL_FORWARD_RETURNS = f"""
         SELECT direction, horizon, later.close / bars.close - 1 AS change
         FROM (SELECT symbol, bob, direction, unnest([1, 2, 4, 8]) AS horizon FROM ({MACD_CROSSOVERS}))
         JOIN bars USING (symbol, bob)
-        JOIN bars AS later
-            ON later.symbol = bars.symbol AND later.n = bars.n + horizon AND later.trade_date = bars.trade_date
+        JOIN bars AS later ON later.symbol = bars.symbol AND later.n = bars.n + horizon
+        WHERE later.trade_date = bars.trade_date
     )
     SELECT direction, horizon, count(*) AS n_signals, avg(change) AS mean_return,
         stddev_samp(change) AS stddev_return, count(*) FILTER (change > 0) / count(*) AS share_positive

@@ -14,11 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.csv_text import field_text, first_line, split_fields, typed_value, without_carriage_return
+from barloom.functions.csv_text import first_line, split_fields, typed_value, without_carriage_return
 from barloom.operators.series import Series, last_known, running_sum
 from barloom.schema import DAILY, FREQUENCIES, INTRADAY
 from barloom.sources.filesystem import FileSystem
 
+FOLDER_YEAR = "folder_year"
 DAY_FOLDER = "[0-9]{8}"
 _DELIVERED_FILE = rf"(?s)\A({'|'.join(FREQUENCIES)})/(?:.*/)?({DAY_FOLDER})/[^/]*\.csv\z"
 
@@ -51,6 +52,14 @@ def delivered_only(files: DataFrame) -> DataFrame:
     )
 
 
+def folder_year() -> Column:
+    return F.left("folder_day", F.lit(4)).alias(FOLDER_YEAR)
+
+
+def folder_month() -> Column:
+    return F.left("folder_day", F.lit(6)).alias("month")
+
+
 def declared_names() -> Column:
     """The columns that a row's ``freq`` declares."""
     return F.when(F.col("freq") == INTRADAY.name, F.lit(INTRADAY.columns)).otherwise(F.lit(DAILY.columns))
@@ -64,14 +73,14 @@ def _with_header(rows: DataFrame, header: Column) -> DataFrame:
     names = F.col("names")
 
     def distinct_name(name: Column, index: Column) -> Column:
-        numbered = F.concat_ws("_", F.coalesce(name, F.lit("column")), index + 1)
-        return F.when(F.array_position(names, name) == index + 1, name).otherwise(numbered)
+        is_new = (name != "") & (F.array_position(names, name) == index + 1)
+        return F.when(is_new, name).otherwise(F.concat_ws("_", name, index + 1))
 
     def position(name: Column) -> Column:
         return (F.array_position(names, name) - 1).cast("int")
 
     return (
-        rows.withColumn("names", F.transform(split_fields(header), field_text))
+        rows.withColumn("names", split_fields(header))
         .withColumn("names", F.transform(names, distinct_name))
         .withColumns(
             {
@@ -123,15 +132,17 @@ def read_lines(
     folders = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) for folder in day_folders]
 
     def scan(reader: DataFrameReader, *columns: Column) -> DataFrame:
-        files = reader.options(**_CSV_TREE).load(folders)
-        delivered = delivered_only(files.select(path, F.col("_metadata.file_size").alias("size"), *columns))
-        return delivered.where(~F.left("folder_day", F.lit(4)).isin(list(skip_years)))
+        found = reader.options(**_CSV_TREE).load(folders)
+        return found.select(path, F.col("_metadata.file_size").alias("size"), *columns)
+
+    def due(rows: DataFrame) -> DataFrame:
+        return delivered_only(rows).where(~folder_year().isin(list(skip_years)))
 
     files = scan(spark.read.format("binaryFile"), F.col("content").cast("string"))
     cores = spark.sparkContext.defaultParallelism
     n_files, n_bytes, largest = files.coalesce(cores).agg(F.count("*"), F.sum(size), F.max(size)).first()
     n_tasks = max(cores, math.ceil((n_bytes or 0) / BYTES_PER_TASK + n_files / FILES_PER_TASK))
-    lines = lines_of(files.where(size <= whole_file_bytes).coalesce(n_tasks))
+    lines = lines_of(due(files).where(size <= whole_file_bytes).coalesce(n_tasks))
     if (largest or 0) <= whole_file_bytes:
         return lines
     splits = scan(
@@ -139,7 +150,7 @@ def read_lines(
         F.col("_metadata.file_block_start").alias("offset"),
         F.col("value").alias("line"),
     )
-    return lines.unionByName(_lines_of_splits(splits.where(size > whole_file_bytes)))
+    return lines.unionByName(_lines_of_splits(due(splits).where(size > whole_file_bytes)))
 
 
 def arriving_files(spark: SparkSession, data_dir: str, max_files_per_batch: int = 100_000) -> DataFrame:
@@ -159,7 +170,8 @@ def arriving_files(spark: SparkSession, data_dir: str, max_files_per_batch: int
 
 def _computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add costly columns behind a generator, so that no later filter gets its own copy of their work."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    named = [value.alias(name) for name, value in columns.items()]
+    return rows.select("*", F.inline_outer(F.array(F.struct(*named))))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -171,23 +183,23 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     fields, names = F.col("fields"), F.col("names")
     data_lines = lines.where((F.col("line_no") > 1) & ~F.col("line").isin("", "\r"))
-    split = data_lines.withColumn("line", without_carriage_return(F.col("line")))
-    split = split.withColumn("fields", split_fields(F.col("line")))
+    typed = data_lines.withColumn("line", without_carriage_return(F.col("line")))
+    typed = _computed_once(typed, {"fields": split_fields(F.col("line"))})
 
     positions = {name: F.get("declared", index) for index, name in enumerate(INTRADAY.columns)}
-    texts = _computed_once(split, {f"{name}_field": F.get(fields, at) for name, at in positions.items()})
-    texts = texts.withColumns({f"{name}_text": field_text(F.col(f"{name}_field")) for name in positions})
-    typed = _computed_once(
-        texts, {f.name: typed_value(F.col(f"{f.name}_text"), f.dataType) for f in INTRADAY.schema}
-    )
+    texts = {name: F.get(fields, position) for name, position in positions.items()}
+    # One step per type keeps each generated method short enough for the JVM to compile it.
+    for data_type in dict.fromkeys(field.dataType for field in INTRADAY.schema):
+        alike = [field.name for field in INTRADAY.schema if field.dataType == data_type]
+        typed = _computed_once(typed, {name: typed_value(texts[name], data_type) for name in alike})
 
-    unreadable = [F.when(F.col(f"{n}_text").isNotNull() & F.col(n).isNull(), at) for n, at in positions.items()]
+    unreadable = [F.when(F.isnull(name) & (text != ""), positions[name]) for name, text in texts.items()]
     has_surplus = F.size(fields) > F.size(names)
-    judged = typed.withColumn("bad_column", F.when(~has_surplus, F.get(names, F.least(*unreadable))))
+    judged = _computed_once(typed, {"bad_column": F.when(~has_surplus, F.get(names, F.least(*unreadable)))})
     reason = F.when(has_surplus, "surplus_fields").when(F.col("bad_column").isNotNull(), "bad_value")
 
     def text_of(name: Column) -> Column:
-        return field_text(F.try_element_at(fields, F.array_position(names, name).cast("int")))
+        return F.nullif(F.try_element_at(fields, F.array_position(names, name).cast("int")), F.lit(""))
 
     return judged.select(
         "path",

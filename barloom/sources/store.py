@@ -50,7 +50,9 @@ def partition_columns(freq: str) -> dict[str, Column]:
 class BarStore:
     """Both frequencies' tables under ``root``, and the quarantines for what was kept out of them."""
 
-    def __init__(self, spark: SparkSession, root: str | PathLike, filesystem: FileSystem | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str | PathLike, filesystem: FileSystem | None = None
+    ) -> None:
         self.spark = spark
         self.fs = filesystem or FileSystem(spark, str(root))
         self.root = self.fs.qualified(str(root))
@@ -69,10 +71,16 @@ class BarStore:
         declared, table = frequency(freq), self.table(freq)
         fields = {field.name: field for field in (*declared.schema, *expecting, *(table.schema() or []))}
         values = [field for name, field in fields.items() if name not in declared.partition_by]
-        return table.read(StructType([*values, *(StructField(n, StringType()) for n in declared.partition_by)]))
+        partitions = [StructField(name, StringType()) for name in declared.partition_by]
+        return table.read(StructType([*values, *partitions]))
 
     def load(
-        self, symbol: str | Sequence[str] | None, start_date: Date, end_date: Date, freq: str, sort: bool = True
+        self,
+        symbol: str | Sequence[str] | None,
+        start_date: Date,
+        end_date: Date,
+        freq: str,
+        sort: bool = True,
     ) -> DataFrame:
         """The bars of one symbol, of several, or of all (None) between two dates, both included.
 

@@ -96,7 +96,9 @@ class Table:
         if not (label and self.has_published(label)):
             self.publish(self.stage(rows), label or "replace", replacing=self.files())
 
-    def merge(self, changes: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self, changes: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Merge rows by key, rewriting only the files that hold one of their keys.
 
         ``resolve`` gets the changes together with the stored rows of the same keys and returns the rows to
@@ -130,8 +132,9 @@ class Table:
         folder = f"{self.log}/staged/{uuid.uuid4().hex}"
         layout = [*split_by, *self.partition_by, *self.cluster_by]
         if layout:
-            rows = rows.withColumn(_INPUT_PART, F.spark_partition_id()).repartitionByRange(*layout, _INPUT_PART)
-            rows = rows.drop(_INPUT_PART).sortWithinPartitions(*layout)
+            rows = rows.withColumn(_INPUT_PART, F.spark_partition_id())
+            rows = rows.repartitionByRange(*layout, _INPUT_PART).drop(_INPUT_PART)
+            rows = rows.sortWithinPartitions(*layout)
         else:
             rows = rows.hint("rebalance")
         with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
