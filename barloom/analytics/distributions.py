@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from barloom.functions.market_time import day_label, local_date, month_label, year_label
 from barloom.functions.prices import all_positive, all_present
-from barloom.jobs.store_reports import stack_frequencies
 from barloom.operators.indicators import BY_SYMBOL, Atr, with_indicators
 from barloom.operators.series import Series, running_sum
-from barloom.operators.versions import CLOSE_HIGH_LOW, intraday_series, sound_versions
+from barloom.operators.versions import CLOSE_HIGH_LOW, intraday_series, sound_versions, stack_frequencies
 from barloom.schema import BAR_KEY
 from barloom.session import materialize
 

@@ -44,9 +44,14 @@ def local_date(instant: Column | str) -> Column:
     return F.date_from_unix_date((days - _DAYS_BEFORE_EPOCH).cast("int"))
 
 
+def at_clock(date: Column | str, micros: int) -> Column:
+    """The instant at which the market's clock shows ``micros`` past midnight on a date."""
+    return F.to_utc_timestamp(F.timestamp_micros(F.unix_date(date) * F.lit(DAY) + micros), MARKET_ZONE)
+
+
 def start_of_day(date: Column | str) -> Column:
     """The instant at which a date begins at the market."""
-    return F.to_utc_timestamp(F.timestamp_micros(F.unix_date(date) * F.lit(DAY)), MARKET_ZONE)
+    return at_clock(date, 0)
 
 
 def shifted(instant: Column | str, micros: Column | int) -> Column:

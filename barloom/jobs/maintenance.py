@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.market_time import QUARTER_HOUR, shifted
 from barloom.functions.prices import all_present
-from barloom.jobs.store_reports import stack_frequencies
+from barloom.operators.versions import stack_frequencies
 from barloom.schema import BAR_KEY, BAR_VALUES, FREQUENCIES, INTRADAY, PRICES
 from barloom.session import materialize, run_all
 from barloom.sources.store import BarStore

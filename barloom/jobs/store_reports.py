@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from barloom.functions.market_time import SLOT_STARTS, local_date, year_label
 from barloom.functions.prices import all_present
 from barloom.operators.resample import resample_daily
-from barloom.operators.versions import keep_greatest
+from barloom.operators.versions import keep_greatest, stack_frequencies
 from barloom.schema import BAR_KEY, BAR_VALUES, FREQUENCIES, PRICES
 from barloom.sources.store import BarStore
 
@@ -20,12 +19,6 @@ PRICE_SLACK = 0.005
 VOLUME_SLACK = 0.5
 
 
-def stack_frequencies(bars: Mapping[str, DataFrame]) -> DataFrame:
-    """The tables of several frequencies as one, with a ``freq`` column and nulls for missing columns."""
-    tagged = (rows.select(F.lit(freq).alias("freq"), "*") for freq, rows in bars.items())
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tagged)
-
-
 def _stored_bars(store: BarStore) -> DataFrame:
     known = {name: [*freq.columns, *freq.partition_by] for name, freq in FREQUENCIES.items()}
     return stack_frequencies({freq: store.read(freq).select(*columns) for freq, columns in known.items()})

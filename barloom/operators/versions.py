@@ -1,8 +1,9 @@
-"""Choose among repeated and conflicting versions of a bar."""
+"""From stored rows to clean series: stack tables, and choose among the versions of a bar."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,12 @@ CLOSE = ("close",)
 CLOSE_HIGH_LOW = ("close", "high", "low")
 
 
+def stack_frequencies(bars: Mapping[str, DataFrame]) -> DataFrame:
+    """The tables of several frequencies as one, with a ``freq`` column and nulls for missing columns."""
+    tagged = (rows.select(F.lit(freq).alias("freq"), "*") for freq, rows in bars.items())
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tagged)
+
+
 def keep_greatest(rows: DataFrame, keys: Sequence[str], rank_by: Sequence[str] = ()) -> DataFrame:
     """Keep one whole row per key: the greatest by ``rank_by``, then by its other columns, nulls lowest.
 

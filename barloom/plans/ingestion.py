@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField
 
 from barloom.functions.prices import all_present
-from barloom.jobs import delivery_checks, ingest
+from barloom.jobs import completeness, delivery_checks, ingest
 from barloom.jobs.store_reports import partition_report
 from barloom.operators.align import research_frame
 from barloom.schema import BAR_KEY, DAILY, INTRADAY
@@ -86,3 +86,9 @@ def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def misfiled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered bars whose own date is not that of their day folder."""
     return delivery_checks.misfiled_bars(Datasets(spark, tables_dir).archive)
+
+
+def delivery_calendar_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trading days that a delivered month lacks, and day folders named after no trading day."""
+    data = Datasets(spark, tables_dir)
+    return completeness.deliveries_by_calendar(data.archive, data.calendar)

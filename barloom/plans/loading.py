@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.prices import all_present
-from barloom.jobs.store_reports import stack_frequencies
 from barloom.operators import requests
 from barloom.operators.indicators import Ema, Rsi, Sma
+from barloom.operators.versions import stack_frequencies
 from barloom.schema import BENCHMARK_SYMBOL, DAILY, INTRADAY, frequency
 from barloom.session import scratch_folder
 from barloom.sources.datasets import Datasets

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.jobs import maintenance, store_reports
-from barloom.operators.versions import version_history
+from barloom.jobs import completeness, maintenance, store_reports
+from barloom.operators.versions import stack_frequencies, version_history
 from barloom.schema import BAR_KEY, BAR_VALUES, FEED_SCHEMA, FREQUENCIES, INTRADAY
 from barloom.session import scratch_folder
 from barloom.sources.datasets import Datasets
@@ -22,7 +22,7 @@ def upsert_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.append_all(data.bars)
     maintenance.apply_updates(store, data.updates)
     merged = {freq: store.read(freq, expecting=[FEED_SCHEMA["update_id"]]) for freq in FREQUENCIES}
-    return store_reports.stack_frequencies(merged).select("freq", *INTRADAY.columns, "update_id")
+    return stack_frequencies(merged).select("freq", *INTRADAY.columns, "update_id")
 
 
 def compact_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,3 +50,20 @@ def reconcile_daily_intraday(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each day's 15-minute bars add up to its daily bar."""
     data = Datasets(spark, tables_dir)
     return store_reports.reconcile(data.intraday, data.daily)
+
+
+def trading_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's runs of trading days without a daily bar: suspensions and lost deliveries."""
+    data = Datasets(spark, tables_dir)
+    return completeness.trading_gaps(data.daily, data.calendar)
+
+
+def symbol_spelling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Damaged symbols that split a series in two, each with the code it most likely stands for."""
+    return completeness.misspelled_symbols(Datasets(spark, tables_dir).bars)
+
+
+def rebuild_missing_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The missing daily bars that a complete day of 15-minute bars can restore."""
+    data = Datasets(spark, tables_dir)
+    return completeness.rebuilt_daily_bars(data.intraday, data.daily)

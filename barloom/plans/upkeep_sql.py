@@ -85,3 +85,42 @@ RECONCILE_DAILY_INTRADAY = f"""
         ELSE 'ok' END AS status
     FROM summed LEFT JOIN daily USING (symbol, trade_date)
 """
+
+TRADING_DAY_GAPS = f"""
+    WITH seen AS (
+        SELECT DISTINCT symbol, calendar_date AS seen_again
+        FROM ({keyed("bars_1d")}) JOIN trading_calendar ON is_open AND calendar_date = {day("bob")}
+    ),
+    steps AS (SELECT *, lag(seen_again) OVER (PARTITION BY symbol ORDER BY seen_again) AS last_seen FROM seen)
+    SELECT symbol, last_seen, seen_again, count(*)::INTEGER AS n_missing_days
+    FROM steps JOIN trading_calendar ON is_open AND calendar_date > last_seen AND calendar_date < seen_again
+    GROUP BY ALL
+"""
+
+SYMBOL_SPELLING_REPORT = f"""
+    WITH symbols AS (
+        SELECT freq, symbol, count(*) AS n_rows, min(bob) AS first_bob, max(bob) AS last_bob,
+            regexp_replace(trim(translate(symbol, '０１２３４５６７８９', '0123456789'), ' '), '[.]0$', '')
+                AS digits
+        FROM ({BOTH_TABLES}) GROUP BY ALL
+    ),
+    damaged AS (
+        SELECT * EXCLUDE (digits),
+            CASE WHEN regexp_full_match(digits, '[0-9]{{1,6}}') THEN lpad(digits, 6, '0') END AS likely_symbol
+        FROM symbols WHERE NOT regexp_full_match(symbol, '[0-9]{{6}}')
+    )
+    SELECT damaged.*, coalesce(symbols.n_rows, 0) AS n_rows_of_likely
+    FROM damaged LEFT JOIN symbols ON symbols.freq = damaged.freq AND symbols.symbol = likely_symbol
+"""
+
+_SOUND_BARS = f"""
+    SELECT * FROM bars_15m
+    WHERE {each("{} > 0", "open, close, high, low", " AND ")} AND volume >= 0 AND amount >= 0
+"""
+
+REBUILD_MISSING_DAILY = f"""
+    SELECT symbol, min(bob) AS bob, max(bob) + INTERVAL 15 MINUTE AS eob, {ROLLED_UP}
+    FROM ({regular_bars(_SOUND_BARS, f"sequence, {VALUES}")}) AS bar
+    ANTI JOIN bars_1d AS daily ON daily.symbol = bar.symbol AND {day("daily.bob")} = {day("bar.bob")}
+    GROUP BY symbol, {day("bob")} HAVING count(*) = 16
+"""

@@ -74,7 +74,7 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
     key = (spark, name)
     with _lock:
         if not _setting_users[key]:
-            _replaced_settings[key] = spark.conf.get(name)
+            _replaced_settings[key] = spark.conf.get(name, None)
             spark.conf.set(name, value)
         _setting_users[key] += 1
     try:
@@ -84,7 +84,11 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             _setting_users[key] -= 1
             if not _setting_users[key]:
                 del _setting_users[key]
-                spark.conf.set(name, _replaced_settings.pop(key))
+                previous = _replaced_settings.pop(key)
+                if previous is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, previous)
 
 
 def run_all(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:

@@ -14,6 +14,7 @@ from barloom.schema import DAILY, FEED_SCHEMA, INTRADAY
 from barloom.sources.filesystem import FileSystem
 
 ARCHIVE_SCHEMA = "path string, modified_at timestamp, content string"
+CALENDAR_SCHEMA = "calendar_date date, is_open boolean"
 REQUEST_SCHEMA = "request_id bigint, symbol string, start_date string, end_date string, freq string"
 
 
@@ -50,6 +51,11 @@ class Datasets:
         """Arguments of calls to the bar loader."""
         return self._read("load_requests", REQUEST_SCHEMA)
 
+    @property
+    def calendar(self) -> DataFrame:
+        """Every date, with whether the market is open."""
+        return self._read("trading_calendar", CALENDAR_SCHEMA)
+
     @property
     def archive(self) -> DataFrame:
         """The delivered folder tree, one row per file.
