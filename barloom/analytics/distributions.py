@@ -9,11 +9,17 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import all_positive, all_present
 from barloom.functions.market_time import day_label, local_date, month_label, year_label
-from barloom.functions.prices import all_positive, all_present
 from barloom.operators.indicators import BY_SYMBOL, Atr, with_indicators
 from barloom.operators.series import Series, running_sum
-from barloom.operators.versions import CLOSE_HIGH_LOW, intraday_series, sound_versions, stack_frequencies
+from barloom.operators.versions import (
+    CLOSE_HIGH_LOW,
+    intraday_series,
+    keep_greatest,
+    stack_frequencies,
+    usable_versions,
+)
 from barloom.schema import BAR_KEY
 from barloom.session import materialize
 
@@ -91,7 +97,7 @@ def volume_price_levels(intraday: DataFrame, quantiles: Mapping[str, float] = VO
     """
 
     def volume_by_price(bars: DataFrame) -> DataFrame:
-        kept = sound_versions(bars, "bob", ["close", "volume"])
+        kept = keep_greatest(usable_versions(bars, "bob", ["close", "volume"]), BAR_KEY)
         return kept.groupBy("symbol", "close").agg(F.sum("volume").alias("volume"))
 
     at_or_below, above = F.col("at_or_below"), F.coalesce("above", F.lit(0.0))

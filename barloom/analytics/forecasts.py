@@ -16,8 +16,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import all_present
 from barloom.functions.market_time import start_of_day
-from barloom.functions.prices import all_present, clipped, true_range
+from barloom.functions.prices import clipped, true_range
 from barloom.kernels.fitting import best_weights
 from barloom.operators.indicators import Atr, Ema, Macd, Rsi, with_indicators
 from barloom.operators.versions import CLOSE_HIGH_LOW, daily_series, intraday_series

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.prices import all_positive, all_present
+from barloom.functions.columns import all_positive, all_present
 from barloom.operators.indicators import (
     STANDARD_INDICATORS,
     Ema,
@@ -18,6 +18,7 @@ from barloom.operators.indicators import (
     with_indicators,
 )
 from barloom.operators.series import running_max
+from barloom.operators.skew import join_side
 from barloom.operators.versions import CLOSE_HIGH_LOW, daily_series, intraday_series, one_bar_per_time
 from barloom.schema import ARRIVAL_ORDER, BAR_KEY, INTRADAY
 
@@ -81,7 +82,7 @@ def refresh_after_updates(
     """
     is_usable = all_present(*BAR_KEY) & all_positive("close")
     sent = updates.where((F.col("freq") == INTRADAY.name) & is_usable)
-    stored = intraday.where(is_usable).join(sent.select("symbol").distinct(), "symbol", "semi")
+    stored = join_side(intraday.where(is_usable), sent.select("symbol").distinct(), ["symbol"], "semi")
     versions = sent.select(*BAR_KEY, *ARRIVAL_ORDER, "close").unionByName(
         stored.select(*BAR_KEY, "sequence", "close"), allowMissingColumns=True
     )

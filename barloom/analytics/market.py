@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.functions.prices import PRICE_TOLERANCE, all_present, comparable_rsi
+from barloom.functions.columns import all_present
+from barloom.functions.prices import PRICE_TOLERANCE, comparable_rsi
 from barloom.operators.indicators import Rsi, Sma, with_indicators
 from barloom.operators.series import Series
 from barloom.operators.versions import daily_returns, daily_series
@@ -88,32 +91,65 @@ def rsi_predictiveness(daily: DataFrame, window: int = 14) -> DataFrame:
     )
 
 
+def _with_trailing_sums(
+    rows: DataFrame, terms: dict[str, Column], history: WindowSpec, length: int
+) -> DataFrame:
+    """Add each term's sum over the last ``length`` rows.
+
+    Spark recomputes a sliding frame for every row. Summing short stretches first, and then those stretches,
+    costs about the square root of that, and unlike a difference of running totals it loses no precision.
+    """
+    stretch = math.isqrt(length)
+    n_stretches, left_over = divmod(length, stretch)
+
+    def sums(first: int, last: int) -> Column:
+        frame = history.rowsBetween(first, last)
+        return F.struct(*(F.sum(term).over(frame).alias(name) for name, term in terms.items()))
+
+    parts = [F.lag("stretch", back * stretch).over(history) for back in range(1, n_stretches)]
+    parts += [sums(1 - length, left_over - length)] if left_over else []
+    totals = {name: sum(F.col("parts")[at][name] for at in range(len(parts) + 1)) for name in terms}
+    return (
+        rows.withColumn("stretch", sums(1 - stretch, 0))
+        .withColumn("parts", F.array(F.col("stretch"), *parts))
+        .withColumns(totals)
+        .drop("stretch", "parts")
+    )
+
+
 def rolling_beta(daily: DataFrame, days: int = 60, benchmark: str = BENCHMARK_SYMBOL) -> DataFrame:
     """Each symbol's beta and correlation to the benchmark over their last ``days`` common dates.
 
     The benchmark's returns are broadcast: there is at most one per calendar day.
     """
     is_benchmark = F.col("symbol") == benchmark
-    market = daily_returns(daily.where(is_benchmark)).withColumnRenamed("daily_return", "market")
-    history = Window.partitionBy("symbol").orderBy("trade_date")
-    recent = history.rowsBetween(1 - days, Window.currentRow)
-    covariance, market_variance = F.col("covariance"), F.col("market_variance")
+    market = daily_returns(daily.where(is_benchmark)).select("trade_date", F.col("daily_return").alias("x"))
+    own = daily_returns(daily.where(~is_benchmark)).withColumnRenamed("daily_return", "y")
+
+    history, number = Window.partitionBy("symbol").orderBy("trade_date"), F.col("number")
+    changes = {f"{side}_changed": F.col(side) != F.lag(side).over(history) for side in "xy"}
+    pairs = own.join(F.broadcast(market), "trade_date")
+    pairs = pairs.withColumns({"number": F.row_number().over(history), **changes})
+    x, y = F.col("x"), F.col("y")
+    terms = {"sum_x": x, "sum_y": y, "sum_xx": x * x, "sum_xy": x * y, "sum_yy": y * y}
+
+    def varies(side: str) -> Column:
+        return F.max(F.when(F.col(f"{side}_changed"), number)).over(history) > number - days + 1
+
+    def comoment(a: str, b: str) -> Column:
+        """``days`` times the covariance; exactly 0, not noise, if either side is constant."""
+        centred = F.col(f"sum_{a}{b}") - F.col(f"sum_{a}") * F.col(f"sum_{b}") / days
+        return F.when(F.col(f"{a}_varies") & F.col(f"{b}_varies"), centred).otherwise(0.0)
+
+    spread = F.sqrt(F.greatest(comoment("x", "x") * comoment("y", "y"), F.lit(0.0)))
     return (
-        daily_returns(daily.where(~is_benchmark))
-        .join(F.broadcast(market.drop("symbol")), "trade_date")
-        .withColumns(
-            {
-                "n_pairs": F.row_number().over(history),
-                "covariance": F.covar_pop("daily_return", "market").over(recent),
-                "own_variance": F.var_pop("daily_return").over(recent),
-                "market_variance": F.var_pop("market").over(recent),
-            }
-        )
-        .where(F.col("n_pairs") >= days)
+        _with_trailing_sums(pairs, terms, history, days)
+        .withColumns({f"{side}_varies": varies(side) for side in "xy"})
+        .where(number >= days)
         .select(
             "symbol",
             "trade_date",
-            F.try_divide(covariance, market_variance).alias("beta"),
-            F.try_divide(covariance, F.sqrt(market_variance * F.col("own_variance"))).alias("correlation"),
+            F.try_divide(comoment("x", "y"), comoment("x", "x")).alias("beta"),
+            F.try_divide(comoment("x", "y"), spread).alias("correlation"),
         )
     )

@@ -10,13 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import all_present
 from barloom.functions.market_time import SLOT_STARTS, local_date, time_of_day
-from barloom.functions.prices import OVERSOLD, PRICE_TOLERANCE, all_present, comparable_rsi, rsi_zone, side_of
+from barloom.functions.prices import OVERSOLD, PRICE_TOLERANCE, comparable_rsi, rsi_zone, side_of
 from barloom.kernels.trailing_stop import UP, TrailingStop
 from barloom.operators.align import attach_closed
 from barloom.operators.indicators import Atr, Ema, Macd, Rsi, Sma, with_indicators, with_window_inputs
 from barloom.operators.series import Series, last_known
-from barloom.operators.versions import CLOSE_HIGH_LOW, closed_day_series, intraday_series, sound_versions
+from barloom.operators.versions import (
+    CLOSE,
+    CLOSE_HIGH_LOW,
+    closed_day_series,
+    intraday_series,
+    keep_greatest,
+    usable_versions,
+)
 from barloom.schema import BAR_KEY
 from barloom.session import materialize
 
@@ -150,9 +158,12 @@ def trailing_stop(intraday: DataFrame, width: float = 3.0, atr_window: int = 14)
 
 
 def day_range_breakouts(intraday: DataFrame, daily: DataFrame) -> DataFrame:
-    """Per day and direction, the first bar to close beyond the last closed day's high or low."""
-    bars = sound_versions(intraday, "bob")
-    days = sound_versions(daily, "eob", CLOSE_HIGH_LOW)
+    """Per day and direction, the first bar to close beyond the last closed day's high or low.
+
+    All versions of a bar get the same daily bar, so the version is chosen after the join, on its shuffle.
+    """
+    days = usable_versions(daily, "eob", CLOSE_HIGH_LOW)
+    versions = attach_closed(usable_versions(intraday, "bob", CLOSE), days, CLOSE_HIGH_LOW)
     close, high, low = F.col("close"), F.col("prev_1d_high"), F.col("prev_1d_low")
 
     def breakout(is_broken: Column, direction: str, level: Column) -> Column:
@@ -160,7 +171,7 @@ def day_range_breakouts(intraday: DataFrame, daily: DataFrame) -> DataFrame:
 
     breakouts = F.array(breakout(close > high, "up", high), breakout(close < low, "down", low))
     return (
-        attach_closed(bars, days, CLOSE_HIGH_LOW)
+        keep_greatest(versions, BAR_KEY, ["sequence", "close"])
         .select(*BAR_KEY, "close", F.inline(breakouts))
         .where(all_present("direction"))
         .groupBy("symbol", local_date("bob").alias("trade_date"), "direction")
@@ -188,6 +199,6 @@ def recoveries_in_uptrend(intraday: DataFrame, daily: DataFrame) -> DataFrame:
         .select(*BAR_KEY, "close", rsi.name)
     )
     days = with_indicators(closed_day_series(daily), [ema]).frame()
-    return attach_closed(materialize(recoveries), days, ["close", ema.name]).where(
+    return attach_closed(materialize(recoveries), materialize(days), ["close", ema.name]).where(
         F.col("prev_1d_close") - F.col(f"prev_1d_{ema.name}") > PRICE_TOLERANCE
     )

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from barloom.functions.prices import all_positive, all_present
+from barloom.functions.columns import all_positive, all_present
 from barloom.kernels.correlation import tile_matcher
 from barloom.kernels.neighbors import assign_cells, cell_searcher
 from barloom.operators.components import connected_components
+from barloom.operators.skew import join_side
 from barloom.operators.versions import daily_returns, daily_series
 from barloom.schema import BAR_KEY
 from barloom.session import materialize
@@ -69,15 +70,10 @@ def comoving_groups(daily: DataFrame, min_days: int = 120, threshold: float = 0.
     links = _correlation_join(daily, min_days, threshold, links_only=True)
     members = connected_components(links, "symbol_a", "symbol_b").toDF("symbol", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    return (
-        daily.where(all_present(*BAR_KEY) & all_positive("close"))
-        .select("symbol")
-        .distinct()
-        .join(members, "symbol", "left")
-        .withColumn("group_id", F.coalesce("group_id", "symbol"))
-        .join(sizes, "group_id", "left")
-        .select("symbol", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
-    )
+    symbols = daily.where(all_present(*BAR_KEY) & all_positive("close")).select("symbol").distinct()
+    grouped = symbols.join(members, "symbol", "left").withColumn("group_id", F.coalesce("group_id", "symbol"))
+    sized = join_side(grouped, sizes, ["group_id"], "left")
+    return sized.select("symbol", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
 
 
 def recent_charts(daily: DataFrame, length: int) -> DataFrame:

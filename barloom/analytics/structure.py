@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import all_positive, all_present
 from barloom.functions.market_time import SLOT_STARTS, local_date, session_slot
-from barloom.functions.prices import all_positive, all_present
 from barloom.kernels.fitting import batch_cluster_totals, cluster_totals
 from barloom.kernels.vectors import Rows, gram_product, matrix, partition_sum
 from barloom.operators.resample import slot_names

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.functions.prices import all_positive, all_present, clipped
+from barloom.functions.columns import all_positive, all_present
+from barloom.functions.prices import clipped
 from barloom.kernels.fitting import regime_labeller
 from barloom.operators.indicators import BY_SYMBOL, Atr, BarChanges, bar_order, with_indicators
 from barloom.operators.series import Series
+from barloom.operators.skew import join_side
 from barloom.operators.versions import CLOSE_HIGH_LOW, daily_series
 from barloom.schema import BAR_KEY, PRICES
 from barloom.session import materialize
@@ -106,7 +108,7 @@ def score_anomalies(intraday: DataFrame, threshold: float = ANOMALY_SCORE) -> Da
 
     causes = [F.struct(score(name).alias("score"), F.lit(name).alias("cause")) for name in MIN_SPREADS]
     worst = F.greatest(*causes)
-    return bars.join(norms, "symbol").select(
+    return join_side(bars, norms, BY_SYMBOL).select(
         *usable.columns,
         *(score(name).alias(f"{name}_score") for name in MIN_SPREADS),
         worst["score"].alias("score"),

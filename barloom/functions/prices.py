@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,16 +12,6 @@ OVERBOUGHT = 70
 OVERSOLD = 30
 
 
-def all_present(*names: str) -> Column:
-    """True if none of the columns is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
-
-
-def all_positive(*names: str) -> Column:
-    """True if all the columns are finite numbers above zero. Spark orders NaN above infinity."""
-    return reduce(and_, ((F.col(name) > 0) & (F.col(name) < float("inf")) for name in names))
-
-
 def positive_part(change: Column) -> Column:
     """``max(change, 0)``, except that a missing change stays missing."""
     return F.when(change <= 0, 0.0).otherwise(change)

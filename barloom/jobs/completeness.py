@@ -11,8 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import all_positive, all_present
 from barloom.functions.market_time import QUARTER_HOUR, SLOT_STARTS, at_clock, day_label, local_date
-from barloom.functions.prices import all_positive, all_present
 from barloom.operators.resample import resample_daily
 from barloom.operators.versions import stack_frequencies
 from barloom.schema import BAR_KEY, BAR_VALUES, PRICES
@@ -97,12 +97,10 @@ def misspelled_symbols(bars: Mapping[str, DataFrame]) -> DataFrame:
 def rebuilt_daily_bars(intraday: DataFrame, daily: DataFrame) -> DataFrame:
     """Daily bars for the days that have all sixteen sound 15-minute bars but no daily bar."""
     sound = intraday.where(all_positive(*PRICES) & (F.col("volume") >= 0) & (F.col("amount") >= 0))
-    uncovered = sound.withColumn("trade_date", local_date("bob")).join(
-        _days_with_bars(daily), ["symbol", "trade_date"], "anti"
-    )
     return (
-        resample_daily(uncovered)
+        resample_daily(sound)
         .where(F.col("n_bars") == len(SLOT_STARTS))
+        .join(_days_with_bars(daily), ["symbol", "trade_date"], "anti")
         .select(
             "symbol",
             at_clock("trade_date", SLOT_STARTS[0]).alias("bob"),

@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import all_present
 from barloom.functions.market_time import QUARTER_HOUR, shifted
-from barloom.functions.prices import all_present
 from barloom.operators.versions import stack_frequencies
 from barloom.schema import BAR_KEY, BAR_VALUES, FREQUENCIES, INTRADAY, PRICES
 from barloom.session import materialize, run_all

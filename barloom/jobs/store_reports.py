@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import all_present
 from barloom.functions.market_time import SLOT_STARTS, local_date, year_label
-from barloom.functions.prices import all_present
 from barloom.operators.resample import resample_daily
 from barloom.operators.versions import keep_greatest, stack_frequencies
 from barloom.schema import BAR_KEY, BAR_VALUES, FREQUENCIES, PRICES

@@ -18,10 +18,9 @@ def assign_cells(
 
     A pivot is at home in its own cell even if another is equally near, so no cell is empty.
     """
-    centres = matrix(pivots["vector"])
-    probes = min(probes, len(centres))
-    for batch in batches:
-        cells = nearest(matrix(batch["vector"]), centres, probes).astype(np.int32)
+    probes = min(probes, pivots.num_rows)
+    for batch in filter(len, batches):
+        cells = nearest(matrix(batch["vector"]), matrix(pivots["vector"]), probes).astype(np.int32)
         home = pc.coalesce(pc.index_in(batch["symbol"], pivots["symbol"]), pa.array(cells[:, 0]))
         offsets = np.arange(0, cells.size + 1, probes, dtype=np.int32)
         yield batch.append_column("home", home).append_column(

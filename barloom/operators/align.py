@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import all_positive, all_present
 from barloom.functions.market_time import local_date
-from barloom.functions.prices import all_positive, all_present
 from barloom.operators.asof import asof_join, asof_series, greatest_known
 from barloom.operators.indicators import (
     BY_SYMBOL,
@@ -23,8 +23,10 @@ from barloom.operators.indicators import (
     with_indicators,
 )
 from barloom.operators.resample import resample_hourly, resample_weekly
+from barloom.operators.skew import join_side
 from barloom.operators.versions import CLOSE_HIGH_LOW, closed_day_series, keep_greatest
 from barloom.schema import ARRIVAL_ORDER, BAR_VALUES, BENCHMARK_SYMBOL, DAILY, INTRADAY
+from barloom.session import materialize
 
 PREVIOUS_DAY = "prev_1d_"
 
@@ -100,12 +102,12 @@ def daily_coverage(intraday: DataFrame, daily: DataFrame) -> DataFrame:
 
 def align_hourly(bars: DataFrame, intraday: DataFrame) -> DataFrame:
     """Append to ``bars``, as prev_60m_*, the last closed hourly bar rolled up from ``intraday``."""
-    return attach_closed(bars, resample_hourly(intraday), ["eob", *BAR_VALUES], "prev_60m_")
+    return attach_closed(bars, materialize(resample_hourly(intraday)), ["eob", *BAR_VALUES], "prev_60m_")
 
 
 def align_weekly(bars: DataFrame, daily: DataFrame) -> DataFrame:
     """Append to ``bars``, as prev_1w_*, the last closed weekly bar rolled up from ``daily``."""
-    weeks = resample_weekly(daily).withColumn("start", local_date("bob"))
+    weeks = materialize(resample_weekly(daily)).withColumn("start", local_date("bob"))
     return attach_closed(bars, weeks, ["start", *BAR_VALUES], "prev_1w_")
 
 
@@ -119,7 +121,7 @@ def align_daily_moves(intraday: DataFrame, daily: DataFrame) -> DataFrame:
         behind=1,
     )
     return (
-        attach_closed(intraday, days.frame(), ["pct_change", "amplitude", "close"])
+        attach_closed(intraday, materialize(days.frame()), ["pct_change", "amplitude", "close"])
         .withColumn("change_since_close", F.col("close") / F.col("prev_1d_close") - 1)
         .drop("prev_1d_close")
     )
@@ -128,7 +130,7 @@ def align_daily_moves(intraday: DataFrame, daily: DataFrame) -> DataFrame:
 def align_indicators(intraday: DataFrame, daily: DataFrame, indicators: Sequence[Indicator]) -> DataFrame:
     """Compute indicators on daily bars and append those of the last closed day to every intraday bar."""
     days = with_indicators(closed_day_series(daily, CLOSE_HIGH_LOW), indicators).frame()
-    return attach_closed(intraday, days, output_names(indicators))
+    return attach_closed(intraday, materialize(days), output_names(indicators))
 
 
 def align_as_known(updates: DataFrame, daily: DataFrame) -> DataFrame:
@@ -137,7 +139,7 @@ def align_as_known(updates: DataFrame, daily: DataFrame) -> DataFrame:
     Stored daily bars count as always known. A daily message counts from its own arrival on, and from then on
     outranks the stored bar and earlier messages with the same eob.
     """
-    messages = (
+    messages = materialize(
         updates.where(F.col("freq") == INTRADAY.name)
         .select("update_id", "symbol", "bob", "received_at")
         .distinct()
@@ -176,7 +178,7 @@ def align_to_benchmark(intraday: DataFrame, benchmark: str = BENCHMARK_SYMBOL) -
     quotes = keep_greatest(versions.select("symbol", "eob", "sequence", "close"), ["symbol", "eob"])
     ends = others.select("eob").distinct().withColumn("symbol", F.lit(benchmark))
     matches = asof_join(ends, quotes, "eob", "eob", BY_SYMBOL, ["eob", "close"], "benchmark_").drop("symbol")
-    return others.join(matches, "eob", "left").select(
+    return join_side(others, matches, ["eob"], "left").select(
         *others.columns,
         "benchmark_eob",
         "benchmark_close",

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from barloom.functions.columns import all_present
 from barloom.functions.market_time import DAY
-from barloom.functions.prices import all_present
 from barloom.operators.series import HIDDEN, Series, last_known, running_max, running_sum
 from barloom.operators.skew import MAX_BROADCAST_ROWS
 from barloom.session import materialize

@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.operators.skew import join_side
 from barloom.session import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge at the smallest neighbour of its smaller end, or leave it if there is none."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest")).withColumnRenamed("node", "root")
-    return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    moved = join_side(edges, lowest, ["root"], "left")
+    return materialize(moved.select("node", F.coalesce("lowest", "root").alias("root")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect every node and all its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+    return join_side(edges, lowest, ["node"]).select(moved, "lowest").toDF("node", "root").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -7,19 +7,21 @@ spreads over its buckets, and nearly every pair that the join looks at belongs t
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import all_present
 from barloom.functions.market_time import local_date, parse_date, shifted, start_of_day
-from barloom.functions.prices import all_present
 from barloom.operators.align import PREVIOUS_DAY
 from barloom.operators.indicators import Indicator, output_names, with_indicators
 from barloom.operators.series import Series
+from barloom.operators.skew import join_side
 from barloom.operators.versions import daily_series, keep_greatest
 from barloom.schema import BAR_KEY, BAR_VALUES, DAILY, FREQUENCIES, INTRADAY
+from barloom.session import run_all
 
 # Days per bucket for tables with many rows per symbol and day, and for tables with about one.
 DENSE_BUCKET_DAYS = 1
@@ -44,16 +46,12 @@ def _servable(requests: DataFrame, freq: str, bars: DataFrame) -> DataFrame:
     Without the narrowing, an open-ended request up to the year 9999 would become millions of buckets.
     """
     spans = bars.groupBy("symbol").agg(F.min("bob").alias("first_bob"), F.max("bob").alias("last_bob"))
-    return (
-        check_requests(requests)
-        .where((F.col("status") == "ok") & (F.col("freq") == freq))
-        .join(spans.where(all_present("first_bob")), "symbol")
-        .select(
-            "request_id",
-            "symbol",
-            F.greatest("start_date", local_date("first_bob")).alias("start_date"),
-            F.least("end_date", local_date("last_bob")).alias("end_date"),
-        )
+    valid = check_requests(requests).where((F.col("status") == "ok") & (F.col("freq") == freq))
+    return join_side(valid, spans.where(all_present("first_bob")), ["symbol"]).select(
+        "request_id",
+        "symbol",
+        F.greatest("start_date", local_date("first_bob")).alias("start_date"),
+        F.least("end_date", local_date("last_bob")).alias("end_date"),
     )
 
 
@@ -65,12 +63,17 @@ def join_date_ranges(ranges: DataFrame, rows: DataFrame, bucket_days: int) -> Da
 
     is_forward = F.col("start_date") <= F.col("end_date")
     buckets = F.when(is_forward, F.sequence(bucket("start_date"), bucket("end_date")))
-    return (
-        rows.withColumn("bucket", bucket("trade_date"))
-        .join(ranges.withColumn("bucket", F.explode(buckets)), ["symbol", "bucket"])
-        .where(F.col("trade_date").between(F.col("start_date"), F.col("end_date")))
-        .drop("bucket")
+    pairs = join_side(
+        rows.withColumn("bucket", bucket("trade_date")),
+        ranges.withColumn("bucket", F.explode(buckets)),
+        on=["symbol", "bucket"],
     )
+    return pairs.where(F.col("trade_date").between(F.col("start_date"), F.col("end_date"))).drop("bucket")
+
+
+def _for_each_frequency(build: Callable[[str], DataFrame], bars: Mapping[str, DataFrame]) -> DataFrame:
+    spark = next(iter(bars.values())).sparkSession
+    return reduce(DataFrame.unionByName, run_all(spark, *(partial(build, freq) for freq in bars)))
 
 
 def serve_requests(requests: DataFrame, bars: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,7 +84,7 @@ def serve_requests(requests: DataFrame, bars: Mapping[str, DataFrame]) -> DataFr
         found = join_date_ranges(_servable(requests, freq, bars[freq]), _dated(bars[freq]), bucket_days)
         return found.select("request_id", F.lit(freq).alias("freq"), "symbol", "bob", "eob", *BAR_VALUES)
 
-    return reduce(DataFrame.unionByName, map(serve, bars))
+    return _for_each_frequency(serve, bars)
 
 
 def request_report(requests: DataFrame, bars: Mapping[str, DataFrame]) -> DataFrame:
@@ -95,7 +98,7 @@ def request_report(requests: DataFrame, bars: Mapping[str, DataFrame]) -> DataFr
         return join_date_ranges(_servable(requests, freq, bars[freq]), days, SPARSE_BUCKET_DAYS)
 
     found = (
-        reduce(DataFrame.unionByName, map(days_found, bars))
+        _for_each_frequency(days_found, bars)
         .groupBy("request_id")
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -154,7 +157,7 @@ def serve_warmed_up(requests: DataFrame, daily: DataFrame, indicators: Sequence[
     """
     names = output_names(indicators)
     wanted = requests.where(F.col("freq") == DAILY.name).select("symbol").distinct()
-    history = with_indicators(daily_series(daily.join(wanted, "symbol", "semi")), indicators).frame()
+    history = with_indicators(daily_series(join_side(daily, wanted, ["symbol"], "semi")), indicators).frame()
     ranges = _servable(requests, DAILY.name, daily)
     return join_date_ranges(ranges, history.where(all_present(*names)), SPARSE_BUCKET_DAYS).select(
         "request_id", "symbol", "trade_date", "close", *names

@@ -14,6 +14,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import all_present
 from barloom.functions.market_time import (
     HOUR,
     QUARTER_HOUR,
@@ -23,7 +24,6 @@ from barloom.functions.market_time import (
     shifted,
     start_of_day,
 )
-from barloom.functions.prices import all_present
 from barloom.schema import BAR_KEY, BAR_VALUES
 
 SLOTS_PER_HOUR = 4

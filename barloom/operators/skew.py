@@ -1,4 +1,4 @@
-"""Find the groups that are too large for one task."""
+"""Find the groups that are too large for one task, and join without sending them to one."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ ALWAYS_HOT_ROWS = 2_000_000
 
 MAX_LISTED_KEYS = 10_000
 MAX_TASKS = 100_000
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -73,3 +73,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a side table once, count it, and broadcast it if it is small. Otherwise it is shuffled."""
     rows = materialize(rows)
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
+def join_side(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join of ``rows``, whose keys may be skewed, with a narrow side table.
+
+    A small side is broadcast. Otherwise the rows of hot keys stay where they are and get just their part of
+    the side, and only the rest is shuffled. Adaptive execution is no substitute: it shuffles ``rows`` before
+    it knows the side's size, and it leaves skew alone if the side is an aggregate on the join key.
+    """
+    on, side = list(on), materialize(side)
+    if side.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(side), on, how)
+    hot = find_hot_groups(rows, on)
+    if hot is None:
+        return rows.join(side, on, how)
+    of_hot_keys = rows.where(hot.condition).join(broadcast_if_small(side.where(hot.condition)), on, how)
+    return rows.where(~hot.condition).join(side.where(~hot.condition), on, how).unionByName(of_hot_keys)

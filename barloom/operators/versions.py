@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import all_positive, all_present, exact
 from barloom.functions.market_time import local_date
-from barloom.functions.prices import all_positive, all_present
 from barloom.operators.series import Series, running_sum
 from barloom.schema import ARRIVAL_ORDER, BAR_KEY, BAR_VALUES
 
@@ -31,7 +31,7 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], rank_by: Sequence[str] =
     ranked = [*rank_by, *(name for name in rows.columns if name not in (*keys, *rank_by))]
     if len(ranked) == 1:
         return rows.groupBy(*keys).agg(F.max(ranked[0]).alias(ranked[0]))
-    greatest = F.max(F.struct(*(f"`{name.replace('`', '``')}`" for name in ranked)))
+    greatest = F.max(F.struct(*map(exact, ranked)))
     return rows.groupBy(*keys).agg(greatest.alias("kept")).select(*keys, "kept.*")
 
 
@@ -45,7 +45,7 @@ def one_bar_per_time(rows: DataFrame, time: str, rank_by: Sequence[str] = ()) ->
     )
 
 
-def _candidates(bars: DataFrame, time: str, values: Sequence[str]) -> DataFrame:
+def usable_versions(bars: DataFrame, time: str, values: Sequence[str]) -> DataFrame:
     """The versions with positive values, their columns in the order in which they rank.
 
     Only intraday bars, which go by bob, rank by sequence first.
@@ -54,19 +54,14 @@ def _candidates(bars: DataFrame, time: str, values: Sequence[str]) -> DataFrame:
     return bars.where(all_present("symbol", time) & all_positive(*values)).select("symbol", time, *rank_by)
 
 
-def sound_versions(bars: DataFrame, time: str, values: Sequence[str] = CLOSE) -> DataFrame:
-    """The rows of ``intraday_series`` (time 'bob') or ``closed_day_series`` ('eob'), in no order."""
-    return keep_greatest(_candidates(bars, time, values), ["symbol", time]).drop("sequence")
-
-
 def intraday_series(bars: DataFrame, values: Sequence[str] = CLOSE) -> Series:
     """(symbol, bob, values) in bob order: the highest-sequence version whose values are all positive."""
-    return one_bar_per_time(_candidates(bars, "bob", values), "bob").drop("sequence")
+    return one_bar_per_time(usable_versions(bars, "bob", values), "bob").drop("sequence")
 
 
 def closed_day_series(bars: DataFrame, values: Sequence[str] = CLOSE) -> Series:
     """(symbol, eob, values) in the order the daily bars closed, from versions with positive values."""
-    return one_bar_per_time(_candidates(bars, "eob", values), "eob")
+    return one_bar_per_time(usable_versions(bars, "eob", values), "eob")
 
 
 def daily_series(bars: DataFrame, values: Sequence[str] = CLOSE) -> Series:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.analytics import indicator_studies
-from barloom.functions.prices import all_present
+from barloom.functions.columns import all_present
 from barloom.operators import indicators
 from barloom.operators.align import research_frame
 from barloom.operators.indicators import Atr, BarChanges, Ema, Macd, Rsi, Sma

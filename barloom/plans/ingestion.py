@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField
 
-from barloom.functions.prices import all_present
+from barloom.functions.columns import all_present
 from barloom.jobs import completeness, delivery_checks, ingest
 from barloom.jobs.store_reports import partition_report
 from barloom.operators.align import research_frame

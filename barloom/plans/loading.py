@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.prices import all_present
+from barloom.functions.columns import all_present
 from barloom.operators import requests
 from barloom.operators.indicators import Ema, Rsi, Sma
 from barloom.operators.versions import stack_frequencies

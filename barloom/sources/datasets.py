@@ -58,17 +58,13 @@ class Datasets:
 
     @property
     def archive(self) -> DataFrame:
-        """The delivered folder tree, one row per file.
-
-        CSV text compresses so well that an archive of a few splits is much work, so it is spread if need be.
-        """
-        files = self._read("csv_files", ARCHIVE_SCHEMA)
-        cores = self.spark.sparkContext.defaultParallelism
-        return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "path")
+        """The delivered folder tree, one row per file."""
+        return self._read("csv_files", ARCHIVE_SCHEMA)
 
 
 def unpack_archive(archive: DataFrame, data_dir: str) -> int:
     """Restore archived files (path, content) as a folder tree, from the executors. Returns their number."""
     uri = FileSystem(archive.sparkSession, data_dir).uri(data_dir)
-    counts = archive.select("path", "content").mapInArrow(partial(write_files, uri), "n_files long")
+    files = archive.select("path", "content").repartition("path")
+    counts = files.mapInArrow(partial(write_files, uri), "n_files long")
     return counts.agg(F.sum("n_files")).first()[0] or 0

@@ -27,6 +27,7 @@ _DELIVERED_FILE = rf"(?s)\A({'|'.join(FREQUENCIES)})/(?:.*/)?({DAY_FOLDER})/[^/]
 WHOLE_FILE_BYTES = 16 << 20
 BYTES_PER_TASK = 64 << 20
 FILES_PER_TASK = 2_000
+LINES_PER_CHUNK = 4_096
 
 _CSV_TREE = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -65,8 +66,8 @@ def declared_names() -> Column:
     return F.when(F.col("freq") == INTRADAY.name, F.lit(INTRADAY.columns)).otherwise(F.lit(DAILY.columns))
 
 
-def _with_header(rows: DataFrame, header: Column) -> DataFrame:
-    """Add the header's ``names``, where the ``declared`` ones stand, and the ``undeclared`` ones.
+def _with_header(rows: DataFrame) -> DataFrame:
+    """Turn ``header`` into its ``names``, where the ``declared`` ones stand, and the ``undeclared`` ones.
 
     An empty or repeated name gets its position appended, so that no delivered column is lost.
     """
@@ -80,7 +81,8 @@ def _with_header(rows: DataFrame, header: Column) -> DataFrame:
         return (F.array_position(names, name) - 1).cast("int")
 
     return (
-        rows.withColumn("names", split_fields(header))
+        rows.withColumn("names", split_fields(F.col("header")))
+        .drop("header")
         .withColumn("names", F.transform(names, distinct_name))
         .withColumns(
             {
@@ -91,13 +93,24 @@ def _with_header(rows: DataFrame, header: Column) -> DataFrame:
     )
 
 
-def lines_of(files: DataFrame) -> DataFrame:
-    """The lines of the delivered files among ``files`` (path, content)."""
+def lines_of(files: DataFrame, spread: bool = True) -> DataFrame:
+    """The lines of the delivered files among ``files`` (path, content).
+
+    Parsing a line costs many times more than shuffling it. So unless the files are known to be small and
+    evenly spread, they are cut into chunks and dealt out anew, and no huge file is parsed by one task.
+    """
+    skipped = F.col("skipped")
+    chunks = (
+        delivered_only(files.select("path", "content"))
+        .withColumns({"header": first_line(F.col("content")), "content": F.split("content", "\n")})
+        .withColumn("skipped", F.explode(F.sequence(F.lit(0), F.size("content") - 1, F.lit(LINES_PER_CHUNK))))
+        .withColumn("content", F.slice("content", skipped + 1, LINES_PER_CHUNK))
+    )
     return (
-        _with_header(delivered_only(files.select("path", "content")), first_line(F.col("content")))
-        .select("*", F.posexplode(F.split("content", "\n")).alias("line_no", "line"))
-        .withColumn("line_no", F.col("line_no").cast("long") + 1)
-        .drop("content")
+        _with_header(chunks.repartition("path", "skipped") if spread else chunks)
+        .select("*", F.posexplode_outer("content").alias("line_no", "line"))
+        .withColumn("line_no", F.col("line_no").cast("long") + skipped + 1)
+        .drop("content", "skipped")
     )
 
 
@@ -116,7 +129,7 @@ def _lines_of_splits(splits: DataFrame) -> DataFrame:
         .running({"header": last_known(F.when(is_header, first_line(F.col("line"))))})
         .frame()
     )
-    return _with_header(lines, F.col("header")).drop("offset", "index", "header", "size")
+    return _with_header(lines).drop("offset", "index", "size")
 
 
 def read_lines(
@@ -142,7 +155,7 @@ def read_lines(
     cores = spark.sparkContext.defaultParallelism
     n_files, n_bytes, largest = files.coalesce(cores).agg(F.count("*"), F.sum(size), F.max(size)).first()
     n_tasks = max(cores, math.ceil((n_bytes or 0) / BYTES_PER_TASK + n_files / FILES_PER_TASK))
-    lines = lines_of(due(files).where(size <= whole_file_bytes).coalesce(n_tasks))
+    lines = lines_of(due(files).where(size <= whole_file_bytes).coalesce(n_tasks), spread=False)
     if (largest or 0) <= whole_file_bytes:
         return lines
     splits = scan(

@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from barloom.functions.columns import exact
+from barloom.operators.skew import join_side
 from barloom.session import materialize, session_setting
 from barloom.sources.filesystem import FileSystem
 
@@ -34,6 +36,7 @@ COMPRESSION = "zstd"
 MAX_ROWS_PER_FILE = 20_000_000
 
 _FILE = "_source_file"
+_IS_HIT = "_is_hit"
 _INPUT_PART = "_input_part"
 
 
@@ -109,14 +112,17 @@ class Table:
             self.publish(self.stage(resolve(changes)), "merge")
             return
         changes = materialize(changes)
-        changed_keys = changes.select(*keys)
+        changed_keys = changes.select(*keys).distinct().withColumn(_IS_HIT, F.lit(True))
         stored = self.read().withColumn(_FILE, F.col("_metadata.file_path"))
         for name in self.partition_by[:1]:
             stored = stored.where(F.col(name).isin(_distinct_values(changes, name)))
-        hit_files = _distinct_values(stored.join(changed_keys, list(keys), "semi"), _FILE)
-        reopened = stored.where(F.col(_FILE).isin(hit_files)).drop(_FILE)
-        contested = reopened.join(changed_keys, list(keys), "semi").unionByName(changes, True)
-        merged = reopened.join(changed_keys, list(keys), "anti").unionByName(resolve(contested), True)
+        stored = join_side(stored, changed_keys, keys, "left").select(*map(exact, stored.columns), _IS_HIT)
+
+        hit = materialize(stored.where(F.col(_IS_HIT)))
+        hit_files = _distinct_values(hit, _FILE)
+        spared = stored.where(F.col(_FILE).isin(hit_files) & F.isnull(_IS_HIT)).drop(_FILE, _IS_HIT)
+        contested = hit.drop(_FILE, _IS_HIT).unionByName(changes, allowMissingColumns=True)
+        merged = spared.unionByName(resolve(contested), allowMissingColumns=True)
         depth = len(self.partition_by) + 1
         replaced = ["/".join(unquote(file).split("/")[-depth:]) for file in hit_files]
         self.publish(self.stage(merged), "merge", replaced)

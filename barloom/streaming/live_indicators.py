@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from barloom.functions.prices import all_positive, all_present, rsi_zone
+from barloom.functions.columns import all_positive, all_present
+from barloom.functions.prices import rsi_zone
 from barloom.operators.indicators import (
     BY_SYMBOL,
     STANDARD_INDICATORS,

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barloom.functions.columns import all_present
 from barloom.functions.market_time import QUARTER_HOUR, SECOND, day_label, local_date
-from barloom.functions.prices import all_present
 from barloom.operators.align import PREVIOUS_DAY, attach_closed
 from barloom.operators.resample import SLOTS_PER_HOUR, hour_columns, hour_slots, slot_names
+from barloom.operators.skew import join_side
 from barloom.operators.versions import keep_greatest
-from barloom.schema import ARRIVAL_ORDER, BAR_KEY, BAR_VALUES, DAILY, INTRADAY
+from barloom.schema import ARRIVAL_ORDER, BAR_KEY, BAR_VALUES, DAILY, FEED_SCHEMA, INTRADAY
 from barloom.session import run_all, session_setting
 from barloom.sources.table import Table
 from barloom.streaming.job import StreamJob
@@ -31,7 +32,7 @@ _DAY = "day"
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _daily_table(spark: SparkSession, path: str, key: Sequence[str]) -> Table:
+def _table_by_day(spark: SparkSession, path: str, key: Sequence[str]) -> Table:
     return Table(spark, path, partition_by=[_DAY], cluster_by=key)
 
 
@@ -39,26 +40,21 @@ def _with_day(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn(_DAY, day_label(local_date(time)))
 
 
-def _merge_newest(table: Table, messages: DataFrame) -> None:
-    """Merge into a table whose cluster columns are its key, the last of them being the time."""
-    key = table.cluster_by
-    table.merge(_with_day(messages, key[-1]), key, lambda rows: keep_greatest(rows, key, ARRIVAL_ORDER))
-
-
 class CurrentBars(StreamJob):
     """The newest version of every bar. Messages without a symbol or a bob go to ``quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.bars = _daily_table(spark, f"{folder}/bars", ["freq", *BAR_KEY])
+        self.bars = _table_by_day(spark, f"{folder}/bars", ["freq", *BAR_KEY])
         self.quarantine = Table(spark, f"{folder}/quarantine")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        has_key = all_present("freq", *BAR_KEY)
+        key = self.bars.cluster_by
+        has_key, newest = all_present(*key), partial(keep_greatest, keys=key, rank_by=ARRIVAL_ORDER)
         run_all(
             self.spark,
             partial(self.quarantine.append, batch.where(~has_key), label),
-            partial(_merge_newest, self.bars, batch.where(has_key)),
+            partial(self.bars.merge, _with_day(batch.where(has_key), "bob"), key, newest),
         )
 
     def read(self) -> DataFrame:
@@ -70,7 +66,7 @@ class HourlyBars(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.hours = _daily_table(spark, f"{folder}/hours", BAR_KEY)
+        self.hours = _table_by_day(spark, f"{folder}/hours", BAR_KEY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("freq") == INTRADAY.name)
@@ -97,25 +93,23 @@ class AlignedBars(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
         super().__init__(spark, folder)
         self.history = history
-        self.days = _daily_table(spark, f"{folder}/days", ["symbol", "eob"])
-        self.aligned = _daily_table(spark, f"{folder}/aligned", BAR_KEY)
+        self.daily_messages = Table(spark, f"{folder}/daily_messages")
+        self.aligned = _table_by_day(spark, f"{folder}/aligned", BAR_KEY)
 
     def process(self, batch: DataFrame, label: str) -> None:
         new_days = batch.where((F.col("freq") == DAILY.name) & all_present("symbol", "eob"))
-        _merge_newest(self.days, new_days.select("symbol", "eob", *ARRIVAL_ORDER, *BAR_VALUES))
-
         new_bars = batch.where((F.col("freq") == INTRADAY.name) & all_present(*BAR_KEY))
         due = new_bars.select(*BAR_KEY, *ARRIVAL_ORDER, "close")
-        first_day = new_days.agg(day_label(local_date(F.min("eob")))).first()[0]
+
+        self.daily_messages.recover()
         self.aligned.recover()
-        if first_day and self.aligned.schema():
-            closings = new_days.groupBy("symbol").agg(F.min("eob").alias("first_eob"))
-            stale = self.aligned.read().where(F.col(_DAY) >= first_day).join(closings, "symbol")
-            due = due.unionByName(stale.where(F.col("bob") >= F.col("first_eob")).select(*due.columns))
+        if first_day := new_days.agg(day_label(local_date(F.min("eob")))).first()[0]:
+            self.daily_messages.append(new_days, label)
+            if self.aligned.schema():
+                due = due.unionByName(self._stale_bars(new_days, first_day).select(*due.columns))
 
-        fresh = attach_closed(due, self._daily_bars(batch.select("symbol").distinct()))
         self.aligned.merge(
-            _with_day(fresh, "bob").withColumn("is_fresh", F.lit(True)),
+            _with_day(self._align(due, batch), "bob").withColumn("is_fresh", F.lit(True)),
             BAR_KEY,
             lambda rows: keep_greatest(rows, BAR_KEY, [*ARRIVAL_ORDER, "is_fresh"]).drop("is_fresh"),
         )
@@ -123,13 +117,17 @@ class AlignedBars(StreamJob):
     def read(self) -> DataFrame:
         return self.aligned.read().select(*BAR_KEY, "close", *(PREVIOUS_DAY + name for name in BAR_VALUES))
 
-    def _daily_bars(self, symbols: DataFrame) -> DataFrame:
-        """The symbols' daily bars; one from the feed hides the stored ones with its eob."""
-        sent, stored = (
-            days.join(symbols, "symbol", "semi").select("symbol", "eob", *BAR_VALUES)
-            for days in (self.days.read(), self.history)
-        )
-        return stored.join(sent, ["symbol", "eob"], "anti").unionByName(sent)
+    def _stale_bars(self, new_days: DataFrame, first_day: str) -> DataFrame:
+        closings = new_days.groupBy("symbol").agg(F.min("eob").alias("first_eob"))
+        recent = self.aligned.read().where(F.col(_DAY) >= first_day)
+        return recent.join(closings, "symbol").where(F.col("bob") >= F.col("first_eob"))
+
+    def _align(self, bars: DataFrame, batch: DataFrame) -> DataFrame:
+        """Daily bars rank by arrival first. Stored ones have none, so any message outranks them."""
+        days = self.daily_messages.read(FEED_SCHEMA).unionByName(self.history, allowMissingColumns=True)
+        days = join_side(days, batch.select("symbol").distinct(), ["symbol"], "semi")
+        aligned = attach_closed(bars, days, [*ARRIVAL_ORDER, *BAR_VALUES])
+        return aligned.drop(*(PREVIOUS_DAY + name for name in ARRIVAL_ORDER))
 
 
 class FeedLateness(StreamJob):

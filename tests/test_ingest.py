@@ -8,6 +8,7 @@ from barloom.__main__ import main
 from barloom.jobs import ingest
 from barloom.jobs.ingest import open_store, rejects_table
 from barloom.session import session_setting
+from barloom.sources import deliveries
 from barloom.sources.datasets import unpack_archive
 from barloom.sources.deliveries import find_day_folders, parse_lines, read_lines
 from barloom.sources.filesystem import FileSystem
@@ -151,6 +152,14 @@ def test_files_split_over_tasks_read_the_same_as_whole_ones(spark, tmp_path):
     assert_same_rows(split, records())
 
 
+def test_a_file_dealt_out_in_chunks_keeps_its_line_numbers(spark, monkeypatch):
+    monkeypatch.setattr(deliveries, "LINES_PER_CHUNK", 3)
+    content = csv_file(*(csv_line("A", "2024-01-02 09:30", number) for number in range(2, 12)))
+    files = spark.createDataFrame([("1d/20240102/a.csv", content)], ["path", "content"])
+    records = parse_lines(deliveries.lines_of(files))["line_no", "close"]
+    assert sorted(records.collect()) == [(number, number) for number in range(2, 12)]
+
+
 def test_files_without_a_header_cannot_flood_the_store_with_columns(spark, tmp_path):
     write_tree(tmp_path, {"1d/20240102/a.csv": csv_file("1", header=",".join(map(str, range(300))))})
     with pytest.raises(ValueError, match="undeclared"):

@@ -91,6 +91,15 @@ def test_values_hold_when_hot_keys_are_too_many_to_list_and_summaries_to_broadca
     assert_same_rows(series.scan(steps).frame(), Series.bounded(rows, ["key"], ["time"]).scan(steps).frame())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_side_too_large_to_broadcast_joins_hot_and_other_keys_alike(
+    spark, rows, cut_long_series, monkeypatch, how
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 3)
+    side = spark.createDataFrame([("long", 1), ("long", 2), ("short", 3), (None, 4)], ["key", "tag"])
+    assert_same_rows(skew.join_side(rows, side, ["key"], how), rows.join(side, "key", how))
+
+
 def test_only_oversized_groups_are_hot(rows, cut_long_series):
     hot = skew.find_hot_groups(rows, ["key"])
     assert {row.key for row in rows.where(hot.condition).collect()} == {"long", None}

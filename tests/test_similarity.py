@@ -42,6 +42,10 @@ def test_correlation_uses_exactly_the_common_days_however_small_the_tiles(spark,
     assert {(pair.symbol_a, pair.symbol_b): pair.correlation for pair in pairs} == pytest.approx(expected)
 
 
+def test_a_market_without_a_full_chart_has_no_neighbours(spark):
+    assert similarity.similar_charts(frame(spark, day_series("A", [1.0, 2.0]))).isEmpty()
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = random.Random(2).sample(range(100, 164), 64)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600)), (1, 2), (2, 1), (7, 7)]
