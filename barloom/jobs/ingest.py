@@ -42,8 +42,9 @@ ALL_FREQUENCIES = "all"
 # More distinct undeclared names than this means files without a header, not a richer delivery.
 MAX_UNDECLARED_COLUMNS = 256
 
-# Years that share one pass. It bounds the file listing of a pass and the work that a failure can cost.
-YEARS_PER_PASS = 4
+# A year can be millions of small files. Reading this many day folders at a time bounds the file listing
+# and the cache of a pass.
+DAY_FOLDERS_PER_PASS = 64
 
 _LABEL_PREFIX = "ingest-"
 
@@ -105,6 +106,11 @@ class Delivery:
             texts.append(F.col("undeclared")[name].alias(stored_name))
         return accepted(self.records).select(*declared.columns, *texts, *partitions, *also)
 
+    def refuse_rejects(self) -> None:
+        if self.n_rejected:
+            first = rejected(self.records).orderBy("path", "line_no").first().asDict()
+            raise RejectedLinesError(f"{self.n_rejected} {self.freq} lines cannot be read, first {first}")
+
     def announce(self, store: BarStore) -> None:
         """Tell the store about bars that will lie under another month than their own."""
         if "month" in frequency(self.freq).partition_by:
@@ -139,18 +145,35 @@ def _stored_year(file: str) -> str:
     return file.partition("/")[0].removeprefix("year=")
 
 
-def _finished_years(table: Table, delivered: Sequence[str]) -> set[str]:
+def _finished_years(table: Table, delivered: set[str]) -> set[str]:
     """Years that an ingest finished or another writer filled. A few misfiled bars do not make a year."""
     published = {year for year in delivered if table.has_published(ingest_label(year))}
     return published | {_ingested_year(label_of(file)) or _stored_year(file) for file in table.files()}
 
 
-def _publish_year(table: Table, staged: str, year: str, old_files: set[str]) -> None:
-    """Publish a year in place of the old files that lie under it or came from its earlier ingest."""
-    label = ingest_label(year)
-    replaced = {file for file in old_files if _stored_year(file) == year or label_of(file) == label}
-    table.publish(f"{staged}/{FOLDER_YEAR}={year}", label, sorted(replaced))
-    old_files -= replaced
+def _year_of(day_folder: str) -> str:
+    return posixpath.basename(day_folder)[:4]
+
+
+class _YearWriter:
+    """Stages rows by folder year, pass after pass, and publishes each year as one change.
+
+    A year takes the place of those ``old_files`` that lie under it or came from its earlier ingest.
+    """
+
+    def __init__(self, table: Table, old_files: Sequence[str]) -> None:
+        self.table = table
+        self.old_files = set(old_files)
+        self.staged: list[str] = []
+
+    def stage(self, rows: DataFrame) -> None:
+        self.staged.append(self.table.stage(rows, split_by=[FOLDER_YEAR]))
+
+    def publish(self, year: str) -> None:
+        label = ingest_label(year)
+        replaced = {file for file in self.old_files if _stored_year(file) == year or label_of(file) == label}
+        self.table.publish([f"{folder}/{FOLDER_YEAR}={year}" for folder in self.staged], label, replaced)
+        self.old_files -= replaced
 
 
 def ingest_bars(
@@ -162,39 +185,40 @@ def ingest_bars(
     that cannot be read go to ``rejects_table``; with ``strict`` they raise ``RejectedLinesError`` instead,
     before anything of their year is stored.
     """
-    bars, rejects = store.table(freq), rejects_table(store, freq)
-    rejects.recover()
-    resumed = [year for year in map(_ingested_year, bars.recover()) if year]
-
-    folders: dict[str, list[str]] = {}
-    for folder in find_day_folders(FileSystem(store.spark, str(data_dir)), f"{data_dir}/{freq}"):
-        folders.setdefault(posixpath.basename(folder)[:4], []).append(folder)
-    finished = set() if overwrite else _finished_years(bars, list(folders))
-    due = sorted(folders.keys() - finished)
-    skipped = sorted(folders.keys() - {*due, *resumed})
+    table, quarantine = store.table(freq), rejects_table(store, freq)
+    quarantine.recover()
+    resumed = [year for year in map(_ingested_year, table.recover()) if year]
+
+    folders = find_day_folders(FileSystem(store.spark, str(data_dir)), f"{data_dir}/{freq}")
+    delivered = set(map(_year_of, folders))
+    finished = set() if overwrite else _finished_years(table, delivered)
+    due = sorted((folder for folder in folders if _year_of(folder) not in finished), key=posixpath.basename)
+    skipped = sorted((delivered & finished) - set(resumed))
     report = IngestReport(freq, resumed_years=resumed, skipped_years=skipped)
 
-    old_bars, old_rejects = set(bars.files() if overwrite else ()), set(rejects.files())
-    for start in range(0, len(due), YEARS_PER_PASS):
-        years = due[start : start + YEARS_PER_PASS]
-        day_folders = [folder for year in years for folder in folders[year]]
-        with parsed_once(read_lines(store.spark, str(data_dir), day_folders, sorted(finished))) as records:
+    bars = _YearWriter(table, table.files() if overwrite else [])
+    rejects = _YearWriter(quarantine, quarantine.files())
+    open_years: set[str] = set()
+    while due:
+        now, due = due[:DAY_FOLDERS_PER_PASS], due[DAY_FOLDERS_PER_PASS:]
+        with parsed_once(read_lines(store.spark, str(data_dir), now, sorted(finished))) as records:
             delivery = Delivery.inspect(freq, records)
-            if strict and delivery.n_rejected:
-                first = rejected(records).orderBy("path", "line_no").first().asDict()
-                raise RejectedLinesError(f"{delivery.n_rejected} {freq} lines cannot be read, first {first}")
+            if strict:
+                delivery.refuse_rejects()
             delivery.announce(store)
-            staged_rejects, staged_bars = run_all(
+            run_all(
                 store.spark,
-                partial(rejects.stage, rejected(records, [folder_year()]), split_by=[FOLDER_YEAR]),
-                partial(bars.stage, delivery.bars([folder_year()]), split_by=[FOLDER_YEAR]),
+                partial(rejects.stage, rejected(records, also=[folder_year()])),
+                partial(bars.stage, delivery.bars(also=[folder_year()])),
             )
-        for year in sorted({*years, *delivery.years}):
-            _publish_year(rejects, staged_rejects, year, old_rejects)
-            _publish_year(bars, staged_bars, year, old_bars)
-            report.ingested_years.append(year)
         report.n_stored += delivery.n_stored
         report.n_rejected += delivery.n_rejected
+        open_years |= {*map(_year_of, now), *delivery.years}
+        for year in sorted(open_years - set(map(_year_of, due))):
+            rejects.publish(year)
+            bars.publish(year)
+            open_years.remove(year)
+            report.ingested_years.append(year)
     log.log(logging.WARNING if report.n_rejected else logging.INFO, "%s", report)
     return report
 

@@ -3,6 +3,8 @@
 Reading has two steps. Files become numbered *lines* that know their file's header, and lines become typed
 *records*, each either a bar or a rejection with its reason. Headers differ from file to file, and any number
 of different headers is handled in the same single pass.
+
+Spark's readers pass over empty files, and over files and folders whose names begin with "_" or ".".
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from barloom.functions.csv_text import first_line, split_fields, typed_value, without_carriage_return
 from barloom.operators.series import Series, last_known, running_sum
@@ -166,21 +169,30 @@ def read_lines(
     return lines.unionByName(_lines_of_splits(due(splits).where(size > whole_file_bytes)))
 
 
-def arriving_files(spark: SparkSession, data_dir: str, max_files_per_batch: int = 100_000) -> DataFrame:
-    """A stream of (path, content) of the CSV files that land under ``data_dir``.
-
-    Files must appear whole, by a rename. Spark passes over files of no bytes.
-    """
+def _whole_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str) -> DataFrame:
     data_dir = FileSystem(spark, data_dir).qualified(data_dir)
     return (
-        spark.readStream.format("binaryFile")
+        reader.format("binaryFile")
         .schema(_WHOLE_FILE_SCHEMA)
-        .options(**_CSV_TREE, maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
-        .load(f"{data_dir}/{{{','.join(FREQUENCIES)}}}")
+        .load(f"{data_dir}/{{{','.join(FREQUENCIES)}}}", recursiveFileLookup=True)
         .select(_relative_path(data_dir), F.col("content").cast("string"))
     )
 
 
+def read_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(path, content) of all files of both frequencies under ``data_dir``, for the delivery checks."""
+    return _whole_files(spark, spark.read, data_dir)
+
+
+def arriving_files(spark: SparkSession, data_dir: str, max_files_per_batch: int = 100_000) -> DataFrame:
+    """A stream of (path, content) of the CSV files that land under ``data_dir``, however old they look.
+
+    Files must appear whole, by a rename.
+    """
+    options = {**_CSV_TREE, "maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
+    return _whole_files(spark, spark.readStream.options(**options), data_dir)
+
+
 def _computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add costly columns behind a generator, so that no later filter gets its own copy of their work."""
     named = [value.alias(name) for name, value in columns.items()]

@@ -20,7 +20,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,13 +91,13 @@ class Table:
         """Add rows. A change with a ``label`` is made once, however often it is attempted."""
         self.recover()
         if not (label and self.has_published(label)):
-            self.publish(self.stage(rows), label or "append")
+            self.publish([self.stage(rows)], label or "append")
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the table's whole content. They may be computed from the table itself."""
         self.recover()
         if not (label and self.has_published(label)):
-            self.publish(self.stage(rows), label or "replace", replacing=self.files())
+            self.publish([self.stage(rows)], label or "replace", replacing=self.files())
 
     def merge(
         self, changes: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
@@ -109,7 +109,7 @@ class Table:
         """
         self.recover()
         if not self.fs.entries(self.path):
-            self.publish(self.stage(resolve(changes)), "merge")
+            self.publish([self.stage(resolve(changes))], "merge")
             return
         changes = materialize(changes)
         changed_keys = changes.select(*keys).distinct().withColumn(_IS_HIT, F.lit(True))
@@ -125,7 +125,7 @@ class Table:
         merged = spared.unionByName(resolve(contested), allowMissingColumns=True)
         depth = len(self.partition_by) + 1
         replaced = ["/".join(unquote(file).split("/")[-depth:]) for file in hit_files]
-        self.publish(self.stage(merged), "merge", replaced)
+        self.publish([self.stage(merged)], "merge", replaced)
 
     def stage(self, rows: DataFrame, split_by: Sequence[str] = ()) -> str:
         """Write rows to a new staging folder, under one subfolder per value of ``split_by``.
@@ -149,13 +149,14 @@ class Table:
             )
         return folder
 
-    def publish(self, staged: str, label: str, replacing: Sequence[str] = ()) -> None:
-        """Move staged files into the table, in place of the files ``replacing``."""
+    def publish(self, staged: Sequence[str], label: str, replacing: Iterable[str] = ()) -> None:
+        """Move the files of the ``staged`` folders into the table, in place of the files ``replacing``."""
         change = f"{label}.{uuid.uuid4().hex[:16]}"
         moves = [(f"{self.path}/{file}", f"{self.log}/replaced/{change}/{file}") for file in replacing]
-        for number, file in enumerate(self.fs.files(staged)):
-            name = f"{change}.{number:05d}.{COMPRESSION}.parquet"
-            moves.append((f"{staged}/{file}", posixpath.join(self.path, posixpath.dirname(file), name)))
+        for folder in staged:
+            for file in self.fs.files(folder):
+                name = f"{change}.{len(moves):05d}.{COMPRESSION}.parquet"
+                moves.append((f"{folder}/{file}", posixpath.join(self.path, posixpath.dirname(file), name)))
         self.fs.write_text(f"{self.log}/pending/{change}", json.dumps(moves))
         self._finish(change, moves)
 

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barloom.functions.columns import all_present
 from barloom.functions.market_time import QUARTER_HOUR, SECOND, day_label, local_date
+from barloom.kernels.repeats import distinct_per_batch
 from barloom.operators.align import PREVIOUS_DAY, attach_closed
 from barloom.operators.resample import SLOTS_PER_HOUR, hour_columns, hour_slots, slot_names
 from barloom.operators.skew import join_side
@@ -134,6 +135,7 @@ class FeedLateness(StreamJob):
     """Per frequency and quarter hour of eob: messages, late and early ones, and the worst delay.
 
     Exact counts under replays of any age need every update_id in the state, which RocksDB keeps on disk.
+    A storm of replays of one message is thinned out before the shuffle, so it cannot pile up in one task.
     """
 
     output_mode = "update"
@@ -144,9 +146,9 @@ class FeedLateness(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         delay = F.unix_micros("received_at") - F.unix_micros("eob")
+        messages = stream.where(all_present("eob")).select("update_id", "received_at", "freq", "eob")
         return (
-            stream.where(all_present("eob"))
-            .select("update_id", "received_at", "freq", "eob")
+            messages.mapInArrow(distinct_per_batch, messages.schema)
             .dropDuplicates(["update_id"])
             .groupBy("freq", F.window("eob", "15 minutes")["start"].alias("window_start"))
             .agg(

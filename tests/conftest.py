@@ -15,13 +15,16 @@ def spark(tmp_path_factory):
     """Its time zone is far from the market's and has daylight saving, which must not change any result."""
     session = build_session(
         "barloom-tests",
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.buffer.pageSize": "1m",
         },
     )
     session.sparkContext.setLogLevel("OFF")

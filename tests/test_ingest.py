@@ -73,6 +73,17 @@ def test_a_strict_ingest_fails_and_stores_nothing(spark, tmp_path):
     assert stored_closes(spark, tmp_path) == []
 
 
+def test_a_year_read_in_several_passes_is_published_whole_or_not_at_all(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "DAY_FOLDERS_PER_PASS", 2)
+    write_tree(tmp_path, TWO_YEARS | {"15m/202402/20240201/B.csv": csv_file("too,many" + "," * 12)})
+    with pytest.raises(RejectedLinesError):
+        ingest_all(spark, tmp_path, strict=True)
+    assert stored_closes(spark, tmp_path) == [1.0]
+    monkeypatch.setattr(ingest, "DAY_FOLDERS_PER_PASS", 1)
+    assert ingest_all(spark, tmp_path)["15m"].ingested_years == ["2024"]
+    assert stored_closes(spark, tmp_path) == [1.0, 2.0, 3.0]
+
+
 @pytest.mark.parametrize("files", [{}, {"15m/202401/readme.txt": "x"}, {"15m/20240102/empty.csv": ""}])
 def test_missing_or_empty_input_ends_quietly(spark, tmp_path, files):
     write_tree(tmp_path, files)
@@ -110,7 +121,7 @@ def test_overwrite_replaces_delivered_years_whole_and_keeps_the_old_files_aside(
 
 
 def test_a_misfiled_bar_neither_hides_its_year_nor_is_doubled(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(ingest, "YEARS_PER_PASS", 1)
+    monkeypatch.setattr(ingest, "DAY_FOLDERS_PER_PASS", 1)
     early = csv_file(csv_line("1", "2024-01-02 09:30", 1.0), csv_line("1", "2022-01-04 09:30", 2.0))
     write_tree(tmp_path, {"1d/20231229/all.csv": early})
     ingest_all(spark, tmp_path)
@@ -169,6 +180,8 @@ def test_files_without_a_header_cannot_flood_the_store_with_columns(spark, tmp_p
 def test_an_archive_is_restored_byte_for_byte_and_only_inside_its_folder(spark, tmp_path):
     assert unpack_archive(spark.createDataFrame(ODD_FILES.items(), ["path", "content"]), f"{tmp_path}/a b")
     assert {path: (tmp_path / "a b" / path).read_bytes().decode() for path in ODD_FILES} == ODD_FILES
+    not_empty = {path: content for path, content in ODD_FILES.items() if content}
+    assert dict(deliveries.read_tree(spark, f"{tmp_path}/a b").collect()) == not_empty
     with pytest.raises(Exception, match="leads out"):
         unpack_archive(spark.createDataFrame([("../x", "")], ["path", "content"]), f"{tmp_path}/a b")
 
