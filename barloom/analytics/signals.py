@@ -131,7 +131,7 @@ def channel_breakouts(
 
     upper, lower = (F.col(ema.name) + sign * width * F.col(atr.name) for sign in (1, -1))
     bars = with_indicators(intraday_series(intraday, CLOSE_HIGH_LOW).windowed(delayed, behind=1), [ema, atr])
-    judged = bars.with_columns(
+    banded = bars.with_columns(
         {
             "close": F.col("own_close"),
             "upper_band": upper,
@@ -139,7 +139,7 @@ def channel_breakouts(
             "direction": side_of(F.col("own_close"), upper, lower),
         }
     )
-    return _signals(judged, "upper_band", "lower_band")
+    return _signals(banded, "upper_band", "lower_band")
 
 
 def trailing_stop(intraday: DataFrame, width: float = 3.0, atr_window: int = 14) -> DataFrame:

@@ -31,14 +31,18 @@ _INTERDECILE_SIGMAS = 2.563
 
 
 def market_conditions(daily: DataFrame) -> DataFrame:
-    """Per day, over all symbols: mean return, the share that fell, and mean true range and ATR by close."""
+    """Per day, over all symbols: mean return, the share that fell, and mean true range and ATR by close.
+
+    A bar that closes outside its own range is a bad print and is left out, or it would inflate ATR for weeks.
+    """
 
     def mean_fraction(amount: str, price: str) -> Column:
         return F.avg(clipped(F.col(amount) / F.col(price), MAX_DAILY_MOVE))
 
     atr = Atr()
+    plausible = daily.where(F.col("close").between(F.col("low"), F.col("high")))
     return (
-        with_indicators(daily_series(daily, CLOSE_HIGH_LOW), [BarChanges(), atr])
+        with_indicators(daily_series(plausible, CLOSE_HIGH_LOW), [BarChanges(), atr])
         .frame()
         .groupBy("trade_date")
         .agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -9,6 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_names(names: str | Sequence[str]) -> tuple[str, ...]:
+    """One column name or several, as a tuple."""
+    return (names,) if isinstance(names, str) else tuple(names)
+
+
 def exact(name: str) -> Column:
     """The column with exactly this name. One taken from a CSV header may hold dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -101,6 +101,6 @@ def audit(bars: Mapping[str, DataFrame], target: BarStore) -> DataFrame:
 
     Those lie in its quarantine ``UNSOUND_BARS``, with their ``problems``.
     """
-    judged, is_sound = _declared(bars).withColumn("problems", bar_problems()), F.col("problems") == ""
-    _write_apart(target, list(bars), judged.where(is_sound), judged.where(~is_sound), UNSOUND_BARS)
+    checked, is_sound = _declared(bars).withColumn("problems", bar_problems()), F.col("problems") == ""
+    _write_apart(target, list(bars), checked.where(is_sound), checked.where(~is_sound), UNSOUND_BARS)
     return target.quarantine(UNSOUND_BARS).read()

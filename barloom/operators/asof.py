@@ -1,7 +1,7 @@
 """Backward as-of joins: attach to each row the latest row of another table that is not in its future.
 
-Neither join pairs rows up. Both sides are sorted into one sequence, down which the latest match is carried,
-so the cost follows the sum of their sizes and not the product.
+Both sides are sorted into one sequence, down which the latest right row, the *offer*, is carried. Rows are
+never paired up, so the cost follows the sum of the two sizes and not their product.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from barloom.functions.columns import all_present
+from barloom.functions.columns import all_present, as_names
 from barloom.functions.market_time import DAY
 from barloom.operators.series import HIDDEN, Series, last_known, running_max, running_sum
 from barloom.operators.skew import MAX_BROADCAST_ROWS
@@ -118,7 +118,7 @@ def asof_join(
     one time the greatest by ``values`` wins. All values come from that one row: a null among them is not
     replaced by an older value. Every left row comes back once, with nulls if it has no match.
     """
-    return asof_series(left, right, left_on, right_on, by, values, prefix).frame()
+    return asof_series(left, right, left_on, right_on, as_names(by), as_names(values), prefix).frame()
 
 
 def greatest_known(questions: DataFrame, facts: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -263,7 +263,10 @@ def add_indicators(
     partition_by: Sequence[str] = BY_SYMBOL,
     order_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Append several indicators in one pass. ``order_by`` defaults to ``bar_order``."""
+    """Append several indicators in one pass. ``order_by`` defaults to ``bar_order``.
+
+    Select symbols before this call: a filter on the result is applied only after everything is computed.
+    """
     return with_indicators(Series.of(bars, partition_by, order_by or bar_order(bars)), indicators).frame()
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
+from barloom.functions.columns import as_names
 from barloom.kernels.recurrence import ROW_NUMBER, STATE, SUMMARY, Pass, Recurrence
 from barloom.operators.skew import HotGroups, broadcast_if_small, find_hot_groups
 from barloom.session import materialize
@@ -89,15 +90,16 @@ class Series:
         ``reduce`` is an aggregation within series, such as dropping repeats, to apply first. Short series
         share its shuffle with everything that follows; long ones aggregate before they are shuffled.
         """
+        by, order_by = as_names(by), as_names(order_by)
         hot = find_hot_groups(rows, by)
         short, long = (rows.where(~hot.condition), rows.where(hot.condition)) if hot else (rows, None)
-        series = cls(tuple(by), tuple(order_by), short, long, hot)
+        series = cls(by, order_by, short, long, hot)
         return replace(series, short=short.repartition(*by))._each(reduce) if reduce else series
 
     @classmethod
     def bounded(cls, rows: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> Series:
         """Series known to be short, such as those with one row per calendar day. Runs no job."""
-        return cls(tuple(by), tuple(order_by), rows)
+        return cls(as_names(by), as_names(order_by), rows)
 
     @property
     def columns(self) -> list[str]:
@@ -190,7 +192,7 @@ class Series:
             return self
         kernel = Pass(tuple(steps))
         given = self.with_columns({STATE: F.col(state) if state else F.lit(None).cast(STATE_TYPE)})
-        short = _run(kernel, given.short, self._series_window(), state)
+        short = _run(kernel, _in_pieces(given.short, self.by, self.order_by), state)
         if self.long is None:
             return replace(self, short=short)
         seeded = blocks = self._spread(given._blocks())
@@ -199,7 +201,8 @@ class Series:
             states = broadcast_if_small(_entering_states(kernel, stage, seeded))
             seeded = blocks.drop(STATE).join(states, _BLOCK_KEY)
             seeded = seeded.withColumn(STATE, F.when(is_first_row, F.col(STATE)))
-        return replace(self, short=short, long=_run(kernel, seeded, _block_window(), state))
+        long = _run(kernel, _in_pieces(seeded, _BLOCK_KEY, [_POSITION]), state)
+        return replace(self, short=short, long=long)
 
     def _each(self, change: Transform) -> Series:
         return replace(self, short=change(self.short), long=None if self.long is None else change(self.long))
@@ -257,41 +260,45 @@ def _history(window: WindowSpec, inclusive: bool = True) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
 
 
-def _call(
-    kernel: Pass, function: Callable, returns: DataType, rows: DataFrame, piece: WindowSpec, name: str
-) -> DataFrame:
-    """Add the result of one of the kernel's UDFs. Only its arguments leave the JVM.
+def _in_pieces(rows: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Bring each group together in order and number its rows, so that the kernel sees where it begins.
+
+    The sort is normally free, as the window has just done it. It takes effect if the optimizer moves a
+    window of the caller's own above this one.
+    """
+    number = F.row_number().over(Window.partitionBy(*by).orderBy(*order_by))
+    return rows.withColumn(ROW_NUMBER, number).sortWithinPartitions(*by, *order_by)
+
+
+def _call(kernel: Pass, function: Callable, returns: DataType) -> Column:
+    """A call of one of the kernel's UDFs. Only its arguments leave the JVM.
 
-    The row number does three things: its window brings each piece together in order, it shows the kernel
-    where pieces begin, and it lets the kernel verify that no row was dropped or moved on the way. The UDF is
-    declared nondeterministic because a result depends on earlier rows, so no filter may slip below it. Rows
-    without a state get an empty one, as Spark takes quadratic time to hand a run of null arrays to Arrow.
+    It is declared nondeterministic because a result depends on earlier rows, so no filter may slip below it.
+    Rows without a state get an empty one, as Spark takes quadratic time to hand null arrays to Arrow.
     """
     udf = F.arrow_udf(function, returns).asNondeterministic()
     state = F.coalesce(STATE, F.array().cast(STATE_TYPE))
-    result = udf(ROW_NUMBER, state, *(F.col(column).cast("double") for column in kernel.inputs))
-    numbered = rows.withColumn(ROW_NUMBER, F.row_number().over(piece))
-    return numbered.withColumn(name, result).drop(ROW_NUMBER, STATE)
+    return udf(ROW_NUMBER, state, *(F.col(name).cast("double") for name in kernel.inputs))
 
 
-def _run(kernel: Pass, rows: DataFrame, piece: WindowSpec, state: str | None) -> DataFrame:
+def _run(kernel: Pass, pieces: DataFrame, state: str | None) -> DataFrame:
     packed = f"{HIDDEN}packed"
     returns = StructType([StructField(name, DoubleType()) for name in kernel.outputs])
     unpacked = {name: F.col(packed)[name] for name in kernel.outputs}
     if state:
         returns.add(STATE, STATE_TYPE)
         unpacked[state] = F.col(packed)[STATE]
-    computed = _call(kernel, kernel.runner(with_state=bool(state)), returns, rows, piece, packed)
-    return computed.withColumns(unpacked).drop(packed)
+    results = _call(kernel, kernel.runner(with_state=bool(state)), returns)
+    return pieces.withColumn(packed, results).withColumns(unpacked).drop(packed, ROW_NUMBER, STATE)
 
 
 def _entering_states(kernel: Pass, stage: int, blocks: DataFrame) -> DataFrame:
     """The state entering each block, right up to ``stage``. Only the blocks' summaries are chained."""
-    summarize = kernel.summarizer(stage)
-    summaries = _call(kernel, summarize, ArrayType(STATE_TYPE), blocks, _block_window(), SUMMARY)
     schema = StructType([*(blocks.schema[name] for name in _BLOCK_KEY), StructField(STATE, STATE_TYPE)])
     return (
-        summaries.where(F.col(SUMMARY).isNotNull())
+        _in_pieces(blocks, _BLOCK_KEY, [_POSITION])
+        .withColumn(SUMMARY, _call(kernel, kernel.summarizer(stage), ArrayType(STATE_TYPE)))
+        .where(F.col(SUMMARY).isNotNull())
         .select(*_BLOCK_KEY, SUMMARY)
         .groupBy(_SERIES)
         .applyInArrow(kernel.chainer(stage, _BLOCK), schema)

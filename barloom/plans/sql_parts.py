@@ -213,7 +213,7 @@ DELIVERED_LINES = rf"""
             nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '') AS text
         FROM fields
     ),
-    judged AS (
+    checked AS (
         SELECT *, text IS NOT NULL AND NOT CASE
             WHEN name IN ({each("'{}'", VALUES)})
                 THEN regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
@@ -233,7 +233,7 @@ DELIVERED_LINES = rf"""
         {each("try_cast(max(text) FILTER (name = '{0}') AS DOUBLE) AS {0}", VALUES)},
         {each("try_cast(max(text) FILTER (name = '{0}') AS TIMESTAMPTZ) AS {0}", "bob, eob")},
         try_cast(max(text) FILTER (name = 'type') AS INTEGER) AS type
-    FROM judged GROUP BY ALL
+    FROM checked GROUP BY ALL
 """
 
 INGESTED_BARS = f"""

@@ -220,13 +220,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     unreadable = [F.when(F.isnull(name) & (text != ""), positions[name]) for name, text in texts.items()]
     has_surplus = F.size(fields) > F.size(names)
-    judged = _computed_once(typed, {"bad_column": F.when(~has_surplus, F.get(names, F.least(*unreadable)))})
+    checked = _computed_once(typed, {"bad_column": F.when(~has_surplus, F.get(names, F.least(*unreadable)))})
     reason = F.when(has_surplus, "surplus_fields").when(F.col("bad_column").isNotNull(), "bad_value")
 
     def text_of(name: Column) -> Column:
         return F.nullif(F.try_element_at(fields, F.array_position(names, name).cast("int")), F.lit(""))
 
-    return judged.select(
+    return checked.select(
         "path",
         "freq",
         "folder_day",

@@ -79,10 +79,10 @@ class LiveIndicators(StreamJob):
             return
         is_usable = F.coalesce(all_present(*BAR_KEY) & all_positive(*self.prices), F.lit(False))
         tails = self.tails.read(self._tail_schema())
-        judged = self._judged(batch.where(is_usable), tails)
-        computed = materialize(self._continued(judged.where(F.col("extends"))))
+        checked = self._checked(batch.where(is_usable), tails)
+        computed = materialize(self._continued(checked.where(F.col("extends"))))
 
-        overtaken = judged.frame().where(~F.col("extends")).select(*batch.columns)
+        overtaken = checked.frame().where(~F.col("extends")).select(*batch.columns)
         set_aside = overtaken.withColumn("reason", F.lit("not_later")).unionByName(
             batch.where(~is_usable).withColumn("reason", F.lit("unusable"))
         )
@@ -114,7 +114,7 @@ class LiveIndicators(StreamJob):
         return bars.withColumn("age", age).where(F.col("age") <= length).select(*self._tail_schema().names)
 
     @staticmethod
-    def _judged(messages: DataFrame, tails: DataFrame) -> Series:
+    def _checked(messages: DataFrame, tails: DataFrame) -> Series:
         """Tails, then messages in arrival order, each row with whether it ``extends`` its series."""
         rows = messages.unionByName(tails, allowMissingColumns=True)
         latest = F.col("latest_bob")

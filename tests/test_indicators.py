@@ -1,6 +1,7 @@
 """Indicator values, cold starts and isolation, on series whose answers are known."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barloom import Atr, Ema, Macd, Rsi, Sma, add_atr, add_ema, add_indicators, add_macd, add_rsi, add_sma
@@ -88,6 +89,12 @@ def test_other_keys_orders_and_column_types_can_be_used(spark):
     assert column(result, "mean", ["desk", "step"]) == pytest.approx(expected)
 
 
+def test_a_window_of_the_callers_own_does_not_disturb_the_order(staircases, computed):
+    by_price = Window.partitionBy("symbol", "type").orderBy("close")
+    ranked = staircases.withColumn("rank", F.rank().over(by_price))
+    assert column(add_ema(ranked, window=3), "close_ema_3") == column(computed, "close_ema_3")
+
+
 def test_later_bars_and_the_partitioning_of_the_input_change_nothing(spark, odd_tables):
     bars = Datasets(spark, odd_tables).intraday.dropna(subset="bob")
     is_early = F.col("bob") < at("2025-01-02")

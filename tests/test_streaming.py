@@ -114,6 +114,15 @@ def test_an_alert_is_raised_once_on_entering_a_zone(spark, tmp_path, deliver):
     assert sorted(alerts["update_id", "zone"].collect()) == [(5, "oversold"), (7, "overbought")]
 
 
+def test_two_streams_into_one_store_do_not_mistake_each_others_batches(spark, tmp_path):
+    store = BarStore(spark, tmp_path / "kbars")
+    for name in ("A", "B"):
+        write_tree(tmp_path / name, {"1d/20240102/all.csv": csv_file(csv_line(name, "2024-01-02 09:30"))})
+        job = FileIngest(store, f"{tmp_path}/{name}/job")
+        job.start(arriving_files(spark, f"{tmp_path}/{name}")).awaitTermination()
+    assert column(store.read("1d"), "symbol") == ["A", "B"]
+
+
 def test_files_are_ingested_as_they_land_even_for_stored_years(spark, tmp_path):
     store = BarStore(spark, tmp_path / "kbars")
     job = FileIngest(store, f"{tmp_path}/job")
