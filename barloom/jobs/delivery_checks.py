@@ -1,4 +1,4 @@
-"""Look at a delivered tree (path, content) before ingesting it."""
+"""Look at delivered files (path, content), from ``read_tree`` or an archive, before ingesting them."""
 
 from __future__ import annotations
 
@@ -8,15 +8,8 @@ from pyspark.sql import functions as F
 from barloom.functions.csv_text import first_line
 from barloom.functions.market_time import day_label, local_date
 from barloom.schema import FREQUENCIES
-from barloom.sources.deliveries import (
-    DAY_FOLDER,
-    accepted,
-    declared_names,
-    delivered_only,
-    folder_month,
-    lines_of,
-    parse_lines,
-)
+from barloom.sources.deliveries import DAY_FOLDER, declared_names, delivered_only, folder_month, lines_of
+from barloom.sources.records import accepted, parse_lines
 
 
 def folder_inventory(files: DataFrame) -> DataFrame:

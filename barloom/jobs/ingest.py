@@ -20,18 +20,10 @@ from pyspark.sql import functions as F
 
 from barloom.functions.market_time import local_date, month_label
 from barloom.schema import ARRIVAL_ORDER, FREQUENCIES, frequency
-from barloom.session import run_all
-from barloom.sources.deliveries import (
-    FOLDER_YEAR,
-    accepted,
-    find_day_folders,
-    folder_month,
-    folder_year,
-    parse_lines,
-    read_lines,
-    rejected,
-)
+from barloom.session import run_all, session_setting
+from barloom.sources.deliveries import FOLDER_YEAR, find_day_folders, folder_month, folder_year, read_lines
 from barloom.sources.filesystem import FileSystem
+from barloom.sources.records import accepted, parse_lines, rejected
 from barloom.sources.store import STORE_FOLDER, BarStore, partition_columns
 from barloom.sources.table import Table, label_of
 
@@ -47,6 +39,7 @@ MAX_UNDECLARED_COLUMNS = 256
 DAY_FOLDERS_PER_PASS = 64
 
 _LABEL_PREFIX = "ingest-"
+_COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 class RejectedLinesError(ValueError):
@@ -134,7 +127,8 @@ def _ingested_year(label: str) -> str | None:
 @contextmanager
 def parsed_once(lines: DataFrame) -> Iterator[DataFrame]:
     """The lines' records, cached while they are counted, stored and quarantined."""
-    records = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    with session_setting(lines.sparkSession, _COALESCE_CACHED_PLANS, "true"):
+        records = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield records
     finally:

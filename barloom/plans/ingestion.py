@@ -12,7 +12,8 @@ from barloom.operators.align import research_frame
 from barloom.schema import BAR_KEY, DAILY, INTRADAY
 from barloom.session import scratch_folder
 from barloom.sources.datasets import Datasets, unpack_archive
-from barloom.sources.deliveries import lines_of, parse_lines, rejected
+from barloom.sources.deliveries import lines_of
+from barloom.sources.records import parse_lines, rejected
 from barloom.sources.table import Table
 
 

@@ -1,8 +1,7 @@
 """Read delivered CSV files: ``<freq>/.../<YYYYMMDD>/<name>.csv`` under a data folder.
 
-Reading has two steps. Files become numbered *lines* that know their file's header, and lines become typed
-*records*, each either a bar or a rejection with its reason. Headers differ from file to file, and any number
-of different headers is handled in the same single pass.
+Files become numbered *lines* that know their file's header, ready for ``records.parse_lines``. Headers differ
+from file to file, and any number of different headers is handled in the same single pass.
 
 Spark's readers pass over empty files, and over files and folders whose names begin with "_" or ".".
 """
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from barloom.functions.csv_text import first_line, split_fields, typed_value, without_carriage_return
+from barloom.functions.csv_text import first_line, split_fields
 from barloom.operators.series import Series, last_known, running_sum
 from barloom.schema import DAILY, FREQUENCIES, INTRADAY
 from barloom.sources.filesystem import FileSystem
@@ -120,7 +119,9 @@ def lines_of(files: DataFrame, spread: bool = True) -> DataFrame:
 def _relative_path(data_dir: str) -> Column:
     """A scanned file's path below the qualified ``data_dir``. Filters on it prune files unopened."""
     decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(data_dir.rstrip("/")) + 2)).alias("path")
+    prefix = data_dir.rstrip("/") + "/"
+    relative = F.when(decoded.startswith(prefix), F.substr(decoded, F.lit(len(prefix) + 1)))
+    return relative.otherwise(F.raise_error(F.concat(decoded, F.lit(f" is not in {prefix}")))).alias("path")
 
 
 def _lines_of_splits(splits: DataFrame) -> DataFrame:
@@ -191,59 +192,3 @@ def arriving_files(spark: SparkSession, data_dir: str, max_files_per_batch: int
     """
     options = {**_CSV_TREE, "maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
     return _whole_files(spark, spark.readStream.options(**options), data_dir)
-
-
-def _computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add costly columns behind a generator, so that no later filter gets its own copy of their work."""
-    named = [value.alias(name) for name, value in columns.items()]
-    return rows.select("*", F.inline_outer(F.array(F.struct(*named))))
-
-
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """One record per data line, typed by the header of its file.
-
-    A record has path, freq, folder_day and line_no, the declared columns, and the other fields as the text
-    map ``undeclared``. ``reason`` is null for a bar; a rejected line has 'surplus_fields', or 'bad_value'
-    with the leftmost ``bad_column``, and keeps its text in ``line``.
-    """
-    fields, names = F.col("fields"), F.col("names")
-    data_lines = lines.where((F.col("line_no") > 1) & ~F.col("line").isin("", "\r"))
-    typed = data_lines.withColumn("line", without_carriage_return(F.col("line")))
-    typed = _computed_once(typed, {"fields": split_fields(F.col("line"))})
-
-    positions = {name: F.get("declared", index) for index, name in enumerate(INTRADAY.columns)}
-    texts = {name: F.get(fields, position) for name, position in positions.items()}
-    # One step per type keeps each generated method short enough for the JVM to compile it.
-    for data_type in dict.fromkeys(field.dataType for field in INTRADAY.schema):
-        alike = [field.name for field in INTRADAY.schema if field.dataType == data_type]
-        typed = _computed_once(typed, {name: typed_value(texts[name], data_type) for name in alike})
-
-    unreadable = [F.when(F.isnull(name) & (text != ""), positions[name]) for name, text in texts.items()]
-    has_surplus = F.size(fields) > F.size(names)
-    checked = _computed_once(typed, {"bad_column": F.when(~has_surplus, F.get(names, F.least(*unreadable)))})
-    reason = F.when(has_surplus, "surplus_fields").when(F.col("bad_column").isNotNull(), "bad_value")
-
-    def text_of(name: Column) -> Column:
-        return F.nullif(F.try_element_at(fields, F.array_position(names, name).cast("int")), F.lit(""))
-
-    return checked.select(
-        "path",
-        "freq",
-        "folder_day",
-        "line_no",
-        *INTRADAY.columns,
-        F.map_from_arrays("undeclared", F.transform("undeclared", text_of)).alias("undeclared"),
-        reason.alias("reason"),
-        "bad_column",
-        F.when(reason.isNotNull(), F.col("line")).alias("line"),
-    )
-
-
-def accepted(records: DataFrame) -> DataFrame:
-    return records.where(F.col("reason").isNull())
-
-
-def rejected(records: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
-    """The rejected lines, as the quarantine keeps them."""
-    lines = records.where(F.col("reason").isNotNull())
-    return lines.select("path", "line_no", "reason", "bad_column", "line", *also)

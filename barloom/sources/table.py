@@ -105,7 +105,8 @@ class Table:
         """Merge rows by key, rewriting only the files that hold one of their keys.
 
         ``resolve`` gets the changes together with the stored rows of the same keys and returns the rows to
-        keep. The first partition column must follow from the keys: only its changed values are searched.
+        keep. The search for those files reads key columns only, within the changed range of the last key and
+        the changed values of the first partition column, which must therefore follow from the keys.
         """
         self.recover()
         if not self.fs.entries(self.path):
@@ -118,10 +119,13 @@ class Table:
             stored = stored.where(F.col(name).isin(_distinct_values(changes, name)))
         stored = join_side(stored, changed_keys, keys, "left").select(*map(exact, stored.columns), _IS_HIT)
 
-        hit = materialize(stored.where(F.col(_IS_HIT)))
-        hit_files = _distinct_values(hit, _FILE)
-        spared = stored.where(F.col(_FILE).isin(hit_files) & F.isnull(_IS_HIT)).drop(_FILE, _IS_HIT)
-        contested = hit.drop(_FILE, _IS_HIT).unionByName(changes, allowMissingColumns=True)
+        least, greatest = (changes.agg(extreme(keys[-1])).scalar() for extreme in (F.min, F.max))
+        hits = stored.where(F.col(keys[-1]).between(least, greatest) & F.col(_IS_HIT))
+        hit_files = _distinct_values(hits, _FILE)
+
+        reopened = stored.where(F.col(_FILE).isin(hit_files)).drop(_FILE)
+        spared = reopened.where(F.isnull(_IS_HIT)).drop(_IS_HIT)
+        contested = reopened.where(_IS_HIT).drop(_IS_HIT).unionByName(changes, allowMissingColumns=True)
         merged = spared.unionByName(resolve(contested), allowMissingColumns=True)
         depth = len(self.partition_by) + 1
         replaced = ["/".join(unquote(file).split("/")[-depth:]) for file in hit_files]

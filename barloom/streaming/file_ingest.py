@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from barloom.jobs.ingest import Delivery, parsed_once, rejects_table
 from barloom.schema import FREQUENCIES
 from barloom.session import run_all
-from barloom.sources.deliveries import delivered_only, lines_of, rejected
+from barloom.sources.deliveries import delivered_only, lines_of
+from barloom.sources.records import rejected
 from barloom.sources.store import BarStore
 from barloom.sources.table import Table
 from barloom.streaming.job import StreamJob

@@ -140,8 +140,10 @@ class FeedLateness(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None) -> None:
+        """The first run fixes ``state_partitions`` for good. The default is one per core."""
         super().__init__(spark, folder)
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
         self.counts = Table(spark, f"{folder}/counts")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -160,7 +162,10 @@ class FeedLateness(StreamJob):
         )
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        with session_setting(self.spark, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE):
+        with (
+            session_setting(self.spark, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE),
+            session_setting(self.spark, "spark.sql.shuffle.partitions", str(self.state_partitions)),
+        ):
             return super().start(stream, every)
 
     def process(self, batch: DataFrame, label: str) -> None:

@@ -165,7 +165,7 @@ def _requests() -> pa.Table:
     return pa.Table.from_pylist([{"request_id": number} | call for number, call in enumerate(calls)])
 
 
-def write_odd_tables(folder: Path, seed: int = 1) -> str:
+def write_odd_tables(folder: Path, seed: int = 2) -> str:
     """Write all exported tables into ``folder`` and return its path."""
     rng = random.Random(seed)
     intraday, daily = _intraday(rng), _daily(rng)

@@ -10,8 +10,9 @@ from barloom.jobs.ingest import open_store, rejects_table
 from barloom.session import session_setting
 from barloom.sources import deliveries
 from barloom.sources.datasets import unpack_archive
-from barloom.sources.deliveries import find_day_folders, parse_lines, read_lines
+from barloom.sources.deliveries import find_day_folders, read_lines
 from barloom.sources.filesystem import FileSystem
+from barloom.sources.records import parse_lines
 from tests.support.compare import assert_same_rows
 from tests.support.failures import parquet_files, stopping_before_move
 from tests.support.odd_tables import ODD_FILES

@@ -38,6 +38,10 @@ def test_plan_matches_its_sql(spark, request, name, tables):
     assert_same_rows(plan(spark, folder), run_sql(sql, folder))
 
 
+def test_the_odd_tables_give_every_plan_something_to_find(odd_tables):
+    assert [name for name, (_, sql) in PLANS.items() if not run_sql(sql, odd_tables).num_rows] == []
+
+
 @pytest.mark.parametrize("name", PLANS_TO_CUT)
 def test_plan_matches_its_sql_when_some_series_are_cut(spark, odd_tables, name):
     plan, sql = PLANS[name]

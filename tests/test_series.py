@@ -100,6 +100,14 @@ def test_a_side_too_large_to_broadcast_joins_hot_and_other_keys_alike(
     assert_same_rows(skew.join_side(rows, side, ["key"], how), rows.join(side, "key", how))
 
 
+def test_blocks_still_fit_their_states_after_all_shuffle_output_is_lost(spark, rows, cut_long_series):
+    steps = [Ewm("x", "mean", 0.3)]
+    smoothed = Series.of(rows.repartition(5), ["key"], ["time"]).scan(steps).frame()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(smoothed, Series.bounded(rows, ["key"], ["time"]).scan(steps).frame())
+
+
 def test_only_oversized_groups_are_hot(rows, cut_long_series):
     hot = skew.find_hot_groups(rows, ["key"])
     assert {row.key for row in rows.where(hot.condition).collect()} == {"long", None}
