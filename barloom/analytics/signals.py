@@ -188,14 +188,17 @@ def recoveries_in_uptrend(intraday: DataFrame, daily: DataFrame) -> DataFrame:
     """Bars whose RSI climbs out of the oversold zone while the last closed day stood above its EMA.
 
     The day's last bar gives no signal, because a position opened then could not be closed before night.
+    As in ``channel_breakouts``, the previous bar's RSI is the RSI of the previous closes.
     """
-    rsi, ema = Rsi(), Ema()
+    rsi, previous_rsi, ema = Rsi(), Rsi("previous"), Ema()
+    closes = intraday_series(intraday).windowed(
+        lambda window: {"previous": F.lag("close").over(window)}, behind=1
+    )
+    has_recovered = (comparable_rsi(previous_rsi.name) < OVERSOLD) & (comparable_rsi(rsi.name) >= OVERSOLD)
     recoveries = (
-        with_indicators(intraday_series(intraday), [rsi])
-        .with_columns({"is_oversold": comparable_rsi(rsi.name) < OVERSOLD})
-        .windowed(lambda window: {"was_oversold": F.lag("is_oversold").over(window)}, behind=1)
+        with_indicators(closes, [rsi, previous_rsi])
         .frame()
-        .where(F.col("was_oversold") & ~F.col("is_oversold") & (time_of_day("bob") < SLOT_STARTS[-1]))
+        .where(has_recovered & (time_of_day("bob") < SLOT_STARTS[-1]))
         .select(*BAR_KEY, "close", rsi.name)
     )
     days = with_indicators(closed_day_series(daily), [ema]).frame()

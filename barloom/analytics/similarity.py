@@ -13,7 +13,7 @@ from barloom.functions.columns import all_positive, all_present
 from barloom.kernels.correlation import tile_matcher
 from barloom.kernels.neighbors import assign_cells, cell_searcher
 from barloom.operators.components import connected_components
-from barloom.operators.skew import join_side
+from barloom.operators.skew import first_rows, join_side
 from barloom.operators.versions import daily_returns, daily_series
 from barloom.schema import BAR_KEY
 from barloom.session import materialize
@@ -129,7 +129,7 @@ def nearest_vectors(vectors: DataFrame, places: int) -> DataFrame:
     vectors = materialize(vectors)
     n_pivots = min(max(math.isqrt(vectors.count() * probes), probes), MAX_PIVOTS)
     distinct = vectors.withColumn("twin_rank", twin_rank).where(F.col("twin_rank") == 1)
-    pivots = distinct.orderBy(F.xxhash64("symbol"), "symbol").limit(n_pivots).toArrow()
+    pivots = first_rows(distinct, n_pivots, F.xxhash64("symbol")).toArrow()
 
     cell_fields = [StructField("home", IntegerType()), StructField("cells", ArrayType(IntegerType()))]
     placed = materialize(

@@ -19,6 +19,7 @@ from barloom.functions.market_time import SLOT_STARTS, local_date, session_slot
 from barloom.kernels.fitting import batch_cluster_totals, cluster_totals
 from barloom.kernels.vectors import Rows, gram_product, matrix, partition_sum
 from barloom.operators.resample import slot_names
+from barloom.operators.skew import first_rows
 from barloom.operators.versions import daily_returns
 from barloom.session import materialize
 
@@ -158,7 +159,7 @@ def _squared_gap(vector: Column, centre: Column) -> Column:
 def cluster_vectors(vectors: DataFrame, n_clusters: int) -> DataFrame:
     """k-means on (symbol, vector): append ``cluster_id`` and the ``distance`` to the cluster's mean."""
     vectors = materialize(vectors)
-    sample = vectors.orderBy(F.xxhash64("symbol")).limit(SEEDING_SAMPLE_ROWS).select("vector").toArrow()
+    sample = first_rows(vectors, SEEDING_SAMPLE_ROWS, F.xxhash64("symbol")).select("vector").toArrow()
     if not sample.num_rows:
         return vectors.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
     points = matrix(sample["vector"])

@@ -177,7 +177,7 @@ def ingest_bars(
 
     Years that the store already has are skipped unread or, with ``overwrite``, replaced as a whole. Lines
     that cannot be read go to ``rejects_table``; with ``strict`` they raise ``RejectedLinesError`` instead,
-    before anything of their year is stored.
+    before anything of their year is stored. A new year whose folders hold no data yet waits for a later run.
     """
     table, quarantine = store.table(freq), rejects_table(store, freq)
     quarantine.recover()
@@ -207,7 +207,7 @@ def ingest_bars(
             )
         report.n_stored += delivery.n_stored
         report.n_rejected += delivery.n_rejected
-        open_years |= {*map(_year_of, now), *delivery.years}
+        open_years.update(delivery.years, map(_year_of, now) if overwrite else [])
         for year in sorted(open_years - set(map(_year_of, due))):
             rejects.publish(year)
             bars.publish(year)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +67,12 @@ def _write_apart(
     )
 
 
-def _declared(bars: Mapping[str, DataFrame]) -> DataFrame:
+def _source_rows(bars: Mapping[str, DataFrame], target: BarStore) -> DataFrame:
+    """The declared columns of all frequencies. Rewriting a store from itself would lose its other columns."""
+    root = f"{urlsplit(target.fs.uri(target.root)).path}/"
+    files = (urlsplit(file).path for rows in bars.values() for file in rows.inputFiles())
+    if any(unquote(file).startswith(unquote(root)) for file in files):
+        raise ValueError(f"the bars are read from {target.root}; write them to another store")
     return stack_frequencies({freq: rows.select(*FREQUENCIES[freq].columns) for freq, rows in bars.items()})
 
 
@@ -75,7 +81,7 @@ def compact(bars: Mapping[str, DataFrame], target: BarStore) -> DataFrame:
 
     Rows without a symbol or a bob go to its quarantine ``KEYLESS_BARS``.
     """
-    stacked, has_key = _declared(bars), all_present(*BAR_KEY)
+    stacked, has_key = _source_rows(bars, target), all_present(*BAR_KEY)
     kept = materialize(compacted(stacked.where(has_key)))
     _write_apart(target, list(bars), kept, stacked.where(~has_key), KEYLESS_BARS)
     return kept
@@ -101,6 +107,7 @@ def audit(bars: Mapping[str, DataFrame], target: BarStore) -> DataFrame:
 
     Those lie in its quarantine ``UNSOUND_BARS``, with their ``problems``.
     """
-    checked, is_sound = _declared(bars).withColumn("problems", bar_problems()), F.col("problems") == ""
+    checked = _source_rows(bars, target).withColumn("problems", bar_problems())
+    is_sound = F.col("problems") == ""
     _write_apart(target, list(bars), checked.where(is_sound), checked.where(~is_sound), UNSOUND_BARS)
     return target.quarantine(UNSOUND_BARS).read()

@@ -21,6 +21,7 @@ ALWAYS_HOT_ROWS = 2_000_000
 
 MAX_LISTED_KEYS = 10_000
 MAX_TASKS = 100_000
+MAX_MERGED_TASKS = 64
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -39,6 +40,14 @@ class HotGroups:
         return min(max(self.n_rows // ALWAYS_HOT_ROWS, self.cores), MAX_TASKS)
 
 
+def first_rows(rows: DataFrame, count: int, *order_by: Column | str) -> DataFrame:
+    """The first ``count`` rows in an order, for planning a job.
+
+    Spark merges every task's own first rows in one place, so the number of tasks is bounded as well.
+    """
+    return rows.coalesce(MAX_MERGED_TASKS).orderBy(*order_by).limit(count)
+
+
 def find_hot_groups(rows: DataFrame, by: Sequence[str]) -> HotGroups | None:
     """Count rows per key, in one job that reads only the key columns. None if no group is hot.
 
@@ -49,7 +58,7 @@ def find_hot_groups(rows: DataFrame, by: Sequence[str]) -> HotGroups | None:
     configured = int(spark.conf.get(MAX_ROWS_SETTING, "0"))
     key_if_large = F.when(size > (configured or NEVER_HOT_ROWS), F.struct(*by))
     sizes = rows.groupBy(*by).count().groupBy(key_if_large).agg(F.sum(size).alias("count"))
-    largest = sizes.orderBy(size.desc()).limit(MAX_LISTED_KEYS).collect()
+    largest = first_rows(sizes, MAX_LISTED_KEYS, size.desc()).collect()
 
     total = sum(n_rows for _, n_rows in largest)
     unlisted_size = largest[-1][1] if len(largest) == MAX_LISTED_KEYS else 0

@@ -92,6 +92,13 @@ def test_missing_or_empty_input_ends_quietly(spark, tmp_path, files):
     assert stored_closes(spark, tmp_path) == []
 
 
+def test_a_year_whose_first_file_is_still_arriving_is_not_taken_for_finished(spark, tmp_path):
+    content = csv_file(csv_line("1", "2024-01-02 09:30", 1.0))
+    for name, years in (("all.csv.tmp", []), ("all.csv", ["2024"])):
+        write_tree(tmp_path, {f"1d/20240102/{name}": content})
+        assert ingest_all(spark, tmp_path)["1d"].ingested_years == years
+
+
 def test_an_unknown_frequency_is_refused_before_anything_is_read():
     with pytest.raises(ValueError, match="freq"):
         ingest_all(None, "nowhere", "5m")

@@ -1,5 +1,6 @@
 """Every plan whose result can be stated exactly returns what its SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pyarrow as pa
@@ -30,12 +31,28 @@ PLANS_TO_CUT = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
-@pytest.mark.parametrize("name", PLANS)
-def test_plan_matches_its_sql(spark, request, name, tables):
-    plan, sql = PLANS[name]
-    folder = request.getfixturevalue(tables)
-    assert_same_rows(plan(spark, folder), run_sql(sql, folder))
+@pytest.fixture(scope="class", params=["small_tables", "odd_tables"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="class")
+def results(request, spark, folder):
+    """On tables this small a plan mostly waits for planning, so the selected ones run a few at a time."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+
+    def run(name):
+        return PLANS[name][0](spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestEveryPlan:
+    @pytest.mark.parametrize("name", PLANS)
+    def test_matches_its_sql(self, results, folder, name):
+        assert_same_rows(results[name].result(), run_sql(PLANS[name][1], folder))
 
 
 def test_the_odd_tables_give_every_plan_something_to_find(odd_tables):

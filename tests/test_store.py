@@ -122,6 +122,12 @@ def test_compacting_keeps_every_row_accounted_for_and_is_stable(spark, odd_table
         assert_same_rows(second.read(freq), first.read(freq))
 
 
+@pytest.mark.parametrize("job", [maintenance.compact, maintenance.audit])
+def test_a_store_is_not_rewritten_from_itself(store, job):
+    with pytest.raises(ValueError, match="another store"):
+        job({"15m": store.read("15m")}, store)
+
+
 def test_an_audit_puts_every_row_in_exactly_one_place(spark, odd_tables, tmp_path):
     bars, target = Datasets(spark, odd_tables).bars, BarStore(spark, tmp_path)
     unsound = maintenance.audit(bars, target)
