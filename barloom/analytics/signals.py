@@ -1,4 +1,4 @@
-"""Trading signals on 15-minute bars. Each uses only what was known when its bar closed.
+"""Buy and sell signals on 15-minute bars. Each uses only what was known when its bar closed.
 
 All work on one version per bar, with positive prices only, and run on across nights and gaps.
 """

@@ -1,4 +1,4 @@
-"""Unsupervised structure of the market: its common factor and its kinds of trading day.
+"""Unsupervised structure of the market: its common factor and its patterns of volume.
 
 Both fits follow one pattern. Executors pass over the symbols and add up a small array, and only that array,
 whose size does not depend on the number of symbols, comes back to choose the next step.
@@ -180,5 +180,5 @@ def cluster_vectors(vectors: DataFrame, n_clusters: int) -> DataFrame:
 
 
 def volume_profile_clusters(intraday: DataFrame, n_clusters: int = 4, min_bars: int = 160) -> DataFrame:
-    """Cluster symbols by how their volume spreads over the trading day."""
+    """Cluster symbols by how their volume spreads over the day."""
     return cluster_vectors(volume_profiles(intraday, min_bars), n_clusters).drop("vector")

@@ -1,7 +1,7 @@
 """Find what is missing from the store or filed under a wrong name.
 
 Alignment falls back to an older bar and indicators run on across gaps, both without complaint. These reports
-show where that happens. The trading calendar has one row per date, so it is safe to broadcast.
+show where that happens. The market calendar has one row per date, so it is safe to broadcast.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ def _days_with_bars(bars: DataFrame) -> DataFrame:
     return dated.distinct()
 
 
-def trading_gaps(bars: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Every run of trading days without a bar between two days on which the symbol has one."""
+def gaps_between_bars(bars: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every run of open days without a bar between two days on which the symbol has one."""
     number = F.col("day_number")
     open_days = calendar.where("is_open").select(
         F.col("calendar_date").alias("trade_date"),
@@ -50,8 +50,8 @@ def trading_gaps(bars: DataFrame, calendar: DataFrame) -> DataFrame:
 def deliveries_by_calendar(files: DataFrame, calendar: DataFrame) -> DataFrame:
     """Hold the day folders against the calendar, in every month for which a frequency has deliveries.
 
-    ``status`` is 'delivered', 'missing' for a trading day without files, or 'unexpected' for a folder that
-    is named after no trading day.
+    ``status`` is 'delivered', 'missing' for a open day without files, or 'unexpected' for a folder that
+    is named after no open day.
     """
     delivered = delivered_only(files).groupBy("freq", "folder_day").agg(F.count("*").alias("n_files"))
     open_days = calendar.where("is_open").select(day_label("calendar_date").alias("folder_day"), "is_open")

@@ -90,6 +90,6 @@ def misfiled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delivery_calendar_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trading days that a delivered month lacks, and day folders named after no trading day."""
+    """Open days that a delivered month lacks, and day folders named after no open day."""
     data = Datasets(spark, tables_dir)
     return completeness.deliveries_by_calendar(data.archive, data.calendar)

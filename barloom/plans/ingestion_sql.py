@@ -7,6 +7,7 @@ from barloom.plans.sql_parts import (
     DELIVERED_LINES,
     INGESTED_BARS,
     INTRADAY_COLUMNS,
+    OPEN_DAYS,
     day,
     partition_report,
     research_frame,
@@ -78,7 +79,7 @@ DELIVERY_CALENDAR_CHECK = f"""
     WITH delivered AS (SELECT freq, folder_day, count(*) AS n_files FROM ({DELIVERED_FILES}) GROUP BY ALL),
     expected AS (
         SELECT DISTINCT freq, strftime(calendar_date, '%Y%m%d') AS folder_day, is_open
-        FROM delivered JOIN trading_calendar ON is_open AND strftime(calendar_date, '%Y%m') = folder_day[:6]
+        FROM delivered JOIN {OPEN_DAYS} ON strftime(calendar_date, '%Y%m') = folder_day[:6]
     )
     SELECT freq, folder_day, coalesce(n_files, 0) AS n_files,
         CASE WHEN n_files IS NULL THEN 'missing' WHEN is_open THEN 'delivered' ELSE 'unexpected' END AS status

@@ -10,7 +10,7 @@ from barloom.sources.store import Date
 
 
 def daily_rsi_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten strongest and ten weakest symbols by RSI on every trading day."""
+    """The ten strongest and ten weakest symbols by RSI on every open day."""
     return market.rsi_screen(Datasets(spark, tables_dir).daily)
 
 
@@ -70,7 +70,7 @@ def market_factor_loadings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_volume_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Four clusters of symbols by how their volume spreads over the trading day."""
+    """Four clusters of symbols by how their volume spreads over the day."""
     return structure.volume_profile_clusters(Datasets(spark, tables_dir).intraday)
 
 

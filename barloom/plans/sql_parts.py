@@ -5,6 +5,9 @@ the Spark plans. It expects the exported tables as DuckDB views under their own
 query with the columns symbol and n, the row's number within its symbol.
 """
 
+from barloom.sources.datasets import CALENDAR_TABLE
+
+OPEN_DAYS = f"(SELECT calendar_date, is_open FROM {CALENDAR_TABLE} WHERE is_open)"
 VALUES = "open, close, high, low, volume, amount"
 DAILY_COLUMNS = "exchange, symbol, open, close, high, low, amount, volume, bob, eob, type"
 INTRADAY_COLUMNS = f"{DAILY_COLUMNS}, sequence"

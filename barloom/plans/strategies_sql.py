@@ -1,4 +1,4 @@
-"""The results of the ``trading`` plans, stated in DuckDB SQL."""
+"""The results of the ``strategies`` plans, stated in DuckDB SQL."""
 
 from barloom.plans.sql_parts import (
     IN_ORDER,

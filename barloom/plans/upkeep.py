@@ -52,10 +52,10 @@ def reconcile_daily_intraday(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_reports.reconcile(data.intraday, data.daily)
 
 
-def trading_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each symbol's runs of trading days without a daily bar: suspensions and lost deliveries."""
+def open_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's runs of open days without a daily bar: suspensions and lost deliveries."""
     data = Datasets(spark, tables_dir)
-    return completeness.trading_gaps(data.daily, data.calendar)
+    return completeness.gaps_between_bars(data.daily, data.calendar)
 
 
 def symbol_spelling_report(spark: SparkSession, tables_dir: str) -> DataFrame:

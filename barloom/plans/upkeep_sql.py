@@ -4,6 +4,7 @@ from barloom.plans.sql_parts import (
     ARRIVAL,
     BOTH_TABLES,
     DAILY_COLUMNS,
+    OPEN_DAYS,
     ROLLED_UP,
     VALUES,
     day,
@@ -86,14 +87,14 @@ RECONCILE_DAILY_INTRADAY = f"""
     FROM summed LEFT JOIN daily USING (symbol, trade_date)
 """
 
-TRADING_DAY_GAPS = f"""
+OPEN_DAY_GAPS = f"""
     WITH seen AS (
         SELECT DISTINCT symbol, calendar_date AS seen_again
-        FROM ({keyed("bars_1d")}) JOIN trading_calendar ON is_open AND calendar_date = {day("bob")}
+        FROM ({keyed("bars_1d")}) JOIN {OPEN_DAYS} ON calendar_date = {day("bob")}
     ),
     steps AS (SELECT *, lag(seen_again) OVER (PARTITION BY symbol ORDER BY seen_again) AS last_seen FROM seen)
     SELECT symbol, last_seen, seen_again, count(*)::INTEGER AS n_missing_days
-    FROM steps JOIN trading_calendar ON is_open AND calendar_date > last_seen AND calendar_date < seen_again
+    FROM steps JOIN {OPEN_DAYS} ON calendar_date > last_seen AND calendar_date < seen_again
     GROUP BY ALL
 """
 

@@ -13,6 +13,8 @@ from barloom.kernels.files import write_files
 from barloom.schema import DAILY, FEED_SCHEMA, INTRADAY
 from barloom.sources.filesystem import FileSystem
 
+CALENDAR_TABLE = "trading_calendar"
+
 ARCHIVE_SCHEMA = "path string, modified_at timestamp, content string"
 CALENDAR_SCHEMA = "calendar_date date, is_open boolean"
 REQUEST_SCHEMA = "request_id bigint, symbol string, start_date string, end_date string, freq string"
@@ -54,7 +56,7 @@ class Datasets:
     @property
     def calendar(self) -> DataFrame:
         """Every date, with whether the market is open."""
-        return self._read("trading_calendar", CALENDAR_SCHEMA)
+        return self._read(CALENDAR_TABLE, CALENDAR_SCHEMA)
 
     @property
     def archive(self) -> DataFrame:

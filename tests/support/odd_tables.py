@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 
 from barloom.functions.csv_text import BYTE_ORDER_MARK
 from barloom.schema import BENCHMARK_SYMBOL, DAILY, FEED_SCHEMA, INTRADAY
+from barloom.sources.datasets import CALENDAR_TABLE
 from tests.support.rows import (
     CSV_HEADER,
     arrow_table,
@@ -183,7 +184,7 @@ def write_odd_tables(folder: Path, seed: int = 2) -> str:
         "bar_updates": arrow_table(updates, FEED_SCHEMA),
         "csv_files": pa.Table.from_pylist(files),
         "load_requests": _requests(),
-        "trading_calendar": pa.Table.from_pylist(calendar),
+        CALENDAR_TABLE: pa.Table.from_pylist(calendar),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from barloom import BarStore
-from barloom.plans import features, loading, research, timeframes, trading
+from barloom.plans import features, loading, research, strategies, timeframes
 from barloom.sources.datasets import Datasets
 
 
@@ -30,9 +30,9 @@ def count_nodes(plan, name):
         (features.custom_indicator_settings, 1, 1, 1),
         (features.intraday_features, 1, 1, 1),
         (timeframes.align_daily_to_15m, 1, 1, 0),
-        (trading.sma_crossovers, 1, 1, 0),
-        (trading.atr_channel_breakouts, 1, 1, 1),
-        (trading.atr_trailing_stop, 1, 1, 1),
+        (strategies.sma_crossovers, 1, 1, 0),
+        (strategies.atr_channel_breakouts, 1, 1, 1),
+        (strategies.atr_trailing_stop, 1, 1, 1),
     ],
 )
 def test_a_chain_of_steps_shares_one_shuffle(
@@ -44,7 +44,7 @@ def test_a_chain_of_steps_shares_one_shuffle(
 
 
 def test_signals_read_only_the_columns_they_use(spark, small_tables, explained):
-    plan = explained(trading.macd_crossovers(spark, small_tables))
+    plan = explained(strategies.macd_crossovers(spark, small_tables))
     assert "ReadSchema: struct<symbol:string,close:double,bob:timestamp,sequence:int>" in plan
 
 

@@ -10,7 +10,7 @@ from barloom.operators.skew import MAX_ROWS_SETTING
 from barloom.session import session_setting
 from tests.support.compare import assert_same_rows, run_sql
 
-TOPICS = ["ingestion", "loading", "timeframes", "features", "upkeep", "trading", "research", "live"]
+TOPICS = ["ingestion", "loading", "timeframes", "features", "upkeep", "strategies", "research", "live"]
 
 PLANS = {
     name.lower(): (getattr(import_module(f"barloom.plans.{topic}"), name.lower()), sql)
