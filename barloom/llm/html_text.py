@@ -101,7 +101,8 @@ def _shared_with_neighbours(pages: DataFrame, key: Column, block_pages: int) ->
     ranked = prefix_sums(outlines.select("host", "path", "key"), ["host", "path", "key"], F.lit(1))
 
     own, before, after = (F.floor((F.col("rank") + shift) / block_pages) for shift in (0, -N_PARTNERS, N_PARTNERS))
-    blocks = outlines.join(ranked.select("row.key", "rank"), "key").withColumn("block", F.explode(F.sequence(before, after)))
+    blocks = outlines.join(ranked.select("row.key", "rank"), "key")
+    blocks = blocks.withColumn("block", F.explode(F.sequence(before, after)))
     blocks = blocks.withColumn("is_own", F.col("block") == own).groupBy("block")
     return stage(blocks.applyInArrow(_difference_block, from_arrow_schema(_SHARED)), "shared-lines")
 
@@ -118,7 +119,8 @@ def extract_main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataF
     Repeated rows count as one page and each gets its result. Other columns are ignored, and an empty table
     gives no rows.
     """
-    key = F.struct(F.col("page_id").cast("long").alias("page_id"), F.xxhash64("url", "html").alias("digest")).alias("key")
+    digest = F.xxhash64("url", "html").alias("digest")
+    key = F.struct(F.col("page_id").cast("long").alias("page_id"), digest).alias("key")
     packed = pages.select(key, "url", F.arrow_udf(_pack, from_arrow_type(_PACKED))("html").alias("packed"))
     judged = packed.join(_shared_with_neighbours(pages, key, block_pages).hint("shuffle_hash"), "key", "left")
     main = F.arrow_udf(_main_text, from_arrow_type(_MAIN))("packed", "shared")

@@ -56,7 +56,9 @@ def _trace(own: Sequence[Hashable], other: Sequence[Hashable], max_cells: int) -
     return aligned[::-1]
 
 
-def aligned_positions(own: Sequence[Hashable], other: Sequence[Hashable], max_cells: int = MAX_TRACED_CELLS) -> list[int]:
+def aligned_positions(
+    own: Sequence[Hashable], other: Sequence[Hashable], max_cells: int = MAX_TRACED_CELLS
+) -> list[int]:
     """The positions in ``own`` of one longest subsequence that it has in common with ``other``."""
     common = set(own).intersection(other)
     positions = [i for i, item in enumerate(own) if item in common]

@@ -47,7 +47,8 @@ class Encoder:
     """Encodes texts, each followed by ``end_id``, as little-endian integers of type ``dtype``."""
 
     def __init__(self, definition: str, by_word: bool, end_id: int, dtype: str) -> None:
-        self._tokenizer, self._by_word, self._end_id, self._dtype = Tokenizer.from_str(definition), by_word, end_id, dtype
+        self._by_word, self._end_id, self._dtype = by_word, end_id, dtype
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()

@@ -51,7 +51,8 @@ def index_windows(item_ids: list[str], texts: pa.Array, window_words: int) -> Wi
     occupied[hashes >> 64 - _FILTER_BITS] = True
     order = np.argsort(hashes)
     columns = (x[order].astype(np.uint32) for x in (words.bounds[first], words.bounds[first + widths[item]], item))
-    return WindowSet(words.data.tobytes(), hashes[order], *columns, item_ids, np.unique(widths[item]).tolist(), occupied)
+    distinct_widths = np.unique(widths[item]).tolist()
+    return WindowSet(words.data.tobytes(), hashes[order], *columns, item_ids, distinct_widths, occupied)
 
 
 def _occurrences(words: Words, windows: WindowSet) -> Iterator[tuple[int, int, int, set[str]]]:

@@ -72,7 +72,8 @@ def _plan_queues(
     unclaimed = max(1 - sum(weights.get(name, 0) for name in names), 0)
     unweighted_tokens = sum(n for name, n in tokens.items() if name not in weights) or 1
     shares = [weights.get(name, unclaimed * tokens[name] / unweighted_tokens) for name in [*names, None]]
-    rounds = RoundRobin([tokens[name] for name in [*names, None]], shares if any(shares) else [1] * len(shares), round_tokens)
+    totals = [tokens[name] for name in [*names, None]]
+    rounds = RoundRobin(totals, shares if any(shares) else [1] * len(shares), round_tokens)
     position = F.array_position(F.lit(names).cast("array<string>"), F.col("source"))
     return F.pmod(position - 1, F.lit(len(names) + 1)), rounds
 

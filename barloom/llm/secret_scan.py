@@ -74,7 +74,9 @@ def _secrets(text: Column, levels: dict[str, int]) -> Column:
     )
 
     def sortable(matches: Column, kind: Column) -> Column:
-        return F.transform(matches, lambda x: F.struct(x["start"].alias("start"), kind.alias("kind"), x["end"].alias("end")))
+        return F.transform(
+            matches, lambda x: F.struct(x["start"].alias("start"), kind.alias("kind"), x["end"].alias("end"))
+        )
 
     ordered = F.sort_array(F.flatten(F.transform(by_kind, sortable)))
     return F.transform(ordered, lambda x: x.withField("kind", F.lit(list(KINDS))[x["kind"]]))

@@ -20,6 +20,8 @@ from barloom.llm.packing import assemble_sequences, pack_documents
 from tests.llm.corpora import ODD_TEXTS, bag, prose, records, table, with_clashes
 
 DOCS = "doc_id long, text string, source string"
+AWKWARD_TEXTS = st.lists(st.sampled_from([*"aΣİ1's.,=< \n\x1c\x85\u0301\u0338", "<|endoftext|>"])).map("".join)
+QUEUES = st.tuples(st.lists(st.integers(1, 15), min_size=1, max_size=4), st.integers(1, 30))
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +55,7 @@ def mixtures(pieces):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.lists(st.sampled_from([*"aΣİ1's \n\x1c\x85́", "<|endoftext|>"])).map("".join), min_size=1))
+@given(st.lists(st.text() | AWKWARD_TEXTS, min_size=1))
 def test_tokenizing_word_by_word_changes_no_id(tokenizer, encoder, texts):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tokens, "MAX_REMEMBERED_WORDS", 20)
@@ -62,10 +64,7 @@ def test_tokenizing_word_by_word_changes_no_id(tokenizer, encoder, texts):
 
 
 @settings(deadline=None)
-@given(
-    st.lists(st.tuples(st.lists(st.integers(1, 15), min_size=1, max_size=4), st.integers(1, 30)), min_size=1, max_size=4),
-    st.integers(1, 12),
-)
+@given(st.lists(QUEUES, min_size=1, max_size=4), st.integers(1, 12))
 def test_places_are_those_of_playing_every_round(queues, round_tokens):
     rounds = RoundRobin([sum(sizes) for sizes, _ in queues], [weight for _, weight in queues], round_tokens)
     docs = [(queue, sum(sizes[:i]), size) for queue, (sizes, _) in enumerate(queues) for i, size in enumerate(sizes)]
@@ -120,7 +119,8 @@ def test_every_sequence_of_a_corpus_has_its_mixture(spark, small_tables, tokeniz
     assert_full_and_gapless(pieces, 2048)
     for piece in pieces:
         own = ids[piece["doc_id"]]
-        assert (piece["doc_tokens"], piece["ids_crc32"]) == (len(own), zlib.crc32(own[piece["start"] :][: piece["length"]]))
+        assert piece["doc_tokens"] == len(own)
+        assert piece["ids_crc32"] == zlib.crc32(own[piece["start"] :][: piece["length"]])
     totals = sum(mixtures(pieces), Counter())
     assert totals.total() == sum(map(len, ids.values()))
     for mixture in mixtures(pieces)[:-1]:
