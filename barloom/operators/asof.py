@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
@@ -16,7 +17,7 @@ from pyspark.sql.types import TimestampType
 from barloom.functions.columns import all_present, as_names
 from barloom.functions.market_time import DAY
 from barloom.operators.series import HIDDEN, Series, last_known, running_max, running_sum
-from barloom.operators.skew import MAX_BROADCAST_ROWS
+from barloom.operators.skew import MAX_BROADCAST_ROWS, MAX_MERGED_TASKS
 from barloom.session import materialize
 
 # In a broadcast lookup, a left row is compared with all right rows of its key and day.
@@ -77,17 +78,17 @@ def _look_up_if_few_offers(both: DataFrame, by: Sequence[str], time: str) -> Dat
     def day(instant: str) -> Column:
         return F.floor(F.unix_micros(instant) / DAY)
 
-    offers = both.where(~F.col(_IS_LEFT)).groupBy(*by, F.col(time).alias(_SINCE))
-    offers = offers.agg(F.max(_OFFER).alias(_MATCH))
-    per_day = offers.groupBy(*by, day(_SINCE).alias(_DAY)).count()
-    n_offers, busiest_day, first_day, last_day, n_keys = per_day.agg(
-        F.sum("count"), F.max("count"), F.min(_DAY), F.max(_DAY), F.count_distinct(*by)
-    ).first()
-    n_listed = n_offers + n_keys * (last_day + 1 - first_day) if n_offers else 0
-    if n_listed > MAX_BROADCAST_ROWS or (busiest_day or 0) > MAX_OFFERS_PER_DAY:
+    offered = both.where(~F.col(_IS_LEFT))
+    days = offered.select(*by, day(time).alias(_DAY))
+    days = days.coalesce(MAX_MERGED_TASKS).limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    first_day, last_day = (end or 0 for end in pc.min_max(days[_DAY]).as_py().values())
+    n_listed = len(days) + len(days.group_by(list(by)).aggregate([])) * (last_day + 1 - first_day)
+    per_day = days.group_by([*by, _DAY]).aggregate([([], "count_all")])["count_all"]
+    if n_listed > MAX_BROADCAST_ROWS or (pc.max(per_day).as_py() or 0) > MAX_OFFERS_PER_DAY:
         return None
 
-    ever_after = F.lit((last_day or 0) + 1)
+    offers = offered.repartition(*by).groupBy(*by, F.col(time).alias(_SINCE)).agg(F.max(_OFFER).alias(_MATCH))
+    ever_after = F.lit(last_day + 1)
     periods = (
         offers.withColumn(_UNTIL, F.lead(_SINCE).over(Window.partitionBy(*by).orderBy(_SINCE)))
         .withColumn(_DAY, F.explode(F.sequence(day(_SINCE), F.coalesce(day(_UNTIL), ever_after))))

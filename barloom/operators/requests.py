@@ -2,7 +2,8 @@
 
 Joining on the symbol alone would pair every request for a popular symbol with its whole history, in one
 task. Each range is therefore cut into calendar buckets and joined on (symbol, bucket): a popular symbol
-spreads over its buckets, and nearly every pair that the join looks at belongs to the result.
+spreads over its buckets, and nearly every pair that the join looks at belongs to the result. A bucket that very
+many requests ask for is split further.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from barloom.functions.market_time import local_date, parse_date, shifted, start
 from barloom.operators.align import PREVIOUS_DAY
 from barloom.operators.indicators import Indicator, output_names, with_indicators
 from barloom.operators.series import Series
-from barloom.operators.skew import join_side
+from barloom.operators.skew import join_many_to_many, join_side
 from barloom.operators.versions import daily_series, keep_greatest
 from barloom.schema import BAR_KEY, BAR_VALUES, DAILY, FREQUENCIES, INTRADAY
 from barloom.session import run_all
@@ -63,7 +64,7 @@ def join_date_ranges(ranges: DataFrame, rows: DataFrame, bucket_days: int) -> Da
 
     is_forward = F.col("start_date") <= F.col("end_date")
     buckets = F.when(is_forward, F.sequence(bucket("start_date"), bucket("end_date")))
-    pairs = join_side(
+    pairs = join_many_to_many(
         rows.withColumn("bucket", bucket("trade_date")),
         ranges.withColumn("bucket", F.explode(buckets)),
         on=["symbol", "bucket"],

@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, Stru
 
 from barloom.functions.columns import as_names
 from barloom.kernels.recurrence import ROW_NUMBER, STATE, SUMMARY, Pass, Recurrence
-from barloom.operators.skew import HotGroups, broadcast_if_small, find_hot_groups
+from barloom.operators.skew import MAX_TASKS, HotGroups, broadcast_if_small, find_hot_groups
 from barloom.session import materialize
 
 # Several blocks per task even out the hash partitioning; very small blocks would be mostly borrowed rows.
@@ -163,7 +163,7 @@ class Series:
             carried[old] = item.over_rows(F.col(old)).over(earlier_blocks)
             combined[name] = item.combine(so_far(item, _block_window()), F.col(old))
         per_block = blocks.groupBy(*_BLOCK_KEY).agg(*totals).withColumns(carried)
-        long = self._spread(blocks).join(broadcast_if_small(per_block), _BLOCK_KEY)
+        long = self._spread(blocks).join(broadcast_if_small(per_block, self._max_blocks()), _BLOCK_KEY)
         return replace(self, short=short, long=long.withColumns(combined).drop(*carried))
 
     def with_mean_rank(self, name: str) -> Series:
@@ -198,7 +198,7 @@ class Series:
         seeded = blocks = self._spread(given._blocks())
         is_first_row = F.col(_POSITION) % self._block_rows() == 0
         for stage in range(len(kernel.stages)):
-            states = broadcast_if_small(_entering_states(kernel, stage, seeded))
+            states = broadcast_if_small(_entering_states(kernel, stage, seeded), self._max_blocks())
             seeded = blocks.drop(STATE).join(states, _BLOCK_KEY)
             seeded = seeded.withColumn(STATE, F.when(is_first_row, F.col(STATE)))
         long = _run(kernel, _in_pieces(seeded, _BLOCK_KEY, [_POSITION]), state)
@@ -214,6 +214,9 @@ class Series:
         even_share = self.hot.n_rows // (BLOCKS_PER_TASK * self.hot.n_tasks)
         return min(max(even_share, MIN_BLOCK_ROWS), self.hot.max_rows)
 
+    def _max_blocks(self) -> int:
+        return self.hot.n_rows // self._block_rows() + self.hot.n_keys
+
     def _block_at(self, position: Column) -> Column:
         return F.floor(position / self._block_rows())
 
@@ -238,11 +241,13 @@ class Series:
             .withColumns({part: F.spark_partition_id(), index: F.monotonically_increasing_id()})
         ).withColumn(_SERIES, F.struct(*self.by))
         parts = ranged.groupBy(_SERIES, part).agg(F.count("*").alias("rows"), F.min(index).alias("first"))
+        max_parts = self.hot.n_tasks + self.hot.n_keys
+        parts = parts.coalesce(1) if max_parts <= MAX_TASKS else parts
         rows_before = F.sum("rows").over(_history(Window.partitionBy(_SERIES).orderBy(part))) - F.col("rows")
         shifts = parts.select(_SERIES, part, (rows_before - F.col("first")).alias(shift))
         position = F.col(index) + F.col(shift)
         return (
-            ranged.join(broadcast_if_small(shifts), [_SERIES, part])
+            ranged.join(broadcast_if_small(shifts, max_parts), [_SERIES, part])
             .withColumns({_POSITION: position, _BLOCK: self._block_at(position)})
             .drop(part, index, shift)
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -10,6 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import exact
 from barloom.session import materialize
 
 MAX_ROWS_SETTING = "spark.barloom.maxRowsPerTask"
@@ -21,15 +23,20 @@ ALWAYS_HOT_ROWS = 2_000_000
 
 MAX_LISTED_KEYS = 10_000
 MAX_TASKS = 100_000
+CELLS_PER_TASK = 8
 MAX_MERGED_TASKS = 64
 MAX_BROADCAST_ROWS = 500_000
 
 
 @dataclass(frozen=True)
 class HotGroups:
-    """``condition`` depends on the key alone, is never null, and holds for all groups above ``max_rows``."""
+    """``condition`` depends on the key alone, is never null, and holds for all groups above ``max_rows``.
+
+    It holds for at most ``n_keys`` keys, whose rows number ``n_rows``.
+    """
 
     condition: Column
+    n_keys: int
     n_rows: int
     max_rows: int
     cores: int
@@ -65,12 +72,14 @@ def find_hot_groups(rows: DataFrame, by: Sequence[str]) -> HotGroups | None:
     cores = spark.sparkContext.defaultParallelism
     max_rows = configured or min(max(total // cores, unlisted_size, NEVER_HOT_ROWS), ALWAYS_HOT_ROWS)
     if unlisted_size > max_rows:
-        return HotGroups(F.lit(True), rows.count(), max_rows, cores)
+        n_rows = rows.count()
+        return HotGroups(F.lit(True), n_rows, n_rows, max_rows, cores)
     hot = [(key, n_rows) for key, n_rows in largest if key is not None and n_rows > max_rows]
     if not hot:
         return None
-    condition = reduce(and_, (_is_among(name, {key[name] for key, _ in hot}) for name in by))
-    return HotGroups(condition, sum(n_rows for _, n_rows in hot), max_rows, cores)
+    values = [{key[name] for key, _ in hot} for name in by]
+    condition = reduce(and_, map(_is_among, by, values))
+    return HotGroups(condition, math.prod(map(len, values)), sum(n_rows for _, n_rows in hot), max_rows, cores)
 
 
 def _is_among(name: str, values: set) -> Column:
@@ -78,24 +87,86 @@ def _is_among(name: str, values: set) -> Column:
     return is_listed | F.col(name).isNull() if None in values else is_listed
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a side table once, count it, and broadcast it if it is small. Otherwise it is shuffled."""
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame, at_most: float = math.inf) -> DataFrame:
+    """Broadcast a side table that is small; otherwise it is shuffled.
+
+    Unless the caller knows that it has ``at_most`` few enough rows, it is computed once and counted.
+    """
+    if at_most > MAX_BROADCAST_ROWS:
+        rows = materialize(rows)
+        at_most = rows.count()
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+
+
+def _grid_join(
+    rows: DataFrame, side: DataFrame, on: list[str], how: str, grid: DataFrame, n_tasks: int
+) -> DataFrame:
+    """Join the keys in ``grid``, each cut into its ``row_parts`` times ``side_parts`` cells.
+
+    A row of either table is salted into one of its own parts and copied to every part of the other. Only an
+    inner join may have several side parts.
+    """
+    cell = [*on, "_row_part", "_side_part"]
+
+    def deal(table: DataFrame, own: str, other: str, how: str) -> DataFrame:
+        n_own, n_other = (F.coalesce(f"{name}_parts", F.lit(1)) for name in (own, other))
+        salt = F.xxhash64(F.struct(*map(exact, table.columns)).cast("string"))
+        salted = table.join(grid, on, how).withColumn(f"_{own}_part", F.pmod(salt, n_own))
+        copied = salted.withColumn(f"_{other}_part", F.explode(F.sequence(F.lit(0), n_other - 1)))
+        return copied.drop("row_parts", "side_parts").repartition(n_tasks, *cell)
+
+    dealt_side = deal(side, "side", "row", "inner").hint("merge")
+    return deal(rows, "row", "side", "left").join(dealt_side, cell, how).drop(*cell[-2:])
+
+
+def _parts_per_key(rows: DataFrame, on: list[str], part_rows: int, name: str) -> DataFrame:
+    return rows.groupBy(*on).agg(F.ceil(F.count("*") / part_rows).alias(name))
 
 
-def join_side(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_side(
+    rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner", at_most: float = math.inf
+) -> DataFrame:
     """An inner, left, semi or anti join of ``rows``, whose keys may be skewed, with a narrow side table.
 
-    A small side is broadcast. Otherwise the rows of hot keys stay where they are and get just their part of
-    the side, and only the rest is shuffled. Adaptive execution is no substitute: it shuffles ``rows`` before
-    it knows the side's size, and it leaves skew alone if the side is an aggregate on the join key.
+    A side that is small, by a count or by the caller's bound ``at_most``, is broadcast. Otherwise the rows of hot
+    keys stay where they are and get just their part of the side, and only the rest is shuffled. If even that
+    part is large, the hot keys are salted. Adaptive execution is no substitute: it shuffles ``rows`` before it
+    knows the side's size, and it leaves skew alone if the side is an aggregate on the join key.
     """
-    on, side = list(on), materialize(side)
-    if side.count() <= MAX_BROADCAST_ROWS:
+    on = list(on)
+    if at_most > MAX_BROADCAST_ROWS:
+        side = materialize(side)
+        at_most = side.count()
+    if at_most <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(side), on, how)
     hot = find_hot_groups(rows, on)
     if hot is None:
         return rows.join(side, on, how)
-    of_hot_keys = rows.where(hot.condition).join(broadcast_if_small(side.where(hot.condition)), on, how)
+    hot_rows, hot_side = rows.where(hot.condition), side.where(hot.condition)
+    if hot_side.count() <= MAX_BROADCAST_ROWS:
+        of_hot_keys = hot_rows.join(F.broadcast(hot_side), on, how)
+    else:
+        grid = _parts_per_key(hot_rows, on, hot.max_rows, "row_parts").withColumn("side_parts", F.lit(1))
+        of_hot_keys = _grid_join(hot_rows, hot_side, on, how, broadcast_if_small(grid), hot.n_tasks)
     return rows.where(~hot.condition).join(side.where(~hot.condition), on, how).unionByName(of_hot_keys)
+
+
+def join_many_to_many(rows: DataFrame, side: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner ``join_side`` for a side that may repeat a key very often.
+
+    A key's result is the product of its rows in the two tables, which neither a broadcast nor adaptive
+    execution spreads. So a key that is popular in the side is cut into cells that each suit a task.
+    """
+    spark, on, side = rows.sparkSession, list(on), materialize(side)
+    part_rows = math.isqrt(int(spark.conf.get(MAX_ROWS_SETTING, "0")) or ALWAYS_HOT_ROWS)
+    n_side, busiest = side.groupBy(*on).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    if busiest <= part_rows:
+        return join_side(rows, side, on, at_most=n_side)
+
+    popular = broadcast_if_small(_parts_per_key(side, on, part_rows, "side_parts").where(F.col("side_parts") > 1))
+    popular_rows = rows.join(popular, on, "semi")
+    grid = broadcast_if_small(_parts_per_key(popular_rows, on, part_rows, "row_parts").join(popular, on))
+    n_cells = grid.agg(F.sum(F.col("row_parts") * F.col("side_parts"))).first()[0] or 0
+    n_tasks = min(max(n_cells // CELLS_PER_TASK, spark.sparkContext.defaultParallelism), MAX_TASKS)
+    others = join_side(rows, side.join(popular, on, "anti"), on, at_most=n_side)
+    return others.unionByName(_grid_join(popular_rows, side, on, "inner", grid, n_tasks))
