@@ -11,34 +11,34 @@ import posixpath
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from os import PathLike
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from barloom.functions.market_time import local_date, month_label
-from barloom.schema import ARRIVAL_ORDER, FREQUENCIES, frequency
+from barloom.schema import FEED_SCHEMA, FOLDER_YEAR, FREQUENCIES, UNDECLARED, frequency
 from barloom.session import run_all, session_setting
-from barloom.sources.deliveries import FOLDER_YEAR, find_day_folders, folder_month, folder_year, read_lines
+from barloom.sources.deliveries import delivered_files, find_day_folders, folder_month, folder_year, read_lines
 from barloom.sources.filesystem import FileSystem
 from barloom.sources.records import accepted, parse_lines, rejected
 from barloom.sources.store import STORE_FOLDER, BarStore, partition_columns
-from barloom.sources.table import Table, label_of
+from barloom.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 ALL_FREQUENCIES = "all"
 
-# More distinct undeclared names than this means files without a header, not a richer delivery.
-MAX_UNDECLARED_COLUMNS = 256
-
 # A year can be millions of small files. Reading this many day folders at a time bounds the file listing
 # and the cache of a pass.
 DAY_FOLDERS_PER_PASS = 64
 
 _LABEL_PREFIX = "ingest-"
+_CHANGE = "change_year"
 _COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
@@ -67,7 +67,6 @@ class Delivery:
     years: list[str]
     n_stored: int
     n_rejected: int
-    undeclared: list[str]
     strays: list[Sequence[str]]
 
     @classmethod
@@ -78,26 +77,19 @@ class Delivery:
         years, n_stored, n_rejected, strays = records.agg(
             F.collect_set(folder_year()), F.count_if(is_bar), F.count("reason"), F.collect_set(stray)
         ).first()
-        names = accepted(records).select(F.explode(F.map_keys("undeclared"))).distinct()
-        undeclared = sorted(row[0] for row in names.take(MAX_UNDECLARED_COLUMNS + 1))
-        if len(undeclared) > MAX_UNDECLARED_COLUMNS:
-            raise ValueError(f"the {freq} files name over {MAX_UNDECLARED_COLUMNS} undeclared columns")
-        return cls(freq, records, years, n_stored, n_rejected, undeclared, strays)
+        return cls(freq, records, years, n_stored, n_rejected, strays)
 
     def bars(self, also: Sequence[Column] = ()) -> DataFrame:
         """The rows to store: under the year of their own time and the month of their folder."""
         declared = frequency(self.freq)
         labels = {**partition_columns(self.freq), "month": folder_month()}
         partitions = [labels[name].alias(name) for name in declared.partition_by]
-        taken = {*declared.columns, *declared.partition_by, *ARRIVAL_ORDER, FOLDER_YEAR}
-        texts = []
-        for name in self.undeclared:
-            stored_name = name
-            while stored_name.lower() in taken:
-                stored_name += "_csv"
-            taken.add(stored_name.lower())
-            texts.append(F.col("undeclared")[name].alias(stored_name))
-        return accepted(self.records).select(*declared.columns, *texts, *partitions, *also)
+        undeclared = F.when(F.size(UNDECLARED) > 0, F.col(UNDECLARED)).alias(UNDECLARED)
+        return accepted(self.records).select(*declared.columns, undeclared, folder_year(), *partitions, *also)
+
+    def rejects(self) -> DataFrame:
+        """The lines to quarantine."""
+        return rejected(self.records, also=[folder_year()])
 
     def refuse_rejects(self) -> None:
         if self.n_rejected:
@@ -135,14 +127,18 @@ def parsed_once(lines: DataFrame) -> Iterator[DataFrame]:
         records.unpersist()
 
 
-def _stored_year(file: str) -> str:
-    return file.partition("/")[0].removeprefix("year=")
+def _finished_years(store: BarStore, freq: str, delivered: set[str]) -> set[str]:
+    """The years that an ingest has logged, and the delivered ones that another writer has filled.
 
-
-def _finished_years(table: Table, delivered: set[str]) -> set[str]:
-    """Years that an ingest finished or another writer filled. A few misfiled bars do not make a year."""
-    published = {year for year in delivered if table.has_published(ingest_label(year))}
-    return published | {_ingested_year(label_of(file)) or _stored_year(file) for file in table.files()}
+    Neither bars that were misfiled under a year nor updates from the feed fill it.
+    """
+    table = store.table(freq)
+    finished = set(filter(None, map(_ingested_year, table.published_labels())))
+    if present := [year for year in delivered - finished if table.fs.exists(f"{table.path}/year={year}")]:
+        bars = store.read(freq, expecting=[StructField(FOLDER_YEAR, StringType()), FEED_SCHEMA["update_id"]])
+        fills_year = F.coalesce(F.col(FOLDER_YEAR) == F.col("year"), F.isnull("update_id"))
+        finished.update(bars.where(F.col("year").isin(present) & fills_year).agg(F.collect_set("year")).first()[0])
+    return finished
 
 
 def _year_of(day_folder: str) -> str:
@@ -152,22 +148,31 @@ def _year_of(day_folder: str) -> str:
 class _YearWriter:
     """Stages rows by folder year, pass after pass, and publishes each year as one change.
 
-    A year takes the place of those ``old_files`` that lie under it or came from its earlier ingest.
+    With ``overwrite``, a year takes the place of the rows that came from its folders, wherever they lie now,
+    and of those that lie under it, unless this run has just stored them.
     """
 
-    def __init__(self, table: Table, old_files: Sequence[str]) -> None:
+    def __init__(self, table: Table, overwrite: bool) -> None:
         self.table = table
-        self.old_files = set(old_files)
+        self.overwrite = overwrite and bool(table.files())
         self.staged: list[str] = []
+        self.published: list[str] = []
 
     def stage(self, rows: DataFrame) -> None:
-        self.staged.append(self.table.stage(rows, split_by=[FOLDER_YEAR]))
+        self.staged.append(self.table.stage(rows.withColumn(_CHANGE, F.col(FOLDER_YEAR)), split_by=[_CHANGE]))
 
     def publish(self, year: str) -> None:
-        label = ingest_label(year)
-        replaced = {file for file in self.old_files if _stored_year(file) == year or label_of(file) == label}
-        self.table.publish([f"{folder}/{FOLDER_YEAR}={year}" for folder in self.staged], label, replaced)
-        self.old_files -= replaced
+        staged, replaced = [f"{folder}/{_CHANGE}={year}" for folder in self.staged], []
+        if self.overwrite:
+            outdated = [F.col(FOLDER_YEAR).eqNullSafe(year)]
+            if "year" in self.table.partition_by:
+                is_fresh = F.col(FOLDER_YEAR).isin(self.published).eqNullSafe(True)
+                outdated.append(F.col("year").eqNullSafe(year) & ~is_fresh)
+            if replaced := self.table.files_holding(*outdated):
+                spared = self.table.read(files=replaced).where(~reduce(or_, outdated))
+                staged += [] if spared.isEmpty() else [self.table.stage(spared)]
+        self.table.publish(staged, ingest_label(year), replaced)
+        self.published.append(year)
 
 
 def ingest_bars(
@@ -183,28 +188,24 @@ def ingest_bars(
     quarantine.recover()
     resumed = [year for year in map(_ingested_year, table.recover()) if year]
 
-    folders = find_day_folders(FileSystem(store.spark, str(data_dir)), f"{data_dir}/{freq}")
+    folders = find_day_folders(FileSystem(store.spark, str(data_dir)), str(data_dir), freq)
     delivered = set(map(_year_of, folders))
-    finished = set() if overwrite else _finished_years(table, delivered)
+    finished = set() if overwrite else _finished_years(store, freq, delivered)
     due = sorted((folder for folder in folders if _year_of(folder) not in finished), key=posixpath.basename)
     skipped = sorted((delivered & finished) - set(resumed))
     report = IngestReport(freq, resumed_years=resumed, skipped_years=skipped)
 
-    bars = _YearWriter(table, table.files() if overwrite else [])
-    rejects = _YearWriter(quarantine, quarantine.files())
+    bars, rejects = _YearWriter(table, overwrite), _YearWriter(quarantine, overwrite=True)
     open_years: set[str] = set()
     while due:
         now, due = due[:DAY_FOLDERS_PER_PASS], due[DAY_FOLDERS_PER_PASS:]
-        with parsed_once(read_lines(store.spark, str(data_dir), now, sorted(finished))) as records:
+        files = delivered_files(store.spark, str(data_dir), now).where(~folder_year().isin(sorted(finished)))
+        with parsed_once(read_lines(str(data_dir), files)) as records:
             delivery = Delivery.inspect(freq, records)
             if strict:
                 delivery.refuse_rejects()
             delivery.announce(store)
-            run_all(
-                store.spark,
-                partial(rejects.stage, rejected(records, also=[folder_year()])),
-                partial(bars.stage, delivery.bars(also=[folder_year()])),
-            )
+            run_all(store.spark, partial(rejects.stage, delivery.rejects()), partial(bars.stage, delivery.bars()))
         report.n_stored += delivery.n_stored
         report.n_rejected += delivery.n_rejected
         open_years.update(delivery.years, map(_year_of, now) if overwrite else [])

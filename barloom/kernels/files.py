@@ -1,18 +1,34 @@
-"""Write rows out as named files, which none of Spark's writers can do."""
+"""List, read, write and move named files from inside tasks.
+
+Spark's readers pass over empty files and names that begin with "_" or ".", and fail on a colon. Its writers
+choose their own names. Arrow's file systems have none of these limits.
+"""
 
 from __future__ import annotations
 
+import io
 import posixpath
 import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
+
+BYTES_PER_BATCH = 16 << 20
+LISTING = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
+CHUNKS = pa.schema({"path": pa.string(), "skipped": pa.int64(), "header": pa.binary(), "content": pa.binary()})
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """The file system behind a URI of Spark's, and the path in it."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
-def write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def write_files(folder_uri: str, batches: Batches) -> Batches:
     """Write each (path, content) beneath the folder and count them. A retry writes the same bytes again."""
-    filesystem, root = FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
+    filesystem, root = open_folder(folder_uri)
     made = set()
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
@@ -25,3 +41,60 @@ def write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
             with filesystem.open_output_stream(target, compression=None) as stream:
                 stream.write(content.as_buffer())
         yield pa.record_batch({"n_files": [batch.num_rows]})
+
+
+def move_files(folder_uri: str, batches: Batches) -> Batches:
+    """Make each (source, target) move beneath the folder that an earlier attempt has not made."""
+    filesystem, root = open_folder(folder_uri)
+    for batch in batches:
+        for move in batch.to_pylist():
+            source, target = f"{root}/{move['source']}", f"{root}/{move['target']}"
+            if filesystem.get_file_info(target).type == FileType.NotFound:
+                filesystem.create_dir(posixpath.dirname(target))
+                filesystem.move(source, target)
+        yield pa.record_batch({"n_files": [batch.num_rows]})
+
+
+def list_files(folder_uri: str, batches: Batches) -> Batches:
+    """All files beneath each ``folder``. Both are relative to the folder of the URI."""
+    filesystem, root = open_folder(folder_uri)
+    for batch in batches:
+        for folder in batch["folder"].to_pylist():
+            found = filesystem.get_file_info(FileSelector(f"{root}/{folder}", allow_not_found=True, recursive=True))
+            if files := [(info.path[len(root) + 1 :], info.size, info.mtime) for info in found if info.is_file]:
+                yield pa.record_batch(list(zip(*files)), LISTING)
+
+
+def _read_range(filesystem: FileSystem, path: str, start: int, end: int) -> tuple[bytes, bytes]:
+    """A file's first line, and the whole lines that begin from ``start`` up to ``end``."""
+    with io.BufferedReader(filesystem.open_input_file(path)) as file:
+        header = file.readline()
+        file.seek(max(start - 1, 0))
+        if start:
+            file.readline()
+        content = file.read(max(end - file.tell(), 0))
+        return header, content + file.readline() if content and not content.endswith(b"\n") else content
+
+
+def count_lines(folder_uri: str, batches: Batches) -> Batches:
+    """Append ``n_lines`` to each (path, start, end): the line ends in what ``read_ranges`` gives for it."""
+    filesystem, root = open_folder(folder_uri)
+    for batch in batches:
+        ranges = ((f"{root}/{row['path']}", row["start"], row["end"]) for row in batch.to_pylist())
+        counts = [_read_range(filesystem, *place)[1].count(b"\n") for place in ranges]
+        yield batch.append_column("n_lines", pa.array(counts, pa.int64()))
+
+
+def read_ranges(folder_uri: str, batches: Batches) -> Batches:
+    """Turn each (path, start, end, skipped) into a chunk of whole lines with the header of its file."""
+    filesystem, root = open_folder(folder_uri)
+    chunks, n_bytes = [], 0
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        header, content = _read_range(filesystem, f"{root}/{row['path']}", row["start"], row["end"])
+        chunks.append((row["path"], row["skipped"], header, content))
+        n_bytes += len(content)
+        if n_bytes >= BYTES_PER_BATCH:
+            yield pa.record_batch(list(zip(*chunks)), CHUNKS)
+            chunks, n_bytes = [], 0
+    if chunks:
+        yield pa.record_batch(list(zip(*chunks)), CHUNKS)

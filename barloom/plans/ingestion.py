@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField
 
 from barloom.functions.columns import all_present
 from barloom.jobs import completeness, delivery_checks, ingest
@@ -35,8 +34,7 @@ def ingest_1d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the daily deliveries and read them back. Some years have a sequence, which stays text."""
     data_dir = _restored_data_dir(spark, tables_dir, f"{DAILY.name}/")
     ingest.ingest_all(spark, data_dir, DAILY.name)
-    sequence = StructField("sequence", StringType())
-    bars = ingest.open_store(spark, data_dir).read(DAILY.name, expecting=[sequence])
+    bars = ingest.open_store(spark, data_dir).read(DAILY.name, fields=["sequence"])
     return bars.select(*DAILY.columns, "sequence", "year")
 
 

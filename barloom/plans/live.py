@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.session import scratch_folder
-from barloom.sources.datasets import Datasets
+from barloom.sources.datasets import Datasets, unpack_archive
 from barloom.sources.store import STORE_FOLDER, BarStore
 from barloom.streaming.file_ingest import FileIngest
-from barloom.streaming.job import replay
+from barloom.streaming.job import arrival_slices, replay
 from barloom.streaming.live_indicators import LiveIndicators, RsiAlerts
 from barloom.streaming.live_tables import AlignedBars, CurrentBars, FeedLateness, HourlyBars
 
 
 def stream_ingest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the archived files in the order they landed; tell what each one added."""
+    """Restore the archived files into a watched folder in the order they landed; tell what each one added."""
     folder = scratch_folder(spark, "file-ingest")
-    job = FileIngest(BarStore(spark, f"{folder}/{STORE_FOLDER}"), folder)
-    return replay(job, Datasets(spark, tables_dir).archive, arrived_at="modified_at")
+    job = FileIngest(BarStore(spark, f"{folder}/{STORE_FOLDER}"), f"{folder}/job", data_dir=folder)
+    for landed in arrival_slices(Datasets(spark, tables_dir).archive, "modified_at"):
+        unpack_archive(landed, job.data_dir)
+        job.watch().awaitTermination()
+    return job.read()
 
 
 def stream_upsert_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

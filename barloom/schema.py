@@ -24,6 +24,10 @@ BAR_KEY = ("symbol", "bob")
 # Of two feed messages about one bar, the one that is greater in these columns is the newer.
 ARRIVAL_ORDER = ("received_at", "update_id")
 
+# An ingested bar is stored with the year of the folder it came in, and with a map of its file's other fields.
+FOLDER_YEAR = "folder_year"
+UNDECLARED = "undeclared"
+
 # The declared columns of a delivered bar, in table order. bob and eob are its begin and its end.
 _DAILY_FIELDS = [
     StructField("exchange", StringType()),

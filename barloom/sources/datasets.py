@@ -15,8 +15,13 @@ from barloom.sources.filesystem import FileSystem
 
 CALENDAR_TABLE = "trading_calendar"
 
+ACTION_SCHEMA = (
+    "action_id bigint, symbol string, ex_date date, split_ratio double, cash_dividend double, "
+    "announced_at timestamp"
+)
 ARCHIVE_SCHEMA = "path string, modified_at timestamp, content string"
 CALENDAR_SCHEMA = "calendar_date date, is_open boolean"
+LISTING_SCHEMA = "span_id bigint, symbol string, status string, first_date date, last_date date"
 REQUEST_SCHEMA = "request_id bigint, symbol string, start_date string, end_date string, freq string"
 
 
@@ -58,6 +63,16 @@ class Datasets:
         """Every date, with whether the market is open."""
         return self._read(CALENDAR_TABLE, CALENDAR_SCHEMA)
 
+    @property
+    def actions(self) -> DataFrame:
+        """Notices of splits and cash dividends."""
+        return self._read("corporate_actions", ACTION_SCHEMA)
+
+    @property
+    def listings(self) -> DataFrame:
+        """The spans of dates in which symbols are listed or suspended."""
+        return self._read("listing_spans", LISTING_SCHEMA)
+
     @property
     def archive(self) -> DataFrame:
         """The delivered folder tree, one row per file."""

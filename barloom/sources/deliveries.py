@@ -3,7 +3,7 @@
 Files become numbered *lines* that know their file's header, ready for ``records.parse_lines``. Headers differ
 from file to file, and any number of different headers is handled in the same single pass.
 
-Spark's readers pass over empty files, and over files and folders whose names begin with "_" or ".".
+Executors list and read the files, whatever their names. Cutting them into lines and fields stays in the JVM.
 """
 
 from __future__ import annotations
@@ -11,40 +11,52 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from barloom.functions.csv_text import first_line, split_fields
-from barloom.operators.series import Series, last_known, running_sum
-from barloom.schema import DAILY, FREQUENCIES, INTRADAY
+from barloom.kernels.files import CHUNKS, LISTING, count_lines, list_files, read_ranges
+from barloom.schema import DAILY, FOLDER_YEAR, FREQUENCIES, INTRADAY
+from barloom.session import materialize
 from barloom.sources.filesystem import FileSystem
 
-FOLDER_YEAR = "folder_year"
 DAY_FOLDER = "[0-9]{8}"
 _DELIVERED_FILE = rf"(?s)\A({'|'.join(FREQUENCIES)})/(?:.*/)?({DAY_FOLDER})/[^/]*\.csv\z"
 
-# Files up to this size are read whole; larger ones are split over tasks.
-WHOLE_FILE_BYTES = 16 << 20
+# Files are read in ranges of this size, so a large one is split over tasks.
+RANGE_BYTES = 16 << 20
 BYTES_PER_TASK = 64 << 20
 FILES_PER_TASK = 2_000
 LINES_PER_CHUNK = 4_096
 
-_CSV_TREE = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
-_WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
-
-def find_day_folders(fs: FileSystem, folder: str) -> list[str]:
-    """The outermost day folders beneath ``folder``, whatever the layout. Their files are not listed."""
+def find_day_folders(fs: FileSystem, data_dir: str, beneath: str) -> list[str]:
+    """The outermost day folders ``beneath`` a folder, in any layout. All are relative to ``data_dir``."""
     found = []
-    for name, is_folder in fs.entries(folder).items():
+    for name, is_folder in fs.entries(f"{data_dir}/{beneath}", hidden=True).items():
         if is_folder:
-            path = f"{folder}/{name}"
-            found += [path] if re.fullmatch(DAY_FOLDER, name) else find_day_folders(fs, path)
+            path = f"{beneath}/{name}"
+            found += [path] if re.fullmatch(DAY_FOLDER, name) else find_day_folders(fs, data_dir, path)
     return found
 
 
+def _list_tree(spark: SparkSession, data_dir: str, folders: Sequence[str]) -> DataFrame:
+    named = spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))
+    return named.mapInArrow(partial(list_files, FileSystem(spark, data_dir).uri(data_dir)), from_arrow_schema(LISTING))
+
+
+def delivered_files(spark: SparkSession, data_dir: str, day_folders: Sequence[str] | None = None) -> DataFrame:
+    """(path, size, modified_at, freq, folder_day) of the files in some day folders, or in all, empty ones too."""
+    if day_folders is None:
+        fs = FileSystem(spark, data_dir)
+        day_folders = [folder for freq in FREQUENCIES for folder in find_day_folders(fs, data_dir, freq)]
+    return delivered_only(_list_tree(spark, data_dir, day_folders))
+
+
 def delivered_only(files: DataFrame) -> DataFrame:
     """Keep the rows whose ``path`` is a CSV file directly in a day folder; add freq and folder_day."""
     return files.where(F.col("path").rlike(_DELIVERED_FILE)).withColumns(
@@ -95,11 +107,11 @@ def _with_header(rows: DataFrame) -> DataFrame:
     )
 
 
-def lines_of(files: DataFrame, spread: bool = True) -> DataFrame:
+def lines_of(files: DataFrame) -> DataFrame:
     """The lines of the delivered files among ``files`` (path, content).
 
-    Parsing a line costs many times more than shuffling it. So unless the files are known to be small and
-    evenly spread, they are cut into chunks and dealt out anew, and no huge file is parsed by one task.
+    Parsing a line costs many times more than shuffling it. So the files are cut into chunks and dealt out
+    anew, and no huge file is parsed by one task.
     """
     skipped = F.col("skipped")
     chunks = (
@@ -108,87 +120,46 @@ def lines_of(files: DataFrame, spread: bool = True) -> DataFrame:
         .withColumn("skipped", F.explode(F.sequence(F.lit(0), F.size("content") - 1, F.lit(LINES_PER_CHUNK))))
         .withColumn("content", F.slice("content", skipped + 1, LINES_PER_CHUNK))
     )
+    return _numbered_lines(chunks.repartition("path", "skipped"))
+
+
+def _numbered_lines(chunks: DataFrame) -> DataFrame:
+    """One row per line of each chunk's ``content``, numbered on from the ``skipped`` lines before it."""
     return (
-        _with_header(chunks.repartition("path", "skipped") if spread else chunks)
+        _with_header(chunks)
         .select("*", F.posexplode_outer("content").alias("line_no", "line"))
-        .withColumn("line_no", F.col("line_no").cast("long") + skipped + 1)
+        .withColumn("line_no", F.col("line_no").cast("long") + F.col("skipped") + 1)
         .drop("content", "skipped")
     )
 
 
-def _relative_path(data_dir: str) -> Column:
-    """A scanned file's path below the qualified ``data_dir``. Filters on it prune files unopened."""
-    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    prefix = data_dir.rstrip("/") + "/"
-    relative = F.when(decoded.startswith(prefix), F.substr(decoded, F.lit(len(prefix) + 1)))
-    return relative.otherwise(F.raise_error(F.concat(decoded, F.lit(f" is not in {prefix}")))).alias("path")
-
+def _read_chunks(data_dir: str, files: DataFrame, range_bytes: int | None) -> DataFrame:
+    """Read listed files whole or by byte range. Only files of several ranges are read twice, to count lines."""
+    spark, size, start = files.sparkSession, F.col("size"), F.col("start")
+    uri = FileSystem(spark, data_dir).uri(data_dir)
+    files = materialize(files.select("path", "size"))
+    n_files, n_bytes, largest = (value or 0 for value in files.agg(F.count("*"), F.sum(size), F.max(size)).first())
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / BYTES_PER_TASK + n_files / FILES_PER_TASK))
+    step = range_bytes or largest + 1
 
-def _lines_of_splits(splits: DataFrame) -> DataFrame:
-    """Number the lines of files that were read in several splits, and hand each file's header down."""
-    is_header = F.col("line_no") == 1
-    lines = (
-        Series.of(splits.withColumn("index", F.monotonically_increasing_id()), ["path"], ["offset", "index"])
-        .running({"line_no": running_sum(F.lit(1))})
-        .running({"header": last_known(F.when(is_header, first_line(F.col("line"))))})
-        .frame()
-    )
-    return _with_header(lines).drop("offset", "index", "size")
-
-
-def read_lines(
-    spark: SparkSession,
-    data_dir: str,
-    day_folders: Sequence[str],
-    skip_years: Sequence[str] = (),
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """The lines of the delivered files beneath ``day_folders``, with paths relative to ``data_dir``."""
-    path = _relative_path(FileSystem(spark, data_dir).qualified(data_dir))
-    size = F.col("size")
-    folders = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) for folder in day_folders]
-
-    def scan(reader: DataFrameReader, *columns: Column) -> DataFrame:
-        found = reader.options(**_CSV_TREE).load(folders)
-        return found.select(path, F.col("_metadata.file_size").alias("size"), *columns)
-
-    def due(rows: DataFrame) -> DataFrame:
-        return delivered_only(rows).where(~folder_year().isin(list(skip_years)))
-
-    files = scan(spark.read.format("binaryFile"), F.col("content").cast("string"))
-    cores = spark.sparkContext.defaultParallelism
-    n_files, n_bytes, largest = files.coalesce(cores).agg(F.count("*"), F.sum(size), F.max(size)).first()
-    n_tasks = max(cores, math.ceil((n_bytes or 0) / BYTES_PER_TASK + n_files / FILES_PER_TASK))
-    lines = lines_of(due(files).where(size <= whole_file_bytes).coalesce(n_tasks), spread=False)
-    if (largest or 0) <= whole_file_bytes:
-        return lines
-    splits = scan(
-        spark.read.format("text").option("lineSep", "\n"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.col("value").alias("line"),
-    )
-    return lines.unionByName(_lines_of_splits(due(splits).where(size > whole_file_bytes)))
+    ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(step))))
+    ranges = ranges.withColumns({"end": F.least(start + step, size), "skipped": F.lit(0).cast("long")})
+    if largest > step:
+        split = ranges.where(size > step).select("path", "start", "end").repartition(n_tasks, "path", "start")
+        counted = split.mapInArrow(partial(count_lines, uri), "path string, start long, end long, n_lines long")
+        skipped = F.sum("n_lines").over(Window.partitionBy("path").orderBy(start)) - F.col("n_lines")
+        ranges = ranges.where(size <= step).drop("size").union(counted.select("path", "start", "end", skipped))
+    return ranges.repartition(n_tasks, "path", "start").mapInArrow(partial(read_ranges, uri), from_arrow_schema(CHUNKS))
 
 
-def _whole_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str) -> DataFrame:
-    data_dir = FileSystem(spark, data_dir).qualified(data_dir)
-    return (
-        reader.format("binaryFile")
-        .schema(_WHOLE_FILE_SCHEMA)
-        .load(f"{data_dir}/{{{','.join(FREQUENCIES)}}}", recursiveFileLookup=True)
-        .select(_relative_path(data_dir), F.col("content").cast("string"))
-    )
+def read_lines(data_dir: str, files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The lines of ``files`` (path, size), such as the ``delivered_files`` under ``data_dir``."""
+    header, content = (F.col(name).cast("string") for name in ("header", "content"))
+    chunks = delivered_only(_read_chunks(data_dir, files, range_bytes))
+    return _numbered_lines(chunks.withColumns({"header": first_line(header), "content": F.split(content, "\n")}))
 
 
 def read_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """(path, content) of all files of both frequencies under ``data_dir``, for the delivery checks."""
-    return _whole_files(spark, spark.read, data_dir)
-
-
-def arriving_files(spark: SparkSession, data_dir: str, max_files_per_batch: int = 100_000) -> DataFrame:
-    """A stream of (path, content) of the CSV files that land under ``data_dir``, however old they look.
-
-    Files must appear whole, by a rename.
-    """
-    options = {**_CSV_TREE, "maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
-    return _whole_files(spark, spark.readStream.options(**options), data_dir)
+    whole = _read_chunks(data_dir, _list_tree(spark, data_dir, list(FREQUENCIES)), range_bytes=None)
+    return whole.select("path", F.col("content").cast("string"))

@@ -4,15 +4,33 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from functools import cached_property, partial
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import SparkSession
 
+from barloom.kernels.files import move_files, open_folder
+
+# Up to this many moves are made side by side from here. More are worth a Spark job.
+MAX_LOCAL_MOVES = 64
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(("_", "."))
+
 
 class FileSystem:
     """The Hadoop file system that holds ``path``. It deliberately offers no way to delete."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._home = path
         self._fs = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self, path: str) -> str:
@@ -26,20 +44,22 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def entries(self, folder: str) -> dict[str, bool]:
-        """The names in a folder, each with whether it is a folder. Hidden names are left out, as by Spark."""
+    def entries(self, folder: str, hidden: bool = False) -> dict[str, bool]:
+        """The names in a folder, each with whether it is a folder. Hidden names are listed only if asked."""
         if not self.exists(folder):
             return {}
         statuses = self._fs.listStatus(self._path(folder))
         named = sorted((status.getPath().getName(), status.isDirectory()) for status in statuses)
-        return {name: is_folder for name, is_folder in named if not name.startswith(("_", "."))}
+        return {name: is_folder for name, is_folder in named if hidden or not is_hidden(name)}
 
-    def files(self, folder: str) -> list[str]:
-        """All files beneath a folder, relative to it."""
-        found = []
-        for name, is_folder in self.entries(folder).items():
-            found += [f"{name}/{file}" for file in self.files(f"{folder}/{name}")] if is_folder else [name]
-        return found
+    def files(self, folder: str) -> dict[str, int]:
+        """The files beneath a folder that Spark would read, relative to it, with their sizes."""
+        if not self._is_open_to_arrow:
+            return self._walk(folder)
+        filesystem, root = open_folder(self.uri(folder))
+        found = filesystem.get_file_info(FileSelector(root, allow_not_found=True, recursive=True))
+        sizes = sorted((info.path[len(root) + 1 :], info.size) for info in found if info.is_file)
+        return {file: size for file, size in sizes if not any(map(is_hidden, file.split("/")))}
 
     def make_folder(self, path: str) -> None:
         if not self.exists(path):
@@ -53,6 +73,20 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_all(self, folder: str, moves: Sequence[Sequence[str]]) -> None:
+        """Make the (source, target) moves beneath a folder in parallel, but for those that were made before."""
+
+        def move_once(source: str, target: str) -> None:
+            with suppress(FileExistsError):
+                self.move(f"{folder}/{source}", f"{folder}/{target}")
+
+        if len(moves) > MAX_LOCAL_MOVES and self._is_open_to_arrow:
+            rows = self._spark.createDataFrame(pa.table(list(zip(*moves)), ["source", "target"]))
+            rows.mapInArrow(partial(move_files, self.uri(folder)), "n_files long").collect()
+        elif moves:
+            with ThreadPoolExecutor() as pool:
+                list(pool.map(move_once, *zip(*moves)))
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"{posixpath.dirname(path)}/_{uuid.uuid4().hex}"
@@ -69,3 +103,21 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    @cached_property
+    def _is_open_to_arrow(self) -> bool:
+        """Arrow lists a tree in one call and works inside tasks, but knows fewer file systems than Hadoop."""
+        try:
+            open_folder(self.uri(self._home))
+        except (OSError, pa.ArrowException):
+            return False
+        return True
+
+    def _walk(self, folder: str) -> dict[str, int]:
+        sizes = {}
+        for name, is_folder in self.entries(folder).items():
+            if is_folder:
+                sizes |= {f"{name}/{file}": size for file, size in self._walk(f"{folder}/{name}").items()}
+            else:
+                sizes[name] = self._fs.getFileStatus(self._path(f"{folder}/{name}")).getLen()
+        return sizes

@@ -7,6 +7,7 @@ when a bar is corrected.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
@@ -16,13 +17,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from barloom.functions.market_time import DATE_PATTERN, local_date, month_label, start_of_day, year_label
-from barloom.operators.versions import keep_greatest
-from barloom.schema import ARRIVAL_ORDER, BAR_KEY, INTRADAY, frequency
+from barloom.functions.columns import exact
+from barloom.functions.market_time import (
+    DATE_PATTERN,
+    day_label,
+    local_date,
+    month_label,
+    start_of_day,
+    year_label,
+)
+from barloom.schema import ARRIVAL_ORDER, BAR_KEY, FOLDER_YEAR, INTRADAY, UNDECLARED, frequency
 from barloom.session import run_all
 from barloom.sources.filesystem import FileSystem
 from barloom.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 STORE_FOLDER = "kbars"
 
 Date = str | dt.date
@@ -58,21 +68,32 @@ class BarStore:
         self.root = self.fs.qualified(str(root))
 
     def table(self, freq: str) -> Table:
-        return Table(self.spark, f"{self.root}/{freq}", frequency(freq).partition_by, BAR_KEY, self.fs)
+        """A file holds one day of 15-minute bars or one month of daily ones, as corrections are mostly recent."""
+        period = (day_label if freq == INTRADAY.name else month_label)(local_date("bob"))
+        return Table(self.spark, f"{self.root}/{freq}", frequency(freq).partition_by, BAR_KEY, self.fs, period)
 
     def quarantine(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/_quarantine/{name}", filesystem=self.fs)
 
-    def read(self, freq: str, expecting: Sequence[StructField] = ()) -> DataFrame:
+    def read(self, freq: str, expecting: Sequence[StructField] = (), fields: Sequence[str] = ()) -> DataFrame:
         """All bars: the declared columns, any others that were stored, then the partition columns.
 
-        The columns ``expecting`` are there, as nulls, even if no stored file has them.
+        The columns ``expecting`` are there, as nulls, even if no stored file has them. Delivered fields that
+        are not declared lie in the text map ``undeclared``; those named in ``fields`` also become columns.
         """
         declared, table = frequency(freq), self.table(freq)
-        fields = {field.name: field for field in (*declared.schema, *expecting, *(table.schema() or []))}
-        values = [field for name, field in fields.items() if name not in declared.partition_by]
+        known = {field.name: field for field in (*declared.schema, *expecting, *(table.schema() or []))}
+        values = [field for name, field in known.items() if name not in declared.partition_by]
         partitions = [StructField(name, StringType()) for name in declared.partition_by]
-        return table.read(StructType([*values, *partitions]))
+        bars = table.read(StructType([*values, *partitions]))
+        if taken := {name.lower() for name in fields} & {*declared.columns, *declared.partition_by}:
+            raise ValueError(f"{sorted(taken)} are the store's own columns; read such fields from the map")
+
+        def text_of(name: str) -> Column:
+            delivered = F.col(UNDECLARED)[name] if UNDECLARED in known else F.lit(None).cast("string")
+            return F.coalesce(delivered, exact(name).cast("string")) if name in known else delivered
+
+        return bars.withColumns({name: text_of(name) for name in fields})
 
     def load(
         self,
@@ -81,10 +102,12 @@ class BarStore:
         end_date: Date,
         freq: str,
         sort: bool = True,
+        report: bool = True,
     ) -> DataFrame:
         """The bars of one symbol, of several, or of all (None) between two dates, both included.
 
-        Rows ascend by bob unless ``sort`` is off. Only partitions that can hold the range are read.
+        Rows ascend by bob unless ``sort`` is off. Only partitions that can hold the range are read. Unless
+        ``report`` is off, the bars are counted at once and their number is logged, as a warning if it is zero.
         """
         partition_by = frequency(freq).partition_by
         first, last = (as_date(date).isoformat().replace("-", "") for date in (start_date, end_date))
@@ -94,11 +117,15 @@ class BarStore:
         if symbol is not None:
             wanted &= F.col("symbol").isin([symbol] if isinstance(symbol, str) else list(symbol))
         bars = self.read(freq).where(wanted)
+        if report:
+            n_bars = bars.count()
+            wish = (freq, "all symbols" if symbol is None else repr(symbol), start_date, end_date)
+            log.log(logging.INFO if n_bars else logging.WARNING, "found %d %s bars of %s, %s to %s", n_bars, *wish)
         return bars.orderBy("bob") if sort else bars
 
     def append(self, freq: str, bars: DataFrame) -> None:
         """Add the declared columns of ``bars``, each bar under its own year and month."""
-        self._for_writing(freq).append(self._storable(freq, bars))
+        self.for_writing(freq).append(self._storable(freq, bars))
 
     def append_all(self, bars: Mapping[str, DataFrame]) -> None:
         """``append`` for several frequencies at once."""
@@ -106,18 +133,30 @@ class BarStore:
 
     def replace(self, freq: str, bars: DataFrame) -> None:
         """Make the declared columns of ``bars`` the whole table."""
-        self._for_writing(freq).replace(self._storable(freq, bars))
+        self.for_writing(freq).replace(self._storable(freq, bars))
 
     def merge(self, freq: str, updates: DataFrame) -> None:
         """Let the newest update of each (symbol, bob) take the place of that bar's stored rows.
 
-        An update is stored with its received_at and update_id, so an older one merged later still loses.
+        An update is stored with its received_at and update_id, so an older one merged later still loses. It
+        keeps the folder year of the bar that it corrects, so that a new delivery of that year replaces it.
         """
-        self._for_writing(freq).merge(
-            self._storable(freq, updates, also=ARRIVAL_ORDER),
-            BAR_KEY,
-            resolve=lambda versions: keep_greatest(versions, BAR_KEY, ARRIVAL_ORDER),
-        )
+        changes = self._storable(freq, updates, also=ARRIVAL_ORDER)
+        ranked = [name for name in dict.fromkeys([*ARRIVAL_ORDER, *changes.columns]) if name not in BAR_KEY]
+
+        def newest(versions: DataFrame) -> DataFrame:
+            kept = F.max(F.struct(*ranked))
+            if FOLDER_YEAR in versions.columns:
+                kept = kept.withField(FOLDER_YEAR, F.min(FOLDER_YEAR))
+            return versions.groupBy(*BAR_KEY).agg(kept.alias("kept")).select(*BAR_KEY, "kept.*")
+
+        self.for_writing(freq).merge(changes, BAR_KEY, newest)
+
+    def for_writing(self, freq: str) -> Table:
+        """The table, once its record of misfiled bars is complete."""
+        if freq == INTRADAY.name:
+            self.note_strays([])
+        return self.table(freq)
 
     def note_strays(self, strays: Iterable[Sequence[str]]) -> None:
         """Record, before they are published, which month partitions hold bars of which other months.
@@ -151,11 +190,6 @@ class BarStore:
         hosts = [partition_month for partition_month, bar_month in strays if first <= bar_month <= last]
         return F.col("month").between(first, last) | F.col("month").isin(hosts)
 
-    def _for_writing(self, freq: str) -> Table:
-        if freq == INTRADAY.name:
-            self.note_strays([])
-        return self.table(freq)
-
     @staticmethod
     def _storable(freq: str, bars: DataFrame, also: Sequence[str] = ()) -> DataFrame:
         return bars.select(*frequency(freq).columns, *also).withColumns(partition_columns(freq))

@@ -20,10 +20,11 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -36,7 +37,7 @@ COMPRESSION = "zstd"
 MAX_ROWS_PER_FILE = 20_000_000
 
 _FILE = "_source_file"
-_IS_HIT = "_is_hit"
+_PERIOD = "file_period"
 _INPUT_PART = "_input_part"
 
 
@@ -46,7 +47,10 @@ def label_of(file: str) -> str:
 
 
 class Table:
-    """Files are split into folders by the text columns ``partition_by`` and sorted by ``cluster_by``."""
+    """Files are split into folders by the text columns ``partition_by`` and sorted by ``cluster_by``.
+
+    Within a folder no file mixes values of ``period``, so that a change to one period rewrites no other.
+    """
 
     def __init__(
         self,
@@ -55,16 +59,19 @@ class Table:
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
         filesystem: FileSystem | None = None,
+        period: Column | None = None,
     ) -> None:
         self.spark = spark
         self.fs = filesystem or FileSystem(spark, path)
         self.path = self.fs.qualified(path)
         self.partition_by = tuple(partition_by)
         self.cluster_by = tuple(cluster_by)
-        parent, name = posixpath.split(self.path)
-        self.log = f"{parent}/_log/{name}"
+        self.period = period
+        self._parent, name = posixpath.split(self.path)
+        self.log = f"{self._parent}/_log/{name}"
 
-    def files(self) -> list[str]:
+    def files(self) -> dict[str, int]:
+        """The data files, relative to the table, with their sizes."""
         return self.fs.files(self.path)
 
     def schema(self) -> StructType | None:
@@ -78,14 +85,15 @@ class Table:
         fields = [field for field in found if field.name not in self.partition_by]
         return StructType([*fields, *(StructField(name, StringType()) for name in self.partition_by)])
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The table's rows. With a ``schema``, a table that was never written reads as empty."""
+    def read(self, schema: StructType | None = None, files: Collection[str] | None = None) -> DataFrame:
+        """The rows of the table, or of some ``files``. With a ``schema``, an unwritten table reads as empty."""
         schema = schema or self.schema()
         if schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        if not self.fs.exists(self.path):
+        paths = [self.path] if files is None else [f"{self.path}/{file}" for file in files]
+        if not paths or not self.fs.exists(self.path):
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows. A change with a ``label`` is made once, however often it is attempted."""
@@ -100,36 +108,43 @@ class Table:
             self.publish([self.stage(rows)], label or "replace", replacing=self.files())
 
     def merge(
-        self, changes: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        resolve: Callable[[DataFrame], DataFrame],
+        label: str = "merge",
+        absorbing: Collection[str] = (),
     ) -> None:
-        """Merge rows by key, rewriting only the files that hold one of their keys.
+        """Merge rows by keys that are never null, rewriting only the files in which something changes.
 
-        ``resolve`` gets the changes together with the stored rows of the same keys and returns the rows to
-        keep. The search for those files reads key columns only, within the changed range of the last key and
-        the changed values of the first partition column, which must therefore follow from the keys.
+        ``resolve`` gets the changes together with the stored rows of the same keys and returns one row per key.
+        A key whose stored row stays as it is costs no write. The files ``absorbing`` leave the table in the
+        same change: the caller has put whatever should stay of them among the changes.
         """
         self.recover()
-        if not self.fs.entries(self.path):
-            self.publish([self.stage(resolve(changes))], "merge")
+        others = self.files().keys() - set(absorbing)
+        if not others:
+            self.publish([self.stage(resolve(changes))], label, absorbing)
             return
         changes = materialize(changes)
-        changed_keys = changes.select(*keys).distinct().withColumn(_IS_HIT, F.lit(True))
-        stored = self.read().withColumn(_FILE, F.col("_metadata.file_path"))
-        for name in self.partition_by[:1]:
-            stored = stored.where(F.col(name).isin(_distinct_values(changes, name)))
-        stored = join_side(stored, changed_keys, keys, "left").select(*map(exact, stored.columns), _IS_HIT)
-
-        least, greatest = (changes.agg(extreme(keys[-1])).scalar() for extreme in (F.min, F.max))
-        hits = stored.where(F.col(keys[-1]).between(least, greatest) & F.col(_IS_HIT))
-        hit_files = _distinct_values(hits, _FILE)
+        n_changes, hit_files = self._find_keys(changes, keys, others if absorbing else None)
+        new_rows, rewritten = resolve(changes), []
+        if hit_files:
+            stored = join_side(self._read_with_files(hit_files), changes.select(*keys), keys, "semi", n_changes)
+            new_rows = materialize(_new_rows(stored, changes, keys, resolve))
+            rewritten = self._file_names(new_rows.select(F.explode(_FILE).alias(_FILE)))
+            new_rows = new_rows.drop(_FILE)
+        if rewritten:
+            spared = join_side(self.read(files=rewritten), new_rows.select(*keys), keys, "anti", n_changes)
+            new_rows = spared.unionByName(new_rows, allowMissingColumns=True)
+        elif not absorbing and (new_rows.isEmpty() if hit_files else not n_changes):
+            return
+        self.publish([self.stage(new_rows)], label, [*rewritten, *absorbing])
 
-        reopened = stored.where(F.col(_FILE).isin(hit_files)).drop(_FILE)
-        spared = reopened.where(F.isnull(_IS_HIT)).drop(_IS_HIT)
-        contested = reopened.where(_IS_HIT).drop(_IS_HIT).unionByName(changes, allowMissingColumns=True)
-        merged = spared.unionByName(resolve(contested), allowMissingColumns=True)
-        depth = len(self.partition_by) + 1
-        replaced = ["/".join(unquote(file).split("/")[-depth:]) for file in hit_files]
-        self.publish([self.stage(merged)], "merge", replaced)
+    def files_holding(self, *conditions: Column) -> list[str]:
+        """The files with a row that meets any of the conditions. Each gets its own scan, which it can prune."""
+        rows = self._read_with_files()
+        return self._file_names(reduce(DataFrame.union, (rows.where(condition) for condition in conditions)))
 
     def stage(self, rows: DataFrame, split_by: Sequence[str] = ()) -> str:
         """Write rows to a new staging folder, under one subfolder per value of ``split_by``.
@@ -140,7 +155,10 @@ class Table:
         """
         self._record_columns([field for field in rows.schema if field.name not in split_by])
         folder = f"{self.log}/staged/{uuid.uuid4().hex}"
-        layout = [*split_by, *self.partition_by, *self.cluster_by]
+        folders = [*split_by, *self.partition_by]
+        if self.period is not None:
+            rows, folders = rows.withColumn(_PERIOD, self.period), [*folders, _PERIOD]
+        layout = [*folders, *self.cluster_by]
         if layout:
             rows = rows.withColumn(_INPUT_PART, F.spark_partition_id())
             rows = rows.repartitionByRange(*layout, _INPUT_PART).drop(_INPUT_PART)
@@ -149,20 +167,26 @@ class Table:
             rows = rows.hint("rebalance")
         with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
             rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(
-                folder, partitionBy=[*split_by, *self.partition_by], compression=COMPRESSION
+                folder, partitionBy=folders, compression=COMPRESSION
             )
         return folder
 
-    def publish(self, staged: Sequence[str], label: str, replacing: Iterable[str] = ()) -> None:
+    def publish(self, staged: Sequence[str], label: str, replacing: Collection[str] = ()) -> None:
         """Move the files of the ``staged`` folders into the table, in place of the files ``replacing``."""
         change = f"{label}.{uuid.uuid4().hex[:16]}"
-        moves = [(f"{self.path}/{file}", f"{self.log}/replaced/{change}/{file}") for file in replacing]
+        leaving = [(f"{self.path}/{file}", f"{self.log}/replaced/{change}/{file}") for file in replacing]
+        entering = []
         for folder in staged:
             for file in self.fs.files(folder):
-                name = f"{change}.{len(moves):05d}.{COMPRESSION}.parquet"
-                moves.append((f"{folder}/{file}", posixpath.join(self.path, posixpath.dirname(file), name)))
-        self.fs.write_text(f"{self.log}/pending/{change}", json.dumps(moves))
-        self._finish(change, moves)
+                name = f"{change}.{len(entering):05d}.{COMPRESSION}.parquet"
+                partition = file.split("/")[: len(self.partition_by)]
+                entering.append((f"{folder}/{file}", posixpath.join(self.path, *partition, name)))
+        steps = [
+            [[path.removeprefix(f"{self._parent}/") for path in move] for move in moves]
+            for moves in (leaving, entering)
+        ]
+        self.fs.write_text(f"{self.log}/pending/{change}", json.dumps(steps))
+        self._finish(change, steps)
 
     def recover(self) -> list[str]:
         """Finish changes that a stopped job left half published, and return their labels."""
@@ -174,10 +198,37 @@ class Table:
     def has_published(self, label: str) -> bool:
         return bool(self.fs.entries(f"{self.log}/done/{label}"))
 
-    def _finish(self, change: str, moves: Sequence[Sequence[str]]) -> None:
-        for source, target in moves:
-            if not self.fs.exists(target):
-                self.fs.move(source, target)
+    def published_labels(self) -> set[str]:
+        return set(map(label_of, self.fs.files(f"{self.log}/done")))
+
+    def _read_with_files(self, files: Collection[str] | None = None) -> DataFrame:
+        return self.read(files=files).withColumn(_FILE, F.col("_metadata.file_path"))
+
+    def _file_names(self, rows: DataFrame) -> list[str]:
+        """No more names come back than Spark lists to plan a read of the table."""
+        depth = len(self.partition_by) + 1
+        return ["/".join(unquote(file).split("/")[-depth:]) for (file,) in rows.select(_FILE).distinct().collect()]
+
+    def _find_keys(
+        self, changes: DataFrame, keys: Sequence[str], among: Collection[str] | None
+    ) -> tuple[int, list[str]]:
+        """The number of changes, and the files that hold one of their keys.
+
+        The search reads key columns only, within the changed range of the last key and the changed values of
+        the first partition column, which must therefore follow from the keys.
+        """
+        n_changes, *partitions = changes.agg(F.count("*"), *map(F.collect_set, self.partition_by[:1])).first()
+        if not n_changes:
+            return 0, []
+        least, greatest = (changes.agg(extreme(keys[-1])).scalar() for extreme in (F.min, F.max))
+        stored = self._read_with_files(among).where(F.col(keys[-1]).between(least, greatest))
+        for name, values in zip(self.partition_by, partitions):
+            stored = stored.where(F.col(name).isin(values))
+        return n_changes, self._file_names(join_side(stored, changes.select(*keys), keys, "semi", n_changes))
+
+    def _finish(self, change: str, steps: Sequence[Sequence[Sequence[str]]]) -> None:
+        for moves in steps:
+            self.fs.move_all(self._parent, moves)
         self.fs.move(f"{self.log}/pending/{change}", f"{self.log}/done/{label_of(change)}/{change}")
 
     def _record_columns(self, written: Sequence[StructField]) -> None:
@@ -191,6 +242,17 @@ class Table:
             self.fs.write_text(record, StructType(list(fields.values())).json())
 
 
-def _distinct_values(rows: DataFrame, name: str) -> list[str]:
-    """Partition values or file names: no more of them than the table's file listing has entries."""
-    return [row[0] for row in rows.select(name).distinct().collect()]
+def _new_rows(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The resolved rows that are not stored just so already, each with the files that hold its key."""
+    resolved = resolve(stored.drop(_FILE).unionByName(changes, allowMissingColumns=True))
+    both = resolved.unionByName(stored, allowMissingColumns=True)
+    columns = [exact(name) for name in both.columns if name != _FILE]
+    versions = both.groupBy(*columns).agg(
+        F.count(_FILE).alias("_n_stored"), F.bool_or(F.isnull(_FILE)).alias("_won"), F.collect_set(_FILE).alias(_FILE)
+    )
+    of_key = Window.partitionBy(*keys)
+    is_new = (F.count("*").over(of_key) > 1) | (F.col("_n_stored") != 1)
+    judged = versions.withColumns({"_is_new": is_new, _FILE: F.flatten(F.collect_set(_FILE).over(of_key))})
+    return judged.where(F.col("_won") & F.col("_is_new")).select(*columns, _FILE)

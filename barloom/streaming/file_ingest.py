@@ -6,35 +6,56 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from barloom.jobs.ingest import Delivery, parsed_once, rejects_table
 from barloom.schema import FREQUENCIES
-from barloom.session import run_all
-from barloom.sources.deliveries import delivered_only, lines_of
-from barloom.sources.records import rejected
+from barloom.session import materialize, run_all
+from barloom.sources.deliveries import delivered_files, delivered_only, read_lines
 from barloom.sources.store import BarStore
 from barloom.sources.table import Table
 from barloom.streaming.job import StreamJob
 
+_CLAIMS = StructType(
+    [StructField("path", StringType()), StructField("size", LongType()), StructField("batch", StringType())]
+)
+
 
 class FileIngest(StreamJob):
-    """Append a stream of files (path, content), such as ``arriving_files``, to a bar store.
+    """Append the files that land under ``data_dir`` to a bar store. They must appear whole, by a rename.
+
+    Spark's file source misses empty files and hidden names. So the stream only sets the pace: each micro-batch
+    lists the folder on the executors and records the new files as its own before it reads them, which makes a
+    repeated batch take the same files.
 
     Lines are accepted and quarantined as in the batch ingest. The result is a ledger with one row per file.
     """
 
-    def __init__(self, store: BarStore, folder: str) -> None:
+    def __init__(self, store: BarStore, folder: str, data_dir: str) -> None:
         super().__init__(store.spark, folder)
         self.store = store
+        self.data_dir = data_dir
+        self.claims = Table(store.spark, f"{folder}/claims")
         self.ledger = Table(store.spark, f"{folder}/ledger")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return delivered_only(stream)
+    def watch(self, every: str | None = None) -> StreamingQuery:
+        """Look for new files at an interval such as '1 minute' or, without one, once."""
+        ticks = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+        return self.start(ticks.load(), every)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        with parsed_once(lines_of(batch)) as records:
+        self.claims.recover()
+        if not self.claims.has_published(label):
+            landed = delivered_files(self.spark, self.data_dir).select("path", "size")
+            new = materialize(landed.join(self.claims.read(_CLAIMS), "path", "anti"))
+            if new.isEmpty() and self.ledger.schema():
+                return
+            self.claims.append(new.withColumn("batch", F.lit(label)), label)
+        files = delivered_only(self.claims.read(_CLAIMS).where(F.col("batch") == label))
+        with parsed_once(read_lines(self.data_dir, files)) as records:
             run_all(self.spark, *(partial(self._store, records, freq, label) for freq in FREQUENCIES))
-            self.ledger.append(_ledger_rows(batch, records), label)
+            self.ledger.append(_ledger_rows(files, records), label)
 
     def read(self) -> DataFrame:
         return self.ledger.read()
@@ -42,7 +63,7 @@ class FileIngest(StreamJob):
     def _store(self, records: DataFrame, freq: str, label: str) -> None:
         delivery = Delivery.inspect(freq, records.where(F.col("freq") == freq))
         if delivery.n_rejected:
-            rejects_table(self.store, freq).append(rejected(delivery.records), label)
+            rejects_table(self.store, freq).append(delivery.rejects(), label)
         if delivery.n_stored:
             delivery.announce(self.store)
             self.store.table(freq).append(delivery.bars(), label)

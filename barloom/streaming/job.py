@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from barloom.operators.skew import join_side
 from barloom.schema import FEED_SCHEMA
 
+MAX_LISTED_SYMBOLS = 100
+
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
@@ -57,6 +61,15 @@ class StreamJob(ABC):
         )
 
 
+def of_symbols(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """The stored rows of the symbols in a micro-batch. A few become a filter, which lets the scan skip files."""
+    symbols = messages.select("symbol").distinct()
+    few = [symbol for (symbol,) in symbols.take(MAX_LISTED_SYMBOLS + 1)]
+    if len(few) <= MAX_LISTED_SYMBOLS:
+        return stored.where(F.col("symbol").isin(few))
+    return join_side(stored, symbols, ["symbol"], "semi", at_most=messages.count())
+
+
 def read_feed(
     spark: SparkSession, inbox: str, schema: StructType = FEED_SCHEMA, max_files_per_batch: int | None = None
 ) -> DataFrame:
@@ -67,22 +80,25 @@ def read_feed(
     return reader.parquet(inbox)
 
 
-def replay(
-    job: StreamJob, recording: DataFrame, arrived_at: str = "received_at", slices: int = 2
-) -> DataFrame:
-    """Backfill a new job from recorded input and return its result.
-
-    The recording is cut by arrival time into slices of about equal size, which bounds the size of a
-    micro-batch. Each slice is one run of the job, which resumes from the checkpoint of the run before.
-    """
+def arrival_slices(recording: DataFrame, arrived_at: str, slices: int = 2) -> Iterator[DataFrame]:
+    """Recorded input, cut by arrival time into at most ``slices`` parts of about equal size, oldest first."""
     arrival = F.col(arrived_at)
     shares = [number / slices for number in range(slices)]
     cuts = recording.agg(F.percentile_approx(F.unix_micros(arrival), shares)).first()[0] or []
     bounds = [None, *(F.timestamp_micros(F.lit(cut)) for cut in sorted(set(cuts))[1:]), None]
-    inbox = f"{job.folder}/inbox"
     for since, until in zip(bounds, bounds[1:]):
         part = recording if since is None else recording.where(arrival >= since)
-        part = part if until is None else part.where(arrival < until)
+        yield part if until is None else part.where(arrival < until)
+
+
+def replay(job: StreamJob, recording: DataFrame, slices: int = 2) -> DataFrame:
+    """Backfill a new job from a recorded feed and return its result.
+
+    Cutting the recording bounds the size of a micro-batch. Each slice is one run of the job, which resumes
+    from the checkpoint of the run before.
+    """
+    inbox = f"{job.folder}/inbox"
+    for part in arrival_slices(recording, "received_at", slices):
         part.write.mode("append").parquet(inbox)
         job.start(read_feed(job.spark, inbox, recording.schema)).awaitTermination()
     return job.read()

@@ -31,6 +31,7 @@ from tests.support.rows import (
 FLAT_SYMBOL = "000003"
 SYMBOLS = [BENCHMARK_SYMBOL, "000001", "000002", FLAT_SYMBOL, "1", "000001 ", "００００02", "", "\U0001d7d8"]
 
+_MONDAYS = dates_from("2024-11-04", 42)[::7]
 _GOOD_LINE = csv_line("000001", "2023-01-03 09:30")
 ODD_FILES = {
     "15m/2022/202212/20221230/plain.csv": csv_file(
@@ -42,6 +43,8 @@ ODD_FILES = {
     "15m/202301/20230103/marked.csv": BYTE_ORDER_MARK + csv_file("", _GOOD_LINE).replace("\n", "\r\n"),
     "15m/202301/20230103/a b+c%20[1].csv": csv_file(_GOOD_LINE, _GOOD_LINE).rstrip(),
     "15m/202301/20230103/empty.csv": "",
+    **{f"15m/202301/20230103/{name}.csv": csv_file(_GOOD_LINE) for name in ("_b", ".c", "SH:600000")},
+    "15m/_late/20230103/d.csv": csv_file(_GOOD_LINE.replace("09:30:59", "09:45:00")),
     "15m/202301/20230103/header_only.csv": CSV_HEADER,
     "15m/202301/20230103/reordered.csv": csv_file(
         '"late, ""checked"" 复核",2023-01-02 20:45:00-05:00,"1.5e1",007,',
@@ -112,6 +115,7 @@ def _intraday(rng: random.Random) -> list[dict]:
         *(bar(BENCHMARK_SYMBOL, f"2025-01-02 09:30:00.00000{step}", 50.0 + step) for step in range(9)),
         *[bar("000002", "2024-12-31 10:00", 51.0)] * 60,
         *(bar("000004", time) for time in sessions("2024-12-30", "2024-12-31")),
+        *(bar("000006", f"{date} 10:{minute}0", 9.0 + minute) for date in _MONDAYS for minute in range(3)),
         dict.fromkeys(INTRADAY.columns),
     ]
 
@@ -166,6 +170,37 @@ def _requests() -> pa.Table:
     return pa.Table.from_pylist([{"request_id": number} | call for number, call in enumerate(calls)])
 
 
+def _actions(rng: random.Random) -> pa.Table:
+    dates = [None, dt.date(2020, 1, 1), *dates_from("2024-07-20", 200)[::15], dt.date(2024, 12, 31)]
+    notices = [
+        {
+            "action_id": number,
+            "symbol": rng.choice([*SYMBOLS, None, "000006", "unknown"]),
+            "ex_date": rng.choice(dates),
+            "split_ratio": rng.choice([None, 0.0, -2.0, 1.0, 2.0, 0.25]),
+            "cash_dividend": rng.choice([None, 0.0, -1.0, 0.5, 3.0, 50.0, 900.0]),
+            "announced_at": rng.choice([None, at("2024-07-01"), at("2025-07-01")]),
+        }
+        for number in range(150)
+    ]
+    return pa.Table.from_pylist(notices)
+
+
+def _listings(rng: random.Random) -> pa.Table:
+    dates = [None, dt.date(1, 1, 1), dt.date(9999, 12, 31), *dates_from("2024-07-01", 200)[::30]]
+    spans = [
+        {
+            "span_id": number,
+            "symbol": rng.choice([*SYMBOLS, None, "without bars"]),
+            "status": rng.choice(["listed", "listed", "listed", "suspended", "SUSPENDED", None]),
+            "first_date": rng.choice(dates),
+            "last_date": rng.choice(dates),
+        }
+        for number in range(80)
+    ]
+    return pa.Table.from_pylist(spans)
+
+
 def write_odd_tables(folder: Path, seed: int = 2) -> str:
     """Write all exported tables into ``folder`` and return its path."""
     rng = random.Random(seed)
@@ -184,6 +219,8 @@ def write_odd_tables(folder: Path, seed: int = 2) -> str:
         "bar_updates": arrow_table(updates, FEED_SCHEMA),
         "csv_files": pa.Table.from_pylist(files),
         "load_requests": _requests(),
+        "corporate_actions": _actions(rng),
+        "listing_spans": _listings(rng),
         CALENDAR_TABLE: pa.Table.from_pylist(calendar),
     }
     for name, table in tables.items():

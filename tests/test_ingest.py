@@ -7,16 +7,15 @@ from barloom import RejectedLinesError, ingest_all
 from barloom.__main__ import main
 from barloom.jobs import ingest
 from barloom.jobs.ingest import open_store, rejects_table
-from barloom.session import session_setting
+from barloom.schema import FEED_SCHEMA
 from barloom.sources import deliveries
 from barloom.sources.datasets import unpack_archive
-from barloom.sources.deliveries import find_day_folders, read_lines
-from barloom.sources.filesystem import FileSystem
+from barloom.sources.deliveries import delivered_files, read_lines
 from barloom.sources.records import parse_lines
 from tests.support.compare import assert_same_rows
 from tests.support.failures import parquet_files, stopping_before_move
 from tests.support.odd_tables import ODD_FILES
-from tests.support.rows import at, column, csv_file, csv_line, write_tree
+from tests.support.rows import at, column, csv_file, csv_line, day_bar, frame, message, write_tree
 
 TWO_YEARS = {
     "15m/2023/202312/20231229/A.csv": csv_file(csv_line("000001", "2023-12-29 09:30", 1.0)),
@@ -51,14 +50,22 @@ def test_every_file_is_read_by_its_own_header_and_no_column_is_lost(spark, tmp_p
     }
     write_tree(tmp_path, files)
     ingest_all(spark, tmp_path, "1d")
-    rows = open_store(spark, tmp_path).read("1d").orderBy("symbol").toArrow().to_pylist()
-    assert [{name: value for name, value in row.items() if value} for row in rows] == [
-        {"symbol": "a", "open": 1.0, "close": 2.0},
-        {"symbol": "b", "open": 4.0, "close": 3.0, "sequence": "007"},
-        {"symbol": "c", "close": 5, "Close_csv": "u", "year_csv": "v", "close_5": "w", "_6": "x", "a.b": "y"},
+    bars = open_store(spark, tmp_path).read("1d", fields=["sequence", "a.b"])
+    assert bars.orderBy("symbol")["open", "close", "undeclared", "sequence", "`a.b`"].collect() == [
+        (1, 2, None, None, None),
+        (4, 3, {"sequence": "007"}, "007", None),
+        (None, 5, {"Close": "u", "year": "v", "close_5": "w", "_6": "x", "a.b": "y"}, None, "y"),
     ]
 
 
+def test_files_are_read_whatever_their_names(spark, tmp_path):
+    names = ["20240102/a", "20240102/_b", "20240102/.c", "_late/20240102/d", ".x:y/20240102/SH:600000"]
+    files = {f"15m/{name}.csv": csv_file(csv_line("1", "2024-01-02 09:30", n)) for n, name in enumerate(names)}
+    write_tree(tmp_path, files)
+    ingest_all(spark, tmp_path)
+    assert stored_closes(spark, tmp_path) == [0, 1, 2, 3, 4]
+
+
 def test_unreadable_lines_are_quarantined_with_their_place(spark, tmp_path):
     write_tree(tmp_path, TWO_YEARS | UNREADABLE)
     assert ingest_all(spark, tmp_path)["15m"].n_rejected == 1
@@ -158,17 +165,15 @@ def test_a_stopped_ingest_is_finished_by_the_next_run(spark, tmp_path, stop_at,
     assert rejects_table(open_store(spark, tmp_path), "15m").read().count() == 1
 
 
-def test_files_split_over_tasks_read_the_same_as_whole_ones(spark, tmp_path):
+@pytest.mark.parametrize("range_bytes", [1, 160])
+def test_files_split_over_tasks_read_the_same_as_whole_ones(spark, tmp_path, range_bytes):
     write_tree(tmp_path, ODD_FILES)
-    folders = find_day_folders(FileSystem(spark, str(tmp_path)), f"{tmp_path}/15m")
 
     def records(**options):
-        parsed = parse_lines(read_lines(spark, str(tmp_path), folders, **options))
+        parsed = parse_lines(read_lines(str(tmp_path), delivered_files(spark, str(tmp_path)), **options))
         return parsed.withColumn("undeclared", parsed["undeclared"].cast("string")).toArrow()
 
-    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "300"):
-        split = records(whole_file_bytes=160)
-    assert_same_rows(split, records())
+    assert_same_rows(records(range_bytes=range_bytes), records())
 
 
 def test_a_file_dealt_out_in_chunks_keeps_its_line_numbers(spark, monkeypatch):
@@ -181,15 +186,32 @@ def test_a_file_dealt_out_in_chunks_keeps_its_line_numbers(spark, monkeypatch):
 
 def test_files_without_a_header_cannot_flood_the_store_with_columns(spark, tmp_path):
     write_tree(tmp_path, {"1d/20240102/a.csv": csv_file("1", header=",".join(map(str, range(300))))})
-    with pytest.raises(ValueError, match="undeclared"):
-        ingest_all(spark, tmp_path)
+    ingest_all(spark, tmp_path)
+    (row,) = open_store(spark, tmp_path).read("1d").collect()
+    assert len(row) < 20 and row.undeclared == dict.fromkeys(map(str, range(300))) | {"0": "1"}
+
+
+def test_a_correction_confuses_neither_overwrite_nor_skip(spark, tmp_path):
+    days = ["2023-12-29", "2024-01-02", "2024-01-03"]
+    lines = (csv_line("1", f"{day} 09:30", close) for close, day in enumerate(days))
+    write_tree(tmp_path, {"1d/20231229/all.csv": csv_file(*lines)})
+    ingest_all(spark, tmp_path)
+    sent = [day_bar("1", days[1], 8.0), day_bar("2", days[1], 9.0)]
+    updates = frame(spark, [message(n, "2024-02-01", row, "1d") for n, row in enumerate(sent)], FEED_SCHEMA)
+    open_store(spark, tmp_path).merge("1d", updates)
+    assert stored_closes(spark, tmp_path, "1d") == [0, 2, 8, 9]
+    ingest_all(spark, tmp_path, overwrite=True)
+    assert stored_closes(spark, tmp_path, "1d") == [0, 1, 2, 9]
+    write_tree(tmp_path, {"1d/20240104/all.csv": csv_file(csv_line("1", "2024-01-04 09:30", 3))})
+    report = ingest_all(spark, tmp_path)["1d"]
+    assert (report.skipped_years, report.ingested_years) == (["2023"], ["2024"])
+    assert stored_closes(spark, tmp_path, "1d") == [0, 1, 2, 3, 9]
 
 
 def test_an_archive_is_restored_byte_for_byte_and_only_inside_its_folder(spark, tmp_path):
     assert unpack_archive(spark.createDataFrame(ODD_FILES.items(), ["path", "content"]), f"{tmp_path}/a b")
     assert {path: (tmp_path / "a b" / path).read_bytes().decode() for path in ODD_FILES} == ODD_FILES
-    not_empty = {path: content for path, content in ODD_FILES.items() if content}
-    assert dict(deliveries.read_tree(spark, f"{tmp_path}/a b").collect()) == not_empty
+    assert dict(deliveries.read_tree(spark, f"{tmp_path}/a b").collect()) == ODD_FILES
     with pytest.raises(Exception, match="leads out"):
         unpack_archive(spark.createDataFrame([("../x", "")], ["path", "content"]), f"{tmp_path}/a b")
 

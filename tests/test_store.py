@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from barloom import BarStore, add_sma, ingest_all, load_bars
 from barloom.jobs import maintenance
 from barloom.schema import FEED_SCHEMA
+from barloom.sources import filesystem
 from barloom.sources.datasets import Datasets
 from barloom.sources.table import Table
 from tests.support.compare import assert_same_rows
 from tests.support.failures import parquet_files, stopping_before_move
-from tests.support.rows import bar, column, csv_file, csv_line, frame, message, write_tree
+from tests.support.rows import bar, column, csv_file, csv_line, day_bar, frame, message, write_tree
 
 BARS = [
     bar("000001", "2024-11-29 10:00", 1.0),
@@ -79,7 +80,7 @@ def test_a_bar_filed_under_another_month_is_still_loaded_and_corrected(spark, tm
     store = BarStore(spark, tmp_path / "kbars")
     assert store.load("A", "2024-03-01", "2024-03-01", "15m")["close", "month"].collect() == [(2, "202401")]
     store.merge("15m", updates(spark, message(1, "2024-03-02", bar("A", "2024-03-01 09:30", 9.0))))
-    everything = store.load("A", "2024-01-01", "2024-12-31", "15m")["close", "`re.mark`"]
+    everything = store.load("A", "2024-01-01", "2024-12-31", "15m").select("close", F.col("undeclared")["re.mark"])
     assert everything.collect() == [(1, None), (3, "kept"), (9, None)]
 
 
@@ -112,6 +113,40 @@ def test_updates_rewrite_only_what_they_touch_and_the_newest_wins_in_any_order(s
     assert [name.split("/")[1] for name, _ in gone] == ["month=202412"]
 
 
+def test_a_correction_rewrites_only_its_month_and_a_repeated_merge_nothing(spark, tmp_path):
+    store = BarStore(spark, tmp_path)
+    store.append("1d", frame(spark, [day_bar(symbol, f"2024-0{month}-02") for symbol in "AB" for month in "123"]))
+    corrections = [message(n, "2024-04-01", day_bar(symbol, "2024-01-02", 1.0), "1d") for n, symbol in enumerate("AB")]
+    before = parquet_files(tmp_path / "1d")
+    store.merge("1d", updates(spark, *corrections))
+    after = parquet_files(tmp_path / "1d")
+    assert (len(before), len(before.items() & after.items())) == (3, 2)
+    outdated = message(7, "2024-03-01", day_bar("A", "2024-01-02", 2.0), "1d")
+    store.merge("1d", updates(spark, *corrections, outdated))
+    assert parquet_files(tmp_path / "1d") == after
+
+
+def test_a_load_reports_how_many_bars_it_found(store, caplog):
+    caplog.set_level("INFO", "barloom")
+    for symbol in ("000001", "00001"):
+        store.load(symbol, "2024-12-31", "2024-12-31", "15m")
+    assert [(record.levelname, record.args[0]) for record in caplog.records] == [("INFO", 2), ("WARNING", 0)]
+
+
+@pytest.mark.parametrize("is_open_to_arrow", [True, False])
+def test_many_files_are_moved_by_tasks_where_they_can_be(spark, tmp_path, monkeypatch, is_open_to_arrow):
+    monkeypatch.setattr(filesystem, "MAX_LOCAL_MOVES", 2)
+    monkeypatch.setattr(filesystem.FileSystem, "_is_open_to_arrow", is_open_to_arrow)
+    table = Table(spark, f"{tmp_path}/a table", period=F.col("id"))
+    table.append(spark.range(5))
+    moved_here = []
+    with stopping_before_move(lambda target: "/done/" in target or moved_here.append(target)):
+        table.replace(spark.range(3, 9))
+    assert len(moved_here) == (1 if is_open_to_arrow else 12)
+    assert table.recover() == ["replace"]
+    assert column(table.read(), "id", ["id"]) == list(range(3, 9))
+
+
 def test_compacting_keeps_every_row_accounted_for_and_is_stable(spark, odd_tables, tmp_path):
     bars, first, second = Datasets(spark, odd_tables).bars, *(BarStore(spark, tmp_path / n) for n in "ab")
     n_merged = maintenance.compact(bars, first).agg(F.sum("n_rows")).first()[0]
