@@ -5,7 +5,8 @@ all before it; replays, corrections and overtaken bars are set aside.
 
 The formulas are those of the batch operators, run on each micro-batch, so a busy symbol is split over tasks
 like any long series. What carries over between batches is each symbol's *tail*: the few bars that windows
-look back on, the newest of them with the states of the exponential averages.
+look back on, the newest of them with the states of the exponential averages. A batch fetches the tails of its
+own symbols and appends their new ones; outdated rows are dropped only once enough have piled up.
 """
 
 from __future__ import annotations
@@ -33,11 +34,16 @@ from barloom.operators.series import STATE_TYPE, Series, running_max
 from barloom.operators.versions import CLOSE, CLOSE_HIGH_LOW, intraday_series
 from barloom.schema import ARRIVAL_ORDER, BAR_KEY, INTRADAY
 from barloom.session import materialize, run_all
-from barloom.sources.table import Table
-from barloom.streaming.job import StreamJob
+from barloom.sources.table import Table, label_of
+from barloom.streaming.job import StreamJob, of_symbols
 
 _STATE = "averages"
 
+# The tails are packed once the files added since the last packing outweigh the packed ones, so that packing
+# costs a batch no more than a multiple of what it wrote. A file weighs at least this much.
+MIN_FILE_BYTES = 256 << 10
+MIN_FILES_TO_PACK = 16
+
 
 class LiveIndicators(StreamJob):
     """Append ``indicators`` to every accepted 15-minute message whose ``prices`` are positive.
@@ -58,7 +64,7 @@ class LiveIndicators(StreamJob):
         self.values = output_names(indicators)
         self.output = Table(spark, f"{folder}/output")
         self.set_aside = Table(spark, f"{folder}/set_aside")
-        self.tails = Table(spark, f"{folder}/tails")
+        self.tails = Table(spark, f"{folder}/tails", cluster_by=BAR_KEY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("freq") == INTRADAY.name).select(*ARRIVAL_ORDER, *BAR_KEY, *self.prices)
@@ -73,12 +79,12 @@ class LiveIndicators(StreamJob):
             self.tails.replace(self._tails_of(computed))
 
     def process(self, batch: DataFrame, label: str) -> None:
-        """The tails are replaced last: until then a repeated batch starts from the same state."""
+        """The tails are added last: until then a repeated batch starts from the same state."""
         self.tails.recover()
         if self.tails.has_published(label):
             return
         is_usable = F.coalesce(all_present(*BAR_KEY) & all_positive(*self.prices), F.lit(False))
-        tails = self.tails.read(self._tail_schema())
+        tails = self._tails_for(batch.where(is_usable))
         checked = self._checked(batch.where(is_usable), tails)
         computed = materialize(self._continued(checked.where(F.col("extends"))))
 
@@ -91,7 +97,8 @@ class LiveIndicators(StreamJob):
             partial(self.output.append, self._output_rows(computed, tails), label),
             partial(self.set_aside.append, set_aside, label),
         )
-        self.tails.replace(self._tails_of(computed.unionByName(tails, allowMissingColumns=True)), label)
+        self.tails.append(self._tails_of(computed), label)
+        self._pack_tails_if_due()
 
     def read(self) -> DataFrame:
         return self.output.read()
@@ -108,6 +115,19 @@ class LiveIndicators(StreamJob):
             ]
         )
 
+    def _tails_for(self, messages: DataFrame) -> DataFrame:
+        stored = self.tails.read(self._tail_schema())
+        if not self.tails.files():
+            return stored
+        return materialize(self._tails_of(of_symbols(stored, messages)))
+
+    def _pack_tails_if_due(self) -> None:
+        sizes = self.tails.files()
+        added = [max(size, MIN_FILE_BYTES) for file, size in sizes.items() if label_of(file) != "replace"]
+        packed = sum(size for file, size in sizes.items() if label_of(file) == "replace")
+        if len(added) >= MIN_FILES_TO_PACK and sum(added) > packed:
+            self.tails.replace(self._tails_of(self.tails.read()))
+
     def _tails_of(self, bars: DataFrame) -> DataFrame:
         length = max(1, *(indicator.lookback for indicator in self.indicators))
         age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("bob")))

@@ -15,21 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barloom.functions.columns import all_present
-from barloom.functions.market_time import QUARTER_HOUR, SECOND, day_label, local_date
+from barloom.functions.market_time import QUARTER_HOUR, SECOND, day_label, local_date, month_label
 from barloom.kernels.repeats import distinct_per_batch
 from barloom.operators.align import PREVIOUS_DAY, attach_closed
 from barloom.operators.resample import SLOTS_PER_HOUR, hour_columns, hour_slots, slot_names
 from barloom.operators.skew import join_side
 from barloom.operators.versions import keep_greatest
 from barloom.schema import ARRIVAL_ORDER, BAR_KEY, BAR_VALUES, DAILY, FEED_SCHEMA, INTRADAY
-from barloom.session import run_all, session_setting
+from barloom.session import materialize, run_all, session_setting
 from barloom.sources.table import Table
-from barloom.streaming.job import StreamJob
+from barloom.streaming.job import StreamJob, of_symbols
 
 # A message is late once the bar after its own has ended.
 LATE_AFTER = QUARTER_HOUR
 
 _DAY = "day"
+_MONTH = "month"
+_HISTORY = "history"
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -89,28 +91,38 @@ class AlignedBars(StreamJob):
     """Live 15-minute bars with their last closed daily bar, out of stored ``history`` and the feed.
 
     A daily message realigns the bars of its symbol that began after it closed, and no others.
+
+    The history is read once, into a table of daily bars by month, with an index of the months in which each
+    symbol has any. A micro-batch opens only its bars' months and their symbols' last months before those.
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
         super().__init__(spark, folder)
         self.history = history
-        self.daily_messages = Table(spark, f"{folder}/daily_messages")
+        self.days = Table(spark, f"{folder}/days", partition_by=[_MONTH], cluster_by=["symbol", "eob"])
+        self.months = Table(spark, f"{folder}/months", cluster_by=["symbol"])
         self.aligned = _table_by_day(spark, f"{folder}/aligned", BAR_KEY)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        self.days.recover()
+        if not self.days.has_published(_HISTORY):
+            never_sent = {name: F.lit(None).cast(FEED_SCHEMA[name].dataType) for name in ARRIVAL_ORDER}
+            self._add_days(self.history.where(all_present("symbol", "eob")).withColumns(never_sent), _HISTORY)
+        return super().start(stream, every)
+
     def process(self, batch: DataFrame, label: str) -> None:
         new_days = batch.where((F.col("freq") == DAILY.name) & all_present("symbol", "eob"))
         new_bars = batch.where((F.col("freq") == INTRADAY.name) & all_present(*BAR_KEY))
         due = new_bars.select(*BAR_KEY, *ARRIVAL_ORDER, "close")
 
-        self.daily_messages.recover()
         self.aligned.recover()
         if first_day := new_days.agg(day_label(local_date(F.min("eob")))).first()[0]:
-            self.daily_messages.append(new_days, label)
+            self._add_days(new_days, label)
             if self.aligned.schema():
                 due = due.unionByName(self._stale_bars(new_days, first_day).select(*due.columns))
 
         self.aligned.merge(
-            _with_day(self._align(due, batch), "bob").withColumn("is_fresh", F.lit(True)),
+            _with_day(self._align(materialize(due)), "bob").withColumn("is_fresh", F.lit(True)),
             BAR_KEY,
             lambda rows: keep_greatest(rows, BAR_KEY, [*ARRIVAL_ORDER, "is_fresh"]).drop("is_fresh"),
         )
@@ -121,13 +133,30 @@ class AlignedBars(StreamJob):
     def _stale_bars(self, new_days: DataFrame, first_day: str) -> DataFrame:
         closings = new_days.groupBy("symbol").agg(F.min("eob").alias("first_eob"))
         recent = self.aligned.read().where(F.col(_DAY) >= first_day)
-        return recent.join(closings, "symbol").where(F.col("bob") >= F.col("first_eob"))
+        return join_side(recent, closings, ["symbol"]).where(F.col("bob") >= F.col("first_eob"))
+
+    def _add_days(self, days: DataFrame, label: str) -> None:
+        """The index comes first: listing a month too early does no harm, and merging it twice changes nothing."""
+
+        def united(entries: DataFrame) -> DataFrame:
+            months = F.sort_array(F.array_distinct(F.flatten(F.collect_list("months"))))
+            return entries.groupBy("symbol").agg(months.alias("months"))
+
+        days = days.select("symbol", "eob", *ARRIVAL_ORDER, *BAR_VALUES, month_label(local_date("eob")).alias(_MONTH))
+        self.months.merge(days.groupBy("symbol").agg(F.collect_set(_MONTH).alias("months")), ["symbol"], united)
+        self.days.append(days, label)
+
+    def _days_for(self, bars: DataFrame) -> DataFrame:
+        """All daily bars that ``bars`` can be matched with. The calendar bounds the list of months."""
+        own = bars.select("symbol", month_label(local_date("bob")).alias(_MONTH)).distinct()
+        last_before = F.array_max(F.filter("months", lambda month: month < F.col(_MONTH)))
+        needed = own.join(self.months.read(), "symbol", "left").select(F.explode(F.array(_MONTH, last_before)))
+        months = [month for (month,) in needed.dropna().distinct().collect()]
+        return of_symbols(self.days.read().where(F.col(_MONTH).isin(months)), bars)
 
-    def _align(self, bars: DataFrame, batch: DataFrame) -> DataFrame:
+    def _align(self, bars: DataFrame) -> DataFrame:
         """Daily bars rank by arrival first. Stored ones have none, so any message outranks them."""
-        days = self.daily_messages.read(FEED_SCHEMA).unionByName(self.history, allowMissingColumns=True)
-        days = join_side(days, batch.select("symbol").distinct(), ["symbol"], "semi")
-        aligned = attach_closed(bars, days, [*ARRIVAL_ORDER, *BAR_VALUES])
+        aligned = attach_closed(bars, self._days_for(bars), [*ARRIVAL_ORDER, *BAR_VALUES])
         return aligned.drop(*(PREVIOUS_DAY + name for name in ARRIVAL_ORDER))
 
 

@@ -3,16 +3,17 @@
 import pyarrow.parquet as pq
 import pytest
 
-from barloom import BarStore, Ema, Macd, Rsi, Sma, add_indicators
+from barloom import BarStore, Ema, Macd, Rsi, Sma, add_indicators, ingest_bars
 from barloom.jobs.ingest import rejects_table
 from barloom.schema import DAILY, FEED_SCHEMA
-from barloom.sources.deliveries import arriving_files
+from barloom.streaming import live_indicators
 from barloom.streaming.file_ingest import FileIngest
 from barloom.streaming.job import read_feed
 from barloom.streaming.live_indicators import LiveIndicators, RsiAlerts
 from barloom.streaming.live_tables import AlignedBars, CurrentBars, FeedLateness, HourlyBars
 from tests.support.compare import assert_same_rows
-from tests.support.failures import stopping_before_move
+from tests.support.failures import parquet_files, stopping_before_move
+from tests.support.odd_tables import ODD_FILES
 from tests.support.rows import (
     arrow_table,
     bar,
@@ -79,6 +80,31 @@ def test_a_late_daily_bar_realigns_the_bars_after_it(spark, tmp_path, deliver):
     assert column(deliver(job, messages, stop_at="job/aligned/day="), "prev_1d_close") == [1, 2, None, None]
 
 
+def test_alignment_opens_only_the_months_that_a_batch_can_match(spark, tmp_path, deliver):
+    days = [day_bar("A", f"2024-0{month}-10", month) for month in range(1, 7)] + [day_bar("HALTED", "2024-01-10", 9)]
+    job = AlignedBars(spark, f"{tmp_path}/job", frame(spark, days, DAILY.schema))
+    deliver(job, [])
+    for path in tmp_path.glob("job/days/month=20240[236]/*.parquet"):
+        path.write_text("deliberately corrupted for the test")
+    live = [bar(symbol, "2024-05-02 10:00") for symbol in ("A", "HALTED", "NEW")]
+    assert column(deliver(job, on_time(live)), "prev_1d_close") == [4, 9, None]
+
+
+def test_a_batch_writes_only_its_own_symbols_state_until_packing_is_due(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr(live_indicators, "MIN_FILES_TO_PACK", 3)
+    job = LiveIndicators(spark, f"{tmp_path}/job", [Sma(window=3)])
+    messages = on_time(series("B", [1.0] * 4) + series("A", range(1, 7)))
+    deliver(job, messages[:7])
+    before = parquet_files(tmp_path / "job/tails")
+    deliver(job, messages[7:8])
+    after = parquet_files(tmp_path / "job/tails")
+    assert before.items() < after.items()
+    assert column(job.tails.read(files=after.keys() - before.keys()), "symbol") == ["A"]
+    deliver(job, messages[8:9])
+    assert column(job.tails.read(), "close") == [4, 5, 1, 1]
+    assert column(deliver(job, messages[9:]), "close_sma_3")[2:6] == [2, 3, 4, 5]
+
+
 def test_a_message_replayed_much_later_is_counted_once(spark, tmp_path, deliver):
     job, row = FeedLateness(spark, f"{tmp_path}/job"), bar("A", "2025-01-02 09:30")
     first = [message(1, "2025-01-02 09:44", row), message(2, "2025-01-02 10:00", row)]
@@ -118,17 +144,16 @@ def test_two_streams_into_one_store_do_not_mistake_each_others_batches(spark, tm
     store = BarStore(spark, tmp_path / "kbars")
     for name in ("A", "B"):
         write_tree(tmp_path / name, {"1d/20240102/all.csv": csv_file(csv_line(name, "2024-01-02 09:30"))})
-        job = FileIngest(store, f"{tmp_path}/{name}/job")
-        job.start(arriving_files(spark, f"{tmp_path}/{name}")).awaitTermination()
+        FileIngest(store, f"{tmp_path}/{name}/job", f"{tmp_path}/{name}").watch().awaitTermination()
     assert column(store.read("1d"), "symbol") == ["A", "B"]
 
 
 def test_files_are_ingested_as_they_land_even_for_stored_years(spark, tmp_path):
     store = BarStore(spark, tmp_path / "kbars")
-    job = FileIngest(store, f"{tmp_path}/job")
+    job = FileIngest(store, f"{tmp_path}/job", str(tmp_path))
 
     def catch_up():
-        job.start(arriving_files(spark, str(tmp_path))).awaitTermination()
+        job.watch().awaitTermination()
 
     # Made-up files; one line is deliberately unreadable.
     content = csv_file(csv_line("A", "2024-01-02 09:30"), csv_line("A", "2024-01-02 09:45", "?"))
@@ -145,3 +170,14 @@ def test_files_are_ingested_as_they_land_even_for_stored_years(spark, tmp_path):
     ]
     assert store.load("A", "2024-01-02", "2024-01-02", "15m").count() == 2
     assert rejects_table(store, "15m").read().count() == 2
+
+
+def test_the_stream_stores_what_the_batch_ingest_does_and_lists_every_file(spark, tmp_path):
+    write_tree(tmp_path, ODD_FILES)
+    streamed, batched = BarStore(spark, tmp_path / "streamed"), BarStore(spark, tmp_path / "batched")
+    job = FileIngest(streamed, f"{tmp_path}/job", str(tmp_path))
+    job.watch().awaitTermination()
+    ingest_bars(batched, tmp_path, "15m")
+    assert_same_rows(*(store.read("15m", fields=["remark"]).drop("undeclared") for store in (streamed, batched)))
+    n_stored = {row.path.rpartition("/")[2]: row.n_stored for row in job.read().collect()}
+    assert [n_stored[name] for name in ("empty.csv", "_b.csv", ".c.csv", "SH:600000.csv", "d.csv")] == [0, 1, 1, 1, 1]
