@@ -91,29 +91,36 @@ def rsi_predictiveness(daily: DataFrame, window: int = 14) -> DataFrame:
     )
 
 
-def _with_trailing_sums(
-    rows: DataFrame, terms: dict[str, Column], history: WindowSpec, length: int
-) -> DataFrame:
-    """Add each term's sum over the last ``length`` rows.
+def _with_trailing_comoments(rows: DataFrame, history: WindowSpec, length: int) -> DataFrame:
+    """Add ``xx``, ``xy`` and ``yy``: the centred sums of products of x and y over the last ``length`` rows.
 
-    Spark recomputes a sliding frame for every row. Summing short stretches first, and then those stretches,
-    costs about the square root of that, and unlike a difference of running totals it loses no precision.
+    Spark recomputes a sliding frame for every row. Summarising short stretches first, and then merging those,
+    costs about the square root of that. Merging centred moments (Chan, Golub and LeVeque, 1979) keeps the
+    precision that subtracting raw sums would lose on a nearly steady series.
     """
-    stretch = math.isqrt(length)
+    stretch, products = math.isqrt(length), ("xx", "xy", "yy")
     n_stretches, left_over = divmod(length, stretch)
 
-    def sums(first: int, last: int) -> Column:
+    def moments(first: int, last: int) -> Column:
         frame = history.rowsBetween(first, last)
-        return F.struct(*(F.sum(term).over(frame).alias(name) for name, term in terms.items()))
+        means = (F.avg(side).over(frame).alias(side) for side in "xy")
+        return F.struct(*means, *(F.covar_pop(*name).over(frame).alias(name) for name in products))
+
+    earlier = [F.lag("stretch", back * stretch).over(history) for back in range(1, n_stretches)]
+    earlier += [moments(1 - length, left_over - length)] if left_over else []
+    sizes = [stretch] * n_stretches + [left_over] * bool(left_over)
+    parts = [(size, F.col("parts")[at]) for at, size in enumerate(sizes)]
+
+    def merged(a: str, b: str) -> Column:
+        mean_a, mean_b = F.col(f"mean_{a}"), F.col(f"mean_{b}")
+        return sum(size * (part[a + b] + (part[a] - mean_a) * (part[b] - mean_b)) for size, part in parts)
 
-    parts = [F.lag("stretch", back * stretch).over(history) for back in range(1, n_stretches)]
-    parts += [sums(1 - length, left_over - length)] if left_over else []
-    totals = {name: sum(F.col("parts")[at][name] for at in range(len(parts) + 1)) for name in terms}
     return (
-        rows.withColumn("stretch", sums(1 - stretch, 0))
-        .withColumn("parts", F.array(F.col("stretch"), *parts))
-        .withColumns(totals)
-        .drop("stretch", "parts")
+        rows.withColumn("stretch", moments(1 - stretch, 0))
+        .withColumn("parts", F.array(F.col("stretch"), *earlier))
+        .withColumns({f"mean_{side}": sum(size * part[side] for size, part in parts) / length for side in "xy"})
+        .withColumns({name: merged(*name) for name in products})
+        .drop("stretch", "parts", "mean_x", "mean_y")
     )
 
 
@@ -130,20 +137,17 @@ def rolling_beta(daily: DataFrame, days: int = 60, benchmark: str = BENCHMARK_SY
     changes = {f"{side}_changed": F.col(side) != F.lag(side).over(history) for side in "xy"}
     pairs = own.join(F.broadcast(market), "trade_date")
     pairs = pairs.withColumns({"number": F.row_number().over(history), **changes})
-    x, y = F.col("x"), F.col("y")
-    terms = {"sum_x": x, "sum_y": y, "sum_xx": x * x, "sum_xy": x * y, "sum_yy": y * y}
 
     def varies(side: str) -> Column:
         return F.max(F.when(F.col(f"{side}_changed"), number)).over(history) > number - days + 1
 
     def comoment(a: str, b: str) -> Column:
         """``days`` times the covariance; exactly 0, not noise, if either side is constant."""
-        centred = F.col(f"sum_{a}{b}") - F.col(f"sum_{a}") * F.col(f"sum_{b}") / days
-        return F.when(F.col(f"{a}_varies") & F.col(f"{b}_varies"), centred).otherwise(0.0)
+        return F.when(F.col(f"{a}_varies") & F.col(f"{b}_varies"), F.col(a + b)).otherwise(0.0)
 
     spread = F.sqrt(F.greatest(comoment("x", "x") * comoment("y", "y"), F.lit(0.0)))
     return (
-        _with_trailing_sums(pairs, terms, history, days)
+        _with_trailing_comoments(pairs, history, days)
         .withColumns({f"{side}_varies": varies(side) for side in "xy"})
         .where(number >= days)
         .select(

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from barloom.functions.columns import all_positive, all_present
 from barloom.functions.market_time import SLOT_STARTS, local_date, session_slot
-from barloom.kernels.fitting import batch_cluster_totals, cluster_totals
-from barloom.kernels.vectors import Rows, gram_product, matrix, partition_sum
+from barloom.kernels.clusters import batch_cluster_totals, condense, spread_centres
+from barloom.kernels.vectors import Rows, gram_product, matrix, partition_sum, squared_distances
 from barloom.operators.resample import slot_names
-from barloom.operators.skew import first_rows
+from barloom.operators.skew import MAX_MERGED_TASKS
 from barloom.operators.versions import daily_returns
 from barloom.session import materialize
 
@@ -32,14 +32,14 @@ MIN_BASIS_VECTORS = 8
 FACTOR_TOLERANCE = 1e-11
 MAX_FACTOR_PASSES = 500
 
-# Starting centres are the best of many restarts on a sample of fixed size; all symbols then refine them.
-SEEDING_SAMPLE_ROWS = 4_096
+# Many starts are tried on a weighted summary of all profiles. The best few are then refined on the profiles.
+SUMMARY_POINTS = 256
 SEEDING_RESTARTS = 32
+REFINED_STARTS = 4
 CLUSTER_TOLERANCE = 1e-4
-MAX_CLUSTER_PASSES = 50
 
 
-def _summed(rows: DataFrame, term: Callable[[Rows], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+def _summed(rows: DataFrame, term: Callable[[Rows], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The sum of ``term(batch)`` over all batches of ``rows``."""
     cells = rows.mapInArrow(partial(partition_sum, term), "cell long, value double")
     totals = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
@@ -119,37 +119,42 @@ def volume_profiles(intraday: DataFrame, min_bars: int) -> DataFrame:
 
 
 def _lloyd(
-    centres: np.ndarray, totals_for: Callable[[np.ndarray], np.ndarray]
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """Improve centres until the cost settles: (cost, the centres that assign, their clusters' means)."""
-    best = (np.inf, centres, centres)
-    for _ in range(MAX_CLUSTER_PASSES):
-        totals = totals_for(centres)
-        sizes, cost = totals[:, -2:-1], totals[:, -1].sum()
-        if not sizes.all():
-            break
-        means = totals[:, :-2] / sizes
-        gain = (sizes * (means - centres) ** 2).sum()
-        best, centres = (cost - gain, centres, means), means
-        if gain <= CLUSTER_TOLERANCE * cost:
-            break
-    return best
-
-
-def _seed_centres(points: np.ndarray, n_clusters: int) -> np.ndarray:
-    """The best of several k-means++ starts (Arthur and Vassilvitskii, 2007)."""
-    random, distinct = np.random.default_rng(SEED), np.unique(points, axis=0)
-    if len(distinct) <= n_clusters:
-        return distinct
-
-    def one_start() -> tuple[float, np.ndarray, np.ndarray]:
-        centres = points[random.integers(len(points), size=1)]
-        while len(centres) < n_clusters:
-            odds = ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        return _lloyd(centres, lambda current: cluster_totals(current, points))
-
-    return min((one_start() for _ in range(SEEDING_RESTARTS)), key=lambda start: start[0])[1]
+    starts: np.ndarray, totals_for: Callable[[np.ndarray], np.ndarray], spares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Improve several sets of centres side by side until all their costs settle. The cheapest comes first.
+
+    Returns the centres that assign, and their clusters' means. A centre that attracts nothing moves to the
+    point among ``spares`` that lies farthest from the others.
+    """
+    earlier_costs = np.inf
+    while True:
+        totals = totals_for(starts)
+        sizes, costs = totals[..., -2:-1], totals[..., -1].sum(axis=1)
+        means = np.divide(totals[..., :-2], sizes, out=starts.copy(), where=sizes > 0)
+        gains = (sizes * (means - starts) ** 2).sum(axis=(1, 2))
+        can_improve = (gains > CLUSTER_TOLERANCE * costs) | ~sizes.all(axis=(1, 2))
+        if not (can_improve & (costs < earlier_costs)).any():
+            order = np.argsort(costs - gains, kind="stable")
+            return starts[order], means[order]
+        for start, cluster in np.argwhere(sizes[..., 0] == 0):
+            means[start, cluster] = spares[squared_distances(spares, means[start]).min(axis=1).argmax()]
+        starts, earlier_costs = means, np.minimum(costs, earlier_costs)
+
+
+def _summary(weighted: DataFrame) -> pa.Table:
+    """A bounded number of weighted points that stand for all rows: each task's, condensed again if many."""
+    step = partial(condense, SUMMARY_POINTS)
+    condensed = weighted.mapInArrow(step, "vector array<double>, weight double")
+    if weighted.rdd.getNumPartitions() > MAX_MERGED_TASKS:
+        condensed = condensed.repartition(MAX_MERGED_TASKS, "vector").mapInArrow(step, condensed.schema)
+    return condensed.toArrow()
+
+
+def _best_starts(summary: pa.Table, n_clusters: int) -> np.ndarray:
+    points, weights, random = matrix(summary["vector"]), summary["weight"].to_numpy(), np.random.default_rng(SEED)
+    starts = np.array([spread_centres(points, weights, n_clusters, random) for _ in range(SEEDING_RESTARTS)])
+    best = _lloyd(starts, lambda current: batch_cluster_totals(current, summary), points)[0][:REFINED_STARTS]
+    return np.array([centres[np.lexsort(centres.T[::-1])] for centres in best])
 
 
 def _squared_gap(vector: Column, centre: Column) -> Column:
@@ -159,17 +164,16 @@ def _squared_gap(vector: Column, centre: Column) -> Column:
 def cluster_vectors(vectors: DataFrame, n_clusters: int) -> DataFrame:
     """k-means on (symbol, vector): append ``cluster_id`` and the ``distance`` to the cluster's mean."""
     vectors = materialize(vectors)
-    sample = first_rows(vectors, SEEDING_SAMPLE_ROWS, F.xxhash64("symbol")).select("vector").toArrow()
-    if not sample.num_rows:
+    weighted = vectors.select("vector", F.lit(1.0).alias("weight"))
+    summary = _summary(weighted)
+    if not summary.num_rows:
         return vectors.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
-    points = matrix(sample["vector"])
-    if len(np.unique(points, axis=0)) < n_clusters:
-        points = matrix(vectors.select("vector").distinct().limit(SEEDING_SAMPLE_ROWS).toArrow()["vector"])
 
-    def totals_for(centres: np.ndarray) -> np.ndarray:
-        return _summed(vectors, partial(batch_cluster_totals, centres), (len(centres), points.shape[1] + 2))
+    def totals_for(starts: np.ndarray) -> np.ndarray:
+        return _summed(weighted, partial(batch_cluster_totals, starts), (*starts.shape[:2], -1))
 
-    _, centres, means = _lloyd(_seed_centres(points, n_clusters), totals_for)
+    refined = _lloyd(_best_starts(summary, n_clusters), totals_for, matrix(summary["vector"]))
+    centres, means = (sets[0] for sets in refined)
     vector, gaps = F.col("vector"), F.col("gaps")
     return (
         vectors.withColumn("gaps", F.transform(F.lit(centres.tolist()), lambda c: _squared_gap(vector, c)))

@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import all_positive, all_present
 from barloom.functions.prices import clipped
 from barloom.kernels.fitting import regime_labeller
-from barloom.operators.indicators import BY_SYMBOL, Atr, BarChanges, bar_order, with_indicators
-from barloom.operators.series import Series
+from barloom.operators.indicators import BY_SYMBOL, Atr, BarChanges, with_indicators
 from barloom.operators.skew import join_side
-from barloom.operators.versions import CLOSE_HIGH_LOW, daily_series
+from barloom.operators.versions import CLOSE_HIGH_LOW, daily_series, intraday_series
 from barloom.schema import BAR_KEY, PRICES
 from barloom.session import materialize
 
 # One symbol's move or range counts towards the market's for at most this fraction of its price.
 MAX_DAILY_MOVE = 0.12
 
-# Each month's model learns from the months before it, and only from enough days.
-TRAINING_MONTHS = 36
-MIN_TRAINING_DAYS = 40
+# The first model is fitted after this many days, and a new one, on all earlier days, at this interval.
+MIN_TRAINING_DAYS = 20
+REFIT_DAYS = 10
 
 # The least spread assumed for each measure, so that a symbol that never moves is not all anomalies.
 MIN_SPREADS = {"move": 0.001, "range": 0.001, "volume": 0.25}
@@ -56,21 +55,27 @@ def market_conditions(daily: DataFrame) -> DataFrame:
 
 
 def label_regimes(daily: DataFrame) -> DataFrame:
-    """``market_conditions`` with ``p_stressed`` and a ``regime``, 'calm' or 'stressed'; null at first.
+    """``market_conditions`` with ``p_stressed`` and a ``regime``, 'calm' or 'stressed'.
 
-    A two-state hidden Markov model is refitted for every month on earlier months only, all months in
-    parallel, and then run forward. A day's label therefore never changes when later days arrive.
+    Every day is labelled that has all conditions and follows ``MIN_TRAINING_DAYS`` such days. A two-state hidden
+    Markov model is refitted regularly on all earlier days, all fits in parallel, and then run forward. A day's
+    label therefore never changes when later days arrive. The calendar bounds all that follows the aggregation.
     """
     days = materialize(market_conditions(daily))
-    features = ["move", "one_sidedness", "relative_range", "relative_atr"]
-    month = F.year("trade_date") * 12 + F.month("trade_date")
+    # Only a fraction of each day's ATR is news. At full weight it would hold a label for weeks after the stress.
+    features = {"move": 1.0, "one_sidedness": 1.0, "relative_range": 1.0, "relative_atr": 1 / Atr().window}
+    n_earlier = F.row_number().over(Window.orderBy("trade_date")) - 1
+    own_fit, last_fit = F.col("own_fit"), F.col("last_fit")
     beliefs = (
         days.withColumns({"move": F.abs("market_return"), "one_sidedness": F.abs(F.col("share_down") - 0.5)})
         .where(all_present(*features))
-        .withColumn("model_month", F.explode(F.sequence(month, month + TRAINING_MONTHS)))
-        .withColumn("is_past", month < F.col("model_month"))
-        .groupBy("model_month")
-        .applyInArrow(regime_labeller(features, MIN_TRAINING_DAYS), "trade_date date, p_stressed double")
+        .withColumn("own_fit", F.floor((n_earlier - MIN_TRAINING_DAYS) / REFIT_DAYS))
+        .withColumn("last_fit", F.max(own_fit).over(Window.partitionBy()))
+        .withColumn("fit", F.explode(F.when(last_fit >= 0, F.sequence(F.greatest(own_fit, F.lit(0)), last_fit))))
+        .withColumn("is_past", own_fit < F.col("fit"))
+        .repartition(daily.sparkSession.sparkContext.defaultParallelism, "fit")
+        .groupBy("fit")
+        .applyInArrow(regime_labeller(features), "trade_date date, p_stressed double")
     )
     regime = F.when(F.col("p_stressed") > 0.5, "stressed").when(all_present("p_stressed"), "calm")
     return days.join(beliefs, "trade_date", "left").withColumn("regime", regime)
@@ -80,23 +85,25 @@ def score_anomalies(intraday: DataFrame, threshold: float = ANOMALY_SCORE) -> Da
     """Score every keyed bar with positive prices by how far its move, range and volume are from normal.
 
     Each score counts robust standard deviations from the symbol's own median; ``score`` is the greatest and
-    ``cause`` names it. The move is measured against the median close of the five bars around this one, so
-    the sound bar after a bad print is not blamed for the way back, nor is a lasting jump. That looks two
-    bars ahead: this is a check on stored data, not a signal.
+    ``cause`` names it. The move is measured against the median of the row's own close and those of the two bars
+    on either side, so the sound bar after a bad print is not blamed for the way back, nor is a lasting jump.
+    Each of those bars counts once, so the copies of a bad print cannot vouch for each other. This looks two
+    bars ahead: it is a check on stored data, not a signal.
     """
 
-    def measures(window: WindowSpec) -> dict[str, Column]:
-        nearby = F.array(*(F.lag("close", step).over(window) for step in range(-2, 3)))
-        middle = (F.count("close").over(window.rowsBetween(-2, 2)) / 2).cast("int")
-        return {
-            "own_move": F.log(F.col("close") / F.sort_array(nearby, asc=False)[middle]),
-            "own_range": F.log(F.greatest(*PRICES) / F.least(*PRICES)),
-            "own_volume": F.when(all_positive("volume"), F.log1p("volume")),
-        }
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {"nearby": F.array_compact(F.array(*(F.lag("close", step).over(window) for step in (-2, -1, 1, 2))))}
 
     usable = intraday.where(all_present(*BAR_KEY) & all_positive(*PRICES))
     usable = usable.select(*BAR_KEY, "sequence", *PRICES, "volume")
-    bars = materialize(Series.of(usable, BY_SYMBOL, bar_order(usable)).windowed(measures, 2, 2).frame())
+    surroundings = materialize(intraday_series(usable).windowed(neighbours, 2, 2).frame().drop("close"))
+    closes = F.sort_array(F.array_append("nearby", F.col("close")), asc=False)
+    measures = {
+        "own_move": F.log(F.col("close") / closes[((F.size("nearby") + 1) / 2).cast("int")]),
+        "own_range": F.log(F.greatest(*PRICES) / F.least(*PRICES)),
+        "own_volume": F.when(all_positive("volume"), F.log1p("volume")),
+    }
+    bars = materialize(usable.join(surroundings, list(BAR_KEY)).withColumns(measures).drop("nearby"))
     norms = bars.groupBy("symbol").agg(
         *(
             F.percentile_approx(F.nullifzero(f"own_{name}"), [0.1, 0.5, 0.9], 1_000).alias(f"usual_{name}")

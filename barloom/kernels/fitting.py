@@ -1,30 +1,19 @@
-"""Per-batch steps of the small models: k-means, smoothing weights and the two-regime chain."""
+"""Per-batch steps of the small models: smoothing weights and the two-regime chain."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from barloom.kernels.vectors import Rows, chunks, matrix, squared_distances
+from barloom.kernels.vectors import chunks
 
 EM_ITERATIONS = 25
 MIN_VARIANCE = 0.05
 
 
-def cluster_totals(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Per centre, over the points nearest to it: their sum, then their number and their squared distance."""
-    distances = squared_distances(points, centres)
-    membership = np.eye(len(centres))[distances.argmin(axis=1)]
-    return membership.T @ np.column_stack([points, np.ones(len(points)), distances.min(axis=1)])
-
-
-def batch_cluster_totals(centres: np.ndarray, rows: Rows) -> np.ndarray:
-    return cluster_totals(centres, matrix(rows["vector"]))
-
-
 def best_weights(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per (symbol, values): the weight with the least one-step error, that error, and the last level.
 
@@ -54,8 +43,8 @@ def best_weights(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iter
             )
 
 
-def _likelihoods(points: np.ndarray, means: np.ndarray, variances: np.ndarray) -> np.ndarray:
-    logs = -0.5 * ((points[:, None] - means) ** 2 / variances + np.log(variances)).sum(axis=2)
+def _likelihoods(points: np.ndarray, means: np.ndarray, variances: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    logs = -0.5 * ((points[:, None] - means) ** 2 / variances + np.log(variances)) @ weights
     return np.exp(logs - logs.max(axis=1, keepdims=True))
 
 
@@ -68,7 +57,7 @@ def _filtered(likelihoods: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     return beliefs
 
 
-def _fit_two_states(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _fit_two_states(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Baum-Welch for a hidden Markov chain with two states and independent Gaussian features."""
     score = points.sum(axis=1)
     states = np.where((score > np.median(score))[:, None], [0.1, 0.9], [0.9, 0.1])
@@ -77,7 +66,7 @@ def _fit_two_states(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
         shares = states / np.maximum(states.sum(axis=0), 1e-12)
         means = shares.T @ points
         variances = np.maximum(shares.T @ points**2 - means**2, MIN_VARIANCE)
-        likelihoods = _likelihoods(points, means, variances)
+        likelihoods = _likelihoods(points, means, variances, weights)
         forward = _filtered(likelihoods, transitions)
         backward = _filtered(likelihoods[::-1], transitions.T)[::-1]
         moves = forward[:-1, :, None] * transitions * backward[1:, None, :]
@@ -88,22 +77,22 @@ def _fit_two_states(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     return means, variances, transitions
 
 
-def regime_labeller(features: Sequence[str], min_days: int):
+def regime_labeller(features: Mapping[str, float]):
     """A function that fits on the days marked ``is_past`` and gives the others their ``p_stressed``.
 
-    Features must rise with stress: the state in which they are higher is the stressed one.
+    Features must rise with stress: the state in which they are higher is the stressed one. Each comes with the
+    weight of its evidence.
     """
+    weights = np.array(list(features.values()))
 
     def label(days):
         days = days.sort_by("trade_date")
         is_past = days["is_past"].to_numpy()
-        p_stressed = pa.nulls(days.num_rows, pa.float64())
-        if is_past.sum() >= min_days and not is_past.all():
-            points = np.column_stack([days[name].to_numpy() for name in features])
-            points = (points - points[is_past].mean(axis=0)) / np.maximum(points[is_past].std(axis=0), 1e-9)
-            means, variances, transitions = _fit_two_states(points[is_past])
-            beliefs = _filtered(_likelihoods(points, means, variances), transitions)
-            p_stressed = pa.array(beliefs[:, means.sum(axis=1).argmax()])
+        points = np.column_stack([days[name].to_numpy() for name in features])
+        points = (points - points[is_past].mean(axis=0)) / np.maximum(points[is_past].std(axis=0), 1e-9)
+        means, variances, transitions = _fit_two_states(points[is_past], weights)
+        beliefs = _filtered(_likelihoods(points, means, variances, weights), transitions)
+        p_stressed = pa.array(beliefs[:, means.sum(axis=1).argmax()])
         return pa.table({"trade_date": days["trade_date"], "p_stressed": p_stressed}).filter(~is_past)
 
     return label

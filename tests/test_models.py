@@ -66,14 +66,27 @@ def test_clustering_few_points_finds_the_best_of_all_splits(spark):
     assert cluster_cost(points, clustered(spark, points, 3)).sum() == pytest.approx(best)
 
 
-def test_clustering_recovers_planted_groups_from_a_small_seeding_sample(spark, monkeypatch):
-    monkeypatch.setattr(structure, "SEEDING_SAMPLE_ROWS", 60)
+def test_clustering_recovers_planted_groups_from_a_small_summary(spark, monkeypatch):
+    monkeypatch.setattr(structure, "SUMMARY_POINTS", 30)
+    monkeypatch.setattr(structure, "MAX_MERGED_TASKS", 2)
     rng = np.random.default_rng(7)
     planted = rng.choice(4, 2000, p=[0.55, 0.2, 0.15, 0.1])
     labels = clustered(spark, np.eye(16)[planted] + rng.normal(0, 0.1, (2000, 16)), 4)
     assert len(set(zip(planted, labels))) == len(set(labels)) == 4
 
 
+@pytest.mark.parametrize("placement", range(3))
+def test_clustering_does_not_miss_a_small_distant_group(spark, placement):
+    rng = np.random.default_rng(placement)
+    planted = rng.integers(4, size=60_000)
+    points = 1 / 16 + 0.01 * np.eye(16)[planted] + rng.normal(0, 0.002, (60_000, 16))
+    distant = rng.choice(60_000, 12, replace=False)
+    points[distant] = np.eye(16)[9]
+    by_hand_split = np.maximum(planted, 1)
+    by_hand_split[distant] = 0
+    assert cluster_cost(points, clustered(spark, points, 4)).sum() <= 1.05 * cluster_cost(points, by_hand_split).sum()
+
+
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
     assert clustered(spark, np.array([[0.0, 1.0], [1.0, 0.0]] * 5), 4) == [0, 1] * 5
 
@@ -152,7 +165,8 @@ def test_regimes_follow_planted_stress_without_looking_ahead(spark):
     daily = frame(spark, [*bars, day_bar(None, dates[100]), day_bar("000001", dates[130], 9999.0)])
     regimes = surveillance.label_regimes(daily)
     labels = column(regimes, "regime", ["trade_date"])
-    assert set(labels[:60]) == {None}
+    first = 13 + surveillance.MIN_TRAINING_DAYS
+    assert set(labels[:first]) == {None} and None not in labels[first:]
     assert np.mean(labels[60:] == np.where(is_stressed, "stressed", "calm")[60:]) > 0.9
     early = surveillance.label_regimes(daily.where(F.col("bob") < at(f"{dates[170]} 00:00")))
     assert_same_rows(early, regimes.where(F.col("trade_date") < dates[170]))
@@ -170,3 +184,10 @@ def test_planted_bad_prints_are_the_only_anomalies(spark, either_layout):
     planted = {20: "move", 40: "range", 60: "volume"}
     expected = [("CALM", calm[number]["bob"], cause) for number, cause in planted.items()]
     assert [(row["symbol"], row["bob"], row["cause"]) for row in flagged] == expected
+
+
+def test_copies_of_a_bad_print_do_not_vouch_for_each_other(spark):
+    bars = series("A", 100 + np.random.default_rng(11).normal(0, 0.1, 60).cumsum())
+    bad = bars[30] | {name: bars[30][name] * 10 for name in ("open", "close", "high", "low")}
+    scored = surveillance.score_anomalies(frame(spark, [*bars, bad, bad, bad]))
+    assert scored.where("is_anomalous")["close", "cause"].collect() == [(bad["close"], "move")] * 3
