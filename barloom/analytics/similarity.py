@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from barloom.functions.columns import all_positive, all_present
-from barloom.kernels.correlation import tile_matcher
+from barloom.functions.prices import clipped
+from barloom.kernels.correlation import match_stored_tiles, verify_pairs
 from barloom.kernels.neighbors import assign_cells, cell_searcher
+from barloom.kernels.sketches import SKETCH_BITS, close_sketches, sketch_windows
 from barloom.operators.components import connected_components
-from barloom.operators.skew import first_rows, join_side
+from barloom.operators.skew import MAX_TASKS, first_rows, join_side
 from barloom.operators.versions import daily_returns, daily_series
 from barloom.schema import BAR_KEY
-from barloom.session import materialize
+from barloom.session import materialize, scratch_folder
+from barloom.sources.filesystem import FileSystem
 
 # A tile holds at most about this many symbols and this many (symbol, day) cells.
 MAX_TILE_SYMBOLS = 4_096
@@ -28,38 +31,96 @@ PROBED_CELLS = 16
 MAX_PIVOTS = 32_768
 MAX_SHARD_ROWS = 20_000
 
+# Bands of a sketch are long enough to leave about this many unrelated symbols in a bucket. A pair is assumed
+# to get as many independent chances as separate windows fit into the usual minimum of common days.
+BUCKET_SYMBOLS = 128
+SHARED_WINDOWS = 2
 
-def _correlation_join(daily: DataFrame, min_days: int, threshold: float, links_only: bool) -> DataFrame:
-    """An exact similarity join on Pearson's correlation, done as a blocked matrix product.
+_PAIRS = "symbol_a string, symbol_b string"
+_CORRELATIONS = f"{_PAIRS}, n_days long, correlation double"
 
-    Each pair has its own common days, and one outlier on a day that the partner lacks changes the answer, so
-    no signature of a single symbol can rule a pair out. Symbols are therefore hashed into tiles of bounded
-    size, and each task multiplies two tiles. Only matches ever become rows.
-    """
+
+def _histories(daily: DataFrame, min_days: int) -> DataFrame:
+    """(symbol, days, values) of the symbols with enough daily returns that are not all the same."""
     day = F.struct(F.unix_date("trade_date").alias("day"), "daily_return")
-    histories = materialize(
+    return materialize(
         daily_returns(daily)
         .groupBy("symbol")
         .agg(F.collect_list(day).alias("history"))
         .select("symbol", F.col("history.day").alias("days"), F.col("history.daily_return").alias("values"))
         .where((F.size("days") >= min_days) & (F.array_min("values") < F.array_max("values")))
     )
+
+
+def _correlation_join(daily: DataFrame, min_days: int, threshold: float, links_only: bool) -> DataFrame:
+    """An exact similarity join on Pearson's correlation, done as a blocked matrix product.
+
+    Each pair has its own common days, and one outlier on a day that the partner lacks changes the answer, so
+    no signature of a single symbol can rule a pair out. Symbols are therefore hashed into tiles of bounded
+    size, which are shuffled and stored once. A task reads and multiplies two; only matches become rows.
+    """
+    spark, histories = daily.sparkSession, _histories(daily, min_days)
     n_symbols, n_days = histories.agg(F.count("*"), F.max(F.size("days"))).first()
     tile_symbols = max(1, min(MAX_TILE_SYMBOLS, MAX_TILE_CELLS // (n_days or 1)))
-    cores = daily.sparkSession.sparkContext.defaultParallelism
-    n_tiles = max(math.ceil(n_symbols / tile_symbols), math.isqrt(2 * cores))
-
-    schema = "symbol_a string, symbol_b string" + ("" if links_only else ", n_days long, correlation double")
+    n_tiles = max(math.ceil(n_symbols / tile_symbols), math.isqrt(2 * spark.sparkContext.defaultParallelism))
+    folder, tile = scratch_folder(spark, "tiles"), F.pmod(F.xxhash64("symbol"), F.lit(n_tiles))
+    histories.withColumn("tile", tile).repartition("tile").write.parquet(folder, partitionBy="tile")
+
+    fs = FileSystem(spark, folder)
+    stored = [name.removeprefix("tile=") for name in fs.entries(folder)]
+    n_pairs, names = len(stored) * (len(stored) + 1) // 2, F.lit(stored).cast("array<string>")
+    high = F.floor((F.sqrt(8 * F.col("id") + 1) - 1) / 2)
+    low = F.col("id") - (high * (high + 1) / 2).cast("long")
+    work = spark.range(n_pairs, numPartitions=min(max(n_pairs, 1), MAX_TASKS))
+    work = work.select(F.array_distinct(F.array(names[low], names[high])).alias("tiles"))
+    match = partial(match_stored_tiles, fs.uri(folder), min_days, threshold, links_only)
+    return work.mapInArrow(match, _PAIRS if links_only else _CORRELATIONS)
+
+
+def _candidate_pairs(histories: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """The pairs whose sketches of some window share a band and are close as a whole. Crowded buckets are tiled."""
+    flip = math.acos(threshold) / math.pi
+    band_bits = max(2, (histories.count() // BUCKET_SYMBOLS).bit_length())
+    n_bands = math.ceil(-math.log(1 - recall) / (SHARED_WINDOWS * (1 - flip) ** band_bits))
+    max_bits = math.ceil(SKETCH_BITS * flip + 3 * math.sqrt(SKETCH_BITS * flip * (1 - flip)))
+
+    sketched = "symbol string, window long, sketch array<long>, bands array<long>"
+    sketches = materialize(histories.mapInArrow(partial(sketch_windows, n_bands, band_bits), sketched))
+    entries = sketches.select("symbol", "sketch", "window", F.posexplode("bands").alias("band", "key"))
+    bucket = ["window", "band", "key"]
+    sizes = entries.groupBy(bucket).agg(F.ceil(F.count("*") / MAX_TILE_SYMBOLS).alias("n_tiles"))
     return (
-        histories.withColumn("tile", F.pmod(F.xxhash64("symbol"), F.lit(n_tiles)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
+        join_side(entries, sizes.where(F.col("n_tiles") > 1), bucket, "left")
+        .fillna({"n_tiles": 1})
+        .withColumn("tile", F.pmod(F.xxhash64("symbol"), "n_tiles"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .repartition(n_tiles * (n_tiles + 1) // 2, "low", "high")
-        .groupBy("low", "high")
-        .applyInArrow(tile_matcher(min_days, threshold, links_only), schema)
+        .groupBy(*bucket, "low", "high")
+        .applyInArrow(close_sketches(max_bits), _PAIRS)
+        .distinct()
     )
 
 
+def likely_correlated_symbols(
+    daily: DataFrame, min_days: int = 120, threshold: float = 0.8, recall: float = 0.99
+) -> DataFrame:
+    """Nearly all ``correlated_symbols``, without comparing every pair. Each row is verified exactly.
+
+    Histories are sketched window by window, so that a pair is found from the months that it shares, whatever
+    either symbol did in the others. The hashing is sized to find a pair right at the threshold with the
+    probability ``recall``, and is seeded, so the same input gives the same rows.
+    """
+    histories = _histories(daily, min_days)
+    pairs = materialize(_candidate_pairs(histories, threshold, recall))
+    for side in "ab":
+        key = f"symbol_{side}"
+        pairs = pairs.join(histories.select(F.col("symbol").alias(key), F.struct("*").alias(side)), key)
+    verified = pairs.select("a", "b").mapInArrow(verify_pairs, _CORRELATIONS)
+    correlation = F.col("correlation")
+    is_true = (F.col("n_days") >= min_days) & (correlation >= threshold) & ~F.isnan(correlation)
+    return verified.where(is_true).withColumn("correlation", clipped(correlation, 1.0))
+
+
 def correlated_symbols(daily: DataFrame, min_days: int = 120, threshold: float = 0.8) -> DataFrame:
     """The pairs whose daily returns correlate at ``threshold`` or more over ``min_days`` or more days."""
     return _correlation_join(daily, min_days, threshold, links_only=False)

@@ -1,21 +1,32 @@
-"""Pearson's correlation over common days, between the symbols of two tiles."""
+"""Pearson's correlation over common days, between the symbols of two tiles or of given pairs."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
-from barloom.kernels.vectors import by_day, chunks
+from barloom.kernels.files import open_folder
+from barloom.kernels.vectors import by_day, chunks, days_of
 
 # A variance this small against the mean square has lost too many digits to be taken from sums.
 CANCELLATION = 1e-4
 
 
-def _two_pass(x: np.ndarray, y: np.ndarray) -> float:
-    common = ~np.isnan(x + y)
-    x, y = x[common], y[common]
-    return np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else np.nan
+def _two_pass(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row by row, the number of common days and the correlation over them; NaN if a side is constant."""
+    is_common = ~np.isnan(x + y)
+    n_days, first = is_common.sum(axis=1), is_common.argmax(axis=1, keepdims=True)
+
+    def centred(values: np.ndarray) -> np.ndarray:
+        shifted = np.where(is_common, values - np.take_along_axis(values, first, axis=1), 0)
+        return (shifted - (shifted.sum(axis=1) / n_days)[:, None]) * is_common
+
+    with np.errstate(divide="ignore", invalid="ignore"):
+        x, y = centred(x), centred(y)
+        return n_days, (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
 
 
 def _matches(left: np.ndarray, right: np.ndarray, min_days: int, threshold: float) -> list[np.ndarray]:
@@ -34,8 +45,9 @@ def _matches(left: np.ndarray, right: np.ndarray, min_days: int, threshold: floa
             correlation = (n * (x @ y) - sum_x * sum_y) / np.sqrt(var_x * var_y)
         is_long_enough = n >= min_days
         is_doubtful = (var_x < CANCELLATION * square_x) | (var_y < CANCELLATION * square_y)
-        for i, j in np.argwhere(is_doubtful & is_long_enough):
-            correlation[i, j] = _two_pass(left[part][i], right[j])
+        doubtful = np.argwhere(is_doubtful & is_long_enough)
+        for i, j in (doubtful[some].T for some in chunks(len(doubtful), left.shape[1])):
+            correlation[i, j] = _two_pass(left[part][i], right[j])[1]
         i, j = np.nonzero(is_long_enough & (correlation >= threshold))
         found.append((i + part.start, j, n[i, j].astype(np.int64), np.minimum(correlation[i, j], 1.0)))
     return [np.concatenate(column) for column in zip(*found)]
@@ -51,27 +63,44 @@ def _component_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
-def tile_matcher(min_days: int, threshold: float, links_only: bool):
-    """A function from the rows (tile, symbol, days, values) of one or two tiles to their matching pairs.
-
-    With ``links_only`` it returns just enough pairs to connect the same symbols: one per symbol at most.
+def _match_tiles(tiles: list[pa.Table], min_days: int, threshold: float, links_only: bool) -> pa.Table:
+    rows = pa.concat_tables(tiles)
+    order = np.argsort(rows["symbol"].to_numpy())
+    left, right = np.flatnonzero(order < len(tiles[0])), np.flatnonzero(order >= len(rows) - len(tiles[-1]))
+    rows = rows.take(order)
+    returns = by_day(rows, days_of(rows))
+    returns -= np.nanmedian(returns, axis=1, keepdims=True)
+    i, j, n_days, correlation = _matches(returns[left], returns[right], min_days, threshold)
+    wanted = left[i] < right[j] if len(tiles) == 1 else slice(None)
+    a, b = np.sort([left[i], right[j]], axis=0)[:, wanted]
+    details = {"n_days": n_days[wanted], "correlation": correlation[wanted]}
+    if links_only:
+        roots = _component_roots(rows.num_rows, a, b)
+        b = np.flatnonzero(roots != np.arange(rows.num_rows))
+        a, details = roots[b], {}
+    return pa.table({"symbol_a": rows["symbol"].take(a), "symbol_b": rows["symbol"].take(b), **details})
+
+
+def match_stored_tiles(
+    folder_uri: str, min_days: int, threshold: float, links_only: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each row, read its one or two ``tiles`` of (symbol, days, values) and give their matching pairs.
+
+    With ``links_only`` there are just enough pairs to connect the same symbols: one per symbol at most.
     """
-
-    def match(key, rows):
-        rows = rows.sort_by("symbol")
-        returns = by_day(rows, np.sort(pc.unique(pc.list_flatten(rows["days"])).to_numpy()))
-        returns -= np.nanmedian(returns, axis=1, keepdims=True)
-        left, right = (np.flatnonzero(rows["tile"].to_numpy() == tile.as_py()) for tile in key)
-        if len(left) < len(right):
-            left, right = right, left
-        i, j, n_days, correlation = _matches(returns[left], returns[right], min_days, threshold)
-        wanted = left[i] < right[j] if key[0] == key[1] else slice(None)
-        a, b = np.sort([left[i], right[j]], axis=0)[:, wanted]
-        details = {"n_days": n_days[wanted], "correlation": correlation[wanted]}
-        if links_only:
-            roots = _component_roots(rows.num_rows, a, b)
-            b = np.flatnonzero(roots != np.arange(rows.num_rows))
-            a, details = roots[b], {}
-        return pa.table({"symbol_a": rows["symbol"].take(a), "symbol_b": rows["symbol"].take(b), **details})
-
-    return match
+    filesystem, root = open_folder(folder_uri)
+    for batch in batches:
+        for numbers in batch["tiles"].to_pylist():
+            tiles = [pq.read_table(f"{root}/tile={n}", filesystem=filesystem, partitioning=None) for n in numbers]
+            yield from _match_tiles(tiles, min_days, threshold, links_only).to_batches()
+
+
+def verify_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The common days and correlation of each pair of histories ``a`` and ``b``."""
+    for batch in batches:
+        sides = [pa.RecordBatch.from_struct_array(batch[name]) for name in "ab"]
+        days = np.union1d(*map(days_of, sides))
+        for part in chunks(batch.num_rows, len(days)):
+            results = _two_pass(*(by_day(side[part], days) for side in sides))
+            symbols = (side["symbol"][part] for side in sides)
+            yield pa.record_batch([*symbols, *results], ["symbol_a", "symbol_b", "n_days", "correlation"])

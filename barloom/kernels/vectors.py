@@ -19,6 +19,11 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
+def days_of(rows: Rows) -> np.ndarray:
+    """All days that occur in the lists ``days``, in order."""
+    return np.sort(pc.unique(pc.list_flatten(rows["days"])).to_numpy())
+
+
 def by_day(rows: Rows, days: np.ndarray) -> np.ndarray:
     """The lists ``days`` and ``values`` as one matrix row each, on the sorted ``days``; NaN where absent."""
     dense = np.full((rows.num_rows, len(days)), np.nan)

@@ -34,6 +34,11 @@ def correlated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.correlated_symbols(Datasets(spark, tables_dir).daily)
 
 
+def approx_correlated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearly all of those pairs, found by hashing, for markets too large to compare every pair."""
+    return similarity.likely_correlated_symbols(Datasets(spark, tables_dir).daily)
+
+
 def comovement_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of symbols that are linked, directly or through others, by such correlations."""
     return similarity.comoving_groups(Datasets(spark, tables_dir).daily)

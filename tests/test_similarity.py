@@ -9,7 +9,7 @@ import pytest
 
 from barloom.analytics import similarity
 from barloom.operators.components import connected_components
-from barloom.plans import research, sql_parts
+from barloom.plans import research, research_sql, sql_parts
 from tests.support.compare import run_sql
 from tests.support.rows import day_series, frame
 
@@ -42,6 +42,36 @@ def test_correlation_uses_exactly_the_common_days_however_small_the_tiles(spark,
     assert {(pair.symbol_a, pair.symbol_b): pair.correlation for pair in pairs} == pytest.approx(expected)
 
 
+def assert_nearly_all_pairs(found, exact):
+    found, exact = ({(a, b, n): r for a, b, n, r in zip(*rows.to_pydict().values())} for rows in (found, exact))
+    assert found == pytest.approx({pair: exact[pair] for pair in found})
+    assert len(found) >= int(0.95 * len(exact)) > 0
+
+
+def test_hashing_finds_nearly_all_correlated_pairs(spark, tables):
+    found = research.approx_correlated_pairs(spark, tables).toArrow()
+    assert_nearly_all_pairs(found, run_sql(research_sql.CORRELATED_PAIRS, tables))
+
+
+def test_hashing_finds_borderline_pairs_of_partial_histories(spark, monkeypatch):
+    rng, bars = np.random.default_rng(3), []
+    for number in range(100):
+        lead, start = rng.normal(0, 0.01, 260), rng.integers(10, 135)
+        follower = lead[start : start + 121] + rng.normal(0, 0.007, 121)
+        lead[start - 5] = 9.0
+        bars += day_series(f"lead {number}", closes_from(lead))
+        bars += day_series(f"follower {number}", [None] * start + closes_from(follower))
+    daily = frame(spark, bars)
+    exact = similarity.correlated_symbols(daily).toArrow()
+    monkeypatch.setattr(similarity, "MAX_TILE_SYMBOLS", 30)
+    assert_nearly_all_pairs(similarity.likely_correlated_symbols(daily).toArrow(), exact)
+
+
+def test_a_market_without_a_long_history_has_no_pairs(spark):
+    daily = frame(spark, day_series("A", [1.0, 2.0]))
+    assert similarity.correlated_symbols(daily).isEmpty() and similarity.likely_correlated_symbols(daily).isEmpty()
+
+
 def test_a_market_without_a_full_chart_has_no_neighbours(spark):
     assert similarity.similar_charts(frame(spark, day_series("A", [1.0, 2.0]))).isEmpty()
 
