@@ -53,8 +53,13 @@ def sma_crossings(intraday: DataFrame, fast: int = 5, slow: int = 20) -> DataFra
     return _signals(_with_crossings(with_indicators(intraday_series(intraday), averages), *names), *names)
 
 
+def with_macd_direction(closes: Series) -> Series:
+    """Add the MACD lines, and a ``direction`` on the bars where they cross."""
+    return _with_crossings(with_indicators(closes, [Macd()]), *MACD_LINES)
+
+
 def _macd_series(intraday: DataFrame) -> Series:
-    return _with_crossings(with_indicators(intraday_series(intraday), [Macd()]), *MACD_LINES)
+    return with_macd_direction(intraday_series(intraday))
 
 
 def macd_crossings(intraday: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ DAY = 24 * HOUR
 # The market trades in two sessions of two hours, which open at 09:30 and 13:00.
 MORNING_OPEN = 9 * HOUR + 30 * MINUTE
 AFTERNOON_OPEN = 13 * HOUR
+MARKET_CLOSE = 15 * HOUR
 SLOTS_PER_SESSION = 8
 SLOT_STARTS = [
     opening + slot * QUARTER_HOUR

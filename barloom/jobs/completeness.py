@@ -47,6 +47,31 @@ def gaps_between_bars(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def lost_days(bars: DataFrame, listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The open days, between the first and last of all bars, on which a symbol should have a bar but has none.
+
+    It should if a 'listed' span covers the day and no 'suspended' one does. Unlike a gap, such a day is no halt,
+    and it may lie at either end of the symbol's history: it is a delivery to ask for again.
+    """
+    first, last = (bars.agg(local_date(extreme("bob"))).scalar() for extreme in (F.min, F.max))
+    since, until = F.greatest("first_date", first), F.least("last_date", last)
+    spans = listings.where(all_present("symbol", "first_date") & F.col("status").isin("listed", "suspended"))
+    spans = spans.where(last.isNotNull()).select("symbol", "status", since.alias("since"), until.alias("until"))
+    open_days = calendar.where("is_open").select(F.col("calendar_date").alias("trade_date"))
+    return (
+        spans.where(F.col("since") <= F.col("until"))
+        .distinct()
+        .withColumn("trade_date", F.explode(F.sequence(F.unix_date("since"), F.unix_date("until"))))
+        .withColumn("trade_date", F.date_from_unix_date("trade_date"))
+        .join(F.broadcast(open_days), "trade_date", "semi")
+        .unionByName(_days_with_bars(bars).withColumn("status", F.lit("delivered")), allowMissingColumns=True)
+        .groupBy("symbol", "trade_date")
+        .agg(F.bool_and(F.col("status") == "listed").alias("is_lost"))
+        .where("is_lost")
+        .drop("is_lost")
+    )
+
+
 def deliveries_by_calendar(files: DataFrame, calendar: DataFrame) -> DataFrame:
     """Hold the day folders against the calendar, in every month for which a frequency has deliveries.
 

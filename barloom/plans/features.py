@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.analytics import indicator_studies
 from barloom.functions.columns import all_present
 from barloom.operators import indicators
+from barloom.operators.adjust import adjusted_indicators, adjustment_steps
 from barloom.operators.align import research_frame
 from barloom.operators.indicators import Atr, BarChanges, Ema, Macd, Rsi, Sma
-from barloom.schema import BAR_KEY
+from barloom.operators.versions import stack_frequencies
+from barloom.schema import BAR_KEY, PRICES
 from barloom.sources.datasets import Datasets
 
 SWEEP_WINDOWS = (1, 5, 10, 20, 60, 120, 250)
@@ -88,3 +90,12 @@ def moving_average_sweep(
 ) -> DataFrame:
     """Simple and exponential averages of the daily close for many windows, for parameter studies."""
     return indicator_studies.average_sweep(Datasets(spark, tables_dir).daily, windows)
+
+
+def adjusted_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bars of both frequencies, back-adjusted for splits and dividends, with all five indicators."""
+    data = Datasets(spark, tables_dir)
+    steps = adjustment_steps(data.actions, data.daily, data.intraday)
+    adjusted = {freq: adjusted_indicators(bars.where(all_present(*BAR_KEY)), steps) for freq, bars in data.bars.items()}
+    names = indicators.output_names(indicators.STANDARD_INDICATORS)
+    return stack_frequencies(adjusted).select("freq", *BAR_KEY, "factor", *PRICES, "volume", *names)

@@ -2,12 +2,15 @@
 
 from barloom.plans.sql_parts import (
     ARRIVAL,
+    BOTH_TABLES,
     DAILY_COLUMNS,
     INDICATOR_COLUMNS,
     INTRADAY_COLUMNS,
     MACD_COLUMNS,
     clean_daily,
     clean_intraday,
+    day,
+    each,
     every_intraday_row,
     greatest_per,
     keyed,
@@ -93,3 +96,37 @@ MOVING_AVERAGE_SWEEP = " UNION ALL ".join(
     """
     for size in (1, 5, 10, 20, 60, 120, 250)
 )
+
+_NOTICES = greatest_per("SELECT * FROM corporate_actions", "symbol, ex_date", "announced_at, action_id")
+
+_ACTIONS = f"""
+    SELECT notice.symbol, ex_date, CASE WHEN split_ratio > 0 THEN split_ratio ELSE 1 END AS ratio,
+        CASE WHEN cash_dividend > 0 AND cash_dividend < close THEN 1 - cash_dividend / close ELSE 1 END AS kept
+    FROM ({_NOTICES}) AS notice
+    ASOF LEFT JOIN ({clean_daily()}) AS days ON notice.symbol = days.symbol AND ex_date > trade_date
+    WHERE ex_date <= (SELECT max({day("bob")}) FROM ({BOTH_TABLES}) WHERE symbol = notice.symbol)
+"""
+
+
+def _adjusted(freq: str, bars: str) -> str:
+    adjusted = f"""
+        WITH bars AS MATERIALIZED ({bars}),
+        factors AS (
+            SELECT bars.symbol, n, coalesce(product(kept / ratio), 1) AS factor,
+                coalesce(product(ratio), 1) AS shares
+            FROM bars LEFT JOIN ({_ACTIONS}) AS actions ON actions.symbol = bars.symbol AND ex_date > {day("bob")}
+            GROUP BY ALL
+        )
+        SELECT symbol, n, bob, factor, {each("{0} * factor AS {0}", "open, close, high, low")},
+            volume * shares AS volume
+        FROM bars JOIN factors USING (symbol, n)
+    """
+    return f"""
+        SELECT '{freq}' AS freq, symbol, bob, factor, open, close, high, low, volume, {INDICATOR_COLUMNS}
+        FROM ({with_indicators(adjusted)})
+    """
+
+
+ADJUSTED_PRICES = f"""
+    {_adjusted("15m", _BARS)} UNION ALL {_adjusted("1d", series(keyed("bars_1d"), f"bob, {DAILY_COLUMNS}"))}
+"""

@@ -1,10 +1,12 @@
-"""Signals on 15-minute bars, with their customary settings."""
+"""Signals on 15-minute bars and what they would have earned, with their customary settings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barloom.analytics import signals
+from barloom.analytics import backtests, signals
+from barloom.schema import BENCHMARK_SYMBOL
 from barloom.sources.datasets import Datasets
 
 
@@ -48,3 +50,22 @@ def multi_timeframe_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intraday recoveries from oversold that agree with the daily trend."""
     data = Datasets(spark, tables_dir)
     return signals.recoveries_in_uptrend(data.intraday, data.daily)
+
+
+def intraday_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every round trip on MACD crossings, with slippage and a forced sale before each day ends."""
+    return backtests.round_trips(Datasets(spark, tables_dir).intraday)
+
+
+def portfolio_equity_curve(
+    spark: SparkSession, tables_dir: str, max_positions: int = 10, slippage: float = backtests.SLIPPAGE
+) -> DataFrame:
+    """The daily return, equity and drawdown of one account that takes those trades, except the benchmark's."""
+    data = Datasets(spark, tables_dir)
+    trades = backtests.round_trips(data.intraday.where(F.col("symbol") != BENCHMARK_SYMBOL), slippage=slippage)
+    return backtests.equity_curve(trades, data.intraday, data.daily, max_positions)
+
+
+def walk_forward_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's best pair of averages over four past weeks, and what it earned in the next."""
+    return backtests.walk_forward(Datasets(spark, tables_dir).intraday)

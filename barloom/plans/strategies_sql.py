@@ -5,6 +5,9 @@ from barloom.plans.sql_parts import (
     clean_daily,
     clean_intraday,
     clock,
+    closed_days,
+    day,
+    series,
     with_atr,
     with_closed,
     with_ema,
@@ -110,3 +113,75 @@ MULTI_TIMEFRAME_SIGNALS = f"""
     SELECT * FROM ({with_closed(_RECOVERIES, with_ema(clean_daily(time="eob")), "close, close_ema_20")})
     WHERE {clock("bob")}::TIME < '14:45' AND prev_1d_close > prev_1d_close_ema_20 + 1e-7
 """
+
+_BEFORE_THE_CLOSE = f"SELECT * FROM ({_CLOSES}) WHERE {clock('bob')}::TIME < '15:00'"
+
+INTRADAY_BACKTEST = f"""
+    WITH bars AS MATERIALIZED (
+        SELECT symbol, bob, n, bar.close, direction, max(n) OVER (PARTITION BY symbol, trade_date) AS closing,
+            min(n) FILTER (direction = 'down') OVER ({IN_ORDER} DESC) AS next_down
+        FROM ({_BEFORE_THE_CLOSE}) AS bar LEFT JOIN ({MACD_CROSSOVERS}) USING (symbol, bob)
+    )
+    SELECT buy.symbol, buy.bob AS entry_bob, sell.bob AS exit_bob,
+        CASE WHEN sell.n < buy.closing THEN 'signal' ELSE 'day_end' END AS exit_reason,
+        buy.close * 1.0005 AS entry_price, sell.close * 0.9995 AS exit_price,
+        exit_price / entry_price - 1 AS net_return, sell.n - buy.n AS n_bars
+    FROM bars AS buy JOIN bars AS sell ON sell.symbol = buy.symbol AND sell.n = least(buy.next_down, buy.closing)
+    WHERE buy.direction = 'up' AND buy.n < buy.closing
+"""
+
+_ENTRIES = f"SELECT *, entry_bob AS bob FROM ({INTRADAY_BACKTEST}) WHERE symbol <> '009900'"
+
+PORTFOLIO_EQUITY_CURVE = f"""
+    WITH RECURSIVE queue AS MATERIALIZED (
+        SELECT *, {day("bob")} AS trade_date,
+            row_number() OVER (PARTITION BY trade_date ORDER BY bob, prev_1d_amount DESC NULLS LAST, symbol) AS turn
+        FROM ({with_closed(_ENTRIES, closed_days(), "amount")})
+    ),
+    account AS (
+        SELECT DISTINCT {day("bob")} AS trade_date, 0::BIGINT AS turn, []::TIMESTAMPTZ[] AS exits, 0::DOUBLE AS gain
+        FROM bars_15m WHERE bob IS NOT NULL
+        UNION ALL
+        SELECT trade_date, turn, if(n_held < 10, list_append(exits, exit_bob), exits),
+            gain + if(n_held < 10, net_return, 0)
+        FROM (
+            SELECT queue.*, exits, gain, len([sale FOR sale IN exits IF sale > entry_bob]) AS n_held
+            FROM account JOIN queue ON queue.trade_date = account.trade_date AND queue.turn = account.turn + 1
+        )
+    ),
+    days AS (
+        SELECT trade_date, max(turn) AS n_candidates, max(len(exits)) AS n_taken,
+            arg_max(gain, turn) / 10 AS day_return
+        FROM account GROUP BY trade_date
+    )
+    SELECT *, 1 - equity / greatest(max(equity) OVER (ORDER BY trade_date), 1) AS drawdown
+    FROM (SELECT *, product(1 + day_return) OVER (ORDER BY trade_date) AS equity FROM days)
+"""
+
+WALK_FORWARD_TUNING = f"""
+    WITH sizes AS (SELECT unnest([5, 10, 20, 30, 60]) AS size),
+    bars AS (
+        SELECT *, list(close) OVER ({IN_ORDER} ROWS 59 PRECEDING) AS recent,
+            ln(close / lag(close) OVER ({IN_ORDER})) AS move,
+            n = max(n) OVER (PARTITION BY symbol, trade_date) AS ends_day
+        FROM ({series(f"SELECT * EXCLUDE (n) FROM ({_BEFORE_THE_CLOSE})", "bob")})
+    ),
+    positions AS (
+        SELECT symbol, n, trade_date, move, a.size AS fast, b.size AS slow,
+            (n >= slow AND NOT ends_day AND list_avg(recent[-fast:]) - list_avg(recent[-slow:]) > 1e-7)::INT AS holds
+        FROM bars, sizes AS a, sizes AS b WHERE fast < slow
+    ),
+    weeks AS (
+        SELECT symbol, date_trunc('week', trade_date)::DATE AS week_start, fast, slow,
+            coalesce(sum(held * move - 0.0005 * abs(holds - held)), 0) AS test_gain
+        FROM (SELECT *, lag(holds) OVER (PARTITION BY symbol, fast, slow ORDER BY n) AS held FROM positions)
+        GROUP BY ALL
+    ),
+    trained AS (
+        SELECT symbol, week_start, fast, slow, sum(test_gain) OVER past AS train_gain, test_gain FROM weeks
+        WINDOW past AS (PARTITION BY symbol, fast, slow ORDER BY week_start ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)
+        QUALIFY count(*) OVER past = 4
+    )
+    SELECT * FROM (FROM trained QUALIFY train_gain >= max(train_gain) OVER (PARTITION BY symbol, week_start) - 1e-9)
+    QUALIFY row_number() OVER (PARTITION BY symbol, week_start ORDER BY fast, slow) = 1
+"""

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.jobs import completeness, maintenance, store_reports
+from barloom.jobs import completeness, maintenance, nightly, store_reports
 from barloom.operators.versions import stack_frequencies, version_history
 from barloom.schema import BAR_KEY, BAR_VALUES, FEED_SCHEMA, FREQUENCIES, INTRADAY
 from barloom.session import scratch_folder
-from barloom.sources.datasets import Datasets
+from barloom.sources.datasets import Datasets, unpack_archive
 from barloom.sources.store import BarStore
 
 
@@ -25,6 +25,15 @@ def upsert_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stack_frequencies(merged).select("freq", *INTRADAY.columns, "update_id")
 
 
+def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the exported bars, refresh them from the archived files and the feed, and report on each symbol."""
+    data, store, data_dir = Datasets(spark, tables_dir), _new_store(spark), scratch_folder(spark, "data")
+    store.append_all(data.bars)
+    unpack_archive(data.archive, data_dir)
+    nightly.refresh(store, data_dir, data.updates, landings=data.archive.select("path", "modified_at"))
+    return nightly.symbol_report(store)
+
+
 def compact_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write a store with one row per bar, and tell how many rows and versions each bar had."""
     return maintenance.compact(Datasets(spark, tables_dir).bars, _new_store(spark))
@@ -58,6 +67,12 @@ def open_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return completeness.gaps_between_bars(data.daily, data.calendar)
 
 
+def lost_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days on which a symbol was listed and not suspended, yet has no daily bar."""
+    data = Datasets(spark, tables_dir)
+    return completeness.lost_days(data.daily, data.listings, data.calendar)
+
+
 def symbol_spelling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Damaged symbols that split a series in two, each with the code it most likely stands for."""
     return completeness.misspelled_symbols(Datasets(spark, tables_dir).bars)

@@ -4,6 +4,7 @@ from barloom.plans.sql_parts import (
     ARRIVAL,
     BOTH_TABLES,
     DAILY_COLUMNS,
+    INGESTED_BARS,
     OPEN_DAYS,
     ROLLED_UP,
     VALUES,
@@ -12,6 +13,10 @@ from barloom.plans.sql_parts import (
     greatest_per,
     keyed,
     regular_bars,
+    series,
+    with_atr,
+    with_ema,
+    with_rsi,
 )
 
 _KEY = "freq, symbol, bob"
@@ -45,16 +50,19 @@ BAR_VERSION_HISTORY = f"""
     FROM openings WINDOW bar AS (PARTITION BY {_KEY} ORDER BY {ARRIVAL})
 """
 
-BAR_QUALITY_AUDIT = f"""
-    SELECT {_KEY}, eob, {VALUES}, concat_ws(',',
+_PROBLEMS = f"""
+    concat_ws(',',
         CASE WHEN symbol IS NULL OR bob IS NULL OR eob IS NULL THEN 'null_key' END,
         CASE WHEN {each("{} IS NULL", VALUES, " OR ")} THEN 'null_value' END,
         CASE WHEN open <= 0 OR close <= 0 OR high <= 0 OR low <= 0 THEN 'bad_price' END,
         CASE WHEN high < low OR open > high OR close > high OR open < low OR close < low THEN 'bad_range' END,
         CASE WHEN volume < 0 OR amount < 0 THEN 'negative_size' END,
         CASE WHEN eob <= bob OR freq = '15m' AND eob <> bob + INTERVAL 15 MINUTE THEN 'bad_span' END
-    ) AS problems
-    FROM ({BOTH_TABLES}) WHERE problems <> ''
+    )
+"""
+
+BAR_QUALITY_AUDIT = f"""
+    SELECT {_KEY}, eob, {VALUES}, {_PROBLEMS} AS problems FROM ({BOTH_TABLES}) WHERE problems <> ''
 """
 
 STORE_PROFILE = f"""
@@ -125,3 +133,34 @@ REBUILD_MISSING_DAILY = f"""
     ANTI JOIN bars_1d AS daily ON daily.symbol = bar.symbol AND {day("daily.bob")} = {day("bar.bob")}
     GROUP BY symbol, {day("bob")} HAVING count(*) = 16
 """
+
+LOST_DAILY_BARS = f"""
+    WITH covered AS (
+        SELECT symbol, calendar_date AS trade_date, status
+        FROM listing_spans JOIN {OPEN_DAYS} ON calendar_date BETWEEN first_date AND coalesce(last_date, 'infinity')
+        WHERE symbol IS NOT NULL AND calendar_date
+            BETWEEN (SELECT min({day("bob")}) FROM bars_1d) AND (SELECT max({day("bob")}) FROM bars_1d)
+    )
+    SELECT symbol, trade_date FROM covered WHERE status = 'listed'
+    EXCEPT SELECT symbol, trade_date FROM covered WHERE status = 'suspended'
+    EXCEPT SELECT symbol, {day("bob")} FROM bars_1d
+"""
+
+_CANDIDATES = f"""
+    SELECT *, NULL AS arrived_at FROM ({BOTH_TABLES})
+    UNION ALL SELECT freq, {DAILY_COLUMNS}, if(freq = '15m', sequence, NULL), received_at FROM bar_updates
+    UNION ALL SELECT freq, {DAILY_COLUMNS}, if(freq = '15m', sequence, NULL)::INT, modified_at FROM ({INGESTED_BARS})
+"""
+
+
+def _refreshed(freq: str) -> str:
+    sound = f"SELECT * FROM ({_CANDIDATES}) WHERE freq = '{freq}' AND {_PROBLEMS} = ''"
+    kept = series(greatest_per(sound, _KEY, f"arrived_at, sequence, {DAILY_COLUMNS}"), "bob")
+    return f"""
+        SELECT freq, symbol, count(*) AS n_bars, count(arrived_at) AS n_delivered, sum(volume) AS total_volume,
+            max(bob) AS last_bob, {each("last({0} ORDER BY n) AS {0}", "close, close_ema_20, close_rsi_14, atr_14")}
+        FROM ({with_atr(with_rsi(with_ema(kept)))}) GROUP BY ALL
+    """
+
+
+NIGHTLY_REFRESH = f"{_refreshed('15m')} UNION ALL {_refreshed('1d')}"

@@ -28,6 +28,8 @@ PLANS_TO_CUT = [
     "rsi_zone_episodes",
     "signal_forward_returns",
     "atr_trailing_stop",
+    "intraday_backtest",
+    "load_and_align",
 ]
 
 
