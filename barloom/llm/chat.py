@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import partial
 from hashlib import sha256
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barloom.llm.kernels.chat_grammar import GrammarError, parse, render, unescape
+from barloom.operators.skew import find_hot_groups
 
 MAX_PART_CHARS = 1 << 18
 TRAINED_ROLE = "assistant"
@@ -21,7 +22,7 @@ TRAINED_ROLE = "assistant"
 _BATCH_ROWS = 256
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _PARTS = pa.schema(
-    {"conv_id": pa.int64(), "part": pa.int64(), "is_last": pa.bool_(), "formatted": pa.string(), "loss_spans": _SPANS}
+    {"conv_id": pa.int64(), "part": pa.int64(), "is_whole": pa.bool_(), "formatted": pa.string(), "loss_spans": _SPANS}
 )
 _DIGESTS = pa.schema(
     {
@@ -33,6 +34,7 @@ _DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_HALF_READ = pa.schema([*_PARTS, ("digest", pa.struct(_DIGESTS))])
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -56,15 +58,15 @@ def _checked(source: list[tuple[str, str]], rendered: list[str]) -> tuple[str, l
 
 
 def _parts(conv_id: int | None, rows: Iterator[dict], max_chars: int) -> Iterator[tuple]:
-    part, source, rendered, n_chars = 0, [], [], 0
+    source, rendered, n_chars, is_whole = [], [], 0, True
     for row in rows:
         if n_chars >= max_chars:
-            yield conv_id, part, False, *_checked(source, rendered)
-            part, source, rendered, n_chars = part + 1, [], [], 0
+            yield conv_id, row["place"] - 1, False, *_checked(source, rendered)
+            source, rendered, n_chars, is_whole = [], [], 0, False
         source.append((row["role"], row["text"]))
         rendered.append(render(*source[-1]))
         n_chars += len(rendered[-1])
-    yield conv_id, part, True, *_checked(source, rendered)
+    yield conv_id, row["place"], is_whole and not row["is_spread"], *_checked(source, rendered)
 
 
 def _format(max_chars: int, batches: Batches) -> Batches:
@@ -72,11 +74,9 @@ def _format(max_chars: int, batches: Batches) -> Batches:
     return _as_batches(parts, _PARTS)
 
 
-def _digest(conv_id: int | None, parts: Iterator[dict]) -> tuple:
+def _digest(conv_id: int | None, parts: Iterable[dict]) -> tuple:
     turns_hash, loss_hash, n_turns, loss_chars, n_chars = sha256(), sha256(), 0, 0, 0
-    for expected, part in enumerate(parts):
-        if part["part"] != expected:
-            raise ValueError(f"the parts of conversation {conv_id} are not adjacent and in order")
+    for part in parts:
         for turn in parse(part["formatted"]):
             turns_hash.update(f"{turn.role}\n{turn.text}\n".encode())
             n_turns += 1
@@ -84,22 +84,33 @@ def _digest(conv_id: int | None, parts: Iterator[dict]) -> tuple:
         loss_hash.update(trained.encode())
         loss_chars += len(trained)
         n_chars += len(part["formatted"])
-    if not part["is_last"]:
-        raise ValueError(f"the last part of conversation {conv_id} does not follow the others")
     return conv_id, n_turns, turns_hash.hexdigest(), loss_chars, loss_hash.hexdigest(), n_chars
 
 
-def _read_back(batches: Batches) -> Batches:
-    return _as_batches((_digest(conv_id, parts) for conv_id, parts in _conversations(batches)), _DIGESTS)
+def _digest_whole_ones(batches: Batches) -> Batches:
+    def half_read(part: dict) -> tuple:
+        if part["is_whole"]:
+            return part["conv_id"], part["part"], True, "", [], _digest(part["conv_id"], [part])
+        return *part.values(), None
+
+    return _as_batches((half_read(part) for batch in batches for part in batch.to_pylist()), _HALF_READ)
+
+
+def _digest_the_rest(batches: Batches) -> Batches:
+    def finish(conv_id: int | None, parts: Iterator[dict]) -> tuple:
+        first = next(parts)
+        return tuple(first["digest"].values()) if first["is_whole"] else _digest(conv_id, chain([first], parts))
+
+    return _as_batches((finish(*conversation) for conversation in _conversations(batches)), _DIGESTS)
 
 
 def format_conversations(turns: DataFrame, max_part_chars: int = MAX_PART_CHARS) -> DataFrame:
-    """Turn rows of (conv_id, turn, role, text) into (conv_id, part, is_last, formatted, loss_spans).
+    """Turn rows of (conv_id, turn, role, text) into (conv_id, part, is_whole, formatted, loss_spans).
 
     Every turn is rendered, parsed again and escaped further until it reads back the same. ``loss_spans`` are the
-    code points of ``formatted`` that hold assistant text. A conversation is one row unless it passes
-    ``max_part_chars``; it then goes on, after a whole turn, in the next row. Spark sorts the turns, on disk if
-    need be, and they are streamed, so memory depends on that bound and the longest turn alone.
+    code points of ``formatted`` that hold assistant text. Most conversations are one row, which ``is_whole``. One
+    that passes ``max_part_chars`` is cut between turns into rows that ascend by ``part``, and one with too many
+    turns for a task is spread over several. Memory depends on that bound and the longest turn alone.
 
     A null role or text is empty, and null conv_ids form one conversation. Rows are ordered by turn, null last,
     then by role and text; a repeated row is a turn of its own. Other columns are ignored, and an empty table
@@ -108,9 +119,19 @@ def format_conversations(turns: DataFrame, max_part_chars: int = MAX_PART_CHARS)
     if max_part_chars < 1:
         raise ValueError("max_part_chars must be at least 1")
     filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.select(F.col("conv_id").cast("long"), "turn", *filled).repartition("conv_id")
-    rows = rows.sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
-    return rows.mapInArrow(partial(_format, max_part_chars), from_arrow_schema(_PARTS))
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", *filled)
+    order = ["conv_id", F.asc_nulls_last("turn"), "role", "text"]
+
+    def formatted(dealt: DataFrame, is_spread: bool) -> DataFrame:
+        marks = {"place": F.monotonically_increasing_id(), "is_spread": F.lit(is_spread)}
+        in_order = dealt.sortWithinPartitions(*order).withColumns(marks)
+        return in_order.mapInArrow(partial(_format, max_part_chars), from_arrow_schema(_PARTS))
+
+    hot = find_hot_groups(rows, ["conv_id"])
+    if hot is None:
+        return formatted(rows.repartition("conv_id"), False)
+    long_ones = formatted(rows.where(hot.condition).repartitionByRange(hot.n_tasks, *order), True)
+    return formatted(rows.where(~hot.condition).repartition("conv_id"), False).union(long_ones)
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -118,7 +139,9 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
     Gives per conv_id ``n_turns``, ``turns_sha256`` (of each role and text, each followed by a line feed),
     ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the loss mask) and ``formatted_chars``.
-    A conversation's parts must be adjacent and in order, as ``format_conversations`` returns them; after a
-    shuffle, repartition by conv_id and sort by conv_id and part. Anything else fails.
+    Only conversations of several parts are shuffled. SHA-256 cannot be split, so one task streams through each
+    of those, a part at a time.
     """
-    return formatted.select(_PARTS.names).mapInArrow(_read_back, from_arrow_schema(_DIGESTS))
+    half_read = formatted.select(_PARTS.names).mapInArrow(_digest_whole_ones, from_arrow_schema(_HALF_READ))
+    in_order = half_read.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return in_order.mapInArrow(_digest_the_rest, from_arrow_schema(_DIGESTS))

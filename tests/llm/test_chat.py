@@ -36,7 +36,7 @@ def test_only_conflicting_text_is_escaped_and_only_the_assistant_is_trained_on(s
 
 
 @pytest.mark.parametrize("max_part_chars", [40, 1 << 20])
-def test_conversations_read_back_whole_however_they_are_cut(spark, max_part_chars):
+def test_conversations_read_back_whole_however_they_are_cut(spark, max_part_chars, either_layout):
     conversations = {
         1: [(turn, ["user", "assistant"][turn % 2], text) for turn, text in enumerate(ODD_TEXTS)],
         2: [(0, None, "x"), (0, "user", "a"), (0, "user", "a"), (0, "user", "b"), (None, "assistant", "\\")],
@@ -55,8 +55,12 @@ def test_conversations_read_back_whole_however_they_are_cut(spark, max_part_char
     assert bag(read_back(formatted).drop("formatted_chars")) == bag(expected)
 
 
-def test_a_missing_part_is_noticed_and_an_empty_table_gives_no_rows(spark):
-    parts = format_conversations(table(spark, [(1, turn, "user", "hi") for turn in range(3)], TURNS), 1)
-    with pytest.raises(Exception, match="last part"):
-        read_back(parts.where("part < 2")).collect()
+def test_a_conversation_of_very_many_turns_is_formatted_by_several_tasks(spark, cut_long_series):
+    turns = table(spark, [(1, turn, "user", str(turn)) for turn in range(200)], TURNS)
+    parts = sorted(records(format_conversations(turns)), key=lambda part: part["part"])
+    assert len(parts) >= spark.sparkContext.defaultParallelism // 2
+    assert "".join(part["formatted"] for part in parts) == "".join(f"[INST]{turn}[/INST]" for turn in range(200))
+
+
+def test_an_empty_table_gives_no_rows(spark):
     assert read_back(format_conversations(table(spark, [], TURNS))).isEmpty()
