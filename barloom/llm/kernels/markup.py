@@ -15,7 +15,6 @@ INLINE_TAGS = frozenset(
 )
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SELF_ENDING_TAGS = frozenset("dd dt li option p td th tr".split())
-CONTENT_TAGS = frozenset({"article", "main"})
 FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -35,22 +34,25 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
-_WORD = re.compile(r"[a-z]+")
+# A name like "has-sidebar" describes the layout around an element, not the element.
+_WORD = re.compile(r"(?:has|with|no)[-_][\w-]+|[a-z]+")
 
 # Inside an article's own header, only the headings are content.
 _ARTICLE_HEADER = 3
 
 
 def _zone(name: str, attributes: str, outer: int) -> int:
+    if name == "main":
+        return CONTENT
     if outer == FURNITURE or name in FURNITURE_TAGS:
         return FURNITURE
-    is_page = name in ("html", "body", "main")
+    is_page = name in ("html", "body")
     words = set(_WORD.findall(" ".join(_NAMES.findall(attributes.lower())))) if attributes and not is_page else ()
     if not FURNITURE_WORDS.isdisjoint(words):
         return FURNITURE
     if name == "header" or "header" in words:
         return FURNITURE if outer == UNMARKED else _ARTICLE_HEADER
-    if name in CONTENT_TAGS or (outer == _ARTICLE_HEADER and name in HEADING_TAGS):
+    if name == "article" or (outer == _ARTICLE_HEADER and name in HEADING_TAGS):
         return CONTENT
     return outer
 

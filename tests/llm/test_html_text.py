@@ -51,6 +51,7 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other, max_cells):
         ("<p>one <span class='ad'>buy</span>two</p><p class='headline shadow'>three", ["one two", "three"]),
         ("<header>site</header><article><header><h1>title</h1>by me</header>text", ["title", "text"]),
         ("<body class='has-sidebar'>kept<script>never closed", ["kept"]),
+        ("<div class='with-sidebar'>kept</div><form>field<main>too</main></form>", ["kept", "too"]),
     ],
 )
 def test_markup_becomes_lines(page, expected):
