@@ -27,7 +27,7 @@ class Settings:
     dimensions: int = 8
     epochs: int = 4
     min_steps: int = 8_000
-    learning_rate: float = 1.0
+    learning_rate: float = 4.0
     seed: int = 42
 
 
