@@ -5,7 +5,8 @@ two of its host whose paths are nearest. Their lines are aligned by longest comm
 aligns in both pairings is deleted: asking twice keeps a chance match or a near copy from costing an article.
 
 Differencing cannot see furniture that changes from page to page, such as adverts and comments, and it would
-cut a sentence that articles really share. So where the markup says what a line is, that corrects the verdict.
+cut a sentence that articles really share. So the markup corrects the verdict: a paragraph of an <article> or
+<main> stays, and what lies outside them or is named as furniture goes.
 
 Only line hashes take part in the pairing. It runs in blocks of consecutive URLs, however large a host is, and
 the text itself is shuffled once, compressed.
@@ -24,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from xxhash import xxh64_intdigest
 
 from barloom.llm.kernels.alignment import aligned_positions
-from barloom.llm.kernels.markup import CONTENT, FURNITURE, UNMARKED, text_lines
+from barloom.llm.kernels.markup import FURNITURE, IN_ARTICLE, PROSE, UNMARKED, text_lines
 from barloom.llm.prefix_sums import prefix_sums
 from barloom.llm.staging import stage
 
@@ -85,9 +86,9 @@ def _main_text(packed: pa.Array, shared_lines: pa.Array) -> pa.Array:
     decompress, results = zstandard.ZstdDecompressor().decompress, []
     for page, shared in zip(packed.to_pylist(), shared_lines.to_pylist()):
         lines, zones, shared = decompress(page["lines"]).decode().split("\n"), page["zones"], set(shared or ())
-        remaining = [i for i, zone in enumerate(zones) if i not in shared or zone == CONTENT]
-        wanted = CONTENT if CONTENT in zones else UNMARKED
-        kept = [lines[i] for i in remaining if zones[i] == wanted]
+        remaining = [i for i, zone in enumerate(zones) if i not in shared or zone == PROSE]
+        wanted = {IN_ARTICLE, PROSE}.intersection(zones) or {UNMARKED}
+        kept = [lines[i] for i in remaining if zones[i] in wanted]
         results.append(("\n".join(kept), len(zones) - len(remaining), len(remaining) - len(kept)))
     return pa.array(results, _MAIN)
 

@@ -6,8 +6,9 @@ import re
 from collections import Counter
 from html import unescape
 
-# What the markup around a line says: nothing, that it is the page's own content, or that it is not.
-UNMARKED, CONTENT, FURNITURE = range(3)
+# What the markup says of a line: nothing, that it lies in the article, that it is the article's running text, or
+# that it belongs to the site.
+UNMARKED, IN_ARTICLE, PROSE, FURNITURE = range(4)
 
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd mark nobr picture q rp rt ruby s "
@@ -17,6 +18,7 @@ EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param sour
 SELF_ENDING_TAGS = frozenset("dd dt li option p td th tr".split())
 FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADING_TAGS | frozenset("blockquote dd dt figcaption li p pre td th".split())
 
 # Words in a class, id or role that name something other than the article.
 FURNITURE_WORDS = frozenset(
@@ -38,12 +40,12 @@ _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)"
 _WORD = re.compile(r"(?:has|with|no)[-_][\w-]+|[a-z]+")
 
 # Inside an article's own header, only the headings are content.
-_ARTICLE_HEADER = 3
+_ARTICLE_HEADER = FURNITURE + 1
 
 
 def _zone(name: str, attributes: str, outer: int) -> int:
     if name == "main":
-        return CONTENT
+        return IN_ARTICLE
     if outer == FURNITURE or name in FURNITURE_TAGS:
         return FURNITURE
     is_page = name in ("html", "body")
@@ -52,9 +54,9 @@ def _zone(name: str, attributes: str, outer: int) -> int:
         return FURNITURE
     if name == "header" or "header" in words:
         return FURNITURE if outer == UNMARKED else _ARTICLE_HEADER
-    if name == "article" or (outer == _ARTICLE_HEADER and name in HEADING_TAGS):
-        return CONTENT
-    return outer
+    if (outer == IN_ARTICLE and name in PROSE_TAGS) or (outer == _ARTICLE_HEADER and name in HEADING_TAGS):
+        return PROSE
+    return IN_ARTICLE if name == "article" else outer
 
 
 class _Reader:
