@@ -17,16 +17,17 @@ from barloom.jobs.ingest import Delivery, parsed_once, rejects_table
 from barloom.jobs.maintenance import UNSOUND_BARS, UNUSABLE_UPDATES, bar_problems
 from barloom.operators.indicators import Atr, Ema, Indicator, Rsi, add_indicators, output_names
 from barloom.operators.skew import join_side
-from barloom.operators.versions import CLOSE_HIGH_LOW, stack_frequencies
+from barloom.operators.versions import CLOSE_HIGH_LOW, keep_greatest, stack_frequencies
 from barloom.schema import ARRIVAL_ORDER, BAR_KEY, FREQUENCIES, frequency
 from barloom.session import materialize, run_all
 from barloom.sources.deliveries import delivered_files, read_lines
-from barloom.sources.store import BarStore, partition_columns
+from barloom.sources.store import BarStore, one_version, partition_columns
 from barloom.sources.table import Table, label_of
 
 REPORTED_INDICATORS = (Ema(), Rsi(), Atr())
 
 _LABEL = "refresh"
+_LINE = ("path", "line_no")
 _ALL_DATES = ("0001-01-01", "9999-12-31")
 
 
@@ -43,7 +44,7 @@ def _latest_arrivals(freq: str, versions: DataFrame) -> DataFrame:
     row = F.struct(*(exact(name) for name in versions.columns if name not in BAR_KEY))
     carried = F.struct(*map(exact, sorted(set(versions.columns) - {*BAR_KEY, *values, "received_at"})))
     rank = F.struct("received_at", *values, F.to_json(carried))
-    return versions.groupBy(*BAR_KEY).agg(F.max_by(row, rank).alias("kept")).select(*BAR_KEY, "kept.*")
+    return one_version(versions, F.max_by(row, rank))
 
 
 def _refresh_frequency(store: BarStore, freq: str, records: DataFrame, updates: DataFrame) -> None:
@@ -63,7 +64,7 @@ def _refresh_frequency(store: BarStore, freq: str, records: DataFrame, updates:
 
     run_all(
         store.spark,
-        partial(_set_aside, rejects_table(store, freq), delivery.rejects()),
+        partial(rejects_table(store, freq).merge, delivery.rejects(), _LINE, partial(keep_greatest, keys=_LINE)),
         partial(_set_aside, unsound_bars(store, freq), checked.where(~is_sound)),
     )
     sound = checked.where(is_sound).drop("freq", "problems")

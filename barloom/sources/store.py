@@ -57,6 +57,16 @@ def partition_columns(freq: str) -> dict[str, Column]:
     return {name: labels[name] for name in frequency(freq).partition_by}
 
 
+def one_version(versions: DataFrame, kept: Column) -> DataFrame:
+    """Per bar, the fields of the aggregate ``kept``.
+
+    A correction inherits the folder year of the bar that it corrects, so a new delivery of that year replaces it.
+    """
+    if FOLDER_YEAR in versions.columns:
+        kept = kept.withField(FOLDER_YEAR, F.min(FOLDER_YEAR))
+    return versions.groupBy(*BAR_KEY).agg(kept.alias("kept")).select(*BAR_KEY, "kept.*")
+
+
 class BarStore:
     """Both frequencies' tables under ``root``, and the quarantines for what was kept out of them."""
 
@@ -138,19 +148,11 @@ class BarStore:
     def merge(self, freq: str, updates: DataFrame) -> None:
         """Let the newest update of each (symbol, bob) take the place of that bar's stored rows.
 
-        An update is stored with its received_at and update_id, so an older one merged later still loses. It
-        keeps the folder year of the bar that it corrects, so that a new delivery of that year replaces it.
+        An update is stored with its received_at and update_id, so an older one merged later still loses.
         """
         changes = self._storable(freq, updates, also=ARRIVAL_ORDER)
         ranked = [name for name in dict.fromkeys([*ARRIVAL_ORDER, *changes.columns]) if name not in BAR_KEY]
-
-        def newest(versions: DataFrame) -> DataFrame:
-            kept = F.max(F.struct(*ranked))
-            if FOLDER_YEAR in versions.columns:
-                kept = kept.withField(FOLDER_YEAR, F.min(FOLDER_YEAR))
-            return versions.groupBy(*BAR_KEY).agg(kept.alias("kept")).select(*BAR_KEY, "kept.*")
-
-        self.for_writing(freq).merge(changes, BAR_KEY, newest)
+        self.for_writing(freq).merge(changes, BAR_KEY, partial(one_version, kept=F.max(F.struct(*ranked))))
 
     def for_writing(self, freq: str) -> Table:
         """The table, once its record of misfiled bars is complete."""

@@ -1,11 +1,22 @@
 """The nightly refresh, on made-up bars of which some are deliberately unsound."""
 
-from barloom import BarStore
+from barloom import BarStore, ingest_bars
 from barloom.jobs import nightly
 from barloom.jobs.ingest import rejects_table
 from barloom.schema import FEED_SCHEMA
 from tests.support.failures import parquet_files, stopping_before_move
-from tests.support.rows import at, column, csv_file, csv_line, day_bar, day_series, frame, message, write_tree
+from tests.support.rows import (
+    CSV_HEADER,
+    at,
+    column,
+    csv_file,
+    csv_line,
+    day_bar,
+    day_series,
+    frame,
+    message,
+    write_tree,
+)
 
 FILE = "1d/20240102/_all:2.csv"
 
@@ -35,3 +46,20 @@ def test_the_latest_sound_arrival_stays_and_another_run_changes_nothing(spark, t
     caplog.set_level("INFO", "barloom")
     assert nightly.symbol_report(store)["freq", "n_bars", "n_delivered", "close"].collect() == [("1d", 4, 2, 4)]
     assert [record.args[:2] for record in caplog.records] == [(0, "15m"), (4, "1d")]
+
+
+def test_a_refresh_after_an_ingest_doubles_nothing_and_the_next_touches_only_new_days(spark, tmp_path):
+    def remarked(*closes):
+        lines = (f"{csv_line('A', f'2024-01-0{day} 09:30', close)},note" for day, close in closes)
+        return csv_file(*(line.replace("09:30:59", "09:45:00") for line in lines), header=f"{CSV_HEADER},remark")
+
+    store, no_updates = BarStore(spark, tmp_path / "store"), frame(spark, [], FEED_SCHEMA)
+    write_tree(tmp_path, {"15m/20240102/A.csv": remarked((2, 10), (2, 10), (2, "?"))})
+    ingest_bars(store, tmp_path, "15m")
+    nightly.refresh(store, str(tmp_path), no_updates)
+    files = parquet_files(tmp_path / "store/15m")
+    write_tree(tmp_path, {"15m/20240103/A.csv": remarked((3, 11))})
+    nightly.refresh(store, str(tmp_path), no_updates)
+    assert files.items() < parquet_files(tmp_path / "store/15m").items()
+    assert sorted(store.read("15m", fields=["remark"])["close", "remark"].collect()) == [(10, "note"), (11, "note")]
+    assert rejects_table(store, "15m").read().count() == 1
