@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from barloom.llm.kernels.arrays import flat_bytes, run_starts, text_slices, unroll
+from barloom.llm.kernels.arrays import flat_bytes, run_starts, sections, text_slices, unroll
 from barloom.llm.kernels.words import GramHasher
 
 # One occurrence of an anchor. The bucket that it travels in stands for more bits of the hash than the tag.
@@ -41,23 +41,30 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _section_runs(data: np.ndarray, offsets: np.ndarray, first_row: int, length: int) -> tuple[np.ndarray, ...]:
+    """The runs of the windows within ``data``. The texts' ``offsets`` may reach beyond it on both sides."""
+    gram = (length + 1) // 2
+    longest_run = length - gram + 1
+    anchors = _sliding_minimum(GramHasher(data).grams(gram), longest_run)
+    opens_run = run_starts(anchors)
+    opens_run[offsets[(offsets >= 0) & (offsets < len(anchors))]] = True
+    first = np.flatnonzero(opens_run)
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(first, offsets)))
+    stop = np.minimum(np.append(first[1:], len(anchors)), offsets[row + 1] - length + 1)
+    # Only periodic text keeps one anchor for longer than a window.
+    run, piece = unroll(-(-np.maximum(stop - first, 0) // longest_run))
+    first, row = first[run] + piece * longest_run, row[run]
+    end = np.minimum(first + longest_run, stop[run]) + length - 1
+    return row + first_row, first - offsets[row], end - offsets[row], anchors[first]
+
+
 def anchor_runs(texts: pa.Array, length: int) -> Runs:
     """Put every window of ``length`` bytes into exactly one run. All windows of a run overlap each other."""
-    gram = (length + 1) // 2
-    longest_run, found = length - gram + 1, []
+    found = [(*np.empty((3, 0), np.int64), np.empty(0, np.uint64))]
     for part in text_slices(texts):
         data, offsets = flat_bytes(texts[part])
-        anchors = _sliding_minimum(GramHasher(data).grams(gram), longest_run)
-        opens_run = run_starts(anchors)
-        opens_run[offsets[offsets < len(anchors)]] = True
-        first = np.flatnonzero(opens_run)
-        row = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(first, offsets)))
-        stop = np.minimum(np.append(first[1:], len(anchors)), offsets[row + 1] - length + 1)
-        # Only periodic text keeps one anchor for longer than a window.
-        run, piece = unroll(-(-np.maximum(stop - first, 0) // longest_run))
-        first, row = first[run] + piece * longest_run, row[run]
-        end = np.minimum(first + longest_run, stop[run]) + length - 1
-        found.append((row + part.start, first - offsets[row], end - offsets[row], anchors[first]))
+        for section in sections(len(data), length):
+            found.append(_section_runs(data[section], offsets - section.start, part.start, length))
     return Runs(*map(np.concatenate, zip(*found)))
 
 

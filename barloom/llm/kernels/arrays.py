@@ -12,6 +12,9 @@ import pyarrow.compute as pc
 # Small enough for the working arrays of a slice to stay in the processor's cache.
 SLICE_BYTES = 1 << 17
 
+# A slice with a very long text is worked through in sections of this many bytes, characters or words.
+SECTION_UNITS = 1 << 18
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each item starts if all are laid end to end, and where the last one ends."""
@@ -42,6 +45,12 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
 
 
+def sections(n_units: int, width: int) -> Iterator[slice]:
+    """Overlapping stretches of units, such that any ``width`` consecutive units lie in exactly one of them."""
+    starts = range(0, n_units, SECTION_UNITS)
+    return (slice(start, min(start + SECTION_UNITS + width - 1, n_units)) for start in starts)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and their offsets. A null text is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh64_intdigest
 
-from barloom.llm.kernels.arrays import offsets_of, text_slices, unroll
+from barloom.llm.kernels.arrays import offsets_of, sections, text_slices, unroll
 from barloom.llm.kernels.words import WHITE_SPACE, byte_table, split_words
 
 SEED = 42
@@ -14,6 +14,14 @@ COMPARED_AT_ONCE = 1 << 16
 _WORD_BYTES = byte_table(WHITE_SPACE, lower=True)
 
 
+def _xxh64(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    hashes = np.empty(len(starts), np.uint64)
+    for some in sections(len(starts), 1):
+        spans = zip(starts[some].tolist(), ends[some].tolist())
+        hashes[some] = [xxh64_intdigest(data[start:end], SEED) for start, end in spans]
+    return hashes
+
+
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     """Each text's 64 bits: those that are set in the XXH64 of over half its shingles."""
     result = np.zeros(len(texts), np.int64)
@@ -24,9 +32,7 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
         n_shingles = words.counts[worded] - width + 1
         text, place = unroll(n_shingles)
         first = words.first[worded][text] + place
-        spans = zip(words.bounds[first].tolist(), (words.bounds[first + width[text]] - 1).tolist())
-        data = words.data.tobytes()
-        hashes = np.array([xxh64_intdigest(data[start:end], SEED) for start, end in spans], np.uint64)
+        hashes = _xxh64(words.data.tobytes(), words.bounds[first], words.bounds[first + width[text]] - 1)
         starts, signed = offsets_of(n_shingles)[:-1], hashes.view(np.int64)
         for bit in range(64):
             is_set = 2 * np.add.reduceat(signed >> bit & 1, starts) > n_shingles

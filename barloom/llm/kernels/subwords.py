@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from barloom.llm.kernels.arrays import text_slices
-from barloom.llm.kernels.words import WHITE_SPACE, GramHasher, byte_table, split_words
+from barloom.llm.kernels.words import WHITE_SPACE, byte_table, hashed_grams, split_words
 
 # An embedding gets only its share of a text's gradient, but the output layer all of it, at every step.
 OUTPUT_DAMPING = 0.02
@@ -38,19 +38,25 @@ def features(texts: pa.Array, settings: Settings) -> Iterator[tuple[np.ndarray,
     it began, an echo, also counts in one bucket that all echoes of its length share.
     """
     words = split_words(texts, _WORD_BYTES)
-    characters = np.append(np.flatnonzero(words.data & 0xC0 != 0x80), len(words.data))
-    units = (words.bounds, settings.word_grams, settings.echo_distances), (characters, settings.character_grams, ())
-    for bounds, sizes, distances in units:
-        hasher = GramHasher(words.data, bounds)
-        text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(bounds, words.bounds[words.first])))
-        for n in sizes:
-            buckets = (hasher.grams(n) >> 64 - settings.bucket_bits).view(np.int64)
-            is_inside = text[: len(buckets)] == text[n - 1 :]
-            yield text[: len(buckets)][is_inside], buckets[is_inside]
-        for distance in distances:
-            singles = hasher.grams(1)
-            is_echo = (singles[distance:] == singles[:-distance]) & (text[distance:] == text[:-distance])
-            yield text[distance:][is_echo], np.full(is_echo.sum(), distance)
+    characters = np.flatnonzero(np.append(words.data & 0xC0 != 0x80, True))
+
+    def texts_of(bounds: np.ndarray) -> np.ndarray:
+        n_units = np.diff(np.searchsorted(bounds, words.bounds[words.first]))
+        return np.repeat(np.arange(len(texts), dtype=np.int32), n_units)
+
+    for bounds, sizes in ((words.bounds, settings.word_grams), (characters, settings.character_grams)):
+        owners = texts_of(bounds)
+        for n, base, hashes in hashed_grams(words.data, bounds, sizes):
+            text = owners[base:][: len(hashes)]
+            is_inside = text == owners[base + n - 1 :][: len(hashes)]
+            yield text[is_inside], (hashes >> 64 - settings.bucket_bits).view(np.int64)[is_inside]
+
+    text, singles = texts_of(words.bounds), np.zeros(len(words.origins), np.uint64)
+    for _, base, hashes in hashed_grams(words.data, words.bounds, [1]):
+        singles[base : base + len(hashes)] = hashes
+    for distance in settings.echo_distances:
+        is_echo = (singles[distance:] == singles[:-distance]) & (text[distance:] == text[:-distance])
+        yield text[distance:][is_echo], np.full(is_echo.sum(), distance)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -60,7 +66,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 def _bag(text: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
     """One text's distinct buckets, and the share of its n-grams in each."""
-    occurrences = np.concatenate([buckets for _, buckets in features(text, settings)]).astype(np.int32)
+    occurrences = np.concatenate([[], *(buckets for _, buckets in features(text, settings))]).astype(np.int32)
     buckets, counts = np.unique(occurrences, return_counts=True)
     return buckets, (counts / max(len(occurrences), 1)).astype(np.float32)
 
@@ -94,7 +100,7 @@ def mean_weights(texts: pa.Array, weights: np.ndarray, settings: Settings) -> np
     """The mean over each text's n-grams of their buckets' weights, or zero if it has none."""
     sums, counts = np.zeros(len(texts)), np.zeros(len(texts))
     for part in text_slices(texts):
-        every_text = np.arange(part.stop - part.start + 1)
+        every_text = np.arange(part.stop - part.start + 1, dtype=np.int32)
         for text, buckets in features(texts[part], settings):
             bounds = np.searchsorted(text, every_text)
             filled = np.flatnonzero(np.diff(bounds))

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from barloom.llm.kernels.arrays import flat_bytes, text_slices, unroll
-from barloom.llm.kernels.words import GramHasher, Words, byte_table, split_words
+from barloom.llm.kernels.words import GramHasher, Words, byte_table, hashed_grams, split_words
 
 # A word is a run of ASCII letters and digits and of anything beyond ASCII.
 _WORD_BYTES = byte_table((byte for byte in range(128) if not chr(byte).isalnum()), lower=True)
@@ -57,17 +57,17 @@ def index_windows(item_ids: list[str], texts: pa.Array, window_words: int) -> Wi
 
 def _occurrences(words: Words, windows: WindowSet) -> Iterator[tuple[int, int, int, set[str]]]:
     """The text, first word, end word and items of every verified occurrence of a window."""
-    hasher, verified = GramHasher(words.data, words.bounds), {}
-    for width in windows.widths:
-        hashes = hasher.grams(width)
-        first = np.flatnonzero(windows.occupied[(hashes >> 64 - _FILTER_BITS).view(np.int64)])
-        first = first[windows.hashes.take(windows.hashes.searchsorted(hashes[first]), mode="clip") == hashes[first]]
+    verified = {}
+    for width, base, hashes in hashed_grams(words.data, words.bounds, windows.widths):
+        likely = np.flatnonzero(windows.occupied[(hashes >> 64 - _FILTER_BITS).view(np.int64)])
+        nearest = windows.hashes.take(windows.hashes.searchsorted(hashes[likely]), mode="clip")
+        first = base + likely[nearest == hashes[likely]]
         text = words.first.searchsorted(first, "right") - 1
         is_inside = first + width <= words.first[text + 1]
         for row, start in zip(text[is_inside].tolist(), first[is_inside].tolist()):
             window = words.data[words.bounds[start] : words.bounds[start + width]].tobytes()
             if window not in verified:
-                verified[window] = windows.items_holding(window, hashes[start])
+                verified[window] = windows.items_holding(window, hashes[start - base])
             if verified[window]:
                 yield row, start, start + width, verified[window]
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from barloom.llm.kernels.arrays import flat_bytes
+from barloom.llm.kernels.arrays import flat_bytes, sections
 
 SPACE = 0x20
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -77,3 +77,14 @@ class GramHasher:
     def grams(self, n: int) -> np.ndarray:
         """The hash of every ``n`` consecutive units."""
         return self.between(slice(None, -n), slice(n, None))
+
+
+def hashed_grams(data: np.ndarray, bounds: np.ndarray, sizes: Iterable[int]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """All n-grams of each size, a bounded stretch at a time: the size, the first unit, and the hashes."""
+    hashed, hasher = None, None
+    for n in sizes:
+        for section in sections(len(bounds) - 1, n):
+            if section != hashed:
+                edges = bounds[section.start : section.stop + 1]
+                hashed, hasher = section, GramHasher(data[edges[0] : edges[-1]], edges - edges[0])
+            yield n, section.start, hasher.grams(n)

@@ -74,7 +74,7 @@ def test_differencing_alone_removes_each_sections_template(spark, block_pages):
 
 def test_odd_pages_each_get_a_defined_text(spark):
     many = [f"line {number}" for number in range(20_000)]
-    marked = "<div>Notice</div><div class=ad>{0}</div><article><p>Common words.<p>Own {0}</p>Like us</article><p>Aside {0}"
+    marked = "<p>Notice<div class=ad>{0}</div><article><p>Common words.<p>Own {0}</p>Like us</article><p>Aside {0}"
     cases = [
         (1, None, "<nav>menu</nav><p>no url", "no url"),
         (None, "not a url", "<p>no id", "no id"),
