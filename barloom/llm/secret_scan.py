@@ -39,14 +39,14 @@ def _evidence(token: Column) -> Column:
 def clearing_levels(docs: DataFrame, rate: float) -> dict[str, int]:
     """For each family of tokens, the level from which they are cleared as not random.
 
-    This is the Benjamini-Hochberg rule over all tokens of the corpus: of the cleared ones, a share of at most
-    ``rate`` is expected to be random after all. The tests gain power with length, so each family gets its own
-    threshold. Only a histogram is shuffled, and at most 62 rows per encoding are collected.
+    This is the Benjamini-Hochberg rule over all distinct tokens of the corpus: of the cleared ones, a share of
+    at most ``rate`` is expected to be random after all. Copies of a token are no further evidence. The tests gain
+    power with length, so each family gets its own threshold. At most 62 rows per encoding are collected.
     """
     if not 0 < rate < 1:
         raise ValueError("the false discovery rate must lie between 0 and 1")
     tokens = docs.select(F.explode_outer(F.regexp_extract_all("text", F.lit(LONG_TOKEN), 0)).alias("token"))
-    graded = tokens.dropna().select(F.inline(F.array(_evidence(F.col("token")))))
+    graded = tokens.dropna().distinct().select(F.inline(F.array(_evidence(F.col("token")))))
     family = Window.partitionBy("family")
     share_as_extreme = F.sum("count").over(family.orderBy(F.desc("level"))) / F.sum("count").over(family)
     is_significant = F.pow(10.0, -F.col("level") / LEVELS_PER_DECADE) <= rate * share_as_extreme

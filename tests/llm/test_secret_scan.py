@@ -104,6 +104,13 @@ def test_thresholds_follow_the_share_of_ordinary_tokens_of_each_length(spark):
     assert set(clearing_levels(docs, 0.001)) == {"base62:8"}
 
 
+def test_copies_of_an_unlucky_key_do_not_clear_it(spark):
+    keys = table(spark, enumerate(key(seed, ALPHABETS["base62"], 40) for seed in range(600)))
+    unlucky = keys.where(randomness_tests(F.col("text"))["p"].between(0.002, 0.007)).first()
+    docs = keys.union(table(spark, [unlucky] * 5_000))
+    assert scan_secrets(docs).where(F.col("doc_id") == unlucky.doc_id).first().secrets == [(0, "random", 40)]
+
+
 def test_redaction_masks_overlapping_spans_once_and_changes_nothing_else(spark):
     many = [f"é{number} token={number:06d}" for number in range(600)]
     texts = [None, "", prose(1, 50), f'é token = "{key(1, ALPHABETS["hex"], 40)}" 😀', " ".join(many)]
