@@ -78,16 +78,16 @@ def _look_up_if_few_offers(both: DataFrame, by: Sequence[str], time: str) -> Dat
     def day(instant: str) -> Column:
         return F.floor(F.unix_micros(instant) / DAY)
 
-    offered = both.where(~F.col(_IS_LEFT))
-    days = offered.select(*by, day(time).alias(_DAY))
-    days = days.coalesce(MAX_MERGED_TASKS).limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    first_day, last_day = (end or 0 for end in pc.min_max(days[_DAY]).as_py().values())
-    n_listed = len(days) + len(days.group_by(list(by)).aggregate([])) * (last_day + 1 - first_day)
-    per_day = days.group_by([*by, _DAY]).aggregate([([], "count_all")])["count_all"]
+    offered = both.where(~F.col(_IS_LEFT)).select(*by, F.col(time).alias(_SINCE), _OFFER, day(time).alias(_DAY))
+    few = offered.coalesce(MAX_MERGED_TASKS).limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    first_day, last_day = (end or 0 for end in pc.min_max(few[_DAY]).as_py().values())
+    n_listed = len(few) + len(few.group_by(list(by)).aggregate([])) * (last_day + 1 - first_day)
+    per_day = few.group_by([*by, _DAY]).aggregate([([], "count_all")])["count_all"]
     if n_listed > MAX_BROADCAST_ROWS or (pc.max(per_day).as_py() or 0) > MAX_OFFERS_PER_DAY:
         return None
 
-    offers = offered.repartition(*by).groupBy(*by, F.col(time).alias(_SINCE)).agg(F.max(_OFFER).alias(_MATCH))
+    offers = both.sparkSession.createDataFrame(few, offered.schema).coalesce(1)
+    offers = offers.groupBy(*by, _SINCE).agg(F.max(_OFFER).alias(_MATCH))
     ever_after = F.lit(last_day + 1)
     periods = (
         offers.withColumn(_UNTIL, F.lead(_SINCE).over(Window.partitionBy(*by).orderBy(_SINCE)))

@@ -10,6 +10,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from barloom.functions.columns import exact
 from barloom.session import materialize
@@ -63,7 +64,9 @@ def find_hot_groups(rows: DataFrame, by: Sequence[str]) -> HotGroups | None:
     """
     spark, size = rows.sparkSession, F.col("count")
     configured = int(spark.conf.get(MAX_ROWS_SETTING, "0"))
-    key_if_large = F.when(size > (configured or NEVER_HOT_ROWS), F.struct(*by))
+    fields = [field for key in rows.select(*by).schema for field in _plain_fields(exact(key.name), key.dataType)]
+    key = F.struct(*(field.alias(f"field_{number}") for number, field in enumerate(fields)))
+    key_if_large = F.when(size > (configured or NEVER_HOT_ROWS), key)
     sizes = rows.groupBy(*by).count().groupBy(key_if_large).agg(F.sum(size).alias("count"))
     largest = first_rows(sizes, MAX_LISTED_KEYS, size.desc()).collect()
 
@@ -77,14 +80,21 @@ def find_hot_groups(rows: DataFrame, by: Sequence[str]) -> HotGroups | None:
     hot = [(key, n_rows) for key, n_rows in largest if key is not None and n_rows > max_rows]
     if not hot:
         return None
-    values = [{key[name] for key, _ in hot} for name in by]
-    condition = reduce(and_, map(_is_among, by, values))
+    values = [set(listed) for listed in zip(*(key for key, _ in hot))]
+    condition = reduce(and_, map(_is_among, fields, values))
     return HotGroups(condition, math.prod(map(len, values)), sum(n_rows for _, n_rows in hot), max_rows, cores)
 
 
-def _is_among(name: str, values: set) -> Column:
-    is_listed = F.col(name).isNotNull() & F.col(name).isin(sorted(values - {None}))
-    return is_listed | F.col(name).isNull() if None in values else is_listed
+def _plain_fields(column: Column, data_type: DataType) -> list[Column]:
+    """The column itself or, of a struct, all that it holds."""
+    if not isinstance(data_type, StructType):
+        return [column]
+    return [plain for field in data_type for plain in _plain_fields(column[field.name], field.dataType)]
+
+
+def _is_among(column: Column, values: set) -> Column:
+    is_listed = column.isNotNull() & column.isin(sorted(values - {None}))
+    return is_listed | column.isNull() if None in values else is_listed
 
 
 def broadcast_if_small(rows: DataFrame, at_most: float = math.inf) -> DataFrame:

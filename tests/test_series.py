@@ -92,10 +92,11 @@ def test_values_hold_when_hot_keys_are_too_many_to_list_and_summaries_to_broadca
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+@pytest.mark.parametrize("max_rows", [3, 1], ids=["hot part broadcast", "hot keys salted"])
 def test_a_side_too_large_to_broadcast_joins_hot_and_other_keys_alike(
-    spark, rows, cut_long_series, monkeypatch, how
+    spark, rows, cut_long_series, monkeypatch, how, max_rows
 ):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 3)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_rows)
     side = spark.createDataFrame([("long", 1), ("long", 2), ("short", 3), (None, 4)], ["key", "tag"])
     assert_same_rows(skew.join_side(rows, side, ["key"], how), rows.join(side, "key", how))
 
@@ -126,3 +127,9 @@ def test_by_default_a_third_of_all_rows_is_spread_over_tasks(spark, time):
     n_rows, busiest, last = tasks.agg(F.sum("rows"), F.max("rows"), F.max("last")).first()
     assert (n_rows, last) == (80_000, pytest.approx(79_999))
     assert busiest < n_rows / 2
+
+
+def test_a_hot_key_may_be_a_struct_or_binary(rows, cut_long_series):
+    packed = rows.select(F.struct(F.col("key").cast("binary"), F.lit(1)).alias("packed"))
+    hot = skew.find_hot_groups(packed, ["packed"])
+    assert packed.where(hot.condition).count() == hot.n_rows == skew.find_hot_groups(rows, ["key"]).n_rows
