@@ -54,6 +54,12 @@ def test_no_link_is_lost_between_lanes_or_tiles(spark, radius, lane_rows, tile_r
     assert bag(grouped.select("doc_id", "root.first_id")) == bag(components(prints, radius).items())
 
 
+def test_a_giant_group_is_joined_up_when_nothing_can_be_broadcast(spark, at_scale):
+    values = [0] * 30 + [1 << bit for bit in range(40)] + [-1]
+    grouped = group_fingerprints(table(spark, enumerate(values), "doc_id long, fingerprint long"), tile_rows=8)
+    assert bag(grouped.select("root.first_id")) == {(0,): 70, (70,): 1}
+
+
 def test_one_row_of_each_group_stays_even_among_repeats_and_null_ids(spark):
     long_text, lone, repeated = prose(1, 30_000), prose(2, 40), prose(3, 40)
     rows = [*enumerate(ODD_TEXTS), (21, long_text), (20, long_text.upper().lower() + " more"), (None, long_text)]
