@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from itertools import chain
 from operator import itemgetter
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,27 @@ def encodes_words_apart(definition: str) -> bool:
     )
 
 
+def _detachable_marks(tokenizer: Tokenizer) -> str:
+    """The punctuation before which the tokenizer cuts a run of letters anyway, so that a space changes nothing."""
+
+    def pieces(text: str) -> list[str]:
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def is_cut(mark: str) -> bool:
+        return all(pieces(f"ab{mark}{rest}") == pieces(f"ab {mark}{rest}") for rest in ("", "s", "x", "1", mark))
+
+    reserved = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return "".join(mark for mark in punctuation if tokenizer.pre_tokenizer and mark not in reserved and is_cut(mark))
+
+
+def _detach(texts: pa.Array, marks: str) -> pa.Array:
+    """Put a space between a letter and a mark that follows it, which leaves far fewer distinct words."""
+    data, offsets = flat_bytes(texts)
+    table = bytes((chr(byte) in marks) - (chr(byte) in ascii_letters) + 1 for byte in range(256))
+    cuts = np.flatnonzero(np.diff(np.frombuffer(data.tobytes().translate(table), np.int8)) == 2) + 1
+    return binary_array(np.insert(data, cuts, SPACE), offsets + cuts.searchsorted(offsets))
+
+
 class Encoder:
     """Encodes texts, each followed by ``end_id``, as little-endian integers of type ``dtype``."""
 
@@ -51,6 +73,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._marks = _detachable_marks(self._tokenizer)
         self._forget()
 
     def _forget(self) -> None:
@@ -91,7 +114,7 @@ class Encoder:
         if not self._by_word:
             tokenized = (self._tokenize(part.fill_null("").to_pylist()) for part in parts)
             return pa.concat_arrays([self._finish(ids, offsets_of(sizes)) for ids, sizes in tokenized])
-        split = (split_words(part, _WORD_BYTES) for part in parts)
+        split = (split_words(_detach(part, self._marks), _WORD_BYTES) for part in parts)
         words, firsts = zip(*((binary_array(some.data, some.bounds), some.first) for some in split))
         numbered, encoded = self._number(words), []
         starts = offsets_of(self._sizes)
