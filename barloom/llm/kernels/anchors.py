@@ -14,9 +14,6 @@ import pyarrow as pa
 from barloom.llm.kernels.arrays import flat_bytes, run_starts, sections, text_slices, unroll
 from barloom.llm.kernels.words import GramHasher
 
-# One occurrence of an anchor. The bucket that it travels in stands for more bits of the hash than the tag.
-SIGHTING = np.dtype([("tag", "<i4"), ("owner", "<i8"), ("is_shared", "?")])
-
 
 @dataclass(frozen=True)
 class Runs:
@@ -79,12 +76,3 @@ def compare_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np
     is_shared[order] = has_several[key]
     is_delegate[np.minimum.reduceat(order, np.flatnonzero(opens_key))] = True
     return is_shared, is_delegate
-
-
-def pack(sightings: np.ndarray) -> bytes:
-    """All first bytes, then all second ones and so on, which lets the shuffle compress the owners away."""
-    return sightings.view(np.uint8).reshape(-1, SIGHTING.itemsize).T.tobytes()
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(SIGHTING.itemsize, -1).T.flatten().view(SIGHTING)

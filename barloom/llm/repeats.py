@@ -3,17 +3,18 @@
 Repeats are read from merged Burrows-Wheeler transforms. One merge over the whole corpus would shuffle it once
 per byte of the minimum length, so the corpus is first divided, without loss, into groups that fit a task:
 
-1. Each window gets an anchor. One whose anchor no other document has cannot be a repeat and is set aside.
+1. Each window gets an anchor. One whose anchor no other text has cannot be a repeat and is set aside.
 2. The other windows are cut out as fragments and grouped by anchor, so that equal windows meet.
 3. In each group the fragments are transformed in shards, and the transforms merged. An interval of rows with a
    long enough common prefix is one repeated string, and its smallest document owns it.
 
-Hashes only route: a collision costs a little work and never changes the result.
+Of equal texts only the earliest takes part, and of equal fragments only one is transformed. Anchors only route:
+a collision between them costs a little work and never changes the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.kernels.anchors import SIGHTING, anchor_runs, compare_owners, pack, unpack
+from barloom.llm.kernels.anchors import anchor_runs, compare_owners
 from barloom.llm.kernels.arrays import flat_bytes, run_starts, text_slices, unroll
 from barloom.llm.kernels.bwt import smallest_owners
 from barloom.llm.rows import LAST_ID, id_or_last, unpack_row
@@ -33,9 +34,11 @@ from barloom.session import materialize
 
 COMBINED_TEXT_BYTES = 4 << 20
 BUCKET_TEXT_BYTES = 8 << 20
-GROUP_FRAGMENTS = 20_000
+GROUP_BYTES = 1 << 20
 MAX_LENGTH = 10_000
 
+_SIGHTING_COLUMNS = ("tags", "text_hashes", "are_shared")
+_SIGHTINGS = "bucket long, tags array<int>, text_hashes array<long>, are_shared array<boolean>"
 _SPAN_COLUMNS = ("owner", "text_hash", "start", "end")
 _SPANS = "owner long, text_hash long, start long, end long"
 _FRAGMENTS = f"{_SPANS}, tag int, fragment binary"
@@ -44,26 +47,32 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def _sight_anchors(length: int, n_buckets: int, batches: Batches) -> Batches:
-    """Deal the anchors into buckets. Of one that is seen to be shared, one sighting goes to its own bucket."""
+    """Deal the anchors of distinct texts into buckets.
+
+    One sighting of an anchor goes to the anchor's own bucket. If it is already seen to be shared, the others go
+    wherever their texts send them, so a common passage crowds no bucket.
+    """
     for batch in batches:
-        for part in text_slices(batch["bytes"], COMBINED_TEXT_BYTES):
-            runs = anchor_runs(batch["bytes"][part], length)
-            sightings = np.empty(len(runs.row), SIGHTING)
-            sightings["tag"], sightings["owner"] = runs.tag, batch["owner"][part].to_numpy()[runs.row]
-            sightings["is_shared"], is_delegate = compare_owners(runs.anchor, sightings["owner"])
-            salt = np.where(sightings["is_shared"] & ~is_delegate, runs.row, 0)
-            buckets = ((runs.anchor >> 32).view(np.int64) + salt) % n_buckets
-            order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-            starts = np.flatnonzero(run_starts(buckets[order]))
-            packed = pa.array(map(pack, np.split(sightings.take(order), starts)[1:]), pa.binary())
-            yield pa.record_batch({"bucket": buckets[order[starts]], "sightings": packed})
+        texts = batch.take(np.unique(batch["text_hash"].to_numpy(), return_index=True)[1])
+        for part in text_slices(texts["bytes"], COMBINED_TEXT_BYTES):
+            runs = anchor_runs(texts["bytes"][part], length)
+            owners = texts["text_hash"][part].to_numpy()[runs.row]
+            is_shared, is_delegate = compare_owners(runs.anchor, owners)
+            buckets = ((runs.anchor >> 32).view(np.int64) ^ np.where(is_delegate, 0, owners)) % n_buckets
+            sent = np.flatnonzero(is_shared | is_delegate)
+            sent = sent[np.argsort(buckets[sent].astype(np.min_scalar_type(n_buckets)), kind="stable")]
+            starts = np.flatnonzero(run_starts(buckets[sent]))
+            offsets = pa.array(np.append(starts, len(sent)), pa.int32())
+            lists = (pa.ListArray.from_arrays(offsets, values[sent]) for values in (runs.tag, owners, is_shared))
+            yield pa.record_batch([buckets[sent[starts]], *lists], ["bucket", *_SIGHTING_COLUMNS])
 
 
 def _shared_anchors(bucket: pa.Table) -> pa.Table:
-    sightings = np.concatenate([unpack(packed) for packed in bucket["sightings"].to_pylist()])
-    shared = sightings[sightings["is_shared"] | compare_owners(sightings["tag"], sightings["owner"])[0]]
-    tags = pa.table({"owner": shared["owner"].copy(), "tag": shared["tag"].copy()})
-    return tags.group_by("owner", use_threads=False).aggregate([("tag", "list")])
+    """Per text, the tags of its shared anchors. The bucket stands for the bits of an anchor that its tag lacks."""
+    tag, text_hash, is_shared = (pc.list_flatten(bucket[name]).to_numpy() for name in _SIGHTING_COLUMNS)
+    tags = pa.table({"text_hash": text_hash, "tag": tag}).filter(is_shared | compare_owners(tag, text_hash)[0])
+    by_text = tags.group_by("text_hash", use_threads=False).aggregate([("tag", "distinct")])
+    return by_text.rename_columns(["text_hash", "tags"])
 
 
 def _distinct_fragments(fragments: pa.Array, owners: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -111,49 +120,75 @@ def _merge_group(length: int, group: pa.Table) -> pa.Table:
     return spans.append_column("start", [starts[hit] + first]).append_column("end", [starts[hit] + last + length])
 
 
-def _candidate_fragments(texts: DataFrame, length: int) -> DataFrame:
-    """Fragments that hold every window whose anchor occurs in several documents."""
-    n_bytes = texts.agg(F.sum(F.length("bytes"))).first()[0]
+def _mark_copies(texts: DataFrame) -> DataFrame:
+    """(owner, text_hash, n_bytes) of each text, and whether it ``is_copy`` of one with a smaller owner."""
+    described = [F.length("bytes").cast("long").alias("n_bytes"), F.unhex(F.sha2("bytes", 256)).alias("digest")]
+    listed = stage(texts.select("owner", "text_hash", *described).distinct(), "texts")
+    copied = listed.groupBy("digest").agg(F.min("owner").alias("first"), F.count("*").alias("n_copies"))
+    marked = join_side(listed, copied.where(F.col("n_copies") > 1), ["digest"], "left")
+    is_copy = F.col("owner") > F.coalesce("first", "owner")
+    return marked.select("owner", "text_hash", "n_bytes", is_copy.alias("is_copy"))
+
+
+def _candidate_fragments(texts: DataFrame, originals: DataFrame, length: int) -> DataFrame:
+    """Fragments of the ``originals`` that hold every window whose anchor occurs in several different texts."""
+    n_bytes = originals.agg(F.sum("n_bytes")).first()[0]
     sight = partial(_sight_anchors, length, group_count(texts.sparkSession, n_bytes, BUCKET_TEXT_BYTES))
-    sightings = texts.select("owner", "bytes").mapInArrow(sight, "bucket long, sightings binary")
-    shared = sightings.groupBy("bucket").applyInArrow(_shared_anchors, "owner long, tag_list array<int>")
-    tags = shared.groupBy("owner").agg(F.flatten(F.collect_list("tag_list")).alias("tags"))
-    tagged = texts.join(stage(tags, "anchors").hint("shuffle_hash"), "owner")
+    sightings = texts.select("text_hash", "bytes").mapInArrow(sight, _SIGHTINGS)
+    shared = sightings.groupBy("bucket").applyInArrow(_shared_anchors, "text_hash long, tags array<int>")
+    tags = shared.groupBy("text_hash").agg(F.flatten(F.collect_list("tags")).alias("tags"))
+    tags = stage(tags.join(originals.select("owner", "text_hash"), "text_hash"), "anchors")
+    tagged = texts.join(tags.hint("shuffle_hash"), ["owner", "text_hash"])
     cut = tagged.mapInArrow(lambda batches: _combine_copies(_cut_fragments(length, batches)), _FRAGMENTS)
     return stage(cut, "fragments")
 
 
-def _split_hot_anchors(fragments: DataFrame, length: int, limit: int) -> DataFrame:
-    """Cut the fragments of an anchor that overfills a group into single windows, each its own anchor."""
+def _combine_all_copies(fragments: DataFrame) -> DataFrame:
+    """``_combine_copies`` across batches, for texts so repetitive that each fills whole batches by itself."""
+    smallest = fragments.groupBy("fragment").agg(F.min("owner").alias("smallest"), F.count("*").alias("copies"))
+    copied = stage(smallest.where(F.col("copies") > 1).drop("copies"), "copied-fragments")
+    blanked = F.when(F.col("owner") > F.col("smallest"), None).otherwise(F.col("fragment"))
+    return fragments.join(copied, "fragment", "left").withColumn("fragment", blanked).select(fragments.columns)
+
+
+def _single_windows(length: int, fragments: DataFrame) -> DataFrame:
+    """Cut fragments into single windows, each of which is its own anchor."""
+    shifted = fragments.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("fragment") - length)))
+    start, window = F.col("start") + F.col("shift"), F.substring("fragment", F.col("shift") + 1, length)
+    windows = shifted.withColumns({"start": start, "end": start + length, "tag": F.hash(window), "fragment": window})
+    return windows.drop("shift").mapInArrow(_combine_copies, _FRAGMENTS)
+
+
+def _relieve_hot_anchors(fragments: DataFrame, limit: int, *remedies: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply each remedy in turn to the fragments of the anchors that still have more than ``limit``."""
+    if not remedies:
+        return fragments
     pending = fragments.where(F.col("fragment").isNotNull())
     hot = materialize(pending.groupBy("tag").count().where(F.col("count") > limit).select("tag"))
-    if hot.isEmpty():
+    if not (n_hot := hot.count()):
         return fragments
-    shifts = F.explode(F.sequence(F.lit(0), F.length("fragment") - length))
-    start, window = F.col("start") + F.col("shift"), F.substring("fragment", F.col("shift") + 1, length)
-    windows = join_side(pending, hot, ["tag"], "semi").withColumn("shift", shifts)
-    windows = windows.withColumns({"start": start, "end": start + length, "tag": F.hash(window), "fragment": window})
-    windows = stage(windows.select(fragments.columns).mapInArrow(_combine_copies, _FRAGMENTS), "windows")
-    others = fragments.where(F.col("fragment").isNull()).unionByName(join_side(pending, hot, ["tag"], "anti"))
-    return others.unionByName(windows)
+    crowded, others = (join_side(pending, hot, ["tag"], how, n_hot)[fragments.columns] for how in ("semi", "anti"))
+    relieved = _relieve_hot_anchors(stage(remedies[0](crowded), "hot-fragments"), limit, *remedies[1:])
+    return fragments.where(F.col("fragment").isNull()).union(others).union(relieved)
 
 
-def _repeated_runs(fragments: DataFrame, length: int, group_fragments: int) -> DataFrame:
+def _repeated_runs(fragments: DataFrame, copies: DataFrame, length: int, group_fragments: int) -> DataFrame:
     pending = fragments.where(F.col("fragment").isNotNull())
     n_groups = group_count(fragments.sparkSession, pending.count(), group_fragments)
     groups = pending.select("owner", "text_hash", "start", "fragment", F.pmod("tag", F.lit(n_groups)).alias("group"))
     found = groups.groupBy("group").applyInArrow(lambda group: _merge_group(length, group), _SPANS)
     spans = found.unionByName(fragments.where(F.col("fragment").isNull()).select(*_SPAN_COLUMNS))
+    spans = spans.union(copies.select("owner", "text_hash", F.lit(0), "n_bytes"))
     by_text = spans.repartition("owner", "text_hash").groupBy("owner", "text_hash")
     return stage(by_text.agg(merge_spans(F.collect_list(F.struct("start", "end"))).alias("removed")), "repeats")
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 50, group_fragments: int = GROUP_FRAGMENTS) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 50, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Add ``removed``, the maximal (start, end) runs of repeated UTF-8 bytes, and ``kept``, the other bytes.
 
     A byte is removed if it lies in a string of ``min_bytes`` that also occurs in a document with a smaller
     doc_id. Strings are judged on the input and never cross documents. A run can end inside a character, which
-    is why ``kept`` is binary. ``group_fragments`` sizes the work of one merge and does not change the result.
+    is why ``kept`` is binary. ``group_bytes`` sizes the work of one merge and does not change the result.
 
     A null text is empty, and texts of any length count whole. A null id is larger than all others. Rows that
     share an id, repeated rows among them, take nothing from each other. An empty table gives no rows. Input
@@ -163,8 +198,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, group_fragments: int =
         raise ValueError(f"min_bytes must lie between 1 and {MAX_LENGTH}")
     owner, text_hash = id_or_last().alias("owner"), F.xxhash64("text").alias("text_hash")
     texts = docs.select(owner, text_hash, F.col("text").cast("binary").alias("bytes"))
-    fragments = _split_hot_anchors(_candidate_fragments(texts, min_bytes), min_bytes, group_fragments)
-    runs = _repeated_runs(fragments, min_bytes, group_fragments)
+    texts = texts.where(F.length("bytes") >= min_bytes)
+    marked = _mark_copies(texts)
+    fragments = _candidate_fragments(texts, marked.where(~F.col("is_copy")), min_bytes)
+    group_fragments = group_bytes // min_bytes + 1
+    remedies = _combine_all_copies, partial(_single_windows, min_bytes)
+    fragments = _relieve_hot_anchors(fragments, group_fragments // 2, *remedies)
+    runs = _repeated_runs(fragments, marked.where("is_copy"), min_bytes, group_fragments)
 
     rows = docs.select(owner, text_hash, F.struct("*").alias("row"))
     rows = rows.join(runs.hint("shuffle_hash"), ["owner", "text_hash"], "left")

@@ -69,26 +69,33 @@ def test_every_window_lies_in_one_run_and_equal_windows_share_an_anchor(texts, l
     assert len(anchored) == len(dict(anchored))
 
 
-@pytest.mark.parametrize(("length", "group_fragments"), [(50, 20_000), (12, 5)], ids=["usual", "hot anchors"])
-def test_exactly_the_bytes_that_an_earlier_document_has_are_removed(spark, length, group_fragments):
+@pytest.mark.parametrize(("length", "group_bytes"), [(50, 1 << 20), (12, 48)], ids=["usual", "hot anchors"])
+def test_exactly_the_bytes_that_an_earlier_document_has_are_removed(spark, length, group_bytes):
     passage, edge, long_text = prose(1, 60), "".join(f"{number:02d}" for number in range(25)), prose(2, 30_000)
     texts = [
         *ODD_TEXTS,
         *(f"{prose(seed, 9)} {passage} {prose(-seed - 500, 9)}" for seed in range(10, 50)),
         *(edge, f"<{edge}>", f"[{edge[:49]}]", edge[:25], edge[25:], "a" * 70, f"é{edge}é", f"è{edge}è"),
         prose(3, 30) * 3,
+        *[prose(6, 20), f"copied {passage}", "short"] * 10,
         long_text,
         f"{long_text[-200:]} {long_text[:200]}",
     ]
     rows = [*enumerate(texts, -5), (None, passage), (None, prose(4, 30)), (None, prose(4, 30))]
     rows += [(900, prose(5, 30)), (900, prose(5, 30)), (900, passage), (2**40, prose(5, 30))]
-    found = records(remove_repeats(with_clashes(table(spark, reversed(rows))), length, group_fragments))
+    found = records(remove_repeats(with_clashes(table(spark, reversed(rows))), length, group_bytes))
     assert bag(
         (row["doc_id"], (row["text"] or "").encode(), tuple(pairs(row["removed"])), row["kept"]) for row in found
     ) == bag(brute_force(rows, length))
     assert_own_columns_kept(found, ["removed", "kept"])
 
 
+def test_a_large_group_of_copies_is_removed_when_nothing_can_be_broadcast(spark, at_scale):
+    text = prose(1, 20)
+    found = remove_repeats(table(spark, enumerate([text] * 40 + ["short"])))
+    assert bag(found.select("kept")) == {(text.encode(),): 1, (b"",): 39, (b"short",): 1}
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(table(spark, [])).isEmpty()
 
