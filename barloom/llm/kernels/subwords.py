@@ -65,10 +65,10 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _bag(text: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """One text's distinct buckets, and the share of its n-grams in each."""
+    """One text's distinct buckets, and how many of its n-grams fall in each, in the narrowest type."""
     occurrences = np.concatenate([[], *(buckets for _, buckets in features(text, settings))]).astype(np.int32)
     buckets, counts = np.unique(occurrences, return_counts=True)
-    return buckets, (counts / max(len(occurrences), 1)).astype(np.float32)
+    return buckets, counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
 def train(texts: pa.Array, labels: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,7 +84,8 @@ def train(texts: pa.Array, labels: np.ndarray, settings: Settings) -> tuple[np.n
     epochs = max(settings.epochs, settings.min_steps // max(len(bags), 1))
     order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
     for step, example in enumerate(order):
-        buckets, shares = bags[example]
+        buckets, counts = bags[example]
+        shares = counts / counts.sum(dtype=np.float32)
         vectors = embeddings.take(buckets, axis=0)
         hidden = shares @ vectors
         error = _softmax(hidden @ output + biases)
