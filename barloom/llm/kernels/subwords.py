@@ -18,7 +18,10 @@ _WORD_BYTES = byte_table(WHITE_SPACE, lower=False)
 
 @dataclass(frozen=True)
 class Settings:
-    """The features, the size of the model and the course of training."""
+    """The features, the size of the model and the course of training.
+
+    Few examples get more ``epochs``, up to ``max_epochs``, so as to reach ``min_steps``.
+    """
 
     word_grams: tuple[int, ...] = (1, 2)
     character_grams: tuple[int, ...] = (2, 3, 4)
@@ -27,6 +30,7 @@ class Settings:
     dimensions: int = 8
     epochs: int = 4
     min_steps: int = 8_000
+    max_epochs: int = 100
     learning_rate: float = 4.0
     seed: int = 42
 
@@ -81,7 +85,7 @@ def train(texts: pa.Array, labels: np.ndarray, settings: Settings) -> tuple[np.n
     output = random.normal(size=(settings.dimensions, 2)).astype(np.float32)
     biases = np.log(np.bincount(labels, minlength=2) + 1).astype(np.float32)
     bags = [_bag(texts[i : i + 1], settings) for i in range(len(texts))]
-    epochs = max(settings.epochs, settings.min_steps // max(len(bags), 1))
+    epochs = max(settings.epochs, min(settings.min_steps // max(len(bags), 1), settings.max_epochs))
     order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
     for step, example in enumerate(order):
         buckets, counts = bags[example]
