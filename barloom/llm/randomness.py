@@ -60,17 +60,18 @@ def _infer_encoding(token: Column) -> Column:
     return F.coalesce(*choices)
 
 
-def _uniformity(token: Column, alphabet: Column, cells: Column) -> Column:
-    """Pearson's test that each cell, a regular expression, holds its share of the token's characters."""
+def _cell(observed: Column, expected: Column) -> Column:
+    return F.struct(observed.alias("observed"), expected.alias("expected"))
 
-    def test(used: Column) -> Column:
-        def deviation(cell: Column) -> Column:
-            expected = F.regexp_count(alphabet, cell) / F.length(alphabet) * F.length(token)
-            return F.pow(F.regexp_count(token, cell) - expected, 2) / expected
 
-        return chi_squared_tail(array_sum(F.transform(used, deviation), "double"), F.size(used) - 1)
+def _uniformity(cells: Column) -> Column:
+    """Pearson's test of the cells that are expected to hold anything."""
+
+    def test(used: Column) -> Column:
+        deviations = F.transform(used, lambda cell: F.pow(cell["observed"] - cell["expected"], 2) / cell["expected"])
+        return chi_squared_tail(array_sum(deviations, "double"), F.size(used) - 1)
 
-    return bind(F.filter(cells, lambda cell: F.regexp_like(alphabet, cell)), test)
+    return bind(F.filter(cells, lambda cell: cell["expected"] > 0), test)
 
 
 def _lag_test(scores: Column) -> Column:
@@ -81,15 +82,16 @@ def _lag_test(scores: Column) -> Column:
 
 
 def _p_values(token: Column, alphabet: Column) -> Column:
-    k = F.length(alphabet)
-    symbols = F.transform(F.split(alphabet, ""), lambda symbol: F.concat(F.lit("["), symbol, F.lit("]")))
-    partitions = F.array(symbols, F.lit(list(CHARACTER_CLASSES)))
+    n, k = F.octet_length(token), F.octet_length(alphabet)
+    symbols = F.transform(F.split(alphabet, ""), lambda c: _cell(n - F.octet_length(F.replace(token, c)), n / k))
+    classes = (
+        _cell(F.regexp_count(token, pattern), n / k * F.regexp_count(alphabet, pattern))
+        for pattern in map(F.lit, CHARACTER_CLASSES)
+    )
     scores = F.transform(F.split(token, ""), lambda c: (F.instr(alphabet, c) - (k + 1) / 2) / F.sqrt((k * k - 1) / 12))
     # Every change of sign ends a run, so the lag test of the signs is the runs test about the median.
     series = bind(scores, lambda x: F.array(F.transform(x, lambda score: F.signum(score)), x))
-    return F.concat(
-        F.transform(partitions, lambda cells: _uniformity(token, alphabet, cells)), F.transform(series, _lag_test)
-    )
+    return F.concat(F.transform(F.array(symbols, F.array(*classes)), _uniformity), F.transform(series, _lag_test))
 
 
 def randomness_tests(token: Column) -> Column:
