@@ -15,7 +15,7 @@ from barloom.llm.kernels.arrays import binary_array, flat_bytes, offsets_of, tex
 from barloom.llm.kernels.words import SPACE, WHITE_SPACE, byte_table, split_words
 
 MAX_REMEMBERED_WORDS = 1 << 20
-TEXT_BYTES_AT_ONCE = 8 << 20
+TEXT_BYTES_AT_ONCE = 4 << 20
 _LEARNED_BYTES_AT_ONCE = 2_048
 _WORD_BYTES = byte_table(WHITE_SPACE, lower=False)
 

@@ -42,6 +42,8 @@ def _encode(definition: Broadcast, by_word: bool, end_id: int, dtype: str, batch
         encoder = encoder or Encoder(definition.value, by_word, end_id, dtype)
         for part in text_slices(batch["text"], TEXT_BYTES_AT_ONCE):
             yield batch[part].drop_columns("text").append_column("ids", encoder.encode(batch["text"][part]))
+            # Arrow would keep the freed word tables for as long as Spark keeps the worker.
+            pa.default_memory_pool().release_unused()
 
 
 def _tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> tuple[DataFrame, str]:
