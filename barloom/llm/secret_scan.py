@@ -6,6 +6,8 @@ the randomness tests show that it is not random.
 
 from __future__ import annotations
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,13 @@ from barloom.llm.spans import bind, find_matches, merge_spans, replace_runs
 KINDS = ("assign", "access", "hex", "random")
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 MIN_ASSIGNED_LENGTH = 6
+ASSIGNED_VALUE = rf"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{{{MIN_ASSIGNED_LENGTH}}}"""
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_KEY = "[0-9a-f]{24,}"
-LONG_TOKEN = "[A-Za-z0-9+/_-]{20,}"
+
+# Java looks listed characters up in a table but tries ranges one by one. Looking behind spares rescanning each word.
+TOKEN_CHARACTER = f"[{ascii_letters}{digits}+/_-]"
+LONG_TOKEN = f"(?<!{TOKEN_CHARACTER}){TOKEN_CHARACTER}{{20,}}"
 
 # P-values are counted on a logarithmic grid: at level l, p is at most 10 ** (-l / LEVELS_PER_DECADE).
 LEVELS_PER_DECADE = 16
@@ -54,6 +60,11 @@ def clearing_levels(docs: DataFrame, rate: float) -> dict[str, int]:
     return dict(histogram.where("is_significant").groupBy("family").agg(F.min("level")).collect())
 
 
+def _may_hold_secrets(text: Column) -> Column:
+    """False only for texts without any: an assignment holds an assigned value, and every key lies in a long token."""
+    return text.rlike(ASSIGNED_VALUE) | text.rlike(LONG_TOKEN)
+
+
 def _secrets(text: Column, levels: dict[str, int]) -> Column:
     thresholds = F.map_from_arrays(
         F.lit(list(levels)).cast("array<string>"), F.lit(list(levels.values())).cast("array<long>")
@@ -79,7 +90,8 @@ def _secrets(text: Column, levels: dict[str, int]) -> Column:
         )
 
     ordered = F.sort_array(F.flatten(F.transform(by_kind, sortable)))
-    return F.transform(ordered, lambda x: x.withField("kind", F.lit(list(KINDS))[x["kind"]]))
+    named = F.transform(ordered, lambda x: x.withField("kind", F.lit(list(KINDS))[x["kind"]]))
+    return F.when(_may_hold_secrets(text), named).otherwise(F.array())
 
 
 def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:

@@ -63,6 +63,16 @@ def test_pattern_spans_are_those_of_a_plain_search(spark):
     assert_own_columns_kept(found, ["secrets"])
 
 
+def test_the_shortest_secret_of_each_kind_is_found_alone_whatever_surrounds_it(spark):
+    shortest = ["token:a.b.c.", "SECRET' =  '======", f"AKIA{'Z' * 16}", "f" * 24]
+    edges = ["", " ", "\n", "😀", "x"]
+    texts = [f"{a}{secret[:cut]}{b}" for secret in shortest for cut in (None, -1) for a in edges for b in edges]
+    for row in records(scan_secrets(table(spark, enumerate(texts)))):
+        assert [span for span in row["secrets"] if span["kind"] != "random"] == pattern_spans(row["text"])
+    alone = table(spark, [(1, f"😀{key(1, ALPHABETS['base62'], 20)}")])
+    assert scan_secrets(alone).first().secrets == [(1, "random", 21)]
+
+
 def test_random_keys_of_every_encoding_are_found_and_ordinary_tokens_are_not(spark):
     keys = [key(seed, alphabet, 24 + seed) for alphabet in ALPHABETS.values() for seed in range(30)]
     docs = table(spark, enumerate(f"ü {token} ." for token in [*keys, *ORDINARY * 5]))
