@@ -38,6 +38,8 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 # A name like "has-sidebar" describes the layout around an element, not the element.
 _WORD = re.compile(r"(?:has|with|no)[-_][\w-]+|[a-z]+")
+# On an article, a name like "tag-cookies" tells what it is about.
+_TOPIC = re.compile(r"(?<![\w-])(?:category|tag)-[\w-]+", re.IGNORECASE)
 
 # Inside an article's own header, only the headings are content.
 _ARTICLE_HEADER = FURNITURE + 1
@@ -48,6 +50,8 @@ def _zone(name: str, attributes: str, outer: int) -> int:
         return IN_ARTICLE
     if outer == FURNITURE or name in FURNITURE_TAGS:
         return FURNITURE
+    if name == "article":
+        attributes = _TOPIC.sub("", attributes)
     is_page = name in ("html", "body")
     words = set(_WORD.findall(" ".join(_NAMES.findall(attributes.lower())))) if attributes and not is_page else ()
     if not FURNITURE_WORDS.isdisjoint(words):

@@ -101,3 +101,13 @@ def test_the_text_of_every_crawled_page_is_its_article(spark, medium_tables):
     pages = spark.read.parquet(f"{medium_tables}/pages.parquet").collect()
     expected = [(page.page_id, article(page.html), len(article(page.html))) for page in pages]
     assert bag(queries.page_texts(spark, medium_tables)["page_id", "text", "n_chars"]) == bag(expected)
+
+
+def test_the_topics_of_an_article_do_not_make_it_furniture(spark):
+    html = (
+        '<div class="category-menu"><p>Cakes</p></div>'
+        '<article class="post tag-cookies category-social"><p>Bake them.</p></article>'
+        '<article class="comment tag-cookies"><p>Tasty!</p></article>'
+    )
+    pages = spark.createDataFrame([(1, "https://example.org/a", html)], "page_id long, url string, html string")
+    assert extract_main_text(pages).first().text == "Bake them."
