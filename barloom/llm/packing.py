@@ -128,9 +128,15 @@ def pack_documents(
     return placed.drop("row_id", "digest").mapInArrow(partial(_cut_pieces, rounds, window, dtype), _PIECES)
 
 
-def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """(sequence_id, ids, piece_lengths) of ``pack_documents``' pieces: what a trainer reads, before padding."""
+def assemble_sequences(pieces: DataFrame, pad_to: int = 0, pad_id: int = 0) -> DataFrame:
+    """(sequence_id, ids, piece_lengths) of ``pack_documents``' pieces: what a trainer reads.
+
+    A sequence of fewer than ``pad_to`` tokens is filled up with ``pad_id``, and a longer one stays whole. Padding
+    is whatever lies beyond the sum of ``piece_lengths``.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
     ids = F.array_join(F.col("pieces.ids").cast("array<string>"), "").cast("binary")
-    sequences = pieces.groupBy("sequence_id").agg(in_order)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.length").alias("piece_lengths"))
+    sequences = pieces.groupBy("sequence_id").agg(in_order).withColumn("ids", ids)
+    pad = pad_id.to_bytes(4, "little")
+    padded = F.rpad("ids", F.greatest(F.length("ids"), F.lit(pad_to * len(pad))), F.lit(pad))
+    return sequences.select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("piece_lengths"))

@@ -108,6 +108,15 @@ def test_weights_hold_in_every_sequence_until_a_source_runs_out(spark):
     assert mixtures(pieces) == [{"a": 25, "b": 50, "c": 25}] * 12 + [{"a": 50, "c": 50}] * 6
 
 
+@pytest.mark.parametrize("pad_to, n_pads", [(8, 5), (2, 0)])
+def test_padding_fills_the_short_sequence_and_cuts_none(spark, tokenizer, pad_to, n_pads):
+    pieces = pack_documents(table(spark, [(1, "a " * 10, "web")], DOCS), default_tokenizer_file(), 8)
+    sequences = sorted(assemble_sequences(pieces, pad_to, pad_id=40_000).collect())
+    ids = ids_of(tokenizer, "a " * 10)
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in sequences] == [ids[:8], ids[8:] + [40_000] * n_pads]
+    assert [sum(row.piece_lengths) for row in sequences] == [8, 3]
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert pack_documents(table(spark, [], DOCS), default_tokenizer_file()).isEmpty()
 
