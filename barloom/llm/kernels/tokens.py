@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from itertools import chain
-from operator import itemgetter
 from string import ascii_letters, punctuation
 
 import numpy as np
@@ -16,11 +15,12 @@ from barloom.llm.kernels.words import SPACE, WHITE_SPACE, byte_table, split_word
 
 MAX_REMEMBERED_WORDS = 1 << 20
 TEXT_BYTES_AT_ONCE = 4 << 20
-_LEARNED_BYTES_AT_ONCE = 2_048
 _WORD_BYTES = byte_table(WHITE_SPACE, lower=False)
 
 _CHARACTER_NORMALIZERS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents"}
 _COLLAPSE_WHITE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+# The letters of one or two UTF-8 bytes. No two of them compose into one character.
+_SHORT_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x800))))
 _PROBE = "It's 10 ,\tsaid  Émile 's\r\nΟΔΟΣ ́x\x0b1\x0c2 !? 中 文"
 
 
@@ -57,11 +57,40 @@ def _detachable_marks(tokenizer: Tokenizer) -> str:
     return "".join(mark for mark in punctuation if tokenizer.pre_tokenizer and mark not in reserved and is_cut(mark))
 
 
-def _detach(texts: pa.Array, marks: str) -> pa.Array:
+def _plain_letters(tokenizer: Tokenizer) -> dict[str, str]:
+    """How the model sees each letter that is respelled on its own and never cut from other such letters.
+
+    A word of these needs no normalizer and no pre-tokenizer, which cost several times as much as the model.
+    There are none if the tokenizer marks or cuts runs of letters, or could find an added token in one.
+    """
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    if not tokenizer.pre_tokenizer:
+        return {}
+    spelling = {letter: found[0] for letter in _SHORT_LETTERS if len(found := pieces(letter)) == 1}
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(token.normalized or set(token.content) <= spelling.keys() for token in added):
+        return {}
+    return spelling if pieces("".join(spelling) * 2) == ["".join(spelling.values()) * 2] else {}
+
+
+def _letter_endings(letters: str) -> np.ndarray:
+    """For any two consecutive bytes, whether they end in one of these short letters."""
+    endings = np.zeros((256, 256), bool)
+    for letter in letters:
+        endings[..., *letter.encode()] = True
+    return endings
+
+
+def _detach(texts: pa.Array, marks: str, letter_endings: np.ndarray) -> pa.Array:
     """Put a space between a letter and a mark that follows it, which leaves far fewer distinct words."""
     data, offsets = flat_bytes(texts)
-    table = bytes((chr(byte) in marks) - (chr(byte) in ascii_letters) + 1 for byte in range(256))
-    cuts = np.flatnonzero(np.diff(np.frombuffer(data.tobytes().translate(table), np.int8)) == 2) + 1
+    table = bytes(chr(byte) in marks for byte in range(256))
+    cuts = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(table), bool)) + 1
+    cuts = cuts[letter_endings[data[cuts - 2], data[cuts - 1]]]
     return binary_array(np.insert(data, cuts, SPACE), offsets + cuts.searchsorted(offsets))
 
 
@@ -73,28 +102,35 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        spelling = _plain_letters(self._tokenizer)
+        self._model, self._letters, self._spelling = self._tokenizer.model, set(spelling), str.maketrans(spelling)
         self._marks = _detachable_marks(self._tokenizer)
+        self._letter_endings = _letter_endings("".join(spelling) or ascii_letters)
         self._forget()
 
     def _forget(self) -> None:
         self._words, self._ids, self._sizes = pa.array([], pa.binary()), np.empty(0, self._dtype), np.empty(0, np.int64)
 
-    def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and how many each has."""
-        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _flatten(self, lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all lists end to end, and how many each has."""
         return np.fromiter(chain.from_iterable(lists), self._dtype), np.fromiter(map(len, lists), np.int64)
 
+    def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return self._flatten([encoding.ids for encoding in encodings])
+
+    def _word_ids(self, word: str) -> list[int]:
+        if self._letters.issuperset(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._spelling))]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
     def _learn(self, words: pa.Array) -> None:
-        """Remember the ids of new words. One call of the tokenizer takes many, and their spaces tell them apart."""
-        ids, sizes = [self._ids], [self._sizes]
-        for part in text_slices(words, _LEARNED_BYTES_AT_ONCE):
+        """Remember the ids of new words, each of which ends in a space."""
+        learned = [(self._ids, self._sizes)]
+        for part in text_slices(words):
             line = flat_bytes(words[part])[0].tobytes().decode(errors="replace")
-            encoding = self._tokenizer.encode(line, add_special_tokens=False)
-            token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
-            word_ends = np.flatnonzero(np.frombuffer(line.encode("utf-32-le"), "<u4") == SPACE)
-            ids.append(np.array(encoding.ids, self._dtype))
-            sizes.append(np.diff(token_starts.searchsorted(word_ends), prepend=0))
-        self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes)
+            learned.append(self._flatten([self._word_ids(word) for word in line.split(" ")[:-1]]))
+        self._ids, self._sizes = map(np.concatenate, zip(*learned))
 
     def _number(self, words: list[pa.Array]) -> list[np.ndarray]:
         """Each word's number among the remembered ones, after the new ones have been tokenized and added."""
@@ -114,7 +150,7 @@ class Encoder:
         if not self._by_word:
             tokenized = (self._tokenize(part.fill_null("").to_pylist()) for part in parts)
             return pa.concat_arrays([self._finish(ids, offsets_of(sizes)) for ids, sizes in tokenized])
-        split = (split_words(_detach(part, self._marks), _WORD_BYTES) for part in parts)
+        split = (split_words(_detach(part, self._marks, self._letter_endings), _WORD_BYTES) for part in parts)
         words, firsts = zip(*((binary_array(some.data, some.bounds), some.first) for some in split))
         numbered, encoded = self._number(words), []
         starts = offsets_of(self._sizes)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from barloom.llm import queries
 from barloom.llm.corpus import default_tokenizer_file
@@ -20,7 +20,7 @@ from barloom.llm.packing import assemble_sequences, pack_documents
 from tests.llm.corpora import ODD_TEXTS, bag, prose, records, table, with_clashes
 
 DOCS = "doc_id long, text string, source string"
-AWKWARD_TEXTS = st.lists(st.sampled_from([*"aΣİ1's.,=< \n\x1c\x85\u0301\u0338", "<|endoftext|>"])).map("".join)
+AWKWARD_TEXTS = st.lists(st.sampled_from([*"aÉßяΣİ1's.,=< \n\x1c\x85\u0301\u0338", "<|endoftext|>"])).map("".join)
 QUEUES = st.tuples(st.lists(st.integers(1, 15), min_size=1, max_size=4), st.integers(1, 30))
 
 
@@ -63,6 +63,26 @@ def test_tokenizing_word_by_word_changes_no_id(tokenizer, encoder, texts):
     assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == [ids_of(tokenizer, text) for text in texts]
 
 
+def test_every_short_character_has_its_ids_in_every_place_of_a_word(tokenizer, encoder):
+    texts = [f"{c} {c}a A{c} a{c}{c}z {c}. {c}'s é{c}!? {c}\u0301," for c in map(chr, range(0x900))]
+    encoded = encoder.encode(pa.array(texts)).to_pylist()
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == [ids_of(tokenizer, text) for text in texts]
+
+
+@pytest.mark.parametrize("change", ["added word", "short runs", "decomposed accents", "no normalizer"])
+def test_words_of_letters_follow_an_unusual_tokenizer(change):
+    unusual = Tokenizer.from_file(default_tokenizer_file())
+    if change == "added word":
+        unusual.add_tokens(["zzqu"])
+    elif change == "short runs":
+        unusual.pre_tokenizer = pre_tokenizers.Split(Regex(r"\p{L}{1,5}|\S"), "removed", invert=True)
+    else:
+        unusual.normalizer = normalizers.NFD() if change == "decomposed accents" else None
+    texts = ["aZZQUb buzzquiz", "Übergrößenträger, café. Été", "internationalization's", "."]
+    encoded = tokens.Encoder(unusual.to_str(), True, 1, "<u2").encode(pa.array(texts)).to_pylist()
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == [ids_of(unusual, text) for text in texts]
+
+
 @settings(deadline=None)
 @given(st.lists(QUEUES, min_size=1, max_size=4), st.integers(1, 12))
 def test_places_are_those_of_playing_every_round(queues, round_tokens):
