@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+from math import comb
+
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh64_intdigest
@@ -11,6 +14,7 @@ from barloom.llm.kernels.words import WHITE_SPACE, byte_table, split_words
 
 SEED = 42
 COMPARED_AT_ONCE = 1 << 16
+MAX_LANE_MASKS = 64
 _WORD_BYTES = byte_table(WHITE_SPACE, lower=True)
 
 
@@ -40,6 +44,19 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return result
 
 
+def lane_masks(radius: int, n_lanes: int) -> list[int]:
+    """Signed 64-bit masks, under at least one of which any two fingerprints within the radius are equal.
+
+    Each mask leaves enough bits to tell ``n_lanes`` lanes apart, unless that took over ``MAX_LANE_MASKS`` masks.
+    Lanes are then fuller than wanted, which costs comparisons but no link.
+    """
+    kept = 1
+    while 1 << 64 // (radius + kept) * kept < n_lanes and comb(radius + kept + 1, radius) <= MAX_LANE_MASKS:
+        kept += 1
+    fields = [sum(1 << int(bit) for bit in bits) for bits in np.array_split(np.arange(64), radius + kept)]
+    return np.array([sum(chosen) for chosen in combinations(fields, kept)], np.uint64).view(np.int64).tolist()
+
+
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Join the sets of each left and right node. Every node points straight at the smallest of its set."""
     while (apart := roots[left] != roots[right]).any():

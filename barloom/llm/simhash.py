@@ -3,9 +3,10 @@
 A tile holds distinct fingerprints of one population count. Two fingerprints differ in at least as many bits as
 their counts do, so pairs of tiles whose counts differ by more than the radius are never formed.
 
-That alone would leave the work quadratic, so tiles are also confined to lanes. Cut into radius + 1 fields, two
-close fingerprints agree on a whole field; each field hashes a fingerprint to one lane, and the number of lanes
-grows with the corpus. No link is lost either way.
+That alone would leave the work quadratic, so tiles are also confined to lanes. Cut into radius + k fields, two
+close fingerprints agree on k whole fields (Manku, Jain and Das Sarma, 2007), so each choice of k fields hashes a
+fingerprint to one lane. The number of lanes grows with the corpus, and k rises above 1 when a single field has
+too few values to fill them. No link is lost either way.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.kernels.fingerprints import fingerprints, spanning_links
+from barloom.llm.kernels.fingerprints import fingerprints, lane_masks, spanning_links
 from barloom.llm.rows import LAST_ID, id_or_last
 from barloom.operators.components import connected_components
 from barloom.operators.skew import join_side
@@ -43,12 +44,9 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     return fingerprint(text)
 
 
-def _lanes(fingerprint: Column, radius: int, lanes_per_field: int) -> Column:
-    lanes = []
-    for field, bits in enumerate(np.array_split(np.arange(64), radius + 1)):
-        value = F.shiftrightunsigned(F.shiftleft(fingerprint, int(bits[0])), 64 - len(bits))
-        lanes.append(F.pmod(F.xxhash64(value), F.lit(lanes_per_field)) + field * lanes_per_field)
-    return F.array(*lanes)
+def _lanes(fingerprint: Column, radius: int, lanes_per_mask: int) -> Column:
+    keys = (F.xxhash64(fingerprint.bitwiseAND(mask)) for mask in lane_masks(radius, lanes_per_mask))
+    return F.array(*(F.pmod(key, F.lit(lanes_per_mask)) + i * lanes_per_mask for i, key in enumerate(keys)))
 
 
 def _tile_pairs(cells: DataFrame, radius: int) -> DataFrame:

@@ -9,8 +9,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
-from barloom.llm import queries
-from barloom.llm.kernels.fingerprints import fingerprints
+from barloom.llm import queries, simhash
+from barloom.llm.kernels.fingerprints import MAX_LANE_MASKS, fingerprints, lane_masks
 from barloom.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
 from tests.llm.corpora import ODD_TEXTS, assert_own_columns_kept, bag, prose, records, table, with_clashes
 
@@ -40,8 +40,27 @@ def test_fingerprints_follow_their_definition(texts):
     assert fingerprints(pa.array(texts, pa.string()), 3).tolist() == [signed(fingerprint(text)) for text in texts]
 
 
-@pytest.mark.parametrize(("radius", "lane_rows", "tile_rows"), [(3, 50, 4), (0, 1_000, 1_000)])
-def test_no_link_is_lost_between_lanes_or_tiles(spark, radius, lane_rows, tile_rows):
+@given(st.sets(st.integers(0, 63), max_size=63), st.integers(0, 40))
+def test_close_fingerprints_are_equal_under_some_lane_mask(differing, lane_bits):
+    masks = lane_masks(len(differing), 1 << lane_bits)
+    assert len(masks) <= MAX_LANE_MASKS
+    assert any(mask & sum(1 << bit for bit in differing) == 0 for mask in masks)
+
+
+@pytest.mark.parametrize(("n_fingerprints", "n_masks"), [(1, 4), (10**9, 4), (10**11, 10), (10**13, 20)])
+def test_lanes_keep_their_size_as_the_corpus_grows(n_fingerprints, n_masks):
+    n_lanes = n_fingerprints // simhash.LANE_ROWS + 1
+    masks = lane_masks(3, n_lanes)
+    assert len(masks) == n_masks
+    assert all(1 << (mask % 2**64).bit_count() >= n_lanes for mask in masks)
+
+
+@pytest.mark.parametrize(
+    ("radius", "lane_rows", "tile_rows", "is_huge"), [(3, 50, 4, False), (3, 50, 4, True), (0, 1_000, 1_000, False)]
+)
+def test_no_link_is_lost_between_lanes_or_tiles(spark, monkeypatch, radius, lane_rows, tile_rows, is_huge):
+    if is_huge:
+        monkeypatch.setattr(simhash, "lane_masks", lambda radius, _: lane_masks(radius, 1 << 22))
     rng, values = random.Random(1), [0, 7, 2**64 - 1, 2**63 - 1]
     for _ in range(30):
         values.append(rng.getrandbits(64))
