@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from barloom.llm.kernels.windows import WindowSet, index_windows, scan
 from barloom.llm.prefix_sums import prefix_sums
-from barloom.llm.rows import unpack_row
+from barloom.llm.rows import rewrite_text, unpack_row
 from barloom.llm.spans import covered_length, merge_spans, replace_runs
 from barloom.session import materialize
 
@@ -94,14 +94,16 @@ def decontaminate(
     remove: str = "documents",
     window_words: int = 10,
     max_broadcast_bytes: int = MAX_BROADCAST_TEXT_BYTES,
+    length_column: str | None = None,
 ) -> DataFrame:
     """Remove the ``"documents"`` that ``find_contamination`` marks, or only the ``"spans"`` from their texts.
 
-    The columns stay the same, and so do all rows without a hit.
+    The columns stay the same, and so do all rows without a hit. Where a text loses a span, ``length_column`` is
+    set to its new length. Spans are found in the input: the words that meet at a cut are not scanned again.
     """
     if remove not in ("documents", "spans"):
         raise ValueError("remove must be 'documents' or 'spans'")
     scanned = _scan_corpus(docs, benchmark, window_words, max_broadcast_bytes)
     if remove == "documents":
         return scanned.where(F.size("hits.spans") == 0).select("row.*")
-    return unpack_row(scanned, {"text": replace_runs(F.col("row.text"), merge_spans(F.col("hits.spans")), "")})
+    return rewrite_text(scanned, replace_runs(F.col("row.text"), merge_spans(F.col("hits.spans")), ""), length_column)

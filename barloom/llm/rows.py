@@ -18,6 +18,15 @@ def unpack_row(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def rewrite_text(rows: DataFrame, text: Column, length_column: str | None) -> DataFrame:
+    """``unpack_row`` with a new ``text``. Where that differs from the old one, ``length_column`` follows it."""
+    changed = {"text": F.col("text")}
+    if length_column:
+        new_length = F.when(F.col("text") != F.col("row.text"), F.length("text"))
+        changed[length_column] = F.coalesce(new_length, F.col("row")[length_column])
+    return unpack_row(rows.select("row", text.alias("text")), changed)
+
+
 def id_or_last(name: str = "doc_id") -> Column:
     """An id as a long that is never null: a missing one is larger than all others."""
     return F.coalesce(F.col(name).cast("long"), F.lit(LAST_ID))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.llm.randomness import randomness_tests
-from barloom.llm.rows import unpack_row
+from barloom.llm.rows import rewrite_text
 from barloom.llm.spans import bind, find_matches, merge_spans, replace_runs
 
 KINDS = ("assign", "access", "hex", "random")
@@ -114,9 +114,5 @@ def redact_secrets(
     Where a text changes, ``length_column`` is set to its new length. All else stays as it is, nulls too.
     """
     runs = merge_spans(_secrets(F.col("text"), clearing_levels(docs, false_discovery_rate)))
-    redacted = docs.select(F.struct("*").alias("row"), replace_runs(F.col("text"), runs, mask).alias("text"))
-    changed = {"text": F.col("text")}
-    if length_column:
-        new_length = F.when(F.col("text") != F.col("row.text"), F.length("text"))
-        changed[length_column] = F.coalesce(new_length, F.col("row")[length_column])
-    return unpack_row(redacted, changed)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return rewrite_text(rows, replace_runs(F.col("text"), runs, mask), length_column)

@@ -66,6 +66,15 @@ def test_spans_or_whole_documents_are_removed(spark):
     assert bag(decontaminate(docs, benchmark, "spans", 3)) == bag(enumerate([None, "clean é", "😀 () é ü b"]))
 
 
+def test_the_length_column_follows_only_the_texts_that_lose_a_span(spark):
+    rows = [(0, None, None), (1, "clean é", 99), (2, "😀 b c d é", 9), (3, "b c d", None)]
+    docs = with_clashes(table(spark, rows, "doc_id long, text string, n_chars long"))
+    cut = records(decontaminate(docs, table(spark, [(1, "b c d")], ITEMS), "spans", 3, length_column="n_chars"))
+    expected = [(None, None), ("clean é", 99), ("😀  é", 4), ("", 0)]
+    assert bag((row["text"], row["n_chars"]) for row in cut) == bag(expected)
+    assert_own_columns_kept(cut)
+
+
 def test_empty_tables(spark):
     assert decontaminate(table(spark, [(1, "text")]), table(spark, [], ITEMS)).count() == 1
     assert find_contamination(table(spark, []), table(spark, [(1, "text")], ITEMS)).isEmpty()
