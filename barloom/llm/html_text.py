@@ -1,8 +1,9 @@
 """Extract the main text of web pages by taking away what they share with their nearest neighbours.
 
 Pages that lie close together in a site's URLs are mostly made from one template. Each page is paired with the
-two of its host whose paths are nearest. Their lines are aligned by longest common subsequence, and a line that
-aligns in both pairings is deleted: asking twice keeps a chance match or a near copy from costing an article.
+two of its host whose paths are nearest, passing over its copies, its near copies and pages that share no line
+with it. Their lines are aligned by longest common subsequence, and a line that aligns in both pairings is
+deleted: asking twice keeps a chance match from costing an article.
 
 Differencing cannot see furniture that changes from page to page, such as adverts and comments, and it would
 cut a sentence that articles really share. So the markup corrects the verdict: a paragraph of an <article> or
@@ -15,7 +16,6 @@ the text itself is shuffled once, compressed.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from os.path import commonprefix
 
 import pyarrow as pa
 import zstandard
@@ -26,17 +26,14 @@ from xxhash import xxh64_intdigest
 
 from barloom.llm.kernels.alignment import aligned_positions
 from barloom.llm.kernels.markup import FURNITURE, IN_ARTICLE, PROSE, UNMARKED, text_lines
-from barloom.llm.prefix_sums import prefix_sums
+from barloom.llm.page_partners import pair_pages
 from barloom.llm.staging import stage
 
 BLOCK_PAGES = 256
-N_PARTNERS = 2
 
 _URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]*?)(?::[0-9]*)?(?:([/?][^#]*)|#|$)"
-_KEY = pa.struct({"page_id": pa.int64(), "digest": pa.int64()})
-_OUTLINE = pa.struct({"hashes": pa.list_(pa.int64()), "zones": pa.binary()})
+_OUTLINE = pa.struct({"hashes": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32())})
 _PACKED = pa.struct({"lines": pa.binary(), "zones": pa.binary()})
-_SHARED = pa.schema({"key": _KEY, "shared": pa.list_(pa.int32())})
 _MAIN = pa.struct({"text": pa.string(), "n_shared_lines": pa.int64(), "n_marked_lines": pa.int64()})
 
 
@@ -44,9 +41,16 @@ def _each_page(pages: pa.Array) -> Iterator[tuple[list[str], bytes]]:
     return (text_lines(html.as_py() or "") for html in pages)
 
 
+def _hashes(lines: list[str]) -> list[int]:
+    return [xxh64_intdigest(line.encode()) >> 1 for line in lines]
+
+
 def _outline(pages: pa.Array) -> pa.Array:
-    hashed = (([xxh64_intdigest(line.encode()) >> 1 for line in lines], zones) for lines, zones in _each_page(pages))
-    return pa.array(hashed, _OUTLINE)
+    outlines = (
+        (_hashes(lines), [0 if zone == FURNITURE else len(line) for line, zone in zip(lines, zones)])
+        for lines, zones in _each_page(pages)
+    )
+    return pa.array(outlines, _OUTLINE)
 
 
 def _pack(pages: pa.Array) -> pa.Array:
@@ -54,38 +58,19 @@ def _pack(pages: pa.Array) -> pa.Array:
     return pa.array(((compress("\n".join(lines).encode()), zones) for lines, zones in _each_page(pages)), _PACKED)
 
 
-def _shared_lines(page: dict, nearby: list[dict]) -> list[int]:
-    """The page's lines that align with all its partners. A page that leaves it nothing is a copy, no partner."""
-
-    def remoteness(other: dict) -> tuple[int, int]:
-        return -len(commonprefix([page["path"], other["path"]])), abs(other["rank"] - page["rank"])
-
-    siblings = [other for other in nearby if other is not page and other["host"] == page["host"]]
-    body = {i for i, zone in enumerate(page["zones"]) if zone != FURNITURE}
-    alignments = []
-    for other in sorted(siblings, key=remoteness):
-        aligned = set(aligned_positions(page["hashes"], other["hashes"]))
-        if aligned and not body <= aligned:
-            alignments.append(aligned)
-        if len(alignments) == N_PARTNERS:
-            break
-    return sorted(set.intersection(*alignments)) if alignments else []
+def _shared_lines(lines: list[str], pairings: list[list[int]] | None) -> set[int]:
+    """The numbers of the lines that align in all of a page's pairings."""
+    if not pairings:
+        return set()
+    hashes = _hashes(lines)
+    return set.intersection(*(set(aligned_positions(hashes, common)) for common in set(map(tuple, pairings))))
 
 
-def _difference_block(block: pa.Table) -> pa.Table:
-    pages = block.sort_by("rank").to_pylist()
-    verdicts = [
-        {"key": page["key"], "shared": _shared_lines(page, pages[max(i - N_PARTNERS, 0) : i + N_PARTNERS + 1])}
-        for i, page in enumerate(pages)
-        if page["is_own"]
-    ]
-    return pa.Table.from_pylist(verdicts, _SHARED)
-
-
-def _main_text(packed: pa.Array, shared_lines: pa.Array) -> pa.Array:
+def _main_text(packed: pa.Array, pairings: pa.Array) -> pa.Array:
     decompress, results = zstandard.ZstdDecompressor().decompress, []
-    for page, shared in zip(packed.to_pylist(), shared_lines.to_pylist()):
-        lines, zones, shared = decompress(page["lines"]).decode().split("\n"), page["zones"], set(shared or ())
+    for page, paired in zip(packed.to_pylist(), pairings.to_pylist()):
+        lines, zones = decompress(page["lines"]).decode().split("\n"), page["zones"]
+        shared = _shared_lines(lines, paired)
         remaining = [i for i, zone in enumerate(zones) if i not in shared or zone == PROSE]
         wanted = {IN_ARTICLE, PROSE}.intersection(zones) or {UNMARKED}
         kept = [lines[i] for i in remaining if zones[i] in wanted]
@@ -94,18 +79,12 @@ def _main_text(packed: pa.Array, shared_lines: pa.Array) -> pa.Array:
 
 
 def _shared_with_neighbours(pages: DataFrame, key: Column, block_pages: int) -> DataFrame:
-    """(key, shared line numbers). Each block of pages also gets the few on either side of it."""
+    """(key, pairings): the hashes of the lines that a page shares with each of its partners."""
     host, path = (F.regexp_extract(F.trim("url"), _URL, group) for group in (1, 2))
     outline = F.arrow_udf(_outline, from_arrow_type(_OUTLINE))("html").alias("outline")
     outlines = pages.where(host != "").select(F.lower(host).alias("host"), path.alias("path"), key, outline)
     outlines = stage(outlines.select("host", "path", "key", "outline.*").distinct(), "outlines")
-    ranked = prefix_sums(outlines.select("host", "path", "key"), ["host", "path", "key"], F.lit(1))
-
-    own, before, after = (F.floor((F.col("rank") + shift) / block_pages) for shift in (0, -N_PARTNERS, N_PARTNERS))
-    blocks = outlines.join(ranked.select("row.key", "rank"), "key")
-    blocks = blocks.withColumn("block", F.explode(F.sequence(before, after)))
-    blocks = blocks.withColumn("is_own", F.col("block") == own).groupBy("block")
-    return stage(blocks.applyInArrow(_difference_block, from_arrow_schema(_SHARED)), "shared-lines")
+    return pair_pages(outlines, block_pages)
 
 
 def extract_main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataFrame:
@@ -115,6 +94,9 @@ def extract_main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataF
     space collapsed. The counts are of the lines deleted by differencing, and then because of their markup.
     ``block_pages`` sizes a unit of work and does not change the result.
 
+    Pages of a host whose common lines make up nine tenths of the text of each, furniture aside, are near copies.
+    They are differenced against each other only if the host has no other partner for them.
+
     Null html, or html without text, gives an empty text, and long pages are read and aligned whole. A page
     without a host or without siblings is judged by its markup alone. Pages with equal URLs are ordered by id.
     Repeated rows count as one page and each gets its result. Other columns are ignored, and an empty table
@@ -124,5 +106,5 @@ def extract_main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataF
     key = F.struct(F.col("page_id").cast("long").alias("page_id"), digest).alias("key")
     packed = pages.select(key, "url", F.arrow_udf(_pack, from_arrow_type(_PACKED))("html").alias("packed"))
     judged = packed.join(_shared_with_neighbours(pages, key, block_pages).hint("shuffle_hash"), "key", "left")
-    main = F.arrow_udf(_main_text, from_arrow_type(_MAIN))("packed", "shared")
+    main = F.arrow_udf(_main_text, from_arrow_type(_MAIN))("packed", "pairings")
     return judged.select("key.page_id", "url", main.alias("main")).select("page_id", "url", "main.*")

@@ -111,3 +111,31 @@ def test_the_topics_of_an_article_do_not_make_it_furniture(spark):
     )
     pages = spark.createDataFrame([(1, "https://example.org/a", html)], "page_id long, url string, html string")
     assert extract_main_text(pages).first().text == "Bake them."
+
+
+def assert_only_the_template_goes(spark, articles, block_pages, others=()):
+    """``articles`` are (path, lines) within one unlabelled template; ``others`` are (path, text) without it."""
+    cases = [(path, unmarked_page("a", *lines), "\n".join(lines)) for path, lines in articles]
+    cases += [(path, f"<p>{text}", text) for path, text in others]
+    pages = table(spark, ((n, f"http://a.test/{path}", page) for n, (path, page, _) in enumerate(cases)), PAGES)
+    found = extract_main_text(pages, block_pages)["page_id", "text"]
+    assert bag(found) == bag((n, text) for n, (_, _, text) in enumerate(cases))
+
+
+@pytest.mark.parametrize("block_pages", [3, 256])
+def test_runs_of_copies_and_near_copies_lose_only_the_template(spark, block_pages):
+    articles = [(path, [prose(n, 40)]) for n, path in enumerate("az")]
+    articles += [("again", [prose(2, 40)])] * 7
+    articles += [(f"copy?utm={n}", [prose(3, 40)]) for n in range(80)]
+    articles += [(f"near?utm={n}", [prose(4, 60), f"Seen {n} times"]) for n in range(80)]
+    assert_only_the_template_goes(spark, articles, block_pages, [("copy?print", prose(3, 40))])
+
+
+def test_partners_are_found_at_any_distance(spark):
+    articles = [("a", [prose(1, 40), "By chance."]), ("m", [prose(2, 40), "By chance."]), ("z", [prose(3, 40)])]
+    files = [(f"{folder}/{n}", f"File {n} of {folder}") for folder in "gt" for n in range(100)]
+    assert_only_the_template_goes(spark, articles, 16, files)
+
+
+def test_a_site_of_nothing_but_very_short_texts_loses_its_template(spark):
+    assert_only_the_template_goes(spark, [(n, [str(n)]) for n in range(8)], 3)
