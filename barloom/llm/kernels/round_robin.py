@@ -42,13 +42,13 @@ class RoundRobin:
         shares = np.array(weights, np.float64) / sum(weights)
         self.totals = np.array(totals, np.int64)
         self.quanta = np.maximum(np.rint(shares * round_tokens * UNITS_PER_TOKEN), 1).astype(np.int64)
-        self._n_rounds = self._round_of(np.arange(len(totals)), self.totals - 1) + 1
+        self.n_rounds = self._round_of(np.arange(len(totals)), self.totals - 1) + 1
 
     def _round_of(self, queue: np.ndarray, token: np.ndarray) -> np.ndarray:
         return ((token + 1) * UNITS_PER_TOKEN - 1) // self.quanta[queue]
 
     def _sent(self, queue: np.ndarray | int, rounds: np.ndarray) -> np.ndarray:
-        credit = np.minimum(rounds, self._n_rounds[queue]) * self.quanta[queue]
+        credit = np.minimum(rounds, self.n_rounds[queue]) * self.quanta[queue]
         return np.minimum(credit // UNITS_PER_TOKEN, self.totals[queue])
 
     def place(self, queue: np.ndarray, before: np.ndarray, size: np.ndarray) -> Pieces:

@@ -3,6 +3,9 @@
 Every source is a queue of its documents' tokens in id order. Deficit round-robin draws from the queues into
 one stream, which is cut into sequences. A document's place in that stream follows from the tokens ahead of it
 in its queue, so the work is spread by document, however large a source is.
+
+Tasks hold the quanta of only so many queues. Any further sources take turns within one queue, by a second
+deficit round-robin that is worked out from a table of their totals, however many they are.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from barloom.llm.kernels.arrays import binary_array, flat_bytes, offsets_of, text_slices
+from barloom.llm.kernels.arrays import binary_array, flat_bytes, offsets_of, text_slices, unroll
 from barloom.llm.kernels.round_robin import RoundRobin
 from barloom.llm.kernels.tokens import TEXT_BYTES_AT_ONCE, Encoder, encodes_words_apart
 from barloom.llm.prefix_sums import prefix_sums
@@ -80,15 +83,64 @@ def _plan_queues(
     return F.pmod(position - 1, F.lit(len(names) + 1)), rounds
 
 
+def _stretch(start: Column, before: Column, length: Column) -> Column:
+    """Tokens that follow each other both in a document and in its queue, where ``before`` are ahead of them."""
+    return F.struct(start.cast("long").alias("start"), before.alias("before"), length.alias("length"))
+
+
+def _take_turns(docs: DataFrame, rounds: RoundRobin) -> DataFrame:
+    """(row_id, queue, stretches) for the shared queue's documents, given in line by source with their ``before``.
+
+    Each source earns an equal part of its tokens in every round that the queue lasts. Their deficits start out
+    scattered, or small sources of one size would all send in the same rounds and crowd out the others.
+    """
+    n_rounds = F.lit(int(rounds.n_rounds[-1])).cast("long")
+    sources = docs.groupBy("source").agg(F.min("before").alias("base"), F.sum("doc_tokens").alias("total"))
+    docs = docs.join(stage(sources, "source-totals").hint("shuffle_hash"), "source")
+    ahead, size, total = F.col("before") - F.col("base"), F.col("doc_tokens"), F.col("total")
+    deficit = F.pmod(F.xxhash64("source"), n_rounds)
+
+    def round_of(token: Column) -> Column:
+        return F.call_function("div", (ahead + token + 1).cast("decimal(19)") * n_rounds - deficit - 1, total)
+
+    def sent(n: Column) -> Column:
+        return F.call_function("div", n.cast("decimal(19)") * total + deficit, n_rounds) - ahead
+
+    # A source that earns under a token a round sits most rounds out, so its turns are found from its tokens.
+    of_tokens = F.transform(F.sequence(F.lit(0), size - 1), round_of)
+    own_rounds = F.when(total < n_rounds, of_tokens).otherwise(F.sequence(round_of(F.lit(0)), round_of(size - 1)))
+    start, end = F.greatest(sent(F.col("round")), F.lit(0)), F.least(sent(F.col("round") + 1), size)
+    turns = docs.withColumn("round", F.explode(own_rounds))
+    turns = turns.select("row_id", "queue", "round", "before", start.alias("start"), (end - start).alias("length"))
+    lined_up = prefix_sums(turns, ["round", "before"], F.col("length"))
+    stretch = _stretch(F.col("row.start"), F.col("before") + int(rounds.totals[:-1].sum()), F.col("weight"))
+    return lined_up.groupBy("row.row_id", "row.queue").agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
+
+
+def _line_up(tokenized: DataFrame, queue: Column, rounds: RoundRobin) -> DataFrame:
+    """(row_id, queue, stretches): where each document's tokens wait, with all queues laid end to end."""
+    is_shared = F.col("queue") == len(rounds.totals) - 1
+    sizes = tokenized.select("row_id", queue.alias("queue"), "source", "doc_id", "digest", "doc_tokens")
+    sizes = sizes.withColumn("source", F.when(is_shared, F.col("source")))
+    queued = prefix_sums(sizes, ["queue", "source", "doc_id", "digest", "row_id"], F.col("doc_tokens"))
+    queued = queued.select("row.row_id", "row.queue", "row.source", "row.doc_tokens", "before")
+    whole = F.array(_stretch(F.lit(0), F.col("before"), F.col("doc_tokens"))).alias("stretches")
+    own = queued.where(~is_shared).select("row_id", "queue", whole)
+    return own.unionByName(_take_turns(queued.where(is_shared), rounds)) if rounds.totals[-1] else own
+
+
 def _cut_pieces(rounds: RoundRobin, window: int, dtype: str, batches: Batches) -> Batches:
     for batch in batches:
         for part in text_slices(batch["ids"], _ID_BYTES_AT_ONCE):
             docs = batch[part]
-            queue, before, size = (docs[name].to_numpy() for name in ("queue", "before", "doc_tokens"))
+            doc, _ = unroll(docs["stretches"].value_lengths().to_numpy())
+            start, before, size = (field.to_numpy() for field in docs["stretches"].flatten().flatten())
+            queue = docs["queue"].to_numpy()[doc]
             pieces = rounds.place(queue, before - offsets_of(rounds.totals)[queue], size).cut_at_multiples(window)
             ids = binary_array(flat_bytes(docs["ids"])[0].view(dtype).astype("<u4"), offsets_of(pieces.length))
-            owners = docs.select(["doc_id", "source", "doc_tokens"]).take(pieces.doc)
-            columns = [*owners.columns, pieces.start, pieces.length, *np.divmod(pieces.position, window), ids]
+            owners = docs.select(["doc_id", "source", "doc_tokens"]).take(doc[pieces.doc])
+            starts = start[pieces.doc] + pieces.start
+            columns = [*owners.columns, starts, pieces.length, *np.divmod(pieces.position, window), ids]
             yield pa.record_batch(columns, [*owners.column_names, "start", "length", "sequence_id", "offset", "ids"])
 
 
@@ -111,7 +163,8 @@ def pack_documents(
     without weights every sequence has the mixture of the corpus, to within a token per queue. A source that
     runs out leaves its share to the rest. With ``windows_per_round`` above 1 the pieces are that much longer,
     and the mixture holds over that many sequences. The ``max_queues`` weighted or largest sources have a queue
-    each, and all others share one.
+    each. All others take turns within one more, where each sends its share of every round to within a token.
+    Their roundings add up, so these rounds end near the ends of sequences rather than on them.
 
     A null text is empty, and so one token long; a null source is the empty string. Long texts are packed whole.
     Null ids come first, and rows that share an id, repeated or not, are each packed. Other columns are ignored,
@@ -122,9 +175,7 @@ def pack_documents(
         raise ValueError("window, windows_per_round, max_queues and all weights must be positive")
     tokenized, dtype = _tokenize(docs, tokenizer_file, end_id)
     queue, rounds = _plan_queues(tokenized, weights, window * windows_per_round, max_queues)
-    sizes = tokenized.select("row_id", queue.alias("queue"), "doc_id", "digest", "doc_tokens")
-    queued = prefix_sums(sizes, ["queue", "doc_id", "digest", "row_id"], F.col("doc_tokens"))
-    placed = tokenized.join(queued.select("row.row_id", "row.queue", "before").hint("shuffle_hash"), "row_id")
+    placed = tokenized.join(_line_up(tokenized, queue, rounds).hint("shuffle_hash"), "row_id")
     return placed.drop("row_id", "digest").mapInArrow(partial(_cut_pieces, rounds, window, dtype), _PIECES)
 
 

@@ -128,6 +128,23 @@ def test_weights_hold_in_every_sequence_until_a_source_runs_out(spark):
     assert mixtures(pieces) == [{"a": 25, "b": 50, "c": 25}] * 12 + [{"a": 50, "c": 50}] * 6
 
 
+def test_each_of_a_thousand_sources_has_its_share_of_every_sequence(spark):
+    sizes = [100] * 300 + [30] * 300 + [3] * 400
+    rows = [(2 * n + i, "a " * (size - 1), f"site {n}") for n, size in enumerate(sizes) for i in range(2)]
+    pieces = records(pack_documents(table(spark, rows, DOCS), default_tokenizer_file()))
+    assert_full_and_gapless(pieces, 2048)
+    totals = sum(mixtures(pieces), Counter())
+    assert totals == {f"site {n}": 2 * size for n, size in enumerate(sizes)}
+    shares = {source: 2048 * n / totals.total() for source, n in totals.items()}
+    # A turn at the edge of a sequence may fall on either side of it.
+    for mixture in mixtures(pieces)[:-1]:
+        assert all(abs(mixture[source] - share) <= share + 2 for source, share in shares.items())
+    sent = Counter()
+    for piece in sorted(pieces, key=lambda piece: (piece["sequence_id"], piece["offset"])):
+        assert piece["doc_id"] % 2 * piece["doc_tokens"] + piece["start"] == sent[piece["source"]]
+        sent[piece["source"]] += piece["length"]
+
+
 @pytest.mark.parametrize("pad_to, n_pads", [(8, 5), (2, 0)])
 def test_padding_fills_the_short_sequence_and_cuts_none(spark, tokenizer, pad_to, n_pads):
     pieces = pack_documents(table(spark, [(1, "a " * 10, "web")], DOCS), default_tokenizer_file(), 8)
