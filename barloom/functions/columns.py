@@ -28,3 +28,13 @@ def all_present(*names: str) -> Column:
 def all_positive(*names: str) -> Column:
     """True if all the columns are finite numbers above zero. Spark orders NaN above infinity."""
     return reduce(and_, ((F.col(name) > 0) & (F.col(name) < float("inf")) for name in names))
+
+
+def word_of(number: Column | str) -> Column:
+    """Which 64-bit mask holds a whole number, when a set of numbers is packed into such masks."""
+    return F.shiftright(number, 6)
+
+
+def bit_of(number: Column | str) -> Column:
+    """The mask in which only this number's bit is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(64)).cast("int"))

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.columns import all_positive, all_present
+from barloom.functions.columns import all_positive, all_present, bit_of, word_of
 from barloom.functions.market_time import QUARTER_HOUR, SLOT_STARTS, at_clock, day_label, local_date
 from barloom.operators.resample import resample_daily
 from barloom.operators.versions import stack_frequencies
@@ -47,28 +47,52 @@ def gaps_between_bars(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def _as_mask(date: Column) -> list[Column]:
+    return [word_of(F.unix_date(date)).alias("word"), bit_of(F.unix_date(date)).alias("days")]
+
+
+def _bits_between(lowest: Column, highest: Column) -> Column:
+    ones = F.call_function("shiftrightunsigned", F.lit(-1).cast("long"), 63 - (highest - lowest))
+    return F.call_function("shiftleft", ones, lowest)
+
+
 def lost_days(bars: DataFrame, listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """The open days, between the first and last of all bars, on which a symbol should have a bar but has none.
 
     It should if a 'listed' span covers the day and no 'suspended' one does. Unlike a gap, such a day is no halt,
     and it may lie at either end of the symbol's history: it is a delivery to ask for again.
+
+    Days are compared as bit masks, 64 at a time, and only the lost ones become rows.
     """
     first, last = (bars.agg(local_date(extreme("bob"))).scalar() for extreme in (F.min, F.max))
     since, until = F.greatest("first_date", first), F.least("last_date", last)
     spans = listings.where(all_present("symbol", "first_date") & F.col("status").isin("listed", "suspended"))
     spans = spans.where(last.isNotNull()).select("symbol", "status", since.alias("since"), until.alias("until"))
-    open_days = calendar.where("is_open").select(F.col("calendar_date").alias("trade_date"))
-    return (
+    word, is_listed = F.col("word"), F.col("status") == "listed"
+    lowest, highest = F.greatest(F.unix_date("since"), word * 64), F.least(F.unix_date("until"), word * 64 + 63)
+    covered = (
         spans.where(F.col("since") <= F.col("until"))
+        .repartition(bars.sparkSession.sparkContext.defaultParallelism, *spans.columns)
         .distinct()
-        .withColumn("trade_date", F.explode(F.sequence(F.unix_date("since"), F.unix_date("until"))))
-        .withColumn("trade_date", F.date_from_unix_date("trade_date"))
-        .join(F.broadcast(open_days), "trade_date", "semi")
-        .unionByName(_days_with_bars(bars).withColumn("status", F.lit("delivered")), allowMissingColumns=True)
-        .groupBy("symbol", "trade_date")
-        .agg(F.bool_and(F.col("status") == "listed").alias("is_lost"))
-        .where("is_lost")
-        .drop("is_lost")
+        .withColumn("word", F.explode(F.sequence(word_of(F.unix_date("since")), word_of(F.unix_date("until")))))
+        .select("symbol", "status", "word", _bits_between(lowest - word * 64, highest - word * 64).alias("days"))
+    )
+    delivered = bars.where(all_present(*BAR_KEY)).select(
+        "symbol", F.lit("delivered").alias("status"), *_as_mask(local_date("bob"))
+    )
+    open_days = calendar.where("is_open").select(*_as_mask(F.col("calendar_date")))
+    open_days = open_days.groupBy("word").agg(F.bit_or("days").alias("open_days"))
+    listed, excused = (F.bit_or(F.when(applies, F.col("days")).otherwise(0)) for applies in (is_listed, ~is_listed))
+    lost = F.col("unexplained").bitwiseAND(F.col("open_days"))
+    return (
+        covered.unionByName(delivered)
+        .groupBy("symbol", "word")
+        .agg(listed.bitwiseAND(F.bitwise_not(excused)).alias("unexplained"))
+        .join(F.broadcast(open_days), "word")
+        .where(lost != 0)
+        .withColumn("day", F.explode(F.sequence(word * 64, word * 64 + 63)))
+        .where(lost.bitwiseAND(bit_of("day")) != 0)
+        .select("symbol", F.date_from_unix_date("day").alias("trade_date"))
     )
 
 
