@@ -36,6 +36,12 @@ MAX_SHARD_ROWS = 20_000
 BUCKET_SYMBOLS = 128
 SHARED_WINDOWS = 2
 
+# Longer bands need more copies of each sketch. So only this many bits of a band are shuffled by. The task splits
+# its bucket by the others, as often as it takes to leave this share of the true pairs together at least once.
+MAX_SHUFFLED_BITS = 6
+SPLIT_RECALL = 0.9
+MAX_TILE_SKETCHES = 262_144
+
 _PAIRS = "symbol_a string, symbol_b string"
 _CORRELATIONS = f"{_PAIRS}, n_days long, correlation double"
 
@@ -52,6 +58,21 @@ def _histories(daily: DataFrame, min_days: int) -> DataFrame:
     )
 
 
+def _tile_of(symbol: str, n_tiles: int) -> Column:
+    return F.pmod(F.xxhash64(symbol), F.lit(n_tiles))
+
+
+def _store_tiles(histories: DataFrame) -> tuple[str, int]:
+    """Hash the histories into tiles of bounded size and store them. Returns the folder and the number of tiles."""
+    spark = histories.sparkSession
+    n_symbols, n_days = histories.agg(F.count("*"), F.max(F.size("days"))).first()
+    tile_symbols = max(1, min(MAX_TILE_SYMBOLS, MAX_TILE_CELLS // (n_days or 1)))
+    n_tiles = max(math.ceil(n_symbols / tile_symbols), math.isqrt(2 * spark.sparkContext.defaultParallelism))
+    folder, tile = scratch_folder(spark, "tiles"), _tile_of("symbol", n_tiles)
+    histories.withColumn("tile", tile).repartition("tile").write.parquet(folder, partitionBy="tile")
+    return folder, n_tiles
+
+
 def _correlation_join(daily: DataFrame, min_days: int, threshold: float, links_only: bool) -> DataFrame:
     """An exact similarity join on Pearson's correlation, done as a blocked matrix product.
 
@@ -59,13 +80,8 @@ def _correlation_join(daily: DataFrame, min_days: int, threshold: float, links_o
     no signature of a single symbol can rule a pair out. Symbols are therefore hashed into tiles of bounded
     size, which are shuffled and stored once. A task reads and multiplies two; only matches become rows.
     """
-    spark, histories = daily.sparkSession, _histories(daily, min_days)
-    n_symbols, n_days = histories.agg(F.count("*"), F.max(F.size("days"))).first()
-    tile_symbols = max(1, min(MAX_TILE_SYMBOLS, MAX_TILE_CELLS // (n_days or 1)))
-    n_tiles = max(math.ceil(n_symbols / tile_symbols), math.isqrt(2 * spark.sparkContext.defaultParallelism))
-    folder, tile = scratch_folder(spark, "tiles"), F.pmod(F.xxhash64("symbol"), F.lit(n_tiles))
-    histories.withColumn("tile", tile).repartition("tile").write.parquet(folder, partitionBy="tile")
-
+    spark = daily.sparkSession
+    folder, _ = _store_tiles(_histories(daily, min_days))
     fs = FileSystem(spark, folder)
     stored = [name.removeprefix("tile=") for name in fs.entries(folder)]
     n_pairs, names = len(stored) * (len(stored) + 1) // 2, F.lit(stored).cast("array<string>")
@@ -78,17 +94,26 @@ def _correlation_join(daily: DataFrame, min_days: int, threshold: float, links_o
 
 
 def _candidate_pairs(histories: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """The pairs whose sketches of some window share a band and are close as a whole. Crowded buckets are tiled."""
+    """The pairs whose sketches of some window share a band and are close as a whole. Crowded buckets are tiled.
+
+    A pair comes once for every bucket in which it is found.
+    """
     flip = math.acos(threshold) / math.pi
-    band_bits = max(2, (histories.count() // BUCKET_SYMBOLS).bit_length())
-    n_bands = math.ceil(-math.log(1 - recall) / (SHARED_WINDOWS * (1 - flip) ** band_bits))
+    key_bits = max(2, (histories.count() // BUCKET_SYMBOLS).bit_length())
+    band_bits = min(key_bits, MAX_SHUFFLED_BITS)
+    split_bits = key_bits - band_bits
+    parted = 1 - (1 - flip) ** split_bits
+    n_splits = math.ceil(math.log(1 - SPLIT_RECALL, parted)) if parted else 1
+    meets = (1 - flip) ** band_bits * (1 - parted**n_splits)
+    n_bands = math.ceil(-math.log(1 - recall) / (SHARED_WINDOWS * meets))
+    tile_sketches = min(MAX_TILE_SYMBOLS << split_bits, MAX_TILE_SKETCHES)
     max_bits = math.ceil(SKETCH_BITS * flip + 3 * math.sqrt(SKETCH_BITS * flip * (1 - flip)))
 
     sketched = "symbol string, window long, sketch array<long>, bands array<long>"
     sketches = materialize(histories.mapInArrow(partial(sketch_windows, n_bands, band_bits), sketched))
     entries = sketches.select("symbol", "sketch", "window", F.posexplode("bands").alias("band", "key"))
     bucket = ["window", "band", "key"]
-    sizes = entries.groupBy(bucket).agg(F.ceil(F.count("*") / MAX_TILE_SYMBOLS).alias("n_tiles"))
+    sizes = entries.groupBy(bucket).agg(F.ceil(F.count("*") / tile_sketches).alias("n_tiles"))
     return (
         join_side(entries, sizes.where(F.col("n_tiles") > 1), bucket, "left")
         .fillna({"n_tiles": 1})
@@ -96,8 +121,7 @@ def _candidate_pairs(histories: DataFrame, threshold: float, recall: float) -> D
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
         .groupBy(*bucket, "low", "high")
-        .applyInArrow(close_sketches(max_bits), _PAIRS)
-        .distinct()
+        .applyInArrow(close_sketches(max_bits, n_splits, split_bits), _PAIRS)
     )
 
 
@@ -109,13 +133,20 @@ def likely_correlated_symbols(
     Histories are sketched window by window, so that a pair is found from the months that it shares, whatever
     either symbol did in the others. The hashing is sized to find a pair right at the threshold with the
     probability ``recall``, and is seeded, so the same input gives the same rows.
+
+    A candidate is shuffled as two names. The task that verifies it takes both histories from the stored tiles.
     """
     histories = _histories(daily, min_days)
-    pairs = materialize(_candidate_pairs(histories, threshold, recall))
-    for side in "ab":
-        key = f"symbol_{side}"
-        pairs = pairs.join(histories.select(F.col("symbol").alias(key), F.struct("*").alias(side)), key)
-    verified = pairs.select("a", "b").mapInArrow(verify_pairs, _CORRELATIONS)
+    folder, n_tiles = _store_tiles(histories)
+    verified = (
+        _candidate_pairs(histories, threshold, recall)
+        .withColumns({f"tile_{side}": _tile_of(f"symbol_{side}", n_tiles) for side in "ab"})
+        .withColumn("tiles", F.least("tile_a", "tile_b") * n_tiles + F.greatest("tile_a", "tile_b"))
+        .repartition("tiles")
+        .distinct()
+        .sortWithinPartitions("tiles", "tile_a")
+        .mapInArrow(partial(verify_pairs, FileSystem(daily.sparkSession, folder).uri(folder)), _CORRELATIONS)
+    )
     correlation = F.col("correlation")
     is_true = (F.col("n_days") >= min_days) & (correlation >= threshold) & ~F.isnan(correlation)
     return verified.where(is_true).withColumn("correlation", clipped(correlation, 1.0))

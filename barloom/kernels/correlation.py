@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from barloom.kernels.files import open_folder
@@ -14,6 +16,9 @@ from barloom.kernels.vectors import by_day, chunks, days_of
 # A variance this small against the mean square has lost too many digits to be taken from sums.
 CANCELLATION = 1e-4
 
+# The working cells that one day of one pair takes in the two-pass formula.
+CELLS_PER_DAY = 8
+
 
 def _two_pass(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row by row, the number of common days and the correlation over them; NaN if a side is constant."""
@@ -81,6 +86,11 @@ def _match_tiles(tiles: list[pa.Table], min_days: int, threshold: float, links_o
     return pa.table({"symbol_a": rows["symbol"].take(a), "symbol_b": rows["symbol"].take(b), **details})
 
 
+def _read_tile(folder_uri: str, number: int | str) -> pa.Table:
+    filesystem, root = open_folder(folder_uri)
+    return pq.read_table(f"{root}/tile={number}", filesystem=filesystem, partitioning=None).combine_chunks()
+
+
 def match_stored_tiles(
     folder_uri: str, min_days: int, threshold: float, links_only: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -88,19 +98,26 @@ def match_stored_tiles(
 
     With ``links_only`` there are just enough pairs to connect the same symbols: one per symbol at most.
     """
-    filesystem, root = open_folder(folder_uri)
     for batch in batches:
         for numbers in batch["tiles"].to_pylist():
-            tiles = [pq.read_table(f"{root}/tile={n}", filesystem=filesystem, partitioning=None) for n in numbers]
+            tiles = [_read_tile(folder_uri, number) for number in numbers]
             yield from _match_tiles(tiles, min_days, threshold, links_only).to_batches()
 
 
-def verify_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The common days and correlation of each pair of histories ``a`` and ``b``."""
+def verify_pairs(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The common days and correlation of each (symbol_a, tile_a, symbol_b, tile_b), from the stored tiles.
+
+    The last two tiles are kept, so the pairs of the same two should follow each other.
+    """
+    read = lru_cache(2)(partial(_read_tile, folder_uri))
     for batch in batches:
-        sides = [pa.RecordBatch.from_struct_array(batch[name]) for name in "ab"]
-        days = np.union1d(*map(days_of, sides))
-        for part in chunks(batch.num_rows, len(days)):
-            results = _two_pass(*(by_day(side[part], days) for side in sides))
-            symbols = (side["symbol"][part] for side in sides)
-            yield pa.record_batch([*symbols, *results], ["symbol_a", "symbol_b", "n_days", "correlation"])
+        numbers = np.stack([batch[f"tile_{side}"].to_numpy() for side in "ab"], axis=1)
+        starts = np.flatnonzero(np.diff(numbers, axis=0, prepend=-1).any(axis=1)).tolist()
+        for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
+            tiles = [read(number) for number in numbers[start].tolist()]
+            places = [pc.index_in(batch[f"symbol_{x}"][start:stop], tile["symbol"]) for x, tile in zip("ab", tiles)]
+            days = np.union1d(*map(days_of, tiles))
+            for part in chunks(stop - start, CELLS_PER_DAY * len(days)):
+                sides = [tile.take(rows[part]) for tile, rows in zip(tiles, places)]
+                columns = [*(side["symbol"] for side in sides), *_two_pass(*(by_day(side, days) for side in sides))]
+                yield from pa.table(columns, ["symbol_a", "symbol_b", "n_days", "correlation"]).to_batches()

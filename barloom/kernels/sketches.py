@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from barloom.kernels.vectors import by_day, chunks, days_of, matrix
+from barloom.kernels.vectors import MAX_CELLS, by_day, chunks, days_of, matrix
 
 SKETCH_BITS = 512
 
@@ -15,6 +15,9 @@ SKETCH_BITS = 512
 STRIDE_DAYS = 45
 MIN_WINDOW_RETURNS = 20
 
+# Comparing a pair counts as this many cells, so that the pairs of one step fit a processor's cache.
+CELLS_PER_PAIR = 32
+
 
 def sketch_windows(n_bands: int, band_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per (symbol, days, values) and window of days: the ``sketch`` and the key of each of its ``bands``."""
@@ -36,20 +39,56 @@ def sketch_windows(n_bands: int, band_bits: int, batches: Iterator[pa.RecordBatc
             yield pa.record_batch(columns, ["symbol", "window", "sketch", "bands"])
 
 
-def close_sketches(max_bits: int):
-    """A function from the rows (tile, symbol, sketch) of one or two tiles to the pairs within ``max_bits``."""
-
-    def match(key, rows):
-        rows = rows.sort_by("symbol")
-        words = matrix(rows["sketch"]).view(np.uint64)
-        left, right = (np.flatnonzero(rows["tile"].to_numpy() == tile.as_py()) for tile in key[-2:])
-        found = [np.empty((2, 0), np.int64)]
-        for part in chunks(len(left), words[right].size):
-            distances = np.bitwise_count(words[left[part], None] ^ words[right]).sum(axis=2, dtype=np.uint16)
-            i, j = np.nonzero(distances <= max_bits)
-            found.append(np.stack([left[part][i], right[j]]))
-        pairs = np.hstack(found)
-        a, b = pairs[:, pairs[0] < pairs[1]] if key[-2] == key[-1] else np.sort(pairs, axis=0)
-        return pa.table({"symbol_a": rows["symbol"].take(a), "symbol_b": rows["symbol"].take(b)})
+def _close_rows(words: np.ndarray, left: np.ndarray, right: np.ndarray, max_bits: int) -> Iterator[np.ndarray]:
+    """The (left row, right row) within ``max_bits``. If both sides are the same array, each pair comes once."""
+    left_words, right_words = (np.ascontiguousarray(words[side].T) for side in (left, right))
+    for part in chunks(len(left), CELLS_PER_PAIR * len(right)):
+        skipped = part.start if left is right else 0
+        distances = np.zeros((part.stop - part.start, len(right) - skipped), np.uint16)
+        for own, other in zip(left_words[:, part, None], right_words[:, skipped:]):
+            distances += np.bitwise_count(own ^ other)
+        i, j = np.divmod(np.flatnonzero(distances <= max_bits), distances.shape[1])
+        if left is right:
+            i, j = i[i < j], j[i < j]
+        if len(i):
+            yield np.stack([left[part][i], right[skipped + j]])
+
+
+def _rows_by_key(rows: np.ndarray, keys: np.ndarray) -> dict[int, np.ndarray]:
+    rows = rows[np.argsort(keys[rows])]
+    values, starts = np.unique(keys[rows], return_index=True)
+    return dict(zip(values.tolist(), np.split(rows, starts[1:])))
+
+
+def close_sketches(max_bits: int, n_splits: int, split_bits: int):
+    """A function from the rows (tile, symbol, sketch) of one or two tiles to the pairs within ``max_bits``.
+
+    Its key is (window, band, bucket, tile, tile). The rows are split ``n_splits`` times by ``split_bits`` further
+    bits of their sketches, and a pair is given by the first split that leaves it together.
+    """
+
+    def match(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, band, _, *tiles = (part.as_py() for part in key)
+        rows = pa.Table.from_batches(batches).sort_by("symbol")
+        symbols, words = rows["symbol"].combine_chunks(), matrix(rows["sketch"])
+        sides = [np.flatnonzero(rows["tile"].to_numpy() == tile) for tile in set(tiles)]
+        splits = np.random.default_rng([1, band]).integers(SKETCH_BITS, size=(n_splits, split_bits))
+        keys = np.stack([(words[:, bits // 64] >> bits % 64 & 1) @ (1 << np.arange(split_bits)) for bits in splits])
+
+        def named(found: list[np.ndarray]) -> pa.RecordBatch:
+            a, b = np.sort(np.hstack(found), axis=0)
+            return pa.record_batch({"symbol_a": symbols.take(a), "symbol_b": symbols.take(b)})
+
+        found, n_found = [], 0
+        for split in range(n_splits):
+            parts = [_rows_by_key(side, keys[split]) for side in sides]
+            for value in parts[0].keys() & parts[-1].keys():
+                for pairs in _close_rows(words.view(np.uint64), parts[0][value], parts[-1][value], max_bits):
+                    found.append(pairs[:, (keys[:split, pairs[0]] != keys[:split, pairs[1]]).all(axis=0)])
+                    if (n_found := n_found + pairs.size) >= MAX_CELLS:
+                        yield named(found)
+                        found, n_found = [], 0
+        if found:
+            yield named(found)
 
     return match

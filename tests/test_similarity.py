@@ -10,7 +10,9 @@ import pytest
 from barloom.analytics import similarity
 from barloom.operators.components import connected_components
 from barloom.plans import research, research_sql, sql_parts
-from tests.support.compare import run_sql
+from barloom.session import session_setting
+from tests.support.compare import assert_same_rows, run_sql
+from tests.support.metrics import shuffled_bytes, shuffled_rows
 from tests.support.rows import day_series, frame
 
 
@@ -67,6 +69,39 @@ def test_hashing_finds_borderline_pairs_of_partial_histories(spark, monkeypatch)
     assert_nearly_all_pairs(similarity.likely_correlated_symbols(daily).toArrow(), exact)
 
 
+def followers(spark, n_leads, n_each, noise):
+    """Made-up daily bars of groups of symbols that each follow one lead."""
+    rng, bars = np.random.default_rng(5), []
+    for group, lead in enumerate(rng.normal(0, 0.01, (n_leads, 250))):
+        for number in range(n_each):
+            bars += day_series(f"{group}-{number}", closes_from(lead + rng.normal(0, noise, 250)))
+    return frame(spark, bars)
+
+
+def test_candidates_are_shuffled_without_their_histories(spark):
+    daily, found = followers(spark, 1, 200, 0.007), []
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.shuffle.partitions", "200"),
+    ):
+        n_bytes = shuffled_bytes(spark, lambda: found.extend(similarity.likely_correlated_symbols(daily).collect()))
+    assert found == []
+    assert 0 < n_bytes < 10_000_000
+
+
+def test_finer_buckets_take_no_more_copies_of_the_sketches(spark, monkeypatch):
+    daily, found, n_shuffled = followers(spark, 150, 2, 0.0048), [], []
+    monkeypatch.setattr(similarity, "MAX_TILE_SYMBOLS", 100)
+    for bucket_symbols in (8, 1):
+        monkeypatch.setattr(similarity, "BUCKET_SYMBOLS", bucket_symbols)
+        pairs = similarity.likely_correlated_symbols(daily)
+        n_shuffled.append(shuffled_rows(spark, lambda: found.append(pairs.toArrow())))
+    assert n_shuffled[1] < 1.15 * n_shuffled[0]
+    assert_nearly_all_pairs(found[1], similarity.correlated_symbols(daily).toArrow())
+    monkeypatch.setattr(similarity, "MAX_TILE_SKETCHES", 8)
+    assert_same_rows(similarity.likely_correlated_symbols(daily), found[1])
+
+
 def test_a_market_without_a_long_history_has_no_pairs(spark):
     daily = frame(spark, day_series("A", [1.0, 2.0]))
     assert similarity.correlated_symbols(daily).isEmpty() and similarity.likely_correlated_symbols(daily).isEmpty()
