@@ -1,7 +1,8 @@
 """The nightly refresh: leave the store with one sound row per bar, the one that arrived last.
 
-The first run examines the whole store. Later runs read only the delivered files that are new or changed and the
-stored files that other jobs have written since, and rewrite only the files in which a bar changes.
+The first run examines the whole store, but ranks only the bars that were delivered or have several rows. Later
+runs read only the delivered files that are new or changed and the stored files that other jobs have written since,
+and rewrite only the files in which a bar changes.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from barloom.sources.table import Table, label_of
 
 REPORTED_INDICATORS = (Ema(), Rsi(), Atr())
 
+# Small files are read by many tasks with few lines each. The later steps take about this many lines together.
+LINES_PER_TASK = 250_000
+
 _LABEL = "refresh"
 _LINE = ("path", "line_no")
 _ALL_DATES = ("0001-01-01", "9999-12-31")
@@ -47,28 +51,41 @@ def _latest_arrivals(freq: str, versions: DataFrame) -> DataFrame:
     return one_version(versions, F.max_by(row, rank))
 
 
-def _refresh_frequency(store: BarStore, freq: str, records: DataFrame, updates: DataFrame) -> None:
+def _checked(freq: str, bars: DataFrame) -> DataFrame:
+    return bars.withColumn("freq", F.lit(freq)).withColumn("problems", bar_problems())
+
+
+def _sound(freq: str, bars: DataFrame) -> DataFrame:
+    return _checked(freq, bars).where(F.col("problems") == "").drop("freq", "problems")
+
+
+def _refresh_frequency(store: BarStore, freq: str, records: DataFrame, arrivals: DataFrame, updates: DataFrame) -> None:
     declared, table = frequency(freq).columns, store.for_writing(freq)
     table.recover()
     delivery = Delivery.inspect(freq, records.where(F.col("freq") == freq))
     delivery.announce(store)
+    arrivals = arrivals.where(F.col("path").startswith(f"{freq}/"))
+    lines = join_side(delivery.bars(also=[F.col("path")]), arrivals, ["path"]).drop("path")
+    lines = lines.coalesce(max(store.spark.sparkContext.defaultParallelism, delivery.n_stored // LINES_PER_TASK))
     messages = updates.where(F.col("freq") == freq).select(*declared, *ARRIVAL_ORDER)
-    unexamined = [file for file in table.files() if label_of(file) != _LABEL]
+    delivered = materialize(messages.withColumns(partition_columns(freq)).unionByName(lines, allowMissingColumns=True))
 
-    candidates = messages.withColumns(partition_columns(freq))
-    candidates = candidates.unionByName(delivery.bars(also=[F.col("received_at")]), allowMissingColumns=True)
+    files = table.files()
+    unexamined = [file for file in files if label_of(file) != _LABEL]
+    candidates = delivered
     if unexamined:
-        candidates = candidates.unionByName(table.read(files=unexamined), allowMissingColumns=True)
-    checked = materialize(candidates.withColumn("freq", F.lit(freq)).withColumn("problems", bar_problems()))
-    is_sound = F.col("problems") == ""
+        candidates = delivered.unionByName(table.read(files=unexamined), allowMissingColumns=True)
 
     run_all(
         store.spark,
         partial(rejects_table(store, freq).merge, delivery.rejects(), _LINE, partial(keep_greatest, keys=_LINE)),
-        partial(_set_aside, unsound_bars(store, freq), checked.where(~is_sound)),
+        partial(_set_aside, unsound_bars(store, freq), _checked(freq, candidates).where(F.col("problems") != "")),
     )
-    sound = checked.where(is_sound).drop("freq", "problems")
-    table.merge(sound, BAR_KEY, partial(_latest_arrivals, freq), _LABEL, absorbing=unexamined)
+    sound, resolve = partial(_sound, freq), partial(_latest_arrivals, freq)
+    if len(unexamined) == len(files):
+        table.consolidate(sound(delivered), BAR_KEY, resolve, sound, _LABEL)
+    else:
+        table.merge(sound(candidates), BAR_KEY, resolve, _LABEL, absorbing=unexamined)
 
 
 def unsound_bars(store: BarStore, freq: str) -> Table:
@@ -95,11 +112,10 @@ def refresh(store: BarStore, data_dir: str, updates: DataFrame, landings: DataFr
 
     of_no_frequency = updates.where(~F.col("freq").isin(*FREQUENCIES).eqNullSafe(True))
     with parsed_once(read_lines(data_dir, files)) as records:
-        dated = join_side(records, arrivals, ["path"])
         run_all(
             spark,
             partial(store.quarantine(UNUSABLE_UPDATES).merge, of_no_frequency, ["update_id"], DataFrame.distinct),
-            *(partial(_refresh_frequency, store, freq, dated, updates) for freq in FREQUENCIES),
+            *(partial(_refresh_frequency, store, freq, records, arrivals, updates) for freq in FREQUENCIES),
         )
     if not files.isEmpty():
         seen.append(files)

@@ -32,10 +32,15 @@ from barloom.functions.columns import exact
 from barloom.operators.skew import join_side
 from barloom.session import materialize, session_setting
 from barloom.sources.filesystem import FileSystem
+from barloom.sources.key_filter import FILE, key_filter, with_places
 
 COMPRESSION = "zstd"
 MAX_ROWS_PER_FILE = 20_000_000
 
+# What stays of a file of this size is copied without a shuffle. Smaller files are combined with the new rows.
+MIN_COPIED_BYTES = 1 << 20
+COPIED_BYTES_PER_TASK = 16 << 20
+
 _FILE = "_source_file"
 _PERIOD = "file_period"
 _INPUT_PART = "_input_part"
@@ -141,17 +146,42 @@ class Table:
             return
         self.publish([self.stage(new_rows)], label, [*rewritten, *absorbing])
 
+    def consolidate(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        resolve: Callable[[DataFrame], DataFrame],
+        sift: Callable[[DataFrame], DataFrame],
+        label: str = "consolidate",
+    ) -> None:
+        """Rewrite the whole table with one row per key, out of the changes and the stored rows that ``sift`` keeps.
+
+        ``resolve`` is as in ``merge``, but a stored row that is alone with its key stays as it is and bypasses it.
+        """
+        self.recover()
+        files = self.files()
+        if not files:
+            self.publish([self.stage(resolve(changes))], label)
+            return
+        stored = with_places(self.read())
+        counts = stored.select(*keys).union(changes.select(*keys)).groupBy(*keys).agg(F.count("*").alias("_n_rows"))
+        contested = key_filter(stored, counts.where(F.col("_n_rows") > 1).select(*keys))
+        versions = changes.unionByName(sift(contested(stored, True).drop(FILE)), allowMissingColumns=True)
+        staged = self._stage_anew(files, lambda rows: sift(contested(rows, False)), resolve(versions))
+        self.publish(staged, label, files)
+
     def files_holding(self, *conditions: Column) -> list[str]:
         """The files with a row that meets any of the conditions. Each gets its own scan, which it can prune."""
         rows = self._read_with_files()
         return self._file_names(reduce(DataFrame.union, (rows.where(condition) for condition in conditions)))
 
-    def stage(self, rows: DataFrame, split_by: Sequence[str] = ()) -> str:
+    def stage(self, rows: DataFrame, split_by: Sequence[str] = (), shuffle: bool = True) -> str:
         """Write rows to a new staging folder, under one subfolder per value of ``split_by``.
 
         A range partitioning gives files of even size whatever the skew, each with a narrow range of the
         cluster columns, so that Parquet statistics let a filtered read skip nearly all of them. Timestamps
         are written as microseconds because Spark's default type for them carries no statistics.
+        Rows that come straight from the table's files are laid out already and need no ``shuffle``.
         """
         self._record_columns([field for field in rows.schema if field.name not in split_by])
         folder = f"{self.log}/staged/{uuid.uuid4().hex}"
@@ -159,12 +189,13 @@ class Table:
         if self.period is not None:
             rows, folders = rows.withColumn(_PERIOD, self.period), [*folders, _PERIOD]
         layout = [*folders, *self.cluster_by]
-        if layout:
+        if shuffle and layout:
             rows = rows.withColumn(_INPUT_PART, F.spark_partition_id())
             rows = rows.repartitionByRange(*layout, _INPUT_PART).drop(_INPUT_PART)
-            rows = rows.sortWithinPartitions(*layout)
-        else:
+        elif shuffle:
             rows = rows.hint("rebalance")
+        if layout:
+            rows = rows.sortWithinPartitions(*layout)
         with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
             rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(
                 folder, partitionBy=folders, compression=COMPRESSION
@@ -201,6 +232,24 @@ class Table:
     def published_labels(self) -> set[str]:
         return set(map(label_of, self.fs.files(f"{self.log}/done")))
 
+    def _stage_anew(
+        self, files: Collection[str], spare: Callable[[DataFrame], DataFrame], new_rows: DataFrame
+    ) -> list[str]:
+        """Stage the new rows, and those rows ``with_places`` of the files that ``spare`` keeps."""
+
+        def spared(some: Collection[str]) -> DataFrame:
+            return spare(with_places(self.read(files=some))).drop(FILE)
+
+        sizes = self.files() if files else {}
+        large = [file for file in files if sizes[file] >= MIN_COPIED_BYTES]
+        if small := [file for file in files if sizes[file] < MIN_COPIED_BYTES]:
+            new_rows = spared(small).unionByName(new_rows, allowMissingColumns=True)
+        staged = [self.stage(new_rows)]
+        if large:
+            with session_setting(self.spark, "spark.sql.files.maxPartitionBytes", str(COPIED_BYTES_PER_TASK)):
+                staged.append(self.stage(spared(large), shuffle=False))
+        return staged
+
     def _read_with_files(self, files: Collection[str] | None = None) -> DataFrame:
         return self.read(files=files).withColumn(_FILE, F.col("_metadata.file_path"))
 

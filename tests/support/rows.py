@@ -9,6 +9,7 @@ from zoneinfo import ZoneInfo
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,6 +73,14 @@ def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType = INTRAD
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def bulky_bars(spark: SparkSession, n_symbols: int, begins: str) -> DataFrame:
+    """One bar for each of the symbols "0", "1", ..., with a made-up exchange of 1,024 random characters."""
+    symbol = F.col("id").cast("string")
+    exchange = F.concat(*(F.sha2(F.concat_ws(" ", symbol, F.lit(part)), 512) for part in range(8)))
+    bars = spark.range(n_symbols).crossJoin(frame(spark, [bar(None, begins)]))
+    return bars.withColumns({"symbol": symbol, "exchange": exchange}).drop("id")
+
+
 def column(rows: DataFrame | pa.Table, name: str, order_by: Iterable[str] = ("symbol", "bob")) -> list:
     """One column's values, in the order of other columns, nulls first."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows

@@ -1,13 +1,19 @@
 """The nightly refresh, on made-up bars of which some are deliberately unsound."""
 
+import pytest
+
 from barloom import BarStore, ingest_bars
 from barloom.jobs import nightly
 from barloom.jobs.ingest import rejects_table
+from barloom.operators import skew
 from barloom.schema import FEED_SCHEMA
 from tests.support.failures import parquet_files, stopping_before_move
+from tests.support.metrics import shuffled_bytes
 from tests.support.rows import (
     CSV_HEADER,
     at,
+    bar,
+    bulky_bars,
     column,
     csv_file,
     csv_line,
@@ -63,3 +69,18 @@ def test_a_refresh_after_an_ingest_doubles_nothing_and_the_next_touches_only_new
     assert files.items() < parquet_files(tmp_path / "store/15m").items()
     assert sorted(store.read("15m", fields=["remark"])["close", "remark"].collect()) == [(10, "note"), (11, "note")]
     assert rejects_table(store, "15m").read().count() == 1
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [2, 1000])
+def test_a_first_refresh_shuffles_only_the_keys_of_undisputed_bars(spark, tmp_path, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    store, begins = BarStore(spark, tmp_path / "a store"), "2024-01-02 09:30"
+    extra = [bar("1", begins, 11.0), bar("2", begins, -1.0), bar("alone", begins, -2.0), bar(None, begins, 3.0)]
+    store.append("15m", bulky_bars(spark, 20_000, begins).union(frame(spark, [row | {"sequence": 2} for row in extra])))
+    sent = [("9999", 12.0), ("3", 0.0), ("new", 13.0), ("4", 14.0)]
+    messages = [message(n, "2024-01-03", bar(symbol, begins, close)) for n, (symbol, close) in enumerate(sent)]
+    n_bytes = shuffled_bytes(spark, lambda: nightly.refresh(store, str(tmp_path), frame(spark, messages, FEED_SCHEMA)))
+    expected = {str(number): 10 for number in range(20_000)} | {"1": 11, "9999": 12, "new": 13, "4": 14}
+    assert sorted(store.read("15m")["symbol", "close"].collect()) == sorted(expected.items())
+    assert column(nightly.unsound_bars(store, "15m").read(), "close", ["close"]) == [-2, -1, 0, 3]
+    assert 0 < n_bytes < sum(store.table("15m").files().values()) / 4
