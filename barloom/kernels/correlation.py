@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 
 from barloom.kernels.files import open_folder
 from barloom.kernels.vectors import by_day, chunks, days_of
@@ -19,6 +22,18 @@ CANCELLATION = 1e-4
 # The working cells that one day of one pair takes in the two-pass formula.
 CELLS_PER_DAY = 8
 
+# Tiles are multiplied this many symbols by this many at a time, so the working matrices do not grow with a tile.
+BLOCK_SYMBOLS = 256
+
+
+class _Block(NamedTuple):
+    """Some histories: their returns less their medians, the same with zeros for NaN, and 1 where there is one."""
+
+    ranks: np.ndarray
+    returns: np.ndarray
+    filled: np.ndarray
+    present: np.ndarray
+
 
 def _two_pass(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row by row, the number of common days and the correlation over them; NaN if a side is constant."""
@@ -34,33 +49,38 @@ def _two_pass(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return n_days, (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
 
 
-def _matches(left: np.ndarray, right: np.ndarray, min_days: int, threshold: float) -> list[np.ndarray]:
-    """(left row, right row, common days, correlation) of the pairs that reach both limits.
+def _blocks(tile: pa.Table, symbols: pa.Array, days: np.ndarray) -> Iterator[_Block]:
+    """A tile in order of the sorted ``symbols``, in which each history has its rank."""
+    ranks = pc.index_in(tile["symbol"], symbols).to_numpy()
+    for rows in np.split(np.argsort(ranks), range(BLOCK_SYMBOLS, len(ranks), BLOCK_SYMBOLS)):
+        returns = by_day(tile.take(rows), days)
+        returns -= np.nanmedian(returns, axis=1, keepdims=True)
+        yield _Block(ranks[rows], returns, np.nan_to_num(returns), (~np.isnan(returns)).astype(float))
+
+
+def _matches(left: _Block, right: _Block, min_days: int, threshold: float) -> tuple[np.ndarray, ...]:
+    """(lower rank, higher rank, common days, correlation) of the pairs that reach both limits.
 
     With zeros on missing days, each sum over a pair's common days is one entry of a matrix product.
     """
-    y, has_y = np.nan_to_num(right).T, (~np.isnan(right)).T.astype(float)
-    y_squared, found = y * y, []
-    for part in chunks(len(left), len(right)):
-        x, has_x = np.nan_to_num(left[part]), (~np.isnan(left[part])).astype(float)
-        n, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
-        square_x, square_y = n * ((x * x) @ has_y), n * (has_x @ y_squared)
-        var_x, var_y = square_x - sum_x**2, square_y - sum_y**2
-        with np.errstate(divide="ignore", invalid="ignore"):
-            correlation = (n * (x @ y) - sum_x * sum_y) / np.sqrt(var_x * var_y)
-        is_long_enough = n >= min_days
-        is_doubtful = (var_x < CANCELLATION * square_x) | (var_y < CANCELLATION * square_y)
-        doubtful = np.argwhere(is_doubtful & is_long_enough)
-        for i, j in (doubtful[some].T for some in chunks(len(doubtful), left.shape[1])):
-            correlation[i, j] = _two_pass(left[part][i], right[j])[1]
-        i, j = np.nonzero(is_long_enough & (correlation >= threshold))
-        found.append((i + part.start, j, n[i, j].astype(np.int64), np.minimum(correlation[i, j], 1.0)))
-    return [np.concatenate(column) for column in zip(*found)]
-
-
-def _component_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest node that each node is connected to by the edges (a, b)."""
-    roots = np.arange(size)
+    x, has_x, y, has_y = left.filled, left.present, right.filled.T, right.present.T
+    n, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
+    square_x, square_y = n * ((x * x) @ has_y), n * (has_x @ (y * y))
+    var_x, var_y = square_x - sum_x**2, square_y - sum_y**2
+    with np.errstate(divide="ignore", invalid="ignore"):
+        correlation = (n * (x @ y) - sum_x * sum_y) / np.sqrt(var_x * var_y)
+    is_wanted = np.triu(n >= min_days, 1) if left is right else n >= min_days
+    is_doubtful = (var_x < CANCELLATION * square_x) | (var_y < CANCELLATION * square_y)
+    doubtful = np.argwhere(is_doubtful & is_wanted)
+    for i, j in (doubtful[some].T for some in chunks(len(doubtful), CELLS_PER_DAY * x.shape[1])):
+        correlation[i, j] = _two_pass(left.returns[i], right.returns[j])[1]
+    i, j = np.nonzero(is_wanted & (correlation >= threshold))
+    a, b = np.sort([left.ranks[i], right.ranks[j]], axis=0)
+    return a, b, n[i, j].astype(np.int64), np.minimum(correlation[i, j], 1.0)
+
+
+def _connect(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest node that each node is connected to, by its earlier ``roots`` and the edges (a, b)."""
     while (roots[a] != roots[b]).any():
         np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
         while (roots != roots[roots]).any():
@@ -68,27 +88,40 @@ def _component_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _match_tiles(tiles: list[pa.Table], min_days: int, threshold: float, links_only: bool) -> pa.Table:
-    rows = pa.concat_tables(tiles)
-    order = np.argsort(rows["symbol"].to_numpy())
-    left, right = np.flatnonzero(order < len(tiles[0])), np.flatnonzero(order >= len(rows) - len(tiles[-1]))
-    rows = rows.take(order)
-    returns = by_day(rows, days_of(rows))
-    returns -= np.nanmedian(returns, axis=1, keepdims=True)
-    i, j, n_days, correlation = _matches(returns[left], returns[right], min_days, threshold)
-    wanted = left[i] < right[j] if len(tiles) == 1 else slice(None)
-    a, b = np.sort([left[i], right[j]], axis=0)[:, wanted]
-    details = {"n_days": n_days[wanted], "correlation": correlation[wanted]}
+def _match_tiles(tiles: list[pa.Table], min_days: int, threshold: float, links_only: bool) -> Iterator[pa.RecordBatch]:
+    """The matches leave block by block, as two tiles can have millions."""
+    symbols = pa.concat_tables(tiles)["symbol"].combine_chunks().sort()
+    days = np.unique(np.concatenate([days_of(tile) for tile in tiles]))
+    held = list(_blocks(tiles[-1], symbols, days))
+    if len(tiles) == 1:
+        meetings = combinations_with_replacement(held, 2)
+    else:
+        meetings = ((left, right) for left in _blocks(tiles[0], symbols, days) for right in held)
+
+    def named(a: np.ndarray, b: np.ndarray, **details: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"symbol_a": symbols.take(a), "symbol_b": symbols.take(b), **details})
+
+    roots = np.arange(len(symbols))
+    for left, right in meetings:
+        a, b, n_days, correlation = _matches(left, right, min_days, threshold)
+        if links_only:
+            roots = _connect(roots, a, b)
+        elif len(a):
+            yield named(a, b, n_days=n_days, correlation=correlation)
     if links_only:
-        roots = _component_roots(rows.num_rows, a, b)
-        b = np.flatnonzero(roots != np.arange(rows.num_rows))
-        a, details = roots[b], {}
-    return pa.table({"symbol_a": rows["symbol"].take(a), "symbol_b": rows["symbol"].take(b), **details})
+        linked = np.flatnonzero(roots != np.arange(len(symbols)))
+        yield named(roots[linked], linked)
 
 
 def _read_tile(folder_uri: str, number: int | str) -> pa.Table:
+    """Read in small steps and on this thread alone: each of Arrow's threads would keep the memory that it used."""
     filesystem, root = open_folder(folder_uri)
-    return pq.read_table(f"{root}/tile={number}", filesystem=filesystem, partitioning=None).combine_chunks()
+    batches = []
+    for info in filesystem.get_file_info(FileSelector(f"{root}/tile={number}")):
+        if info.extension == "parquet":
+            with pq.ParquetFile(info.path, filesystem=filesystem, pre_buffer=False) as file:
+                batches += file.iter_batches(BLOCK_SYMBOLS, use_threads=False)
+    return pa.Table.from_batches(batches).combine_chunks()
 
 
 def match_stored_tiles(
@@ -101,7 +134,9 @@ def match_stored_tiles(
     for batch in batches:
         for numbers in batch["tiles"].to_pylist():
             tiles = [_read_tile(folder_uri, number) for number in numbers]
-            yield from _match_tiles(tiles, min_days, threshold, links_only).to_batches()
+            yield from _match_tiles(tiles, min_days, threshold, links_only)
+            tiles.clear()
+            pa.default_memory_pool().release_unused()
 
 
 def verify_pairs(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

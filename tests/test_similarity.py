@@ -1,13 +1,16 @@
 """Correlation joins, connected groups and nearest charts, against brute force."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from barloom.analytics import similarity
+from barloom.kernels.correlation import match_stored_tiles
 from barloom.operators.components import connected_components
 from barloom.plans import research, research_sql, sql_parts
 from barloom.session import session_setting
@@ -44,6 +47,27 @@ def test_correlation_uses_exactly_the_common_days_however_small_the_tiles(spark,
     assert {(pair.symbol_a, pair.symbol_b): pair.correlation for pair in pairs} == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(
+    ("tiles", "links_only", "n_pairs"),
+    [(["0", "1"], False, 1500 * 1500), (["0"], False, 1500 * 1499 // 2), (["0", "1"], True, 2999)],
+)
+def test_tiles_in_which_all_symbols_match_take_little_memory(tmp_path, tiles, links_only, n_pairs):
+    rng = np.random.default_rng(6)
+    lead = rng.normal(0, 0.01, 130)
+    for tile in tiles:
+        (tmp_path / f"tile={tile}").mkdir()
+        symbols, values = [f"{number}-{tile}" for number in range(1500)], lead + rng.normal(0, 0.001, (1500, 130))
+        histories = pa.table({"symbol": symbols, "days": [list(range(130))] * 1500, "values": list(values)})
+        pq.write_table(histories, tmp_path / f"tile={tile}/histories.parquet")
+    matches = match_stored_tiles(tmp_path.as_uri(), 120, 0.8, links_only, [pa.record_batch({"tiles": [tiles]})])
+    tracemalloc.start()
+    try:
+        assert sum(batch.num_rows for batch in matches) == n_pairs
+        assert tracemalloc.get_traced_memory()[1] < 30_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def assert_nearly_all_pairs(found, exact):
     found, exact = ({(a, b, n): r for a, b, n, r in zip(*rows.to_pydict().values())} for rows in (found, exact))
     assert found == pytest.approx({pair: exact[pair] for pair in found})
