@@ -40,7 +40,7 @@ def key_filter(stored: DataFrame, wanted: DataFrame, at_most: float = math.inf)
         wanted = materialize(wanted.distinct())
         at_most = wanted.count()
     if at_most <= skew.MAX_BROADCAST_ROWS:
-        return lambda rows, is_wanted: rows.join(F.broadcast(wanted), keys, "semi" if is_wanted else "anti").drop(ROW)
+        return lambda rows, is_wanted: rows.join(F.broadcast(wanted), keys, "semi" if is_wanted else "anti")
 
     files = stored.select(FILE).distinct().withColumn(_NUMBER, F.monotonically_increasing_id())
     files = F.broadcast(materialize(files))
@@ -62,6 +62,6 @@ def key_filter(stored: DataFrame, wanted: DataFrame, at_most: float = math.inf)
 
     def keep(rows: DataFrame, is_wanted: bool) -> DataFrame:
         marked = rows.withColumn(_BLOCK, word_of(word_of(ROW))).join(blocks, [FILE, _BLOCK], "left")
-        return marked.where(is_marked == is_wanted).drop(ROW, _BLOCK, _MASKS)
+        return marked.where(is_marked == is_wanted).drop(_BLOCK, _MASKS)
 
     return keep

@@ -29,10 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from barloom.functions.columns import exact
-from barloom.operators.skew import join_side
 from barloom.session import materialize, session_setting
 from barloom.sources.filesystem import FileSystem
-from barloom.sources.key_filter import FILE, key_filter, with_places
+from barloom.sources.key_filter import FILE, ROW, key_filter, with_places
 
 COMPRESSION = "zstd"
 MAX_ROWS_PER_FILE = 20_000_000
@@ -41,7 +40,6 @@ MAX_ROWS_PER_FILE = 20_000_000
 MIN_COPIED_BYTES = 1 << 20
 COPIED_BYTES_PER_TASK = 16 << 20
 
-_FILE = "_source_file"
 _PERIOD = "file_period"
 _INPUT_PART = "_input_part"
 
@@ -132,19 +130,25 @@ class Table:
             self.publish([self.stage(resolve(changes))], label, absorbing)
             return
         changes = materialize(changes)
-        n_changes, hit_files = self._find_keys(changes, keys, others if absorbing else None)
-        new_rows, rewritten = resolve(changes), []
+        n_changes, *partitions = changes.agg(F.count("*"), *map(F.collect_set, self.partition_by[:1])).first()
+        new_rows, hit_files, rewritten = resolve(changes), [], []
+        if n_changes:
+            nearby = self._rows_near(changes, keys, partitions, others if absorbing else None)
+            changed = key_filter(nearby, changes.select(*keys), n_changes)
+            hit_files = self._file_names(changed(nearby, True))
         if hit_files:
-            stored = join_side(self._read_with_files(hit_files), changes.select(*keys), keys, "semi", n_changes)
-            new_rows = materialize(_new_rows(stored, changes, keys, resolve))
-            rewritten = self._file_names(new_rows.select(F.explode(_FILE).alias(_FILE)))
-            new_rows = new_rows.drop(_FILE)
+            stored = changed(with_places(self.read(files=hit_files)), True)
+            new_rows = materialize(_new_rows(stored.drop(ROW), changes, keys, resolve))
+            rewritten = self._file_names(new_rows.select(F.explode(FILE).alias(FILE)))
         if rewritten:
-            spared = join_side(self.read(files=rewritten), new_rows.select(*keys), keys, "anti", n_changes)
-            new_rows = spared.unionByName(new_rows, allowMissingColumns=True)
-        elif not absorbing and (new_rows.isEmpty() if hit_files else not n_changes):
+            replaced_keys = new_rows.where(F.size(FILE) > 0).select(*keys)
+            replaced = key_filter(stored, replaced_keys, n_changes)
+            staged = self._stage_anew(rewritten, lambda rows: replaced(rows, False), new_rows.drop(FILE))
+        elif absorbing or (not new_rows.isEmpty() if hit_files else n_changes):
+            staged = [self.stage(new_rows.drop(FILE))]
+        else:
             return
-        self.publish([self.stage(new_rows)], label, [*rewritten, *absorbing])
+        self.publish(staged, label, [*rewritten, *absorbing])
 
     def consolidate(
         self,
@@ -166,13 +170,13 @@ class Table:
         stored = with_places(self.read())
         counts = stored.select(*keys).union(changes.select(*keys)).groupBy(*keys).agg(F.count("*").alias("_n_rows"))
         contested = key_filter(stored, counts.where(F.col("_n_rows") > 1).select(*keys))
-        versions = changes.unionByName(sift(contested(stored, True).drop(FILE)), allowMissingColumns=True)
+        versions = changes.unionByName(sift(contested(stored, True).drop(FILE, ROW)), allowMissingColumns=True)
         staged = self._stage_anew(files, lambda rows: sift(contested(rows, False)), resolve(versions))
         self.publish(staged, label, files)
 
     def files_holding(self, *conditions: Column) -> list[str]:
         """The files with a row that meets any of the conditions. Each gets its own scan, which it can prune."""
-        rows = self._read_with_files()
+        rows = with_places(self.read())
         return self._file_names(reduce(DataFrame.union, (rows.where(condition) for condition in conditions)))
 
     def stage(self, rows: DataFrame, split_by: Sequence[str] = (), shuffle: bool = True) -> str:
@@ -238,7 +242,7 @@ class Table:
         """Stage the new rows, and those rows ``with_places`` of the files that ``spare`` keeps."""
 
         def spared(some: Collection[str]) -> DataFrame:
-            return spare(with_places(self.read(files=some))).drop(FILE)
+            return spare(with_places(self.read(files=some))).drop(FILE, ROW)
 
         sizes = self.files() if files else {}
         large = [file for file in files if sizes[file] >= MIN_COPIED_BYTES]
@@ -250,30 +254,24 @@ class Table:
                 staged.append(self.stage(spared(large), shuffle=False))
         return staged
 
-    def _read_with_files(self, files: Collection[str] | None = None) -> DataFrame:
-        return self.read(files=files).withColumn(_FILE, F.col("_metadata.file_path"))
-
     def _file_names(self, rows: DataFrame) -> list[str]:
         """No more names come back than Spark lists to plan a read of the table."""
         depth = len(self.partition_by) + 1
-        return ["/".join(unquote(file).split("/")[-depth:]) for (file,) in rows.select(_FILE).distinct().collect()]
+        return ["/".join(unquote(file).split("/")[-depth:]) for (file,) in rows.select(FILE).distinct().collect()]
 
-    def _find_keys(
-        self, changes: DataFrame, keys: Sequence[str], among: Collection[str] | None
-    ) -> tuple[int, list[str]]:
-        """The number of changes, and the files that hold one of their keys.
+    def _rows_near(
+        self, changes: DataFrame, keys: Sequence[str], partitions: Sequence[list], among: Collection[str] | None
+    ) -> DataFrame:
+        """The stored rows ``with_places`` that may have the key of a change.
 
-        The search reads key columns only, within the changed range of the last key and the changed values of
-        the first partition column, which must therefore follow from the keys.
+        They lie within the changed range of the last key and in the changed ``partitions``: values of the first
+        partition column, which must therefore follow from the keys.
         """
-        n_changes, *partitions = changes.agg(F.count("*"), *map(F.collect_set, self.partition_by[:1])).first()
-        if not n_changes:
-            return 0, []
         least, greatest = (changes.agg(extreme(keys[-1])).scalar() for extreme in (F.min, F.max))
-        stored = self._read_with_files(among).where(F.col(keys[-1]).between(least, greatest))
+        stored = with_places(self.read(files=among)).where(F.col(keys[-1]).between(least, greatest))
         for name, values in zip(self.partition_by, partitions):
             stored = stored.where(F.col(name).isin(values))
-        return n_changes, self._file_names(join_side(stored, changes.select(*keys), keys, "semi", n_changes))
+        return stored
 
     def _finish(self, change: str, steps: Sequence[Sequence[Sequence[str]]]) -> None:
         for moves in steps:
@@ -295,13 +293,13 @@ def _new_rows(
     stored: DataFrame, changes: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The resolved rows that are not stored just so already, each with the files that hold its key."""
-    resolved = resolve(stored.drop(_FILE).unionByName(changes, allowMissingColumns=True))
+    resolved = resolve(stored.drop(FILE).unionByName(changes, allowMissingColumns=True))
     both = resolved.unionByName(stored, allowMissingColumns=True)
-    columns = [exact(name) for name in both.columns if name != _FILE]
+    columns = [exact(name) for name in both.columns if name != FILE]
     versions = both.groupBy(*columns).agg(
-        F.count(_FILE).alias("_n_stored"), F.bool_or(F.isnull(_FILE)).alias("_won"), F.collect_set(_FILE).alias(_FILE)
+        F.count(FILE).alias("_n_stored"), F.bool_or(F.isnull(FILE)).alias("_won"), F.collect_set(FILE).alias(FILE)
     )
     of_key = Window.partitionBy(*keys)
     is_new = (F.count("*").over(of_key) > 1) | (F.col("_n_stored") != 1)
-    judged = versions.withColumns({"_is_new": is_new, _FILE: F.flatten(F.collect_set(_FILE).over(of_key))})
-    return judged.where(F.col("_won") & F.col("_is_new")).select(*columns, _FILE)
+    judged = versions.withColumns({"_is_new": is_new, FILE: F.flatten(F.collect_set(FILE).over(of_key))})
+    return judged.where(F.col("_won") & F.col("_is_new")).select(*columns, FILE)

@@ -1,19 +1,23 @@
 """Loading from the bar store, merging into it, and the guarantees of the table underneath."""
 
 import itertools
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from barloom import BarStore, add_sma, ingest_all, load_bars
 from barloom.jobs import maintenance
+from barloom.operators import skew
 from barloom.schema import FEED_SCHEMA
+from barloom.session import session_setting
 from barloom.sources import filesystem
 from barloom.sources.datasets import Datasets
 from barloom.sources.table import Table
 from tests.support.compare import assert_same_rows
 from tests.support.failures import parquet_files, stopping_before_move
-from tests.support.rows import bar, column, csv_file, csv_line, day_bar, frame, message, write_tree
+from tests.support.metrics import shuffled_bytes
+from tests.support.rows import bar, bulky_bars, column, csv_file, csv_line, day_bar, frame, message, write_tree
 
 BARS = [
     bar("000001", "2024-11-29 10:00", 1.0),
@@ -126,6 +130,23 @@ def test_a_correction_rewrites_only_its_month_and_a_repeated_merge_nothing(spark
     assert parquet_files(tmp_path / "1d") == after
 
 
+def test_more_updates_than_can_be_broadcast_shuffle_only_the_keys_of_other_bars(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
+    store, begins = BarStore(spark, tmp_path / "a store"), "2024-01-02 09:30"
+    extra = [bar("0", begins), bar("1", begins), bar(None, begins)]
+    store.append("15m", bulky_bars(spark, 20_000, begins).union(frame(spark, extra)))
+    sent = {str(number): 20.0 for number in range(0, 21_000, 97)}
+    batch = updates(spark, *(message(int(name), "2024-01-03", bar(name, begins, 20.0)) for name in [*sent, "97"]))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        n_bytes = shuffled_bytes(spark, lambda: store.merge("15m", batch))
+    expected = [*({str(number): 10.0 for number in range(20_000)} | sent).items(), ("1", 10.0), (None, 10.0)]
+    assert Counter(map(tuple, store.read("15m")["symbol", "close"].collect())) == Counter(expected)
+    assert 0 < n_bytes < sum(store.table("15m").files().values()) / 4
+    files = parquet_files(tmp_path / "a store/15m")
+    store.merge("15m", batch)
+    assert parquet_files(tmp_path / "a store/15m") == files
+
+
 def test_a_load_reports_how_many_bars_it_found(store, caplog):
     caplog.set_level("INFO", "barloom")
     for symbol in ("000001", "00001"):
