@@ -14,7 +14,7 @@ from barloom.functions.columns import all_present
 from barloom.functions.market_time import SLOT_STARTS, local_date, time_of_day
 from barloom.functions.prices import OVERSOLD, PRICE_TOLERANCE, comparable_rsi, rsi_zone, side_of
 from barloom.kernels.trailing_stop import UP, TrailingStop
-from barloom.operators.align import attach_closed
+from barloom.operators.align import attach_closed, with_closed
 from barloom.operators.indicators import Atr, Ema, Macd, Rsi, Sma, with_indicators, with_window_inputs
 from barloom.operators.series import Series, last_known
 from barloom.operators.versions import (
@@ -167,26 +167,29 @@ def day_range_breakouts(intraday: DataFrame, daily: DataFrame) -> DataFrame:
 
     All versions of a bar get the same daily bar, so the version is chosen after the join, on its shuffle.
     """
-    days = usable_versions(daily, "eob", CLOSE_HIGH_LOW)
-    versions = attach_closed(usable_versions(intraday, "bob", CLOSE), days, CLOSE_HIGH_LOW)
+    bars, days = usable_versions(intraday, "bob", CLOSE), usable_versions(daily, "eob", CLOSE_HIGH_LOW)
     close, high, low = F.col("close"), F.col("prev_1d_high"), F.col("prev_1d_low")
 
     def breakout(is_broken: Column, direction: str, level: Column) -> Column:
         return F.when(is_broken, F.struct(F.lit(direction).alias("direction"), level.alias("level")))
 
     breakouts = F.array(breakout(close > high, "up", high), breakout(close < low, "down", low))
-    return (
-        keep_greatest(versions, BAR_KEY, ["sequence", "close"])
-        .select(*BAR_KEY, "close", F.inline(breakouts))
-        .where(all_present("direction"))
-        .groupBy("symbol", local_date("bob").alias("trade_date"), "direction")
-        .agg(
-            F.min("bob").alias("bob"),
-            F.min_by("close", "bob").alias("close"),
-            F.min_by("level", "bob").alias("level"),
-            F.count("*").alias("n_bars"),
+
+    def first_breakouts(versions: DataFrame) -> DataFrame:
+        return (
+            keep_greatest(versions, BAR_KEY, ["sequence", "close"])
+            .select(*BAR_KEY, "close", F.inline(breakouts))
+            .where(all_present("direction"))
+            .groupBy("symbol", local_date("bob").alias("trade_date"), "direction")
+            .agg(
+                F.min("bob").alias("bob"),
+                F.min_by("close", "bob").alias("close"),
+                F.min_by("level", "bob").alias("level"),
+                F.count("*").alias("n_bars"),
+            )
         )
-    )
+
+    return with_closed(bars, days, CLOSE_HIGH_LOW).aggregated(first_breakouts)
 
 
 def recoveries_in_uptrend(intraday: DataFrame, daily: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from barloom.operators.indicators import (
     with_indicators,
 )
 from barloom.operators.resample import resample_hourly, resample_weekly
+from barloom.operators.series import Series
 from barloom.operators.skew import join_side
 from barloom.operators.versions import CLOSE_HIGH_LOW, closed_day_series, keep_greatest
 from barloom.schema import ARRIVAL_ORDER, BAR_VALUES, BENCHMARK_SYMBOL, DAILY, INTRADAY
@@ -56,6 +57,13 @@ class AlignmentReport:
         return {**self._input.get, **self._output.get}
 
 
+def with_closed(
+    bars: DataFrame, longer: DataFrame, values: Sequence[str] = BAR_VALUES, prefix: str = PREVIOUS_DAY
+) -> Series:
+    """``attach_closed`` as a series in order of bob, whose shuffle and sort later steps reuse."""
+    return asof_series(bars, longer, "bob", "eob", BY_SYMBOL, values, prefix)
+
+
 def attach_closed(
     bars: DataFrame, longer: DataFrame, values: Sequence[str] = BAR_VALUES, prefix: str = PREVIOUS_DAY
 ) -> DataFrame:

@@ -12,6 +12,7 @@ Both give the same values; no history is cut off.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -22,13 +23,17 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, Stru
 
 from barloom.functions.columns import as_names
 from barloom.kernels.recurrence import ROW_NUMBER, STATE, SUMMARY, Pass, Recurrence
-from barloom.operators.skew import MAX_TASKS, HotGroups, broadcast_if_small, find_hot_groups
+from barloom.operators.skew import MAX_TASKS, HotGroups, broadcast_if_small, measure_groups
 from barloom.session import materialize
 
 # Several blocks per task even out the hash partitioning; very small blocks would be mostly borrowed rows.
 BLOCKS_PER_TASK = 8
 MIN_BLOCK_ROWS = 4_096
 
+# A task sorts about this many rows of short series at most. Spark alone would size tasks by compressed bytes, of
+# which a bar takes about a tenth of what it takes in a sort, and never make more than the session's partitions.
+SORTED_ROWS_PER_TASK = 1_000_000
+
 # Columns with this prefix are working columns, which ``Series.frame`` leaves out.
 HIDDEN = "_bl_"
 _SERIES = f"{HIDDEN}series"
@@ -91,10 +96,16 @@ class Series:
         share its shuffle with everything that follows; long ones aggregate before they are shuffled.
         """
         by, order_by = as_names(by), as_names(order_by)
-        hot = find_hot_groups(rows, by)
+        n_rows, hot = measure_groups(rows, by)
         short, long = (rows.where(~hot.condition), rows.where(hot.condition)) if hot else (rows, None)
+        n_tasks = min(math.ceil((n_rows - (hot.n_rows if hot else 0)) / SORTED_ROWS_PER_TASK), MAX_TASKS)
+        spark = rows.sparkSession
+        if n_tasks > min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))):
+            short = short.repartition(n_tasks, *by)
+        elif reduce:
+            short = short.repartition(*by)
         series = cls(by, order_by, short, long, hot)
-        return replace(series, short=short.repartition(*by))._each(reduce) if reduce else series
+        return series._each(reduce) if reduce else series
 
     @classmethod
     def bounded(cls, rows: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> Series:
@@ -110,6 +121,10 @@ class Series:
         short = _without_hidden(self.short)
         return short if self.long is None else short.unionByName(_without_hidden(self.long))
 
+    def aggregated(self, aggregate: Transform) -> DataFrame:
+        """Apply an aggregation within series. Unlike one on ``frame``, it reuses the short series' shuffle."""
+        return self._each(lambda rows: aggregate(_without_hidden(rows))).frame()
+
     def with_columns(self, columns: Mapping[str, Column]) -> Series:
         """Add columns that depend on their own row only."""
         return self._each(lambda rows: rows.withColumns(dict(columns)))

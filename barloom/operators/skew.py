@@ -57,7 +57,12 @@ def first_rows(rows: DataFrame, count: int, *order_by: Column | str) -> DataFram
 
 
 def find_hot_groups(rows: DataFrame, by: Sequence[str]) -> HotGroups | None:
-    """Count rows per key, in one job that reads only the key columns. None if no group is hot.
+    """The hot groups of ``measure_groups``. None if no group is hot."""
+    return measure_groups(rows, by)[1]
+
+
+def measure_groups(rows: DataFrame, by: Sequence[str]) -> tuple[int, HotGroups | None]:
+    """The number of rows and the hot groups, if any, from one job that reads only the key columns.
 
     The hot keys come back as a plain filter, which reaches the Parquet scan. If they are too many to list,
     every group counts as hot.
@@ -74,15 +79,17 @@ def find_hot_groups(rows: DataFrame, by: Sequence[str]) -> HotGroups | None:
     unlisted_size = largest[-1][1] if len(largest) == MAX_LISTED_KEYS else 0
     cores = spark.sparkContext.defaultParallelism
     max_rows = configured or min(max(total // cores, unlisted_size, NEVER_HOT_ROWS), ALWAYS_HOT_ROWS)
+    if unlisted_size:
+        total = rows.count()
     if unlisted_size > max_rows:
-        n_rows = rows.count()
-        return HotGroups(F.lit(True), n_rows, n_rows, max_rows, cores)
+        return total, HotGroups(F.lit(True), total, total, max_rows, cores)
     hot = [(key, n_rows) for key, n_rows in largest if key is not None and n_rows > max_rows]
     if not hot:
-        return None
+        return total, None
     values = [set(listed) for listed in zip(*(key for key, _ in hot))]
     condition = reduce(and_, map(_is_among, fields, values))
-    return HotGroups(condition, math.prod(map(len, values)), sum(n_rows for _, n_rows in hot), max_rows, cores)
+    n_hot_rows = sum(n_rows for _, n_rows in hot)
+    return total, HotGroups(condition, math.prod(map(len, values)), n_hot_rows, max_rows, cores)
 
 
 def _plain_fields(column: Column, data_type: DataType) -> list[Column]:

@@ -5,8 +5,13 @@ import re
 import pytest
 
 from barloom import BarStore
-from barloom.plans import features, loading, research, strategies, timeframes
+from barloom.operators import series
+from barloom.operators.skew import MAX_ROWS_SETTING
+from barloom.plans import features, loading, research, strategies, strategies_sql, timeframes
+from barloom.session import session_setting
 from barloom.sources.datasets import Datasets
+from tests.support.compare import assert_same_rows, run_sql
+from tests.support.metrics import shuffled_rows
 
 
 @pytest.fixture
@@ -43,6 +48,26 @@ def test_a_chain_of_steps_shares_one_shuffle(
     assert counts == [shuffles, sorts, python_passes]
 
 
+@pytest.mark.parametrize(
+    "query", [strategies.prev_day_breakouts, strategies.sma_crossovers, features.intraday_features]
+)
+def test_the_number_of_sorting_tasks_follows_the_rows(spark, medium_tables, explained, monkeypatch, query):
+    expected = query(spark, medium_tables).toArrow()
+    monkeypatch.setattr(series, "SORTED_ROWS_PER_TASK", 3_000, raising=False)
+    rows = query(spark, medium_tables)
+    assert count_nodes(explained(rows), "Exchange") == 1
+    assert rows.rdd.getNumPartitions() >= Datasets(spark, medium_tables).intraday.count() // 3_000
+    assert_same_rows(rows, expected)
+
+
+def test_a_hot_symbol_costs_the_breakouts_of_the_others_no_second_shuffle(spark, medium_tables):
+    with session_setting(spark, MAX_ROWS_SETTING, "2000"):
+        breakouts, found = strategies.prev_day_breakouts(spark, medium_tables), []
+    n_shuffled = shuffled_rows(spark, lambda: found.append(breakouts.toArrow()))
+    assert_same_rows(found[0], run_sql(strategies_sql.PREV_DAY_BREAKOUTS, medium_tables))
+    assert 0 < n_shuffled < 1.1 * sum(bars.count() for bars in Datasets(spark, medium_tables).bars.values())
+
+
 def test_signals_read_only_the_columns_they_use(spark, small_tables, explained):
     plan = explained(strategies.macd_crossovers(spark, small_tables))
     assert "ReadSchema: struct<symbol:string,close:double,bob:timestamp,sequence:int>" in plan
